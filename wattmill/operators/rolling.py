@@ -20,8 +20,8 @@ def with_trailing_moments(
     A sliding frame makes Spark aggregate the whole frame again for every row. Here the axis is
     cut into blocks of `span`, so that every frame is the head of its own block plus the tail of
     the block before. Each row is echoed `span` later to form those tails. Heads and tails only
-    ever grow, and merging their moments subtracts no large sums, so a flat stretch keeps a
-    deviation of zero.
+    ever grow, and merging their moments subtracts no large sums, so values that have left the
+    frame leave no rounding error behind.
     """
     echo = F.col("_echo")
     echoed = (

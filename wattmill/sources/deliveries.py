@@ -16,14 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
+from wattmill.operators.projection import stack
 from wattmill.session import materialize, ship_with_tasks
 from wattmill.sources.files import Folder
 
 ship_with_tasks(__name__)
 
-# A longer file continues in `<name>~1`, `<name>~2` and so on, so that many tasks can write it.
+# A longer file continues in `1~<name>`, `2~<name>` and so on, so that many tasks can write it.
 LINES_PER_PART = 1_000_000
-_PART_SUFFIX = r"~(\d{1,9})\z"
+_PART_PREFIX = r"\A(\d{1,9})~"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _escape(name: Column) -> Column:
@@ -63,7 +65,7 @@ def lay_out(lines: DataFrame, root: Folder, lines_per_part: int = LINES_PER_PART
         yield from ()
 
     part = F.floor((F.col("line_no") - 2) / lines_per_part)
-    name = F.concat_ws("~", _escape(F.col("file_name")), F.when(part > 0, part))
+    name = F.concat_ws("~", F.when(part > 0, part), _escape(F.col("file_name")))
     (
         lines.withColumn("path", F.concat_ws("/", _escape(F.col("folder")), name))
         .repartition(lines.sparkSession.sparkContext.defaultParallelism, "path")
@@ -76,15 +78,23 @@ def lay_out(lines: DataFrame, root: Folder, lines_per_part: int = LINES_PER_PART
 
 
 def watch(spark: SparkSession, root: Folder) -> DataFrame:
-    """Stream the lines of all files that appear below `root`; a checkpoint takes each file once."""
-    return (
-        spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-        .text(root.location, lineSep="\n")
-        .selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value")
+    """Stream the lines of the CSV files that appear below `root`, each file once.
+
+    Any other file is never opened, as it may be huge or unreadable. It gives one row without text.
+    """
+    discovery = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    place = ["_metadata.file_path AS path", "_metadata.file_block_start AS block"]
+    csv_lines = spark.readStream.options(**discovery).text(
+        root.location, lineSep="\n", pathGlobFilter="*.csv"
     )
+    listing = spark.readStream.options(**discovery).load(root.location, "binaryFile", _LISTING)
+    other_files = listing.selectExpr(*place).where(~F.col("path").endswith(".csv"))
+    return stack([csv_lines.selectExpr(*place, "value"), other_files])
 
 
-def identify_lines(batch: DataFrame, root: Folder, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+def identify_lines(
+    batch: DataFrame, root: Folder, lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
     """Turn a micro-batch of `watch` into `folder`, `file_name`, `line_no` and `line_text`.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block and then
@@ -94,7 +104,7 @@ def identify_lines(batch: DataFrame, root: Folder, lines_per_part: int = LINES_P
     depth = urlsplit(root.uri()).path.rstrip("/").count("/")
     below_root = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     name = F.substring_index("relative", "/", -1)
-    part = or_zero(F.regexp_extract(name, _PART_SUFFIX, 1).try_cast("bigint"))
+    part = or_zero(F.regexp_extract(name, _PART_PREFIX, 1).try_cast("bigint"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         lines.groupBy("path", "block")
@@ -104,7 +114,7 @@ def identify_lines(batch: DataFrame, root: Folder, lines_per_part: int = LINES_P
             "path",
             "block",
             _unescape(F.regexp_replace("relative", r"/?[^/]*\z", "")).alias("folder"),
-            _unescape(F.regexp_replace(name, _PART_SUFFIX, "")).alias("file_name"),
+            _unescape(F.regexp_replace(name, _PART_PREFIX, "")).alias("file_name"),
             (part * lines_per_part).alias("before_part"),
             or_zero(F.sum("count").over(earlier)).alias("before_block"),
         )
