@@ -8,6 +8,7 @@ import pytest
 
 from tests.rough_data import write_empty_copy, write_rough_copy
 from wattmill.session import build_session
+from wattmill.sources.lakehouse import Lakehouse
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +52,8 @@ def empty_sample(small_sample, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     write_empty_copy(small_sample, folder)
     return folder
+
+
+@pytest.fixture
+def lakehouse(spark, tmp_path):
+    return Lakehouse(spark, str(tmp_path))

@@ -1,7 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 
 import duckdb
@@ -54,6 +55,13 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows):
+    """Give the text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sorted_rows(rows):
     def key(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
