@@ -71,9 +71,9 @@ def ceil_time(time: Column | str, step: timedelta) -> Column:
     return F.timestamp_micros(micros + F.pmod(-micros, F.lit(_micros(step))))
 
 
-def hour_number(hour_start: Column | str) -> Column:
-    """Count hours since 1970, so that window frames can be measured in hours."""
-    return F.floor(F.unix_seconds(hour_start) / HOUR.total_seconds())
+def step_number(time: Column | str, step: timedelta) -> Column:
+    """Count the whole steps from 1970 to `time`, as an axis for slices and window frames."""
+    return F.floor(F.unix_seconds(time) / step.total_seconds())
 
 
 def is_weekend(time: Column | str) -> Column:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattmill.functions.times import floor_time
+from wattmill.functions.times import floor_time, step_number
 from wattmill.operators.ordering import SLICE, range_slices
 
 MAX_SLICE_ROWS = 2_000_000
@@ -20,7 +20,7 @@ def with_neighbours(
     time: str,
     columns: Sequence[str],
     slice_length: timedelta,
-    tie_breaker: str | None = None,
+    tie_breaker: str,
     max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Add `previous_<column>` and `next_<column>` along each series, however far away they lie.
@@ -29,13 +29,13 @@ def with_neighbours(
     slice. Only the first and last row of each slice are brought together per series, where each
     finds its missing neighbour beside it.
 
-    Without `tie_breaker` the times of a series must be distinct, which bounds a slice. With one,
-    a stuck clock could crowd any number of rows into a slice; if one exceeds `max_slice_rows`,
-    slices are cut by row count instead.
+    A stuck clock could crowd any number of rows into one slice. If a slice exceeds
+    `max_slice_rows`, all are cut by row count instead, which costs one more shuffle.
     """
-    order = [time, tie_breaker] if tie_breaker else [time]
+    order = [time, tie_breaker]
     sliced = rows.withColumn(SLICE, floor_time(time, slice_length))
-    if tie_breaker and _largest_slice(sliced, keys) > max_slice_rows:
+    crowded = sliced.groupBy(*keys, SLICE).count().where(F.col("count") > max_slice_rows)
+    if not crowded.isEmpty():
         sliced = range_slices(rows, keys, order)
 
     carried = F.struct(*columns)
@@ -69,26 +69,30 @@ def fill_from_neighbours(
     """Replace a null measure by the mean of its two neighbours and mark the row `interpolated`.
 
     Both neighbours must have been observed and lie at most `max_span` apart, so a longer outage
-    stays visible. The times of a series must be distinct.
+    stays visible. A series is cut into slices of `slice_length`, and each slice borrows the rows
+    within `max_span` of its ends. The times of a series must be distinct, which bounds a slice.
     """
-    linked = with_neighbours(rows, keys, time, [time, *measures], slice_length)
-    close = F.col(f"next_{time}") <= F.col(f"previous_{time}") + max_span
+    at = F.col(time)
+    reached_slices = F.sequence(
+        step_number(at - max_span, slice_length), step_number(at + max_span, slice_length)
+    )
+    series = Window.partitionBy(*keys, SLICE).orderBy(at)
+    close = F.lead(at).over(series) <= F.lag(at).over(series) + max_span
     estimates = {
         measure: F.when(
             F.col(measure).isNull() & close,
-            (F.col(f"previous_{measure}") + F.col(f"next_{measure}")) / 2,
+            (F.lag(measure).over(series) + F.lead(measure).over(series)) / 2,
         )
         for measure in measures
     }
     filled = {measure: F.coalesce(measure, estimate) for measure, estimate in estimates.items()}
-    return linked.withColumns(
-        {**filled, "interpolated": F.coalesce(*estimates.values()).isNotNull()}
-    ).select(*rows.columns, "interpolated")
+    return (
+        rows.withColumn(SLICE, F.explode(reached_slices))
+        .withColumns({**filled, "interpolated": F.coalesce(*estimates.values()).isNotNull()})
+        .where(F.col(SLICE) == step_number(at, slice_length))
+        .drop(SLICE)
+    )
 
 
 def _links(carried: Column, series: WindowSpec) -> dict[str, Column]:
     return {"_previous": F.lag(carried).over(series), "_next": F.lead(carried).over(series)}
-
-
-def _largest_slice(sliced: DataFrame, keys: Sequence[str]) -> int:
-    return sliced.groupBy(*keys, SLICE).count().agg(F.max("count")).first()[0] or 0

@@ -2,7 +2,7 @@
 
 A window function gives each group to a single task. Here rows are first cut into slices of
 similar size along the sort order. Each slice is summed by itself, and only one subtotal per
-group and slice travels on to the slices after it.
+group and slice travels on to the group's other slices.
 """
 
 from __future__ import annotations
@@ -35,44 +35,41 @@ def range_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFram
 
 
 def running_totals(
-    rows: DataFrame, order: Order, amounts: Mapping[str, Column], keys: Sequence[str] = ()
+    rows: DataFrame,
+    order: Order,
+    so_far: Mapping[str, Column],
+    keys: Sequence[str] = (),
+    in_all: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add, under each name of `amounts`, its sum over the group's rows up to the current one.
+    """Add named sums over each row's group: `so_far` up to that row, `in_all` over all its rows.
 
-    `order` must tell all rows of a group apart.
+    `order` must tell all rows of a group apart. Summing the constant 1 numbers or counts them.
     """
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    amounts = {**so_far, **(in_all or {})}
+    frame_end = {name: Window.currentRow if name in so_far else last for name in amounts}
     sliced = range_slices(rows.withColumn("_group", group_key(keys)), keys, order)
+
     slices = Window.partitionBy("_group").orderBy(SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    in_slice = Window.partitionBy("_group", SLICE).orderBy(*order)
+    from_others, totals = [], []
+    for name, amount in amounts.items():
+        reached = F.sum(name).over(slices.rowsBetween(first, frame_end[name]))
+        from_others.append((reached - F.col(name)).alias(name))
+        own = F.sum(amount).over(in_slice.rowsBetween(first, frame_end[name]))
+        totals.append((or_zero(own) + or_zero(F.col("_others")[name])).alias(name))
+
+    split_groups = (
         sliced.groupBy("_group", SLICE)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            "_group",
-            SLICE,
-            F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_carry"),
-            (F.row_number().over(slices) > 1).alias("_continued"),
-        )
-        .where("_continued")
-    )
-    so_far = (
-        Window.partitionBy("_group", SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = [
-        (or_zero(F.sum(amount).over(so_far)) + or_zero(F.col("_carry")[name])).alias(name)
-        for name, amount in amounts.items()
-    ]
-    # Only one group can continue into a slice, so `carried` has fewer rows than there are slices.
-    return sliced.join(F.broadcast(carried), ["_group", SLICE], "left").select(
-        *rows.columns, *totals
+        .agg(*[or_zero(F.sum(amount)).alias(name) for name, amount in amounts.items()])
+        .withColumn("_others", F.struct(*from_others))
+        .withColumn("_slices", F.count("*").over(slices.rowsBetween(first, last)))
+        .where(F.col("_slices") > 1)
+        .select("_group", SLICE, "_others")
     )
-
-
-def with_position(rows: DataFrame, name: str, order: Order, keys: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows from 1 along `order`, which must tell them all apart."""
-    return running_totals(rows, order, {name: F.lit(1)}, keys)
+    # Only the first and the last group of a slice can be split: at most two rows per slice.
+    joined = sliced.join(F.broadcast(split_groups), ["_group", SLICE], "left")
+    return joined.select(*rows.columns, *totals)
 
 
 def with_rank(rows: DataFrame, name: str, score: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -92,11 +89,9 @@ def with_rank(rows: DataFrame, name: str, score: Column, keys: Sequence[str] = (
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Give each group's exact median of `value`, the lower one of two, skipping nulls."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    reached = materialize(running_totals(counts, [value], {"_reached": F.col("count")}, keys))
-    reached = reached.withColumn("_peers", group_key(keys))
-    sizes = reached.groupBy("_peers").agg(F.max("_reached").alias("_size"))
+    copies = F.col("count")
     return (
-        reached.join(sizes, "_peers")
+        running_totals(counts, [value], {"_reached": copies}, keys, in_all={"_size": copies})
         .where("2 * (_reached - count) < _size AND _size <= 2 * _reached")
         .select(*keys, F.col(value).alias(name))
     )

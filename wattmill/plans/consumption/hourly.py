@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import z_score
-from wattmill.functions.times import HOUR, floor_time, hour_number, is_weekend
+from wattmill.functions.times import HOUR, floor_time, is_weekend, step_number
 from wattmill.operators.intervals import flag_covered
 from wattmill.operators.rolling import with_trailing_moments
 
@@ -118,7 +118,7 @@ def with_baseline(hours: DataFrame, maintenance: DataFrame) -> DataFrame:
     return with_trailing_moments(
         flagged,
         ["site_id"],
-        hour_number("hour_start"),
+        step_number("hour_start", HOUR),
         BASELINE_HOURS,
         {"load": load, "ordinary": F.when(ordinary, load)},
     ).select(
@@ -137,7 +137,8 @@ def with_lags(hours: DataFrame) -> DataFrame:
         name: F.max("avg_mw").over(history.rangeBetween(-back, -back))
         for name, back in LAG_HOURS.items()
     }
-    return hours.withColumn("_hour", hour_number("hour_start")).withColumns(lags).drop("_hour")
+    numbered = hours.withColumn("_hour", step_number("hour_start", HOUR))
+    return numbered.withColumns(lags).drop("_hour")
 
 
 def with_context(priced_hours: DataFrame, maintenance: DataFrame, weather: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero, percent, settled
 from wattmill.functions.rules import first_match
-from wattmill.functions.times import hour_number, is_weekend
+from wattmill.functions.times import HOUR, is_weekend, step_number
 from wattmill.operators.ordering import running_totals, top_rows, with_rank
 from wattmill.operators.projection import findings, stack
 from wattmill.plans.consumption.hourly import SITE_HOUR, with_sites
@@ -160,7 +160,8 @@ def management_alerts(
         "low_load_factor": (settled(load_factor) < MIN_LOAD_FACTOR_PCT, {"value": load_factor}),
         "poor_forecast": (settled(error) > MAX_FORECAST_ERROR_PCT, {"value": error}),
     }
-    last_day = Window.partitionBy("site_id").orderBy(hour_number("hour_start")).rangeBetween(-23, 0)
+    hour = step_number("hour_start", HOUR)
+    last_day = Window.partitionBy("site_id").orderBy(hour).rangeBetween(-23, 0)
     bursts = hours.select(
         F.lit("anomaly_burst").alias("alert_type"),
         *SITE_HOUR,

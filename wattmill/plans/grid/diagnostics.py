@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent, settled
@@ -33,15 +33,18 @@ def client_month_profile(curves: DataFrame, meters: DataFrame, accuracy: int = 5
 
     A percentile is off by at most 1/`accuracy` of the group's readings.
     """
-    readings = (
-        curves.where(F.col("consumption_kwh") > 0)
-        .join(meters, "meter_id")
-        .withColumn("reading_month", F.month("reading_date"))
-        .groupBy(group_key(["client_type", "reading_month"]).alias("group"))
+    readings = curves.where(F.col("consumption_kwh") > 0).withColumn(
+        "reading_month", F.month("reading_date")
     )
-    # In one aggregation with the distinct count, Spark would build and shuffle a sketch per meter.
-    meter_counts = readings.agg(F.count_distinct("meter_id").alias("meter_count"))
-    statistics = readings.agg(
+
+    def by_type_and_month(rows: DataFrame) -> GroupedData:
+        group = group_key(["client_type", "reading_month"]).alias("group")
+        return rows.join(meters, "meter_id").groupBy(group)
+
+    # In one aggregation with a distinct count, Spark would build and shuffle a sketch per meter.
+    meter_months = readings.select("meter_id", "reading_month").distinct()
+    meter_counts = by_type_and_month(meter_months).agg(F.count("*").alias("meter_count"))
+    statistics = by_type_and_month(readings).agg(
         F.count("*").alias("reading_count"),
         F.avg("consumption_kwh").alias("avg_kwh"),
         F.stddev("consumption_kwh").alias("stddev_kwh"),

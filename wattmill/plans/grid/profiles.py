@@ -101,7 +101,8 @@ def with_anomaly_score(profiles: DataFrame, anomaly_share: float = ANOMALY_SHARE
             *profiles.columns, F.round(score, 6).alias("anomaly_score")
         )
     )
-    threshold, lowest = scored.agg(F.percentile(score, 1 - anomaly_share), F.min(score)).first()
+    cut = F.percentile(score, 1 - anomaly_share, frequency=F.col("count"))
+    threshold, lowest = scored.groupBy(score).count().agg(cut, F.min(score)).first()
     return scored.withColumn("is_anomaly", (score >= threshold) & (score > lowest))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.rules import first_match, position_in
-from wattmill.operators.ordering import with_position
+from wattmill.operators.ordering import running_totals
 
 # Fault severities, most urgent first.
 SEVERITIES = ("Critique", "Majeure", "Mineure")
@@ -18,28 +18,21 @@ MIN_BACKUP_CHARGE_PCT = 50
 def repair_priorities(faults: DataFrame) -> DataFrame:
     """Grade each crisis (a folder) by its critical faults and number the repairs it calls for.
 
-    Level 1 mobilises for critical faults, level 2 also for major ones and level 3 for all.
+    Level 1 mobilises for critical faults, level 2 also for major ones and level 3 for all. The
+    faults that are left out come last in the order of repair, so numbering all leaves no gaps.
     """
-    critical, level = F.col("critical_count"), F.col("crisis_level")
-    urgency = position_in("severity", SEVERITIES)
-    crises = (
-        faults.groupBy("folder")
-        .agg(F.count_if(urgency == 1).alias("critical_count"))
-        .withColumn(
-            "crisis_level",
-            first_match((critical <= 5, 1), (critical <= 10, 2), otherwise=GRAVEST_LEVEL),
-        )
-    )
-    crisis = ["line_id", "folder", "critical_count", "crisis_level"]
     fault = ["fault_id", "severity", "priority", "lost_mw"]
-    due = (
-        faults.join(crises, "folder")
-        .where((urgency <= level) | (level == GRAVEST_LEVEL))
-        .select(*crisis, *fault)
+    urgency, critical = position_in("severity", SEVERITIES), F.col("critical_count")
+    level = first_match((critical <= 5, 1), (critical <= 10, 2), otherwise=GRAVEST_LEVEL)
+    numbered = running_totals(
+        faults.select("line_id", "folder", *fault),
+        [urgency, F.asc_nulls_last("priority"), "line_id"],
+        so_far={"repair_order": F.lit(1)},
+        keys=["folder"],
+        in_all={"critical_count": (urgency == 1).cast("int")},
     )
-    order = [urgency, F.asc_nulls_last("priority"), "line_id"]
-    return with_position(due, "repair_order", order, ["folder"]).select(
-        *crisis, "repair_order", *fault
+    return numbered.where((urgency <= level) | (level == GRAVEST_LEVEL)).select(
+        "line_id", "folder", critical, level.alias("crisis_level"), "repair_order", *fault
     )
 
 

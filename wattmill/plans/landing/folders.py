@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent
 from wattmill.operators.projection import stack
-from wattmill.session import default_settings, materialize
+from wattmill.session import default_settings, materialize, task_count
 from wattmill.sources import deliveries, feeds
 from wattmill.sources.files import Folder
 from wattmill.sources.lakehouse import Lakehouse
@@ -17,6 +17,7 @@ from wattmill.streaming.sinks import AppendTable, append_all
 FACTORY_FOLDERS = "factory/"
 EXPECTED_FILES = ("energy_needs.csv", "solar_production.csv", "wind_production.csv")
 AUDIT = "audit.factory_deliveries"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LINE = ("folder", "file_name", "line_no", "line_text")
 
 
@@ -80,8 +81,7 @@ class FolderIngest(StreamJob):
         """Take all files that are new, then replace the audit table and return it."""
         spark = self.lakehouse.spark
         # Left alone, Spark starts one task for every folder and file that it lists.
-        listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+        listing = {_LISTING_TASKS: str(task_count(spark))}
         if self.root.exists():
             with default_settings(spark, listing):
                 self.start(deliveries.watch(spark, self.root)).awaitTermination()

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wattmill.functions.numeric import percent
 from wattmill.functions.rules import first_match
 from wattmill.functions.times import HOUR, MINUTE, floor_time
-from wattmill.operators.ordering import top_rows, with_position
+from wattmill.operators.ordering import running_totals, top_rows
 from wattmill.operators.projection import findings
 from wattmill.plans.telemetry import biogas, wind
 from wattmill.plans.telemetry.events import has_anomaly, in_daylight, is_kind, is_recent
-from wattmill.session import materialize
+from wattmill.session import materialize, stage
 
 # Each hazard's device kind, measure and limit.
 HAZARDS = {
@@ -95,14 +95,17 @@ def anomaly_history(events: DataFrame) -> DataFrame:
     """Number each device's anomalies in time and tell how common each kind is in the fleet."""
     identity = ["event_id", "device_kind", "device_id"]
     details = ["event_time", "anomaly", "power_kw", "panel_temp_c"]
-    anomalies = materialize(events.where(has_anomaly()).select(*identity, *details))
-    lengths = anomalies.groupBy("device_id").agg(F.count("*").alias("history_length"))
+    anomalies = events.where(has_anomaly()).select(*identity, *details)
     in_fleet = anomalies.groupBy("device_kind", "anomaly").agg(F.count("*").alias("fleet_count"))
-    return (
-        with_position(anomalies, "history_position", ["event_time", "event_id"], ["device_id"])
-        .join(lengths, "device_id", "left")
-        .join(in_fleet, ["device_kind", "anomaly"], "left")
-        .select(*identity, "history_position", "history_length", *details, "fleet_count")
+    numbered = running_totals(
+        anomalies,
+        ["event_time", "event_id"],
+        so_far={"history_position": F.lit(1)},
+        keys=["device_id"],
+        in_all={"history_length": F.lit(1)},
+    )
+    return numbered.join(stage(in_fleet), ["device_kind", "anomaly"], "left").select(
+        *identity, "history_position", "history_length", *details, "fleet_count"
     )
 
 

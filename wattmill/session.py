@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -56,6 +57,21 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """Say over how many tasks to spread work whose partitions Spark cannot adapt at run time.
+
+    Unless the user has set the number of shuffle partitions, one machine takes a task per core.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if _on_one_machine(spark) and spark.conf.get(setting, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(setting)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
@@ -64,7 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wattmill-")
     if context.getCheckpointDir() is None:
@@ -83,6 +99,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into Parquet files in the shared folder and read them back.
+
+    Unlike a checkpoint, the files tell Spark their true size. A join broadcasts them only if they
+    are small, and otherwise shuffles both sides, which lets Spark split a hot key of the other.
+    """
+    spark, folder = rows.sparkSession, new_run_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
 from wattmill.operators.projection import stack
-from wattmill.session import materialize, ship_with_tasks
+from wattmill.session import materialize, ship_with_tasks, task_count
 from wattmill.sources.files import Folder
 
 ship_with_tasks(__name__)
@@ -68,7 +68,7 @@ def lay_out(lines: DataFrame, root: Folder, lines_per_part: int = LINES_PER_PART
     name = F.concat_ws("~", F.when(part > 0, part), _escape(F.col("file_name")))
     (
         lines.withColumn("path", F.concat_ws("/", _escape(F.col("folder")), name))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "path")
+        .repartition(task_count(lines.sparkSession), "path")
         .sortWithinPartitions("path", "line_no", "line_id")
         .select("path", (F.col("line_no") == 1).alias("is_header"), "line_text")
         .mapInArrow(write_files, "path string")

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattmill.session import default_settings
+from wattmill.session import default_settings, task_count
 from wattmill.sources.files import Folder
 from wattmill.sources.lakehouse import Lakehouse
 
 DELIVERIES = 3
+MIN_FILE_ROWS = 100_000
 _DELIVERY = "delivery"
 
 
@@ -52,9 +53,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.lakehouse.folder(f"streams.{self.name}").location)
             .trigger(**trigger)
         )
-        # State partitions cannot be merged or split later, so they follow the size of the cluster.
-        cores = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.start()
 
 
@@ -90,9 +89,10 @@ def replay(
 
 def _cut_into_deliveries(rows: DataFrame, arrival: Column, target: Folder, count: int) -> None:
     timed = rows.withColumn(_DELIVERY, arrival)
-    first, last = timed.agg(F.min(_DELIVERY), F.max(_DELIVERY)).first()
-    progress = (F.col(_DELIVERY) - first) / (F.lit(last) - first + 1)
+    first, last, size = timed.agg(F.min(_DELIVERY), F.max(_DELIVERY), F.count("*")).first()
+    progress = (F.col(_DELIVERY).cast("double") - first) / (F.lit(last).cast("double") - first + 1)
     number = F.format_string("%06d", F.floor(progress * count))
-    timed.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(
-        target.location, mode="overwrite"
-    )
+    # Every task should find a file of its own in each delivery.
+    rows_per_file = max(MIN_FILE_ROWS, size // (count * task_count(rows.sparkSession)))
+    writer = timed.withColumn(_DELIVERY, number).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy(_DELIVERY).parquet(target.location, mode="overwrite")
