@@ -122,3 +122,16 @@ def test_only_whole_json_objects_with_device_and_time_are_accepted(spark):
     assert {row.line_text: row.PowerOutputKW for row in decoded if row.accepted} == powers
     assert {row.TurbineId for row in decoded if row.accepted} == {"Té"}
     assert [row.line_text for row in decoded if row.accepted is False] == refused
+
+
+def test_topic_records_are_decoded_like_landed_lines(spark):
+    body = b'{"DigesterId": "D1", "Timestamp": "2025-03-18T13:00:00Z", "pH": 7}'
+    records = spark.createDataFrame(
+        [("gas", 0, 5, body), ("gas", 1, 5, b"\xff"), ("gas", 1, 6, None), ("other", 0, 0, body)],
+        "topic string, partition int, offset bigint, value binary",
+    )
+    decoded = messages.decode(messages.topic_lines(records, {"gas": "biogas"}))
+    outcomes = decoded.select("line_id", "accepted", "pH").collect()
+    assert [row.accepted for row in outcomes] == [True, False, False, False]
+    assert outcomes[0].pH == 7
+    assert len({row.line_id for row in outcomes}) == 4

@@ -101,3 +101,10 @@ def test_the_command_line_lists_every_job(capsys):
 def test_the_command_line_stores_a_result(lakehouse, small_sample, name, stored_as):
     main(["run", name, "--input", small_sample, "--output", lakehouse.root.location])
     assert_matches_spec(lakehouse.read(stored_as), small_sample, name)
+
+
+def test_the_command_line_answers_sql_over_stored_tables(spark, lakehouse, capsys):
+    for size in (5, 7):
+        lakehouse.replace("gold.ids", spark.range(size))
+        main(["sql", "SELECT count(*) AS n FROM gold.ids", "--tables", lakehouse.root.location])
+        assert f"|{size}  |" in capsys.readouterr().out

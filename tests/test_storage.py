@@ -134,8 +134,6 @@ def test_a_later_ingest_takes_only_new_files(lakehouse, tmp_path):
     for _ in range(2):
         audit = ingest.run().select("file_count", "data_rows", "audit_status")
         assert_same_rows(audit, [(4, 3, "OK")])
-    assert_same_rows(
-        ingest.table("wind_production").read().select("line_no", "turbine_state"), [(2, "on")]
-    )
+    assert_same_rows(ingest.read("wind_production").select("line_no", "turbine_state"), [(2, "on")])
+    assert_same_rows(ingest.read("steam").select("line_no", "line_text"), [(2, "12")])
     assert_same_rows(ingest.quarantine.read().select("line_no", "line_text"), [(3, wind[2])])
-    assert_same_rows(ingest.undeclared.read().select("file_name", "line_text"), [("steam.csv", "12")])

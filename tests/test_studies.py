@@ -114,3 +114,9 @@ def test_the_anomaly_view_holds_more_than_the_worst_twenty(spark, sample):
     assert JOBS["anomaly_investigation"](spark, sample).count() == 20
     flagged = JOBS["site_hourly_baseline"](spark, sample).where("is_anomaly").count()
     assert spark.table("consumption_anomalies").count() == flagged > 20
+
+
+def test_a_late_file_revises_the_days_of_the_coverage_table(spark, small_sample, sample, tmp_path):
+    JOBS["sector_demand_coverage"](spark, small_sample, str(tmp_path))
+    revised = JOBS["sector_demand_coverage"](spark, sample, str(tmp_path))
+    assert_matches_spec(revised, sample, "sector_demand_coverage")

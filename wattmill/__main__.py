@@ -1,4 +1,4 @@
-"""Command line: `python -m wattmill list` and `python -m wattmill run JOB --input FOLDER`."""
+"""The command line: list the jobs, run one, or query the tables that they have stored."""
 
 from __future__ import annotations
 
@@ -12,37 +12,18 @@ from wattmill.session import build_session
 from wattmill.sources.lakehouse import Lakehouse
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wattmill", description="Energy analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it is for")
-    run = commands.add_parser("run", help="run one job and show the start of its result")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--input", required=True, help="folder of the source tables")
-    run.add_argument("--output", help="root folder of the tables to write")
-    run.add_argument("--start-at", help="stage at which a study resumes")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    run.add_argument("--show", type=int, default=20, help="number of result rows to print")
-    return parser
+def _list(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs or run one. A job that stores nothing itself goes to `reports.<job>`."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
+def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
     if options.start_at and "start_at" not in accepted:
-        parser.error(f"{options.job} has no stages to start at")
+        raise SystemExit(f"{options.job} has no stages to start at")
     offered = {"output_dir": options.output, "start_at": options.start_at}
 
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("wattmill").setLevel(logging.INFO)
     spark = build_session(options.master)
     result = job(spark, options.input, **{k: v for k, v in offered.items() if k in accepted})
     if options.output and "output_dir" not in accepted:
@@ -50,5 +31,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=False)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    Lakehouse(spark, options.tables).register()
+    spark.sql(options.statement).show(options.show, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    on_spark.add_argument("--show", type=int, default=20, help="number of result rows to print")
+
+    parser = argparse.ArgumentParser(prog="wattmill", description="Energy analytics on Spark.")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="say what each job is for").set_defaults(command=_list)
+
+    run = commands.add_parser("run", parents=[on_spark], help="run one job")
+    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--input", required=True, help="folder of the source tables")
+    run.add_argument("--output", help="root folder of the tables; a report goes to reports/JOB")
+    run.add_argument("--start-at", help="stage at which a study resumes")
+    run.set_defaults(command=_run)
+
+    sql = commands.add_parser("sql", parents=[on_spark], help="query stored tables")
+    sql.add_argument("statement", help="Spark SQL over tables named like gold.site_kpis")
+    sql.add_argument("--tables", required=True, help="root folder of the tables")
+    sql.set_defaults(command=_sql)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command given by `arguments`, or by those of the process."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("wattmill").setLevel(logging.INFO)
+    options.command(options)
+
+
 if __name__ == "__main__":
     main()

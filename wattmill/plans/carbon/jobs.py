@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.plans.carbon import emissions, supply
 from wattmill.sources.feeds import read_feed, read_register
 from wattmill.sources.lakehouse import Lakehouse
+from wattmill.streaming.sinks import UpsertTable
 
 DETAIL = "gold.emissions_detail"
 DAILY_EMISSIONS = "gold.daily_emissions"
@@ -57,10 +58,15 @@ def energy_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_demand_coverage(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add new days to the table that tells how far own production covers demand."""
+    """Add the days to the table that tells how far own production covers demand.
+
+    A day that is already there is revised, because a late file changes its totals.
+    """
     production = emissions.clean_production(read_feed(spark, data_dir, "source_production"))
     days = supply.demand_coverage(read_feed(spark, data_dir, "sector_consumption"), production)
-    return Lakehouse(spark, output_dir).append_new(DAILY_CONSUMPTION, days, ["report_date"])
+    table = UpsertTable(Lakehouse(spark, output_dir), DAILY_CONSUMPTION, ["report_date"])
+    table.write(days, table.next_batch_id())
+    return table.read()
 
 
 def renewable_sources_unified(

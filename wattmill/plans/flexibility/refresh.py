@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattmill.functions.times import HOUR, floor_time
 from wattmill.plans.consumption import cleaning, hourly
 from wattmill.plans.flexibility import response
-from wattmill.sources.lakehouse import Lakehouse, on_same_days, with_partition_day, without_keys
+from wattmill.session import materialize
+from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, on_same_days, with_partition_day
 from wattmill.streaming.job import StreamJob
-from wattmill.streaming.sinks import AppendTable, SnapshotTable, UpsertTable
+from wattmill.streaming.sinks import AppendTable, SnapshotTable, UpsertTable, write_all
+
+_SITE_HOUR = list(hourly.SITE_HOUR)
 
 
 class DemandResponseRefresh(StreamJob):
     """Site advice and alerts over all readings so far, at the cost of the hours that changed.
 
-    Readings received before are dropped from each delivery. The site hours that the others
-    touch are worked out again from all their readings, looking only at the days concerned.
+    The site hours that a delivery touches are worked out again from all their readings, looking
+    only at the days concerned. A reading that was received before counts once.
     """
 
     name = "demand_response_refresh"
@@ -35,18 +39,26 @@ class DemandResponseRefresh(StreamJob):
         return with_partition_day(in_hours, "reading_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        hours = hourly.site_hours(self._readings_of_changed_hours(batch, batch_id))
-        self.advice.write(response.site_advice(hours, self.context), batch_id)
-        self.alerts.write(response.site_alerts(self.advice.read()), batch_id)
+        readings = materialize(self._readings_of_touched_hours(batch, batch_id))
+        advice = response.site_advice(hourly.site_hours(readings), self.context)
+        unseen = readings.where("is_new").drop("is_new")
+        revised, _ = write_all({self.advice: advice, self.received: unseen}, batch_id)
+
+        alerts = response.site_alerts(revised)
+        standing = self.alerts.read(before=batch_id)
+        if standing is not None:
+            alerts = alerts.unionByName(standing.join(revised, _SITE_HOUR, "left_anti"))
+        self.alerts.write(alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _readings_of_changed_hours(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _readings_of_touched_hours(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Give once every reading of the site hours in `batch`, and whether it `is_new`."""
+        readings = batch.withColumn("is_new", F.lit(True))
         earlier = self.received.read(before=batch_id)
-        if earlier is None:
-            return self.received.write(batch.distinct(), batch_id)
-        earlier = on_same_days(earlier, batch)
-        new = self.received.write(without_keys(batch.distinct(), earlier, self.inputs), batch_id)
-        changed = new.select(*hourly.SITE_HOUR).distinct()
-        return new.unionByName(earlier.join(changed, list(hourly.SITE_HOUR), "left_semi"))
+        if earlier is not None:
+            touched = materialize(batch.select(*_SITE_HOUR, PARTITION_DAY).distinct())
+            known = on_same_days(earlier, touched).join(touched, _SITE_HOUR, "left_semi")
+            readings = readings.unionByName(known.withColumn("is_new", F.lit(False)))
+        return readings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))

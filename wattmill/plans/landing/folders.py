@@ -12,7 +12,7 @@ from wattmill.sources import deliveries, feeds
 from wattmill.sources.files import Folder
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.streaming.job import StreamJob
-from wattmill.streaming.sinks import AppendTable, append_all
+from wattmill.streaming.sinks import AppendTable, write_all
 
 FACTORY_FOLDERS = "factory/"
 EXPECTED_FILES = ("energy_needs.csv", "solar_production.csv", "wind_production.csv")
@@ -59,8 +59,8 @@ class FolderIngest(StreamJob):
     """Each new CSV file below `root` appended to the bronze table of its name.
 
     The stream's checkpoint remembers the files that were taken, so a later run costs only what
-    has arrived since. A CSV file without declared schema is kept as raw lines under its name in
-    `bronze.undeclared_files`.
+    has arrived since. Tables without declared schema hold raw lines. There may be any number of
+    them, so they share one write and one folder.
     """
 
     name = "factory_ingest"
@@ -71,11 +71,14 @@ class FolderIngest(StreamJob):
         self.root = root
         self.files = AppendTable(lakehouse, "audit.factory_files")
         self.quarantine = AppendTable(lakehouse, "quarantine.factory_lines")
-        self.undeclared = AppendTable(lakehouse, "bronze.undeclared_files")
+        self._undeclared = self._table("undeclared")
 
-    def table(self, feed: str) -> AppendTable:
-        """Give the bronze table of the files named `<feed>.csv`."""
-        return AppendTable(self.lakehouse, f"bronze.factory/{feed}")
+    def read(self, name: str) -> DataFrame | None:
+        """Read the bronze table of the files named `<name>.csv`; None before the first load."""
+        if name in feeds.FEEDS:
+            return self._table(name).read()
+        raw_lines = self._undeclared.read()
+        return None if raw_lines is None else raw_lines.where(F.col("file_name") == f"{name}.csv")
 
     def run(self) -> DataFrame:
         """Take all files that are new, then replace the audit table and return it."""
@@ -100,7 +103,7 @@ class FolderIngest(StreamJob):
 
         contents = {
             self.files: lines.groupBy("folder", name).agg(F.count_if(is_record).alias("data_rows")),
-            self.undeclared: lines.where(is_record & ~declared),
+            self._undeclared: lines.where(is_record & ~declared),
         }
         rejects = []
         for file_name in arrived:
@@ -109,11 +112,11 @@ class FolderIngest(StreamJob):
             checked = records.withColumn("reject_reason", feeds.reject_reason(feed))
             valid = F.col("reject_reason").isNull()
             typed = checked.where(valid).select("folder", "line_no", *feeds.typed_fields(feed))
-            contents[self.table(feed)] = typed
+            contents[self._table(feed)] = typed
             rejects.append(checked.where(~valid).select(*_LINE, "reject_reason"))
         if rejects:
             contents[self.quarantine] = stack(rejects)
-        append_all(contents, batch_id)
+        write_all(contents, batch_id)
 
     def finish(self) -> None:
         files = self.files.read()
@@ -124,3 +127,6 @@ class FolderIngest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.lakehouse.read(AUDIT)
+
+    def _table(self, name: str) -> AppendTable:
+        return AppendTable(self.lakehouse, f"factory_bronze.{name}")

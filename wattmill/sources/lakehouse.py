@@ -95,6 +95,21 @@ class Lakehouse:
             ]
         )
 
+    def register(self) -> list[str]:
+        """Offer every complete batch table to SQL as `layer.table` and return those names.
+
+        They become views in the session's catalog, so dropping one never touches its files.
+        """
+        tables = []
+        for layer in filter(str.isidentifier, self.root.names()):
+            for name in filter(str.isidentifier, self.root.child(layer).names()):
+                if self.exists(table := f"{layer}.{name}"):
+                    files = self.folder(table).location.replace("`", "``")
+                    self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS TABLE parquet.`{files}`")
+                    tables.append(table)
+        return tables
+
     def _scan(self, table: str) -> DataFrame:
         reader = self.spark.read
         if table in self._schemas:

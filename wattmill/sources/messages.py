@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,6 +94,16 @@ def hub_lines(lines: DataFrame, *kinds: str) -> DataFrame:
     )
 
 
+def topic_lines(records: DataFrame, kind_of_topic: Mapping[str, str]) -> DataFrame:
+    """Turn the records of Spark's Kafka source, one topic per device kind, into hub lines."""
+    position = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
+    return records.select(
+        position.alias("line_id"),
+        look_up("topic", kind_of_topic).alias("device_kind"),
+        F.col("value").cast("string").alias("line_text"),
+    )
+
+
 def _whole_object(text: Column, fields: list[str]) -> Column:
     """Read `fields` as variants if `text` is exactly one JSON object; else give null.
 

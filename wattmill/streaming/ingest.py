@@ -11,7 +11,7 @@ from wattmill.session import materialize
 from wattmill.sources import messages
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.streaming.job import StreamJob
-from wattmill.streaming.sinks import AppendTable, append_all
+from wattmill.streaming.sinks import AppendTable, write_all
 
 
 class HubIngest(StreamJob):
@@ -38,7 +38,7 @@ class HubIngest(StreamJob):
             for kind, table in self.tables.items()
         }
         unreadable = decoded.where(~F.col("accepted")).select("line_id", "device_kind", "line_text")
-        append_all({**contents, self.quarantine: unreadable}, batch_id)
+        write_all({**contents, self.quarantine: unreadable}, batch_id)
 
     def result(self) -> DataFrame:
         """List every stored line with the fields that all kinds have in common."""
@@ -70,7 +70,7 @@ class DualPathIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         as_sent = materialize(batch)
         renamed = messages.with_column_names(as_sent, "biogas").dropna(subset=["power_kw"])
-        append_all({self.direct: as_sent, self.transformed: renamed}, batch_id)
+        write_all({self.direct: as_sent, self.transformed: renamed}, batch_id)
 
     def result(self) -> DataFrame:
         """Reconcile the two stored tables."""

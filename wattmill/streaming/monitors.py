@@ -50,19 +50,31 @@ class StreamClock:
 
     def __init__(self, lakehouse: Lakehouse, job_name: str):
         self._table = SnapshotTable(lakehouse, f"audit.{job_name}_progress")
-
-    def read(self, before: int | None = None) -> Progress:
-        """Give the latest progress, or the latest before a given batch."""
-        stored = self._table.read(before)
-        return Progress() if stored is None else Progress(*stored.first())
-
-    def advance(self, start: Progress, batch: DataFrame, batch_id: int, late: Column) -> Progress:
-        """Add a micro-batch, of which the `late` events are counted, to the progress before it."""
-        newest = F.greatest(F.unix_micros(F.max("ingested_at")), F.unix_micros(start.now))
+        self._next_batch: int | None = None
+        self._latest = Progress()
+
+    def before(self, batch_id: int) -> Progress:
+        """Give the progress at the start of a micro-batch; only a restart has to read it."""
+        if batch_id != self._next_batch:
+            stored = self._table.read(before=batch_id)
+            self._latest = Progress() if stored is None else Progress(*stored.first())
+            self._next_batch = batch_id
+        return self._latest
+
+    def current(self) -> Progress:
+        """Give the progress after the newest stored micro-batch."""
+        return self.before(self._table.next_batch_id())
+
+    def advance(self, batch: DataFrame, batch_id: int, late: Column) -> Progress:
+        """Store and return the progress after a micro-batch, counting its `late` events."""
+        start = self.before(batch_id)
+        newest = F.unix_micros(F.greatest(F.max("ingested_at"), start.now))
         figures = batch.agg(
             newest.alias("now_micros"), (F.count_if(late) + start.late_events).alias("late_events")
         )
-        return Progress(*self._table.write(figures, batch_id).first())
+        self._latest = Progress(*self._table.write(figures, batch_id).first())
+        self._next_batch = batch_id + 1
+        return self._latest
 
 
 class TurbineBoard(StreamJob):
@@ -83,7 +95,7 @@ class TurbineBoard(StreamJob):
         self.board = SnapshotTable(lakehouse, f"gold.{self.name}")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        progress = self.clock.advance(self.clock.read(batch_id), batch, batch_id, F.lit(False))
+        progress = self.clock.advance(batch, batch_id, late=F.lit(False))
         arrived = batch.where(is_kind("wind")).select(*wind.HEALTH_READING)
         kept = self.recent.read(before=batch_id)
         known = arrived if kept is None else arrived.unionByName(kept)
@@ -122,10 +134,10 @@ class SettlingMonitor(StreamJob):
         """Keep the rows of the pool that findings after `frontier` depend on."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        start = self.clock.read(before=batch_id)
+        start = self.clock.before(batch_id)
         # The clock only matters here if the source hands over events out of receipt order.
         late = F.col("event_time") < F.greatest("ingested_at", start.now) - self.max_delay
-        progress = self.clock.advance(start, batch, batch_id, late)
+        progress = self.clock.advance(batch, batch_id, late)
         earlier = self.pool.read(before=batch_id)
         waiting = [] if earlier is None else [self.still_waiting(earlier, self._frontier(start))]
         pool = self.pool.write(self.absorb(batch.where(~late), waiting), batch_id)
@@ -136,14 +148,14 @@ class SettlingMonitor(StreamJob):
 
         Should the stream go on after all, that batch replaces these findings by final ones.
         """
-        progress = self.clock.read()
+        progress = self.clock.current()
         waiting = self.still_waiting(self.pool.read(), self._frontier(progress))
-        self.reported.write(self.findings_before(waiting, None), self.pool.last_batch_id() + 1)
+        self.reported.write(self.findings_before(waiting, None), self.pool.next_batch_id())
         log.info("%s left out %d late events", self.name, progress.late_events)
 
     def late_events(self) -> int:
         """Count the events that were left out for being late."""
-        return self.clock.read().late_events
+        return self.clock.current().late_events
 
     def result(self) -> DataFrame:
         return self.reported.read()

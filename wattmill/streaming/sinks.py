@@ -21,7 +21,9 @@ from wattmill.sources.lakehouse import Lakehouse, without_keys, write_parquet
 BATCH_ID = "batch_id"
 
 
-class _BatchFolders:
+class BatchTable:
+    """The batch folders of one table. Subclasses say how they add up to its content."""
+
     def __init__(self, lakehouse: Lakehouse, table: str):
         self._spark = lakehouse.spark
         self._folder = lakehouse.folder(table)
@@ -33,9 +35,9 @@ class _BatchFolders:
         self._schema = rows.schema
         return self._scan([batch_id]).drop(BATCH_ID)
 
-    def last_batch_id(self, before: int | None = None) -> int | None:
-        """Give the newest committed batch, or the newest before a given one."""
-        return next(self._newest_first(before), None)
+    def next_batch_id(self) -> int:
+        """Give the number that follows the newest committed batch."""
+        return next(self._newest_first(None), -1) + 1
 
     def _batch_folder(self, batch_id: int) -> Folder:
         return self._folder.child(f"{BATCH_ID}={batch_id}")
@@ -54,7 +56,7 @@ class _BatchFolders:
         return reader.parquet(*[self._batch_folder(batch_id).location for batch_id in batch_ids])
 
 
-class AppendTable(_BatchFolders):
+class AppendTable(BatchTable):
     """A table to which every micro-batch adds rows."""
 
     def read(self, before: int | None = None) -> DataFrame | None:
@@ -63,16 +65,16 @@ class AppendTable(_BatchFolders):
         return self._scan(batch_ids).drop(BATCH_ID) if batch_ids else None
 
 
-class SnapshotTable(_BatchFolders):
+class SnapshotTable(BatchTable):
     """A table whose whole content every micro-batch states anew."""
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """Read the newest content, or the newest before a given batch; None if there is none."""
-        newest = self.last_batch_id(before)
+        newest = next(self._newest_first(before), None)
         return None if newest is None else self._scan([newest]).drop(BATCH_ID)
 
 
-class UpsertTable(_BatchFolders):
+class UpsertTable(BatchTable):
     """A table in which every micro-batch inserts or replaces the rows of some keys.
 
     A batch stores only its changes, and readers take the newest row of each key. Every
@@ -107,7 +109,7 @@ class UpsertTable(_BatchFolders):
         return revisions.drop(BATCH_ID)
 
 
-def append_all(contents: Mapping[AppendTable, DataFrame], batch_id: int) -> None:
-    """Write one micro-batch to several tables side by side."""
-    spark = next(iter(contents.values())).sparkSession
-    run_together(spark, [partial(table.write, rows, batch_id) for table, rows in contents.items()])
+def write_all(contents: Mapping[BatchTable, DataFrame], batch_id: int) -> list[DataFrame]:
+    """Write one micro-batch to several tables side by side and return what each has stored."""
+    writes = [partial(table.write, rows, batch_id) for table, rows in contents.items()]
+    return run_together(next(iter(contents.values())).sparkSession, writes)
