@@ -15,7 +15,7 @@ from wattmill.plans.flexibility.refresh import DemandResponseRefresh
 from wattmill.plans.flexibility.response import SiteContext
 from wattmill.plans.landing.folders import FolderIngest
 from wattmill.sources.lakehouse import Lakehouse
-from wattmill.sources.tables import SCHEMAS
+from wattmill.sources.tables import watch_table
 from wattmill.streaming import aggregates, ingest, monitors
 from wattmill.streaming import jobs as streaming_jobs
 from wattmill.streaming.job import replay
@@ -44,7 +44,7 @@ def deliver(spark, tmp_path):
     def run(job, rows, source="device_events"):
         inbox = str(tmp_path / "inbox")
         table(spark, source, rows).coalesce(1).write.parquet(inbox, mode="append")
-        job.start(spark.readStream.schema(SCHEMAS[source]).parquet(inbox)).awaitTermination()
+        job.start(watch_table(spark, inbox, source)).awaitTermination()
         return job.result()
 
     return run
@@ -121,7 +121,7 @@ def test_no_alert_comes_from_a_half_filled_interval(lakehouse, deliver):
 def test_turbines_leave_the_board_as_any_device_moves_the_clock(lakehouse, deliver):
     job = monitors.TurbineBoard(lakehouse)
     turbines = [
-        event("wind", "silent", 0),
+        event("wind", "silent", 0, generator_temp_c=float("nan")),
         event("wind", "cooled", 0, generator_temp_c=99.0),
         event("wind", "cooled", 5, generator_temp_c=60.0),
     ]

@@ -50,18 +50,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table under its declared schema, with times as UTC and NaN as null.
-
-    Sources write NaN for a missing measure. Spark would order it above every number and let it
-    spoil every mean, so it does not get past this reader.
-    """
-    use_utc(spark)
+def _nan_as_null(rows: DataFrame) -> DataFrame:
+    """Sources write NaN for a missing measure. Spark would rank it above every number."""
     columns = [
         f"nanvl({column}, NULL) AS {column}" if type_name == "double" else column
-        for column, type_name in column_types(SCHEMAS[name]).items()
+        for column, type_name in rows.dtypes
     ]
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).selectExpr(*columns)
+    return rows.selectExpr(*columns)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a source table under its declared schema, with times as UTC and NaN as null."""
+    use_utc(spark)
+    return _nan_as_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+
+
+def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Stream the Parquet files of a source table as they appear in the folder `inbox`."""
+    use_utc(spark)
+    return _nan_as_null(spark.readStream.schema(SCHEMAS[name]).parquet(inbox))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
