@@ -94,9 +94,13 @@ def test_records_are_rejected_for_their_shape_or_their_values(spark):
             feeds.BAD_VALUE,
         ),
     }
-    lines = feeds.with_fields(spark.createDataFrame(zip(expected), "line_text string"))
-    reasons = lines.select("line_text", feeds.reject_reason("device_specs"))
-    assert dict(reasons.collect()) == expected
+    place = {"file_name": "device_specs.csv", "line_no": 2}
+    lines = table(spark, "landing_lines", [{**place, "line_text": text} for text in expected])
+    valid = feeds.valid_records(lines, "device_specs", ["line_text"]).collect()
+    rejected = feeds.rejected_lines(lines, "device_specs").collect()
+    reasons = {row.line_text: row.reject_reason for row in rejected}
+    assert reasons | {row.line_text: None for row in valid} == expected
+    assert len(valid) + len(rejected) == len(expected)
 
 
 def test_only_whole_json_objects_with_device_and_time_are_accepted(spark):

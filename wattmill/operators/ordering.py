@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
-from wattmill.session import materialize
+from wattmill.session import materialize, task_count
 
 SLICE = "_slice"
 Order = Sequence[Column | str]
@@ -67,8 +67,10 @@ def running_totals(
         .where(F.col("_slices") > 1)
         .select("_group", SLICE, "_others")
     )
+    # Hashing the slices to tasks would give some tasks several and others none.
+    dealt = sliced.repartitionById(task_count(rows.sparkSession), SLICE)
     # Only the first and the last group of a slice can be split: at most two rows per slice.
-    joined = sliced.join(F.broadcast(split_groups), ["_group", SLICE], "left")
+    joined = dealt.join(F.broadcast(split_groups), ["_group", SLICE], "left")
     return joined.select(*rows.columns, *totals)
 
 

@@ -7,14 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.rules import look_up
 from wattmill.operators.projection import stack
 from wattmill.sources import feeds
 from wattmill.sources.csv_tables import null_cells
 from wattmill.sources.lakehouse import Lakehouse
 
 QUARANTINE = "quarantine.landing_lines"
-_IGNORED = "ignored"
 
 
 def store_feeds(lakehouse: Lakehouse, lines: DataFrame, names: Sequence[str]) -> list[DataFrame]:
@@ -26,24 +24,25 @@ def store_feeds(lakehouse: Lakehouse, lines: DataFrame, names: Sequence[str]) ->
 def load_all_feeds(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
     """Replace every feed's bronze table and the quarantine, and return a manifest of both.
 
-    The landing area is scanned, split and checked once, into a staging table that is partitioned
-    by feed. Each bronze table then reads only its own partition.
+    The landing area is scanned once, into a staging table that is partitioned by file name. Each
+    feed then reads only its own lines.
     """
-    staged = _stage(lakehouse, lines)
-    verdict = F.col("reject_reason")
-    tables = {
-        f"bronze.{feed}": staged.where((F.col("feed") == feed) & verdict.isNull()).select(
-            "line_id", "folder", *feeds.typed_fields(feed)
-        )
-        for feed in feeds.FEEDS
-    }
-    tables[QUARANTINE] = staged.where(verdict != _IGNORED).drop("fields")
-    *stored, quarantined = lakehouse.replace_all(tables)
-
-    files = staged.groupBy("feed").agg(F.count_distinct("folder").alias("file_count"))
-    rejects = quarantined.groupBy("feed").agg(
-        F.count_if(verdict == feeds.BAD_SHAPE).alias("bad_shape_rows"),
-        F.count_if(verdict == feeds.BAD_VALUE).alias("bad_value_rows"),
+    staging = lakehouse.folder("staging.landing_lines").location
+    lines.where(feeds.is_feed_file()).write.parquet(staging, "overwrite", partitionBy="file_name")
+    staged = lakehouse.spark.read.schema(lines.schema).parquet(staging)
+
+    tables = {QUARANTINE: stack([feeds.rejected_lines(staged, feed) for feed in feeds.FEEDS])}
+    tables |= {f"bronze.{feed}": feeds.valid_records(staged, feed) for feed in feeds.FEEDS}
+    quarantined, *stored = lakehouse.replace_all(tables)
+    return _manifest(staged, dict(zip(feeds.FEEDS, stored, strict=True)), quarantined)
+
+
+def _manifest(lines: DataFrame, tables: dict[str, DataFrame], quarantined: DataFrame) -> DataFrame:
+    feed_of_file = F.substring_index("file_name", ".", 1).alias("feed")
+    files = lines.groupBy(feed_of_file).agg(F.count_distinct("folder").alias("file_count"))
+    rejects = quarantined.groupBy(feed_of_file).agg(
+        F.count_if(F.col("reject_reason") == feeds.BAD_SHAPE).alias("bad_shape_rows"),
+        F.count_if(F.col("reject_reason") == feeds.BAD_VALUE).alias("bad_value_rows"),
     )
     contents = [
         table.select(
@@ -51,7 +50,7 @@ def load_all_feeds(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
             F.count("*").alias("valid_rows"),
             null_cells(feeds.field_names(feed)).alias("null_cells"),
         )
-        for feed, table in zip(feeds.FEEDS, stored, strict=True)
+        for feed, table in tables.items()
     ]
     counts = ["valid_rows", "bad_shape_rows", "bad_value_rows", "null_cells"]
     return (
@@ -60,17 +59,3 @@ def load_all_feeds(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
         .select("feed", "file_count", *counts)
         .fillna(0, counts)
     )
-
-
-def _stage(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
-    file_names = [f"{feed}.csv" for feed in feeds.FEEDS]
-    reason = look_up("feed", {feed: feeds.reject_reason(feed) for feed in feeds.FEEDS})
-    checked = (
-        feeds.with_fields(lines.where(F.col("file_name").isin(file_names)))
-        .withColumn("feed", F.substring_index("file_name", ".", 1))
-        .withColumn("reject_reason", F.when(feeds.is_data_line(), reason).otherwise(_IGNORED))
-        .withColumn("line_text", F.when(F.col("reject_reason") != _IGNORED, F.col("line_text")))
-    )
-    location = lakehouse.folder("staging.landing_lines").location
-    checked.write.partitionBy("feed").parquet(location, mode="overwrite")
-    return lakehouse.spark.read.schema(checked.schema).parquet(location)

@@ -18,7 +18,6 @@ FACTORY_FOLDERS = "factory/"
 EXPECTED_FILES = ("energy_needs.csv", "solar_production.csv", "wind_production.csv")
 AUDIT = "audit.factory_deliveries"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LINE = ("folder", "file_name", "line_no", "line_text")
 
 
 def _is_csv() -> Column:
@@ -98,24 +97,18 @@ class FolderIngest(StreamJob):
             )
         )
         name, is_record = F.col("file_name"), _is_csv() & feeds.is_data_line()
-        declared = name.isin([f"{feed}.csv" for feed in feeds.FEEDS])
-        arrived = lines.agg(F.collect_set(F.when(declared, name))).first()[0]
+        declared = feeds.is_feed_file()
+        feed_of_file = F.when(declared, F.substring_index(name, ".", 1))
+        arrived = lines.agg(F.collect_set(feed_of_file)).first()[0]
 
         contents = {
             self.files: lines.groupBy("folder", name).agg(F.count_if(is_record).alias("data_rows")),
             self._undeclared: lines.where(is_record & ~declared),
         }
-        rejects = []
-        for file_name in arrived:
-            feed = file_name.removesuffix(".csv")
-            records = feeds.with_fields(lines.where(is_record & (name == file_name)))
-            checked = records.withColumn("reject_reason", feeds.reject_reason(feed))
-            valid = F.col("reject_reason").isNull()
-            typed = checked.where(valid).select("folder", "line_no", *feeds.typed_fields(feed))
-            contents[self._table(feed)] = typed
-            rejects.append(checked.where(~valid).select(*_LINE, "reject_reason"))
-        if rejects:
-            contents[self.quarantine] = stack(rejects)
+        for feed in arrived:
+            contents[self._table(feed)] = feeds.valid_records(lines, feed, ["folder", "line_no"])
+        if arrived:
+            contents[self.quarantine] = stack([feeds.rejected_lines(lines, f) for f in arrived])
         write_all(contents, batch_id)
 
     def finish(self) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,18 +66,17 @@ def field_names(feed: str) -> list[str]:
     return list(column_types(FEEDS[feed]))
 
 
+def is_feed_file() -> Column:
+    """Tell the files of the declared feeds from all others."""
+    return F.col("file_name").isin([f"{feed}.csv" for feed in FEEDS])
+
+
 def is_data_line() -> Column:
     """Tell records from headers and empty lines."""
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Split every `line_text` into the array `fields`."""
-    return with_parsed(lines, "fields", split_fields(F.col("line_text")))
-
-
-def reject_reason(feed: str) -> Column:
-    """Say why `fields` is no record of `feed`; null if it is one."""
+def _reject_reason(feed: str) -> Column:
     types = column_types(FEEDS[feed]).values()
     all_fit = " AND ".join(
         fits_type_sql(f"get(fields, {index})", type_name) for index, type_name in enumerate(types)
@@ -86,22 +87,26 @@ def reject_reason(feed: str) -> Column:
     )
 
 
-def typed_fields(feed: str) -> list[Column]:
-    """Turn the `fields` of a valid record into the named, typed columns of `feed`."""
-    return [
-        F.expr(f"{typed_value_sql(f'get(fields, {index})', type_name)} AS {name}")
+def _checked_lines(lines: DataFrame, feed: str) -> DataFrame:
+    own_lines = lines.where((F.col("file_name") == f"{feed}.csv") & is_data_line())
+    split = with_parsed(own_lines, "fields", split_fields(F.col("line_text")))
+    return split.withColumn("reject_reason", _reject_reason(feed))
+
+
+def valid_records(
+    lines: DataFrame, feed: str, origin: Sequence[str] = ("line_id", "folder")
+) -> DataFrame:
+    """Give the typed records of `feed` that fit its schema, after the `origin` of their lines."""
+    typed = [
+        f"{typed_value_sql(f'get(fields, {index})', type_name)} AS {name}"
         for index, (name, type_name) in enumerate(column_types(FEEDS[feed]).items())
     ]
+    return _checked_lines(lines, feed).where("reject_reason IS NULL").selectExpr(*origin, *typed)
 
 
-def valid_records(lines: DataFrame, feed: str) -> DataFrame:
-    """Give the records of `feed` that fit its schema, each with its `line_id` and `folder`."""
-    own_lines = lines.where((F.col("file_name") == f"{feed}.csv") & is_data_line())
-    return (
-        with_fields(own_lines)
-        .where(reject_reason(feed).isNull())
-        .select("line_id", "folder", *typed_fields(feed))
-    )
+def rejected_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """Give the data lines of `feed` that are no valid records, each with its `reject_reason`."""
+    return _checked_lines(lines, feed).where("reject_reason IS NOT NULL").drop("fields")
 
 
 def current_records(records: DataFrame, feed: str) -> DataFrame:
