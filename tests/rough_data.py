@@ -1,10 +1,11 @@
-"""Copies of the sample tables that are empty, or damaged in every way that a source may be.
+"""Copies of the sample tables that are empty, in parts, or damaged as a source may be.
 
 All damaged values below are made up for the tests.
 """
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,6 +25,7 @@ NEVER_NULL = {
     "device_events": {"event_id", "device_kind", "device_id", "event_time", "ingested_at"},
 }
 UNIQUE_FIRST_COLUMN = {"sites", "meters", "substations", "device_events"}
+STREAMED = {"site_readings", "device_events", "landing_lines"}
 ODD_TEXTS = ["", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf", "é😀", "back\\", "#1", "null"]
 ODD_FIELDS = [
     *("", "NaN", "#ERR", " 1", "1e2", "-0.0", "0", "99999999999", "1.5", "true"),
@@ -101,3 +103,17 @@ def write_empty_copy(source_dir, target_dir):
     for name in SCHEMAS:
         empty = pq.read_schema(table_path(source_dir, name)).empty_table()
         pq.write_table(empty, table_path(target_dir, name))
+
+
+def write_parts(source_dir, target_dir, parts, out_of):
+    """Deal the streamed tables out over `out_of` files each and deliver the numbered `parts`.
+
+    All other tables arrive whole with part 0.
+    """
+    for name in SCHEMAS:
+        rows, folder = pq.read_table(table_path(source_dir, name)), Path(table_path(target_dir, name))
+        folder.mkdir(parents=True, exist_ok=True)
+        count = out_of if name in STREAMED else 1
+        for part in set(parts) & set(range(count)):
+            pq.write_table(rows[part::count], folder / ".unfinished")
+            (folder / ".unfinished").rename(folder / f"{part}.parquet")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, settings
 from wattmill.functions.times import HOUR, MINUTE
 from wattmill.operators import ordering
-from wattmill.operators.intervals import flag_covered
 from wattmill.operators.lookups import join_register
 from wattmill.operators.neighbours import with_neighbours
 from wattmill.operators.rolling import with_trailing_moments
+from wattmill.plans.consumption.hourly import with_maintenance
 
 START = datetime(2025, 1, 1)
 
@@ -111,18 +111,28 @@ def test_trailing_moments_match_a_recount_of_every_frame(spark, rows):
             mean = statistics.fmean(frame) if frame else None
             expected.append((*row, mean, statistics.stdev(frame) if len(frame) > 1 else None))
     frame = spark.createDataFrame(shifted, "id int, key string, value double")
-    moments = with_trailing_moments(frame, ["key"], F.col("id"), 12, {"v": F.col("value")})
+    moments = with_trailing_moments(frame, ["key"], F.col("id"), 12, {"v": F.col("value")}, 10)
     assert_same_rows(moments, expected)
 
 
 def test_large_values_leave_no_trace_once_they_are_out_of_the_frame(spark):
     series = {"calmed": F.expr("if(id < 400, 1e9 * (id % 7), 0.1D)"), "flat": F.lit(0.1)}
-    moments = with_trailing_moments(spark.range(500), [], F.col("id"), 24, series)
+    moments = with_trailing_moments(spark.range(500), [], F.col("id"), 24, series, bound=6e9)
     for row in moments.where("id >= 424").collect():
         assert row.calmed_mean == row.flat_mean
         assert row.calmed_stddev == row.flat_stddev < 1e-16
 
 
+def test_a_faint_ripple_is_measured_after_decades_of_large_swings(spark):
+    level = F.expr("if(id < 400000, 9.999D * (id % 2), 8D + 2e-6D * (id % 3 - 1))")
+    hours = spark.range(400_200).withColumn("level", level)
+    moments = with_trailing_moments(hours, [], F.col("id"), 168, {"v": F.col("level")}, bound=10)
+    frame = moments.orderBy(F.desc("id")).take(169)
+    levels = [row.level for row in frame]
+    assert frame[0].v_mean == pytest.approx(statistics.fmean(levels), rel=1e-15, abs=0)
+    assert frame[0].v_stddev == pytest.approx(statistics.stdev(levels), rel=1e-12, abs=0)
+
+
 def test_points_are_covered_by_overlapping_reversed_and_open_periods(spark):
     chance = random.Random(5)
     points = [(key, START + n * HOUR) for key in "abc" for n in range(100) if chance.random() < 0.8]
@@ -135,12 +145,11 @@ def test_points_are_covered_by_overlapping_reversed_and_open_periods(spark):
         (key, at, any(k == key and end and start <= at <= end for k, start, end in periods))
         for key, at in points
     ]
-    flagged = flag_covered(
-        spark.createDataFrame(points, "key string, at timestamp"),
-        spark.createDataFrame(periods * 2, "key string, start_time timestamp, end_time timestamp"),
-        *("key", "at", HOUR, "covered"),
+    flagged = with_maintenance(
+        spark.createDataFrame(points, "site_id string, hour_start timestamp"),
+        spark.createDataFrame(periods * 2, ["site_id", "start_time", "end_time"]),
     )
-    assert_same_rows(flagged, expected)
+    assert_same_rows(flagged.select("site_id", "hour_start", "in_maintenance"), expected)
 
 
 @pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**6, True), (10, False)])

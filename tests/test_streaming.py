@@ -1,5 +1,7 @@
 """Streams give the same tables whatever their batches, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
@@ -7,18 +9,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.rough_data import write_parts
 from tests.support import assert_matches_spec, assert_same_rows, table
 from wattmill.catalog import JOBS
 from wattmill.functions.times import MINUTE
-from wattmill.plans.flexibility import jobs as flexibility_jobs
 from wattmill.plans.flexibility.refresh import DemandResponseRefresh
 from wattmill.plans.flexibility.response import SiteContext
 from wattmill.plans.landing.folders import FolderIngest
 from wattmill.sources.lakehouse import Lakehouse
-from wattmill.sources.tables import watch_table
-from wattmill.streaming import aggregates, ingest, monitors
-from wattmill.streaming import jobs as streaming_jobs
-from wattmill.streaming.job import replay
+from wattmill.sources.tables import table_path, watch_table
+from wattmill.streaming import aggregates, ingest, intake, monitors
+from wattmill.streaming.intake import replay
 from wattmill.streaming.sinks import AppendTable, UpsertTable
 
 NOON = datetime(2025, 3, 18, 12)
@@ -76,8 +77,7 @@ def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(
             raise RuntimeError("stopped by the test")
 
     monkeypatch.setattr(job_class, "store", store_then_stop)
-    for module in (streaming_jobs, flexibility_jobs):
-        monkeypatch.setattr(module, "replay", partial(replay, deliveries=5))
+    monkeypatch.setattr(intake, "replay", partial(replay, deliveries=5))
     run = partial(JOBS[name], spark, small_sample, str(tmp_path))
     while stops:
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -86,6 +86,51 @@ def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(
     assert_matches_spec(run(), small_sample, name)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [n for n, job in JOB_CLASSES.items() if job is not FolderIngest and not job.needs_receipt_order],
+)
+def test_a_folder_of_files_is_read_in_place_and_may_grow(spark, rough_sample, tmp_path, name):
+    data_dir, output_dir = str(tmp_path / "in"), tmp_path / "out"
+    for arrived in (range(3), range(3, 4)):
+        write_parts(rough_sample, data_dir, arrived, out_of=4)
+        result = JOBS[name](spark, data_dir, str(output_dir))
+    assert_matches_spec(result, rough_sample, name)
+    assert not (output_dir / "replays").exists()
+
+
+@pytest.mark.parametrize("name", [n for n, job in JOB_CLASSES.items() if job.needs_receipt_order])
+def test_a_monitor_sees_unordered_files_in_order_of_receipt(spark, sample, tmp_path, name):
+    write_parts(sample, str(tmp_path), range(4), out_of=4)
+    assert_matches_spec(JOBS[name](spark, str(tmp_path)), sample, name)
+
+
+def test_a_job_follows_its_source_until_it_is_stopped(spark, small_sample, tmp_path):
+    name, data_dir = "stream_plant_production", str(tmp_path / "in")
+    write_parts(small_sample, data_dir, [0], out_of=2)
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(JOBS[name], spark, data_dir, every="1 second")
+        while not spark.streams.active and not following.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_parts(small_sample, data_dir, [1], out_of=2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_spec(following.result(), small_sample, name)
+
+
+def test_replayed_rows_are_not_read_again_in_place(spark, small_sample, tmp_path):
+    name, data_dir, output_dir = "stream_plant_production", str(tmp_path), str(tmp_path / "out")
+    JOBS[name](spark, small_sample, output_dir)
+    write_parts(small_sample, data_dir, range(3), out_of=3)
+    assert_matches_spec(JOBS[name](spark, data_dir, output_dir), small_sample, name)
+    with pytest.raises(ValueError, match="hold a replay"):
+        JOBS[name](spark, data_dir, output_dir, every="1 second")
+
+
 def test_a_ph_drop_waits_until_no_delayed_reading_can_come_between(lakehouse, deliver):
     job, reading = monitors.PhDrops(lakehouse), partial(event, "biogas", "D")
     assert deliver(job, [reading(0, ph=7.2), reading(2, ph=6.7)]).isEmpty()

@@ -22,7 +22,9 @@ def _run(options: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if options.start_at and "start_at" not in accepted:
         raise SystemExit(f"{options.job} has no stages to start at")
-    offered = {"output_dir": options.output, "start_at": options.start_at}
+    if options.every and "every" not in accepted:
+        raise SystemExit(f"{options.job} cannot follow its source")
+    offered = {"output_dir": options.output, "start_at": options.start_at, "every": options.every}
 
     spark = build_session(options.master)
     result = job(spark, options.input, **{k: v for k, v in offered.items() if k in accepted})
@@ -51,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of the source tables")
     run.add_argument("--output", help="root folder of the tables; a report goes to reports/JOB")
     run.add_argument("--start-at", help="stage at which a study resumes")
+    run.add_argument("--every", help="interval at which a stream keeps taking new files")
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[on_spark], help="query stored tables")

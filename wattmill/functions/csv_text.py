@@ -1,11 +1,13 @@
 """Strict splitting and typing of CSV records that arrive as one text line each.
 
-`from_csv` pads short records, closes open quotes and trims numbers. A load that must tell good
-lines from bad ones cannot use it, so these expressions check what it forgives.
+`from_csv` pads short records, closes open quotes and trims numbers, and a stray U+FFFF in one line
+garbles the lines after it. A load that must tell good lines from bad ones cannot rely on it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +24,14 @@ _VALUE_PATTERNS = {
     "date": ISO_DAY,
     "timestamp": f"{ISO_DAY} {CLOCK}",
 }
+# Types of which a well written value may still not exist, such as the 30th of February.
+RANGED_TYPES = ("int", "date", "timestamp")
 
 
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
@@ -39,13 +42,16 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def fits_type_sql(field: str, type_name: str) -> str:
-    """Write the SQL condition that the text `field` is empty or a value of `type_name`."""
-    if type_name == "string":
-        return "true"
-    pattern = rf"\A(?:{_VALUE_PATTERNS[type_name]})\z"
-    readable = f"{field} RLIKE r'{pattern}' AND try_cast({field} AS {type_name}) IS NOT NULL"
-    return f"({field} = '' OR {readable})"
+def is_well_written(line: Column, type_names: Iterable[str]) -> Column:
+    """Tell whether a line has just these fields, each empty or written as its type requires."""
+
+    def field(type_name: str) -> str:
+        if type_name == "string":
+            return _FIELD
+        value = f"(?:{_VALUE_PATTERNS[type_name]}|)"
+        return f'(?:{value}|"{value}")'
+
+    return line.rlike(rf"\A{','.join(map(field, type_names))}\z")
 
 
 def typed_value_sql(field: str, type_name: str) -> str:

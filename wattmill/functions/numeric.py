@@ -16,7 +16,7 @@ def as_column(value: Column | str) -> Column:
 
 def settled(value: Column | str, decimals: int = 9) -> Column:
     """Drop summation noise before a comparison, so that row order cannot tip a threshold."""
-    return F.round(value, decimals)
+    return F.rint(as_column(value) * 10.0**decimals) / 10.0**decimals
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -1,36 +1,32 @@
-"""Whether a point in time lies inside any period of its key, without a range join."""
+"""Whether a point lies inside any period of its key, without a range join."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattmill.functions.times import ceil_time
-
 
 def flag_covered(
-    points: DataFrame, periods: DataFrame, key: str, time: str, step: timedelta, name: str
+    points: DataFrame, periods: DataFrame, key: str, position: str, name: str
 ) -> DataFrame:
-    """Add `name`: does some period of the point's `key` have start_time <= `time` <= end_time?
+    """Add `name`: does some period of the point's `key` have `first` <= `position` <= `last`?
 
-    Points must lie on the clock-aligned grid of `step`. Periods are merged per grid point at
-    which they open and sorted in among the points; a point is covered if the latest end seen so
-    far has not passed. The work per key is bounded by the length of the grid, however many,
-    long or overlapping the periods are. A period without end covers nothing.
+    Periods are merged per position at which they open and sorted in among the points; a point is
+    covered if the latest end seen so far has not passed. The work per key is bounded by the
+    number of positions, however many, long or overlapping the periods are. A period without end
+    covers nothing. The result stays sorted by key and position, for later windows to reuse.
     """
     openings = (
-        periods.where(F.col("end_time") >= F.col("start_time"))
-        .groupBy(key, ceil_time("start_time", step).alias(time))
-        .agg(F.max("end_time").alias("_open_until"))
+        periods.where(F.col("last") >= F.col("first"))
+        .groupBy(key, F.col("first").alias(position))
+        .agg(F.max("last").alias("_open_until"))
     )
     sweep = (
         Window.partitionBy(key)
-        .orderBy(time, F.asc_nulls_last("_open_until"))
+        .orderBy(position, F.asc_nulls_last("_open_until"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    covered = F.max("_open_until").over(sweep) >= F.col(time)
+    covered = F.max("_open_until").over(sweep) >= F.col(position)
     return (
         points.unionByName(openings, allowMissingColumns=True)
         .withColumn(name, F.coalesce(covered, F.lit(False)))

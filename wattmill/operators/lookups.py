@@ -15,15 +15,16 @@ def join_register(
     key: str,
     spread_by: str,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join `facts` to a static `register` that has one row per `key`.
+    """Join `facts`, `inner` or `left`, to a static `register` that has one row per `key`.
 
     The register is measured and broadcast if it is small. Otherwise it is repeated under
     several salts, and the facts of each key are dealt out over them by `spread_by`.
     """
     size = register.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
-        return facts.join(F.broadcast(register), key)
+        return facts.join(F.broadcast(register), key, how)
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     salted_register = register.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    return salted_facts.join(salted_register, [key, "_salt"]).drop("_salt")
+    return salted_facts.join(salted_register, [key, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +59,8 @@ def fit_ridge(
     if not varying or not outcome.deviation:
         return LinearModel(outcome.mean, weights)
     vectors = VectorAssembler(inputCols=varying, outputCol="features").transform(rows)
-    fitted = LinearRegression(labelCol=target, regParam=strength, solver="normal").fit(
-        vectors.select("features", target)
-    )
+    # `LinearRegression` has the same solver, but reads the rows again for its training summary.
+    regression = GeneralizedLinearRegression(family="gaussian", labelCol=target, regParam=strength)
+    fitted = regression.fit(vectors.select("features", target))
     weights.update(zip(varying, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(fitted.intercept, weights)

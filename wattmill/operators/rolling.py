@@ -1,61 +1,75 @@
-"""Trailing mean and standard deviation at a cost per row that is independent of the span."""
+"""Trailing mean and standard deviation at a cost per row that is independent of the span.
+
+A sliding frame makes Spark aggregate the whole frame again for every row. The difference of two
+running sums costs two additions instead. In floating point that difference would keep the
+rounding errors of all earlier rows, enough to make a flat series look as if it varied. Values are
+therefore written as whole-number digits, whose sums and products are exact.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
 
+# Three such digits hold a double, and 2**27 of their products fit into a bigint.
+_DIGIT_BITS = 18
+
+
+def trailing_sum(amount: Column | str, series: WindowSpec, span: int) -> Column:
+    """Sum the whole numbers `amount` from `span` positions back up to the row's own position."""
+    so_far = F.sum(amount).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    expired = F.sum(amount).over(series.rangeBetween(Window.unboundedPreceding, -span - 1))
+    return or_zero(so_far) - or_zero(expired)
+
 
 def with_trailing_moments(
-    rows: DataFrame, keys: Sequence[str], position: Column, span: int, series: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    span: int,
+    series: Mapping[str, Column],
+    bound: float,
 ) -> DataFrame:
     """Add `<name>_mean` and `<name>_stddev` over positions `position - span` to `position`.
 
-    Positions are whole numbers, distinct within a group; nulls in a series are skipped.
-
-    A sliding frame makes Spark aggregate the whole frame again for every row. Here the axis is
-    cut into blocks of `span`, so that every frame is the head of its own block plus the tail of
-    the block before. Each row is echoed `span` later to form those tails. Heads and tails only
-    ever grow, and merging their moments subtracts no large sums, so values that have left the
-    frame leave no rounding error behind.
+    Positions are whole numbers, distinct within a group, and nulls in a series are skipped.
+    Values must lie within `bound` of zero and count to sixteen digits of that bound.
     """
-    echo = F.col("_echo")
-    echoed = (
-        rows.withColumns({f"_{name}": value for name, value in series.items()})
-        .withColumn("_echo", F.explode(F.array(F.lit(False), F.lit(True))))
-        .withColumn("_position", position + F.when(echo, span).otherwise(0))
-        .withColumn("_block", F.floor(F.col("_position") / span))
-    )
-    block = Window.partitionBy(*keys, "_block").rowsBetween(Window.unboundedPreceding, 0)
-    head = block.orderBy("_position")
-    tail = block.orderBy(F.desc("_position"), F.desc("_echo"))
-
-    parts, results = {}, []
-    for name in series:
-        parts[f"_{name}_head"] = _moments(F.when(~echo, F.col(f"_{name}")), head)
-        parts[f"_{name}_tail"] = _moments(F.when(echo, F.col(f"_{name}")), tail)
-        mean, stddev = _merge(F.col(f"_{name}_head"), F.col(f"_{name}_tail"))
-        results += [mean.alias(f"{name}_mean"), stddev.alias(f"{name}_stddev")]
-    return echoed.withColumns(parts).where(~echo).select(*rows.columns, *results)
-
-
-def _moments(value: Column, frame: WindowSpec) -> Column:
-    return F.struct(
-        F.count(value).over(frame).alias("n"),
-        or_zero(F.avg(value).over(frame)).alias("mean"),
-        or_zero(F.var_pop(value).over(frame)).alias("variance"),
-    )
-
-
-def _merge(a: Column, b: Column) -> tuple[Column, Column]:
-    """Pool the moments of two samples into their mean and sample standard deviation."""
-    n = a["n"] + b["n"]
-    shift = a["mean"] - b["mean"]
-    within = a["n"] * a["variance"] + b["n"] * b["variance"]
-    between = shift * shift * a["n"] * b["n"] / n
-    mean = F.try_divide(a["n"] * a["mean"] + b["n"] * b["mean"], n)
-    return mean, F.when(n > 1, F.sqrt((within + between) / (n - 1)))
+    lowest_place = math.ceil(math.log2(bound)) - 3 * _DIGIT_BITS
+    places = [2.0 ** (lowest_place + index * _DIGIT_BITS) for index in range(3)]
+    pairs = list(combinations_with_replacement(range(3), 2))
+
+    amounts, results = {}, []
+    for name, value in series.items():
+        digits = _digits(F.rint(value / places[0]).cast("bigint"))
+        amounts[f"_{name}_n"] = value.isNotNull().cast("int")
+        amounts |= {f"_{name}_{i}": digit for i, digit in enumerate(digits)}
+        amounts |= {f"_{name}_{i}{j}": digits[i] * digits[j] for i, j in pairs}
+
+        n, sums = F.col(f"_{name}_n"), [F.col(f"_{name}_{i}") for i in range(3)]
+        total = sum(digit_sum * place for digit_sum, place in zip(sums, places, strict=True))
+        # n * sum(x * x) - sum(x) * sum(x), in which a pair of unlike digits occurs twice.
+        scatter = sum(
+            (n * F.col(f"_{name}_{i}{j}") - sums[i] * sums[j])
+            * (places[i] * places[j] * (1 if i == j else 2))
+            for i, j in pairs
+        )
+        results.append(F.try_divide(total, n).alias(f"{name}_mean"))
+        results.append(F.sqrt(F.try_divide(F.abs(scatter), n * (n - 1))).alias(f"{name}_stddev"))
+
+    axis = Window.partitionBy(*keys).orderBy(position)
+    in_frame = {column: trailing_sum(column, axis, span) for column in amounts}
+    return rows.withColumns(amounts).withColumns(in_frame).select(*rows.columns, *results)
+
+
+def _digits(whole: Column) -> list[Column]:
+    """Split a number into three digits, lowest first; the highest carries the sign."""
+    mask = 2**_DIGIT_BITS - 1
+    middle, high = F.shiftright(whole, _DIGIT_BITS), F.shiftright(whole, 2 * _DIGIT_BITS)
+    return [whole.bitwiseAND(mask), middle.bitwiseAND(mask), high]

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import z_score
-from wattmill.functions.times import HOUR, floor_time, is_weekend, step_number
+from wattmill.functions.times import HOUR, ceil_time, floor_time, is_weekend, step_number
 from wattmill.operators.intervals import flag_covered
 from wattmill.operators.rolling import with_trailing_moments
+from wattmill.plans.consumption.cleaning import OUTLIER_MW
 
 SITE_HOUR = ("site_id", "hour_start")
+HOUR_NUMBER = "hour_number"
 BASELINE_HOURS = 168
 ANOMALY_Z_SCORE = 3
 LAG_HOURS = {"lag_1d_mw": 24, "lag_7d_mw": 168}
@@ -100,9 +102,21 @@ def with_calendar(hours: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(hours: DataFrame) -> DataFrame:
+    """Add, once, the axis along which a site's windows run, so that they all share one sort."""
+    if HOUR_NUMBER in hours.columns:
+        return hours
+    return hours.withColumn(HOUR_NUMBER, step_number("hour_start", HOUR))
+
+
 def with_maintenance(hours: DataFrame, maintenance: DataFrame) -> DataFrame:
     """Flag the hours that start while work is going on at their site."""
-    return flag_covered(hours, maintenance, "site_id", "hour_start", HOUR, "in_maintenance")
+    periods = maintenance.select(
+        "site_id",
+        step_number(ceil_time("start_time", HOUR), HOUR).alias("first"),
+        step_number("end_time", HOUR).alias("last"),
+    )
+    return flag_covered(_numbered(hours), periods, "site_id", HOUR_NUMBER, "in_maintenance")
 
 
 def with_baseline(hours: DataFrame, maintenance: DataFrame) -> DataFrame:
@@ -118,9 +132,10 @@ def with_baseline(hours: DataFrame, maintenance: DataFrame) -> DataFrame:
     return with_trailing_moments(
         flagged,
         ["site_id"],
-        step_number("hour_start", HOUR),
+        F.col(HOUR_NUMBER),
         BASELINE_HOURS,
         {"load": load, "ordinary": F.when(ordinary, load)},
+        bound=OUTLIER_MW,
     ).select(
         *flagged.columns,
         baseline.alias("baseline_7d_mw"),
@@ -132,13 +147,12 @@ def with_baseline(hours: DataFrame, maintenance: DataFrame) -> DataFrame:
 
 def with_lags(hours: DataFrame) -> DataFrame:
     """Add the site's load exactly one day and one week earlier; null if that hour is missing."""
-    history = Window.partitionBy("site_id").orderBy("_hour")
+    history = Window.partitionBy("site_id").orderBy(HOUR_NUMBER)
     lags = {
         name: F.max("avg_mw").over(history.rangeBetween(-back, -back))
         for name, back in LAG_HOURS.items()
     }
-    numbered = hours.withColumn("_hour", step_number("hour_start", HOUR))
-    return numbered.withColumns(lags).drop("_hour")
+    return _numbered(hours).withColumns(lags)
 
 
 def with_context(priced_hours: DataFrame, maintenance: DataFrame, weather: DataFrame) -> DataFrame:

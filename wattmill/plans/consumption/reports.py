@@ -10,6 +10,7 @@ from wattmill.functions.rules import first_match
 from wattmill.functions.times import HOUR, is_weekend, step_number
 from wattmill.operators.ordering import running_totals, top_rows, with_rank
 from wattmill.operators.projection import findings, stack
+from wattmill.operators.rolling import trailing_sum
 from wattmill.plans.consumption.hourly import SITE_HOUR, with_sites
 from wattmill.plans.market import MarketRules
 from wattmill.session import materialize
@@ -160,12 +161,11 @@ def management_alerts(
         "low_load_factor": (settled(load_factor) < MIN_LOAD_FACTOR_PCT, {"value": load_factor}),
         "poor_forecast": (settled(error) > MAX_FORECAST_ERROR_PCT, {"value": error}),
     }
-    hour = step_number("hour_start", HOUR)
-    last_day = Window.partitionBy("site_id").orderBy(hour).rangeBetween(-23, 0)
+    history = Window.partitionBy("site_id").orderBy(step_number("hour_start", HOUR))
     bursts = hours.select(
         F.lit("anomaly_burst").alias("alert_type"),
         *SITE_HOUR,
-        F.count_if("is_anomaly").over(last_day).cast("double").alias("value"),
+        trailing_sum(F.col("is_anomaly").cast("int"), history, 23).cast("double").alias("value"),
     ).where(F.col("value") > MAX_ANOMALIES_PER_DAY)
     price_peaks = (
         hours.where(settled("price_eur_mwh") > rules.very_high_price)

@@ -11,8 +11,8 @@ from wattmill.plans.flexibility.refresh import DemandResponseRefresh
 from wattmill.session import materialize
 from wattmill.sources.feeds import read_feed
 from wattmill.sources.lakehouse import Lakehouse
-from wattmill.sources.tables import read_table, read_tables, stored_position
-from wattmill.streaming.job import replay
+from wattmill.sources.tables import read_table, read_tables
+from wattmill.streaming.intake import consume
 
 SITE_ADVICE = "gold.demand_response_hourly"
 BATTERY_ADVICE = "gold.battery_dispatch_hourly"
@@ -52,11 +52,14 @@ def demand_response_hourly(
 
 
 def demand_response_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Take the readings delivery by delivery, revising advice and alerts, and return the alerts."""
+    """Take the readings delivery by delivery, revising advice and alerts, and return the alerts.
+
+    With `every`, such as `15 minutes`, the job goes on taking new readings until it is stopped.
+    """
     job = DemandResponseRefresh(Lakehouse(spark, output_dir), _context(spark, data_dir))
-    return replay(read_table(spark, data_dir, "site_readings"), stored_position(), job)
+    return consume(job, data_dir, "site_readings", every)
 
 
 def battery_dispatch_hourly(

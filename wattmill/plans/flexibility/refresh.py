@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattmill.functions.times import HOUR, floor_time
+from wattmill.operators.repeats import mark_new, only_new
 from wattmill.plans.consumption import cleaning, hourly
 from wattmill.plans.flexibility import response
-from wattmill.session import materialize
-from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, on_same_days, with_partition_day
+from wattmill.session import materialize, run_together, stage
+from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, partition_days, with_partition_day
 from wattmill.streaming.job import StreamJob
-from wattmill.streaming.sinks import AppendTable, SnapshotTable, UpsertTable, write_all
+from wattmill.streaming.sinks import SnapshotTable, UpsertTable
 
+RECEIVED = "silver.received_readings"
 _SITE_HOUR = list(hourly.SITE_HOUR)
 
 
@@ -29,7 +32,6 @@ class DemandResponseRefresh(StreamJob):
     def __init__(self, lakehouse: Lakehouse, context: response.SiteContext):
         super().__init__(lakehouse)
         self.context = context
-        self.received = AppendTable(lakehouse, "silver.received_readings")
         self.advice = UpsertTable(lakehouse, "gold.live_demand_response", hourly.SITE_HOUR)
         self.alerts = SnapshotTable(lakehouse, "gold.demand_response_alerts")
 
@@ -39,10 +41,13 @@ class DemandResponseRefresh(StreamJob):
         return with_partition_day(in_hours, "reading_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(self._readings_of_touched_hours(batch, batch_id))
+        readings = materialize(self._readings_of_touched_hours(batch))
         advice = response.site_advice(hourly.site_hours(readings), self.context)
-        unseen = readings.where("is_new").drop("is_new")
-        revised, _ = write_all({self.advice: advice, self.received: unseen}, batch_id)
+        writes = [
+            partial(self.advice.write, advice, batch_id),
+            partial(self.lakehouse.append, RECEIVED, only_new(readings)),
+        ]
+        revised, _ = run_together(batch.sparkSession, writes)
 
         alerts = response.site_alerts(revised)
         standing = self.alerts.read(before=batch_id)
@@ -53,12 +58,10 @@ class DemandResponseRefresh(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _readings_of_touched_hours(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _readings_of_touched_hours(self, batch: DataFrame) -> DataFrame:
         """Give once every reading of the site hours in `batch`, and whether it `is_new`."""
-        readings = batch.withColumn("is_new", F.lit(True))
-        earlier = self.received.read(before=batch_id)
-        if earlier is not None:
-            touched = materialize(batch.select(*_SITE_HOUR, PARTITION_DAY).distinct())
-            known = on_same_days(earlier, touched).join(touched, _SITE_HOUR, "left_semi")
-            readings = readings.unionByName(known.withColumn("is_new", F.lit(False)))
-        return readings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        if not self.lakehouse.folder(RECEIVED).exists():
+            return mark_new(batch, batch.limit(0))
+        touched = stage(batch.select(*_SITE_HOUR, PARTITION_DAY).distinct())
+        earlier = self.lakehouse.read_days(RECEIVED, partition_days(touched), like=batch)
+        return mark_new(batch, earlier.join(touched, _SITE_HOUR, "left_semi"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattmill.functions.numeric import or_zero, percent
 from wattmill.functions.rules import position_in
 from wattmill.operators.projection import findings
+from wattmill.session import stage
 from wattmill.sources.feeds import field_names
 
 ACTIVE_STATE = "Actif"
@@ -31,8 +32,12 @@ def readings_of(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def threshold_breaches(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """List each reading once for every limit of its sensor type that it breaks."""
+def threshold_breaches(readings: DataFrame, sensors: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """List each reading of `sensors` once for every limit of its sensor type that it breaks.
+
+    The limits are joined to the sensors first, so readings are never shuffled by their few types.
+    """
+    limits = stage(sensors.select("sensor_id", "sensor_type").join(thresholds, "sensor_type"))
 
     def check(measure: str, limit: str, upper: bool) -> tuple[Column, dict[str, Column]]:
         value, bound = F.col(measure), F.col(limit).cast("double")
@@ -44,7 +49,7 @@ def threshold_breaches(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
         "VOLTAGE_LOW": check("voltage_v", "min_voltage_v", upper=False),
         "VOLTAGE_HIGH": check("voltage_v", "max_voltage_v", upper=True),
     }
-    return findings(readings.join(thresholds, "sensor_type"), "breach", checks).select(
+    return findings(readings.join(limits, "sensor_id"), "breach", checks).select(
         "line_id", "breach", "sensor_id", "sensor_type", "read_at", "measured_value", "limit_value"
     )
 

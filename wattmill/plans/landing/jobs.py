@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.plans.landing import bronze, city, crisis, factory, folders
-from wattmill.session import stage
 from wattmill.sources.deliveries import lay_out
 from wattmill.sources.feeds import current_records, read_feed, read_register
 from wattmill.sources.lakehouse import Lakehouse
@@ -64,9 +63,11 @@ def active_sensor_readings(
 
 def sensor_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings of active sensors that break a limit in the threshold register."""
-    active = stage(city.active_sensors(read_register(spark, data_dir, "sensors")))
-    readings = city.readings_of(read_feed(spark, data_dir, "sensor_readings"), active)
-    return city.threshold_breaches(readings, read_register(spark, data_dir, "sensor_thresholds"))
+    return city.threshold_breaches(
+        read_feed(spark, data_dir, "sensor_readings"),
+        city.active_sensors(read_register(spark, data_dir, "sensors")),
+        read_register(spark, data_dir, "sensor_thresholds"),
+    )
 
 
 def sensor_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,18 +33,22 @@ def count_code(code: str) -> Column:
     return F.count_if(F.col("anomaly") == code)
 
 
-def latest_receipt(events: DataFrame) -> Column:
-    """Give "now" as the data sees it: the receipt time of the newest message of any kind.
+def latest_receipt(events: DataFrame, less: timedelta = timedelta(0)) -> Column:
+    """Give "now", the receipt time of the newest message of any kind, `less` some time.
 
     Device clocks may run ahead, and the wall clock would make a report depend on when it is
     run. To see a board as it stood earlier, pass it only the events received until then.
     """
-    return events.select(F.max("ingested_at")).scalar()
+    return events.select(F.max("ingested_at") - less).scalar()
 
 
 def is_recent(events: DataFrame, period: timedelta) -> Column:
-    """Select the events of the last `period`."""
-    return F.col("event_time") > latest_receipt(events) - period
+    """Select the events of the last `period`.
+
+    The bound is a bare subquery, because only then does Spark hand it to the Parquet reader,
+    which skips the row groups of older events.
+    """
+    return F.col("event_time") > latest_receipt(events, less=period)
 
 
 def recent_events(events: DataFrame, kind: str, period: timedelta) -> DataFrame:

@@ -68,26 +68,31 @@ def percentile_spread(events: DataFrame, accuracy: int = 1000) -> DataFrame:
 def record_readings(events: DataFrame) -> DataFrame:
     """Find each device's record readings with their context, and mark the fleet's records."""
     power, h2s = F.col("power_kw"), F.col("h2s_ppm")
-    producing = in_daylight() & power.isNotNull()
-    contests = {
-        "max_power": (producing, {"record_value": power, "merit": power}),
-        "min_power": (producing, {"record_value": power, "merit": -power}),
-        "max_h2s": (is_kind("biogas") & h2s.isNotNull(), {"record_value": h2s, "merit": h2s}),
-    }
+    producing, digesting = in_daylight() & power.isNotNull(), is_kind("biogas") & h2s.isNotNull()
     context = ["irradiance", "panel_temp_c", "efficiency_pct", "ph", "digester_temp_c", "anomaly"]
-    columns = ["record_kind", "device_id", "record_value", "event_id", "event_time", *context]
-    best_first = [F.desc("merit"), "event_time", "event_id"]
 
-    candidates = findings(events, "record_kind", contests).select(*columns, "merit")
+    def best(competes: Column, value: Column, lowest_first: Column) -> Column:
+        order = [lowest_first.alias("order"), "event_time", "event_id"]
+        return F.min(F.when(competes, F.struct(*order, value.alias("record_value"), *context)))
+
+    contests = {
+        "max_power": best(producing, power, -power),
+        "min_power": best(producing, power, power),
+        "max_h2s": best(digesting, h2s, -h2s),
+    }
     records = materialize(
-        top_rows(candidates, "place", best_first, 1, ["record_kind", "device_id"])
-    )
-    winners = top_rows(records, "place", best_first, 1, ["record_kind"]).select(
-        "record_kind", F.col("event_id").alias("winning_event")
+        events.where(producing | digesting)
+        .groupBy("device_id")
+        .agg(*[record.alias(kind) for kind, record in contests.items()])
+        .unpivot("device_id", list(contests), "record_kind", "record")
+        .where(F.col("record").isNotNull())
     )
+    winners = records.groupBy("record_kind").agg(F.min("record")["event_id"].alias("winner"))
+    details = [f"record.{name}" for name in ("record_value", "event_id", "event_time", *context)]
+    is_winner = F.col("record.event_id") == F.col("winner")
     # There is one winner per contest.
     return records.join(F.broadcast(winners), "record_kind").select(
-        *columns, (F.col("event_id") == F.col("winning_event")).alias("is_fleet_record")
+        "record_kind", "device_id", *details, is_winner.alias("is_fleet_record")
     )
 
 

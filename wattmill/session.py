@@ -19,7 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 CONCURRENT_ACTIONS = 8
+_STORED_TIME_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def build_session(
@@ -40,8 +40,14 @@ def build_session(
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Make hours, dates and weekdays follow UTC, the zone in which all sources report."""
+    """Make hours, dates and weekdays follow UTC, the zone in which all sources report.
+
+    Unless the user has chosen otherwise, times are also stored as UTC microseconds. Spark's
+    default Parquet type for them has no statistics by which a reader could skip old rows.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(_STORED_TIME_TYPE, None) is None:
+        spark.conf.set(_STORED_TIME_TYPE, "TIMESTAMP_MICROS")
 
 
 @contextmanager

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmill.functions.csv_text import fits_type_sql, split_fields, typed_value_sql
+from wattmill.functions.csv_text import RANGED_TYPES, is_well_written, split_fields, typed_value_sql
+from wattmill.functions.rules import first_match
 from wattmill.operators.ordering import last_per_key
 from wattmill.operators.projection import with_parsed
 from wattmill.sources.tables import column_types, read_table
@@ -76,21 +77,19 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
-def _reject_reason(feed: str) -> Column:
-    types = column_types(FEEDS[feed]).values()
-    all_fit = " AND ".join(
-        fits_type_sql(f"get(fields, {index})", type_name) for index, type_name in enumerate(types)
-    )
-    return F.expr(
-        f"""CASE WHEN array_size(fields) IS DISTINCT FROM {len(types)} THEN '{BAD_SHAPE}'
-                 WHEN NOT ({all_fit}) THEN '{BAD_VALUE}' END"""
-    )
+def _split_lines(lines: DataFrame, feed: str) -> DataFrame:
+    own_lines = lines.where((F.col("file_name") == f"{feed}.csv") & is_data_line())
+    return with_parsed(own_lines, "fields", split_fields(F.col("line_text")))
 
 
-def _checked_lines(lines: DataFrame, feed: str) -> DataFrame:
-    own_lines = lines.where((F.col("file_name") == f"{feed}.csv") & is_data_line())
-    split = with_parsed(own_lines, "fields", split_fields(F.col("line_text")))
-    return split.withColumn("reject_reason", _reject_reason(feed))
+def _is_valid(feed: str) -> Column:
+    types = column_types(FEEDS[feed]).values()
+    valid = is_well_written(F.col("line_text"), types)
+    for index, type_name in enumerate(types):
+        if type_name in RANGED_TYPES:
+            text = f"get(fields, {index})"
+            valid &= F.expr(f"{text} = '' OR try_cast({text} AS {type_name}) IS NOT NULL")
+    return valid
 
 
 def valid_records(
@@ -101,12 +100,15 @@ def valid_records(
         f"{typed_value_sql(f'get(fields, {index})', type_name)} AS {name}"
         for index, (name, type_name) in enumerate(column_types(FEEDS[feed]).items())
     ]
-    return _checked_lines(lines, feed).where("reject_reason IS NULL").selectExpr(*origin, *typed)
+    return _split_lines(lines, feed).where(_is_valid(feed)).selectExpr(*origin, *typed)
 
 
 def rejected_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Give the data lines of `feed` that are no valid records, each with its `reject_reason`."""
-    return _checked_lines(lines, feed).where("reject_reason IS NOT NULL").drop("fields")
+    has_all_fields = F.array_size("fields") == len(field_names(feed))
+    reason = first_match((has_all_fields, BAD_VALUE), otherwise=BAD_SHAPE)
+    rejected = _split_lines(lines, feed).where(~_is_valid(feed))
+    return rejected.withColumn("reject_reason", reason).drop("fields")
 
 
 def current_records(records: DataFrame, feed: str) -> DataFrame:

@@ -37,6 +37,10 @@ class Folder:
         entries = [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
         return sorted(name for name in entries if name.startswith(prefix))
 
+    def partition_numbers(self, column: str) -> list[int]:
+        """List the numbers of the subfolders named `<column>=<number>`, in ascending order."""
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{column}="))
+
     def move_into(self, target: Folder) -> None:
         """Move this folder below `target`, keeping its name."""
         self._file_system.mkdirs(target._path)

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.operators.projection import stack
+from wattmill.operators.repeats import without_keys
 from wattmill.session import materialize, new_run_folder, run_together, use_utc
 from wattmill.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 PARTITION_DAY = "partition_day"
+# What Spark calls the partition of the rows without a day.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Lakehouse:
@@ -45,6 +48,19 @@ class Lakehouse:
             raise FileNotFoundError(f"No complete table {table} in {self.root.location}.")
         return self._scan(table).drop(PARTITION_DAY)
 
+    def read_days(self, table: str, days: Iterable[str], like: DataFrame) -> DataFrame:
+        """Read some days of a table that is partitioned by day and has the columns of `like`.
+
+        No other day is even listed, so the cost does not grow with the age of the table. Days
+        that are not stored give no rows, and rows left by a stopped write are included.
+        """
+        folder = self.folder(table)
+        wanted = {f"{PARTITION_DAY}={day}" for day in days}
+        stored = [f"{folder.location}/{name}" for name in folder.names() if name in wanted]
+        if not stored:
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).load(stored, "parquet", basePath=folder.location)
+
     def replace(self, table: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
         """Create or replace a table and return its stored content.
 
@@ -58,6 +74,10 @@ class Lakehouse:
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
         return run_together(self.spark, writes)
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows of which the caller has made sure that the table lacks them."""
+        self._write(table, rows, "append")
+
     def append_new(
         self, table: str, rows: DataFrame, keys: Sequence[str], by_day: str | None = None
     ) -> DataFrame:
@@ -70,12 +90,13 @@ class Lakehouse:
         rows = with_partition_day(rows, by_day)
         if self.folder(table).exists():
             self._schemas[table] = rows.schema
-            stored = self._scan(table)
             if by_day:
                 rows = materialize(rows)
-                stored = on_same_days(stored, rows)
+                stored = self.read_days(table, partition_days(rows), like=rows)
+            else:
+                stored = self._scan(table)
             rows = without_keys(rows, stored, keys)
-        self._write(table, rows, "append")
+        self.append(table, rows)
         return self.read(table)
 
     def report(self, name: str, figures: DataFrame) -> Row:
@@ -126,6 +147,12 @@ def with_partition_day(rows: DataFrame, by_day: str | None) -> DataFrame:
     return rows.withColumn(PARTITION_DAY, F.to_date(by_day)) if by_day else rows
 
 
+def partition_days(rows: DataFrame) -> list[str]:
+    """List the days, as they stand in folder names, on which `rows` have a `partition_day`."""
+    days = rows.select(PARTITION_DAY).distinct().select(F.col(PARTITION_DAY).cast("string"))
+    return [day or _UNDATED for (day,) in days.collect()]
+
+
 def write_parquet(rows: DataFrame, folder: Folder, mode: str) -> None:
     """Write `rows`, in one subfolder per `partition_day` if they have that column."""
     if PARTITION_DAY not in rows.columns:
@@ -136,24 +163,10 @@ def write_parquet(rows: DataFrame, folder: Folder, mode: str) -> None:
     balanced.write.mode(mode).partitionBy(PARTITION_DAY).parquet(folder.location)
     if not folder.names(PARTITION_DAY):
         # A partitioned write of no rows leaves no file, and with it no schema for readers.
-        undated = folder.child(f"{PARTITION_DAY}=__HIVE_DEFAULT_PARTITION__")
+        undated = folder.child(f"{PARTITION_DAY}={_UNDATED}")
         rows.drop(PARTITION_DAY).limit(0).write.parquet(undated.location)
 
 
-def on_same_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Prune a table that is partitioned by day to the days that occur in `rows`."""
-    day = F.col(PARTITION_DAY)
-    days = rows.agg(F.collect_set(day)).first()[0]
-    return stored.where(day.isin(days) | day.isNull())
-
-
-def without_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose `keys` do not occur in `stored`, nulls being equal."""
-    known = stored.select(*[F.col(key).alias(f"_stored_{key}") for key in keys])
-    same_key = [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys]
-    return rows.join(known, same_key, "left_anti")
-
-
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` available to the session's SQL under `name` and return them."""
     rows.createOrReplaceTempView(name)

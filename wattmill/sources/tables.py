@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.session import use_utc
 
@@ -65,17 +64,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _nan_as_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
-def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def watch_table(
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files of a source table as they appear in the folder `inbox`."""
     use_utc(spark)
-    return _nan_as_null(spark.readStream.schema(SCHEMAS[name]).parquet(inbox))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _nan_as_null(reader.parquet(inbox))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several source tables, in the order of `names`."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def stored_position() -> Column:
-    """Give a row's position in its Parquet file, for a table that records no order of arrival."""
-    return F.col("_metadata.row_index")

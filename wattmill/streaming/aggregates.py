@@ -123,7 +123,11 @@ class ActiveDevices(WindowedAggregate):
 
 
 class DeviceUtilisation(RunningAggregate):
-    """Each registered device's mean power against its nominal power, over the whole stream."""
+    """Each registered device's mean power against its nominal power, over the whole stream.
+
+    The register may change between runs, and a device's row shows the entry that its latest
+    micro-batch met. Unregistered devices are counted too, so that registering late loses nothing.
+    """
 
     name = "device_utilisation"
     keys = ("device_id",)
@@ -134,10 +138,11 @@ class DeviceUtilisation(RunningAggregate):
         self.specs = lakehouse.replace("silver.device_specs", specs)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Taking the register entry of the newest event lets the register change between runs.
-        entry = [F.max_by(name, "event_id").alias(name) for name in self.specs.columns[1:]]
+        register = self.specs.withColumn("registered", F.lit(True))
+        events = join_register(stream, register, "device_id", spread_by="event_id", how="left")
+        entry = [F.max_by(name, "batch_time").alias(name) for name in register.columns[1:]]
         return (
-            join_register(stream, self.specs, "device_id", spread_by="event_id")
+            events.withColumn("batch_time", F.current_timestamp())
             .groupBy("device_id")
             .agg(
                 *entry,
@@ -145,5 +150,7 @@ class DeviceUtilisation(RunningAggregate):
                 F.avg("power_kw").alias("avg_power_kw"),
                 F.avg("gas_flow_m3h").alias("avg_gas_flow_m3h"),
             )
+            .where("registered")
+            .drop("registered")
             .withColumn("utilisation_pct", percent("avg_power_kw", "nominal_kw"))
         )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.operators.projection import stack
+from wattmill.operators.repeats import mark_new, only_new
 from wattmill.plans.consumption import cleaning
 from wattmill.session import materialize
 from wattmill.sources import messages
-from wattmill.sources.lakehouse import Lakehouse
+from wattmill.sources.lakehouse import Lakehouse, partition_days, with_partition_day
 from wattmill.streaming.job import StreamJob
 from wattmill.streaming.sinks import AppendTable, write_all
 
@@ -116,10 +117,12 @@ class UniqueReadings(StreamJob):
     table = "silver.unique_readings"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return cleaning.usable_readings(stream).select(*cleaning.CLEAN_COLUMNS)
+        readings = cleaning.usable_readings(stream).select(*cleaning.CLEAN_COLUMNS)
+        return with_partition_day(readings, "reading_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.lakehouse.append_new(self.table, batch.distinct(), batch.columns, "reading_time")
+        known = self.lakehouse.read_days(self.table, partition_days(batch), like=batch)
+        self.lakehouse.append(self.table, only_new(mark_new(batch, known)))
 
     def result(self) -> DataFrame:
         return self.lakehouse.read(self.table)

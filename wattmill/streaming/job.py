@@ -1,21 +1,15 @@
-"""The shape that all streaming jobs share, and the replay of a stored table through one."""
+"""The shape that all streaming jobs share."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattmill.session import default_settings, task_count
-from wattmill.sources.files import Folder
 from wattmill.sources.lakehouse import Lakehouse
 
-DELIVERIES = 3
-MIN_FILE_ROWS = 100_000
-_DELIVERY = "delivery"
-
 
 class StreamJob(ABC):
     """A streaming transformation of the columns `inputs`, with its tables and its checkpoint."""
@@ -23,9 +17,11 @@ class StreamJob(ABC):
     name: str
     inputs: tuple[str, ...]
     output_mode = "append"
+    needs_receipt_order = False
 
     def __init__(self, lakehouse: Lakehouse):
         self.lakehouse = lakehouse
+        self.checkpoint = lakehouse.folder(f"streams.{self.name}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Declare what happens to the stream before it is stored."""
@@ -50,49 +46,8 @@ class StreamJob(ABC):
             self.transform(stream.select(*self.inputs))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
-            .option("checkpointLocation", self.lakehouse.folder(f"streams.{self.name}").location)
+            .option("checkpointLocation", self.checkpoint.location)
             .trigger(**trigger)
         )
         with default_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(spark))}):
             return writer.start()
-
-
-def replay(
-    rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Run stored rows through a streaming job, as for a backfill, and return its result.
-
-    The rows are cut into `deliveries` along the whole number `arrival`. One delivery after the
-    other is moved into the folder that the stream watches, and for each the job is resumed from
-    its checkpoint. A stopped replay goes on with the deliveries that are left; a finished one
-    is not repeated.
-    """
-    folder = job.lakehouse.folder(f"replays.{job.name}")
-    waiting, inbox = folder.child("waiting"), folder.child("inbox")
-    if not waiting.is_committed():
-        _cut_into_deliveries(rows, arrival, waiting, deliveries)
-    if not inbox.exists() and not waiting.names(_DELIVERY):
-        rows.limit(0).write.parquet(waiting.child(f"{_DELIVERY}=0").location)
-
-    def drain() -> None:
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        job.start(reader.parquet(inbox.location, recursiveFileLookup=True)).awaitTermination()
-
-    if inbox.exists():
-        drain()
-    for delivery in waiting.names(_DELIVERY):
-        waiting.child(delivery).move_into(inbox)
-        drain()
-    job.finish()
-    return job.result()
-
-
-def _cut_into_deliveries(rows: DataFrame, arrival: Column, target: Folder, count: int) -> None:
-    timed = rows.withColumn(_DELIVERY, arrival)
-    first, last, size = timed.agg(F.min(_DELIVERY), F.max(_DELIVERY), F.count("*")).first()
-    progress = (F.col(_DELIVERY).cast("double") - first) / (F.lit(last).cast("double") - first + 1)
-    number = F.format_string("%06d", F.floor(progress * count))
-    # Every task should find a file of its own in each delivery.
-    rows_per_file = max(MIN_FILE_ROWS, size // (count * task_count(rows.sparkSession)))
-    writer = timed.withColumn(_DELIVERY, number).write.option("maxRecordsPerFile", rows_per_file)
-    writer.partitionBy(_DELIVERY).parquet(target.location, mode="overwrite")

@@ -1,103 +1,98 @@
-"""Entry points that replay the stored tables in `data_dir` through the streaming jobs.
+"""Entry points that stream the source tables in `data_dir` through the streaming jobs.
 
-Each returns the final content of its table, which lies below `output_dir` with its checkpoint.
-For a live source, create the job class and call its `start` method with your own stream.
+Each works off what has arrived and returns the content of its table, which lies below
+`output_dir` with its checkpoint. With `every`, such as `30 seconds`, it goes on following the
+source. For any other source, create the job class and call its `start` method with your stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattmill.plans.telemetry.events import is_kind
 from wattmill.sources.feeds import read_register
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.messages import hub_lines
-from wattmill.sources.tables import read_table, stored_position
 from wattmill.streaming import aggregates, ingest, monitors
-from wattmill.streaming.job import StreamJob, replay
-
-
-def _replay_events(job: StreamJob, data_dir: str, kind: str | None = None) -> DataFrame:
-    events = read_table(job.lakehouse.spark, data_dir, "device_events")
-    if kind:
-        events = events.where(is_kind(kind))
-    needed = events.select(*dict.fromkeys([*job.inputs, "ingested_at"]))
-    return replay(needed, F.unix_micros("ingested_at"), job)
-
-
-def _replay_messages(job: StreamJob, data_dir: str, *kinds: str) -> DataFrame:
-    lines = read_table(job.lakehouse.spark, data_dir, "landing_lines")
-    return replay(hub_lines(lines, *kinds), F.col("line_id"), job)
+from wattmill.streaming.intake import consume
 
 
 def stream_hub_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Decode raw hub messages into a table per device kind and account for every line."""
-    return _replay_messages(ingest.HubIngest(Lakehouse(spark, output_dir)), data_dir)
+    job = ingest.HubIngest(Lakehouse(spark, output_dir))
+    return consume(job, data_dir, "landing_lines", every, hub_lines)
 
 
 def stream_dual_path_reconcile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Store biogas messages raw and transformed, and show what the transformation loses."""
-    return _replay_messages(ingest.DualPathIngest(Lakehouse(spark, output_dir)), data_dir, "biogas")
+    job = ingest.DualPathIngest(Lakehouse(spark, output_dir))
+    return consume(job, data_dir, "landing_lines", every, lambda lines: hub_lines(lines, "biogas"))
 
 
 def stream_reading_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of clean site readings in which no reading appears twice."""
-    readings = read_table(spark, data_dir, "site_readings")
-    return replay(readings, stored_position(), ingest.UniqueReadings(Lakehouse(spark, output_dir)))
+    job = ingest.UniqueReadings(Lakehouse(spark, output_dir))
+    return consume(job, data_dir, "site_readings", every)
 
 
 def stream_plant_production(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each plant's five-minute production figures current, late events included."""
-    return _replay_events(aggregates.PlantProduction(Lakehouse(spark, output_dir)), data_dir)
+    job = aggregates.PlantProduction(Lakehouse(spark, output_dir))
+    return consume(job, data_dir, "device_events", every)
 
 
 def stream_turbine_health_sliding(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the history of each turbine's half-hour health, in steps of five minutes."""
     job = aggregates.SlidingTurbineHealth(Lakehouse(spark, output_dir))
-    return _replay_events(job, data_dir, "wind")
+    return consume(job, data_dir, "device_events", every, lambda rows: rows.where(is_kind("wind")))
 
 
 def stream_active_devices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a count of reporting devices per kind and ten minutes, in which outages show."""
-    return _replay_events(aggregates.ActiveDevices(Lakehouse(spark, output_dir)), data_dir)
+    job = aggregates.ActiveDevices(Lakehouse(spark, output_dir))
+    return consume(job, data_dir, "device_events", every)
 
 
 def stream_device_utilisation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep current how much of its registered power each device delivers."""
     specs = read_register(spark, data_dir, "device_specs")
     job = aggregates.DeviceUtilisation(Lakehouse(spark, output_dir), specs)
-    return _replay_events(job, data_dir)
+    return consume(job, data_dir, "device_events", every)
 
 
 def stream_turbine_health_latest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the control room's board of turbine health over the last half hour."""
-    return _replay_events(monitors.TurbineBoard(Lakehouse(spark, output_dir)), data_dir)
+    job = monitors.TurbineBoard(Lakehouse(spark, output_dir))
+    return consume(job, data_dir, "device_events", every)
 
 
-def stream_ph_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ph_drops(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Log sudden pH falls of digesters as soon as no delayed reading can come between."""
-    return _replay_events(monitors.PhDrops(Lakehouse(spark, output_dir)), data_dir, "biogas")
+    job, digesters = monitors.PhDrops(Lakehouse(spark, output_dir)), is_kind("biogas")
+    return consume(job, data_dir, "device_events", every, lambda rows: rows.where(digesters))
 
 
 def stream_threshold_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Log overheating turbines, failing solar plants and souring digesters, once per interval."""
-    return _replay_events(monitors.ThresholdAlerts(Lakehouse(spark, output_dir)), data_dir)
+    job = monitors.ThresholdAlerts(Lakehouse(spark, output_dir))
+    return consume(job, data_dir, "device_events", every)

@@ -114,6 +114,8 @@ class SettlingMonitor(StreamJob):
     frontier wait in a pool for the next micro-batch.
     """
 
+    needs_receipt_order = True
+
     def __init__(self, lakehouse: Lakehouse, max_delay: timedelta = MAX_DELAY):
         super().__init__(lakehouse)
         self.max_delay = max_delay

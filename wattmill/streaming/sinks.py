@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wattmill.operators.ordering import last_per_key
+from wattmill.operators.repeats import without_keys
 from wattmill.session import materialize, run_together
 from wattmill.sources.files import Folder
-from wattmill.sources.lakehouse import Lakehouse, without_keys, write_parquet
+from wattmill.sources.lakehouse import Lakehouse, write_parquet
 
 BATCH_ID = "batch_id"
 
@@ -43,11 +45,10 @@ class BatchTable:
         return self._folder.child(f"{BATCH_ID}={batch_id}")
 
     def _newest_first(self, before: int | None) -> Iterator[int]:
-        written = [int(name.partition("=")[2]) for name in self._folder.names(f"{BATCH_ID}=")]
-        for batch_id in sorted(written, reverse=True):
-            in_scope = before is None or batch_id < before
-            if in_scope and self._batch_folder(batch_id).is_committed():
-                yield batch_id
+        """List committed batches. They run in turn, so all before a committed one are complete."""
+        written = reversed(self._folder.partition_numbers(BATCH_ID))
+        in_scope = [batch_id for batch_id in written if before is None or batch_id < before]
+        return dropwhile(lambda batch_id: not self._batch_folder(batch_id).is_committed(), in_scope)
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
         reader = self._spark.read.option("basePath", self._folder.location)
