@@ -108,3 +108,8 @@ def test_the_command_line_answers_sql_over_stored_tables(spark, lakehouse, capsy
         lakehouse.replace("gold.ids", spark.range(size))
         main(["sql", "SELECT count(*) AS n FROM gold.ids", "--tables", lakehouse.root.location])
         assert f"|{size}  |" in capsys.readouterr().out
+
+
+def test_the_command_line_refuses_options_that_a_job_does_not_take(small_sample):
+    with pytest.raises(SystemExit, match="does not take --start-at or --every"):
+        main(["run", "solar_cockpit", "--input", small_sample, "--start-at", "x", "--every", "y"])

@@ -20,7 +20,7 @@ from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import table_path, watch_table
 from wattmill.streaming import aggregates, ingest, intake, monitors
 from wattmill.streaming.intake import replay
-from wattmill.streaming.sinks import AppendTable, UpsertTable
+from wattmill.streaming.sinks import GRACE_BATCHES, AppendTable, SnapshotTable, UpsertTable
 
 NOON = datetime(2025, 3, 18, 12)
 JOB_CLASSES = {
@@ -224,6 +224,18 @@ def test_upserts_keep_the_newest_row_across_full_copies_and_repeats(spark, lakeh
         assert_same_rows(stored.read(), expected.items())
 
 
+@pytest.mark.parametrize("kind", [SnapshotTable, partial(UpsertTable, keys=["key"], full_every=2)])
+def test_a_revised_table_stops_growing_and_can_step_back_one_batch(spark, tmp_path, kind):
+    stored = kind(Lakehouse(spark, str(tmp_path)), "gold.levels")
+    batches = 2 * GRACE_BATCHES
+    for batch_id in range(batches):
+        stored.write(spark.range(1).selectExpr("id AS key", f"{batch_id} AS level"), batch_id)
+    assert len(list((tmp_path / "gold/levels").iterdir())) <= GRACE_BATCHES + 2
+    assert stored.next_batch_id() == batches
+    assert_same_rows(stored.read(), [(0, batches - 1)])
+    assert_same_rows(stored.read(before=batches - 1), [(0, batches - 2)])
+
+
 def test_readers_skip_a_batch_that_was_not_committed(spark, lakehouse, tmp_path):
     stored = AppendTable(lakehouse, "bronze.ids")
     assert stored.read() is None

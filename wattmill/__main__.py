@@ -11,6 +11,17 @@ from wattmill.catalog import JOBS
 from wattmill.session import build_session
 from wattmill.sources.lakehouse import Lakehouse
 
+# Options that only some jobs take, each under the name of the job's parameter.
+JOB_OPTIONS = {
+    "start_at": "stage at which a study resumes",
+    "every": "interval at which a stream keeps taking new files, such as '30 seconds'",
+    "horizon": "time after which a stream closes an interval to late events, such as '1 day'",
+}
+
+
+def _flag(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")
+
 
 def _list(_: argparse.Namespace) -> None:
     for name, job in JOBS.items():
@@ -20,15 +31,16 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
-    if options.start_at and "start_at" not in accepted:
-        raise SystemExit(f"{options.job} has no stages to start at")
-    if options.every and "every" not in accepted:
-        raise SystemExit(f"{options.job} cannot follow its source")
-    offered = {"output_dir": options.output, "start_at": options.start_at, "every": options.every}
+    arguments = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
+    if unknown := [_flag(name) for name in arguments if name not in accepted]:
+        raise SystemExit(f"{options.job} does not take {' or '.join(unknown)}")
+    stores_tables = "output_dir" in accepted
+    if stores_tables:
+        arguments["output_dir"] = options.output
 
     spark = build_session(options.master)
-    result = job(spark, options.input, **{k: v for k, v in offered.items() if k in accepted})
-    if options.output and "output_dir" not in accepted:
+    result = job(spark, options.input, **arguments)
+    if options.output and not stores_tables:
         result = Lakehouse(spark, options.output).replace(f"reports.{options.job}", result)
     result.show(options.show, truncate=False)
 
@@ -52,8 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of the source tables")
     run.add_argument("--output", help="root folder of the tables; a report goes to reports/JOB")
-    run.add_argument("--start-at", help="stage at which a study resumes")
-    run.add_argument("--every", help="interval at which a stream keeps taking new files")
+    for parameter, meaning in JOB_OPTIONS.items():
+        run.add_argument(_flag(parameter), help=meaning)
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[on_spark], help="query stored tables")

@@ -8,10 +8,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wattmill.functions.numeric import or_zero
 from wattmill.functions.times import floor_time, step_number
 from wattmill.operators.ordering import SLICE, range_slices
+from wattmill.session import task_count
 
-MAX_SLICE_ROWS = 2_000_000
+# A slice of up to this many rows is too quickly done to hold up a job.
+HARMLESS_SLICE_ROWS = 100_000
 
 
 def with_neighbours(
@@ -21,40 +24,42 @@ def with_neighbours(
     columns: Sequence[str],
     slice_length: timedelta,
     tie_breaker: str,
-    max_slice_rows: int = MAX_SLICE_ROWS,
+    harmless_slice_rows: int = HARMLESS_SLICE_ROWS,
+    where: Column | bool = True,
 ) -> DataFrame:
     """Add `previous_<column>` and `next_<column>` along each series, however far away they lie.
 
     A series is cut into slices of `slice_length`. Inner rows find both neighbours in their own
-    slice. Only the first and last row of each slice are brought together per series, where each
-    finds its missing neighbour beside it.
+    slice, and are dropped there unless they meet `where`, which may use the new columns. Only the
+    first and last row of each slice are brought together per series, where each finds its missing
+    neighbour beside it.
 
-    A stuck clock could crowd any number of rows into one slice. If a slice exceeds
-    `max_slice_rows`, all are cut by row count instead, which costs one more shuffle.
+    A stuck clock could crowd any number of rows into one slice. If a slice is more than a task's
+    fair share, all are cut by row count instead, which costs one more shuffle.
     """
     order = [time, tie_breaker]
     sliced = rows.withColumn(SLICE, floor_time(time, slice_length))
-    crowded = sliced.groupBy(*keys, SLICE).count().where(F.col("count") > max_slice_rows)
-    if not crowded.isEmpty():
+    if _is_crowded(sliced, keys, harmless_slice_rows):
         sliced = range_slices(rows, keys, order)
 
     carried = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    linked = sliced.withColumns(_links(carried, in_slice))
-
     at_edge = F.col("_previous").isNull() | F.col("_next").isNull()
-    across = _links(carried, Window.partitionBy(*keys).orderBy(*order))
-    edges = linked.where(at_edge).withColumns(
-        {side: F.coalesce(side, link) for side, link in across.items()}
-    )
+    within = _links(carried, Window.partitionBy(*keys, SLICE).orderBy(*order))
+    edges = Window.partitionBy(*keys, F.when(~at_edge, F.col(SLICE))).orderBy(*order)
+    across = {side: F.coalesce(side, link) for side, link in _links(carried, edges).items()}
+    neighbours = {
+        f"{side}_{column}": F.col(f"_{side}")[column]
+        for side in ("previous", "next")
+        for column in columns
+    }
     return (
-        linked.where(~at_edge)
-        .unionByName(edges)
-        .select(
-            *rows.columns,
-            *[F.col("_previous")[column].alias(f"previous_{column}") for column in columns],
-            *[F.col("_next")[column].alias(f"next_{column}") for column in columns],
-        )
+        sliced.withColumns(within)
+        .withColumns(neighbours)
+        .where(at_edge | where)
+        .withColumns(across)
+        .withColumns(neighbours)
+        .where(F.lit(where))
+        .select(*rows.columns, *neighbours)
     )
 
 
@@ -94,5 +99,11 @@ def fill_from_neighbours(
     )
 
 
+def _is_crowded(sliced: DataFrame, keys: Sequence[str], harmless_rows: int) -> bool:
+    sizes = sliced.groupBy(*keys, SLICE).count()
+    largest, total = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+    return largest > max(harmless_rows, total / task_count(sliced.sparkSession))
+
+
 def _links(carried: Column, series: WindowSpec) -> dict[str, Column]:
     return {"_previous": F.lag(carried).over(series), "_next": F.lead(carried).over(series)}

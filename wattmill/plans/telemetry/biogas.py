@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from wattmill.functions.numeric import or_zero
 from wattmill.functions.rules import first_match, look_up
 from wattmill.functions.times import MINUTE, floor_time
-from wattmill.operators.neighbours import with_neighbours
 from wattmill.plans.telemetry.events import (
     count_code,
     has_anomaly,
     is_kind,
     latest_receipt,
     recent_events,
+    steps,
 )
 
 # The safe operating zone of a digester.
@@ -174,16 +174,9 @@ def ph_series(events: DataFrame, step: timedelta = 2 * MINUTE, points: int = 30)
 
 def ph_drops(readings: DataFrame, min_drop: float = SUDDEN_PH_DROP) -> DataFrame:
     """Find sudden falls in pH between consecutive digester `readings`."""
-    linked = with_neighbours(
-        readings.select(*PH_READING),
-        ["device_id"],
-        "event_time",
-        ["ph"],
-        5 * MINUTE,
-        tie_breaker="event_id",
-    )
     drop = F.round(F.col("previous_ph") - F.col("ph"), 3)
-    return linked.where((F.col("previous_ph") > 0) & (drop > min_drop)).select(
+    dropped = (F.col("previous_ph") > 0) & (drop > min_drop)
+    return steps(readings.select(*PH_READING), "ph", where=dropped).select(
         "event_id",
         "device_id",
         "event_time",

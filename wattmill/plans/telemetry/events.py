@@ -7,6 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.times import MINUTE
+from wattmill.operators.neighbours import with_neighbours
+
 # The code that a device sends while nothing is wrong.
 NO_ANOMALY = "None"
 # Irradiance (W/m2) above which low solar output cannot be blamed on the light.
@@ -54,3 +57,10 @@ def is_recent(events: DataFrame, period: timedelta) -> Column:
 def recent_events(events: DataFrame, kind: str, period: timedelta) -> DataFrame:
     """Keep the events of one device kind from the last `period`."""
     return events.where(is_kind(kind) & is_recent(events, period))
+
+
+def steps(events: DataFrame, measure: str, where: Column) -> DataFrame:
+    """Add the device's previous and next `measure` and keep the events that then meet `where`."""
+    return with_neighbours(
+        events, ["device_id"], "event_time", [measure], 15 * MINUTE, "event_id", where=where
+    )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wattmill.functions.numeric import percent, settled
 from wattmill.functions.rules import first_match, look_up
 from wattmill.functions.times import HOUR, MINUTE
-from wattmill.operators.neighbours import with_neighbours
 from wattmill.operators.ordering import top_rows
 from wattmill.operators.projection import stack
 from wattmill.plans.telemetry.events import (
@@ -19,6 +18,7 @@ from wattmill.plans.telemetry.events import (
     in_daylight,
     is_kind,
     recent_events,
+    steps,
 )
 
 # Share of the incoming light that a sound panel turns into power.
@@ -149,12 +149,10 @@ def power_drops(events: DataFrame, min_drop_pct: float = SUDDEN_DROP_PCT) -> Dat
     readings = events.where(in_daylight()).select(
         "event_id", "device_id", "event_time", "power_kw", "anomaly"
     )
-    linked = with_neighbours(
-        readings, ["device_id"], "event_time", ["power_kw"], 5 * MINUTE, tie_breaker="event_id"
-    )
     before = F.col("previous_power_kw")
     drop_pct = percent(before - F.col("power_kw"), before)
-    return linked.where((before > 0) & (settled(drop_pct) >= min_drop_pct)).select(
+    dropped = (before > 0) & (settled(drop_pct) >= min_drop_pct)
+    return steps(readings, "power_kw", where=dropped).select(
         "event_id",
         "device_id",
         "event_time",

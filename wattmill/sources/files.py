@@ -37,10 +37,19 @@ class Folder:
         entries = [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
         return sorted(name for name in entries if name.startswith(prefix))
 
+    def glob(self, pattern: str) -> list[str]:
+        """List the names of the entries whose path below this folder fits `pattern`."""
+        entries = self._file_system.globStatus(self.child(pattern)._path)
+        return [entry.getPath().getName() for entry in entries]
+
     def partition_numbers(self, column: str) -> list[int]:
         """List the numbers of the subfolders named `<column>=<number>`, in ascending order."""
         return sorted(int(name.partition("=")[2]) for name in self.names(f"{column}="))
 
+    def touch(self) -> None:
+        """Make an empty file at this location."""
+        self._file_system.create(self._path).close()
+
     def move_into(self, target: Folder) -> None:
         """Move this folder below `target`, keeping its name."""
         self._file_system.mkdirs(target._path)

@@ -2,7 +2,8 @@
 
 Each works off what has arrived and returns the content of its table, which lies below
 `output_dir` with its checkpoint. With `every`, such as `30 seconds`, it goes on following the
-source. For any other source, create the job class and call its `start` method with your stream.
+source; jobs that keep intervals should then be given a `horizon`, such as `1 day`, after which
+an interval is closed. For any other source, create the job class and call its `start` method.
 """
 
 from __future__ import annotations
@@ -42,26 +43,38 @@ def stream_reading_dedup(
 
 
 def stream_plant_production(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep each plant's five-minute production figures current, late events included."""
-    job = aggregates.PlantProduction(Lakehouse(spark, output_dir))
+    job = aggregates.PlantProduction(Lakehouse(spark, output_dir), horizon)
     return consume(job, data_dir, "device_events", every)
 
 
 def stream_turbine_health_sliding(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep the history of each turbine's half-hour health, in steps of five minutes."""
-    job = aggregates.SlidingTurbineHealth(Lakehouse(spark, output_dir))
+    job = aggregates.SlidingTurbineHealth(Lakehouse(spark, output_dir), horizon)
     return consume(job, data_dir, "device_events", every, lambda rows: rows.where(is_kind("wind")))
 
 
 def stream_active_devices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Keep a count of reporting devices per kind and ten minutes, in which outages show."""
-    job = aggregates.ActiveDevices(Lakehouse(spark, output_dir))
+    job = aggregates.ActiveDevices(Lakehouse(spark, output_dir), horizon)
     return consume(job, data_dir, "device_events", every)
 
 

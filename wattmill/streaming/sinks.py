@@ -1,29 +1,32 @@
 """Parquet tables that a stream writes one micro-batch at a time.
 
-Every micro-batch owns the subfolder `batch_id=<n>` and overwrites it. Spark repeats the last
-batch after a stop, and the repeat lands on its own earlier attempt, so nothing is doubled.
-Readers use only subfolders whose write was committed, so they never see half a batch.
+Every micro-batch overwrites a subfolder of its own. Spark repeats the last batch after a stop,
+and the repeat lands on its own earlier attempt, so nothing is doubled. Readers use only
+subfolders whose write was completed, so they never see half a batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.operators.ordering import last_per_key
 from wattmill.operators.repeats import without_keys
 from wattmill.session import materialize, run_together
 from wattmill.sources.files import Folder
-from wattmill.sources.lakehouse import Lakehouse, write_parquet
+from wattmill.sources.lakehouse import Lakehouse
 
 BATCH_ID = "batch_id"
+# For how many further batches a superseded one stays, so that a slow reader can finish.
+GRACE_BATCHES = 10
 
 
-class BatchTable:
+class BatchTable(ABC):
     """The batch folders of one table. Subclasses say how they add up to its content."""
 
     def __init__(self, lakehouse: Lakehouse, table: str):
@@ -33,49 +36,85 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one micro-batch and return them as stored."""
-        write_parquet(rows, self._batch_folder(batch_id), "overwrite")
+        rows.write.parquet(self._batch_folder(batch_id).location, "overwrite")
         self._schema = rows.schema
-        return self._scan([batch_id]).drop(BATCH_ID)
+        return self._scan([batch_id])
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """Read the table as it is now, or as it was before a batch; None if nothing was written."""
+        batch_ids = [known for known in self._completed() if before is None or known < before]
+        return self._content(batch_ids) if batch_ids else None
 
     def next_batch_id(self) -> int:
-        """Give the number that follows the newest committed batch."""
-        return next(self._newest_first(None), -1) + 1
+        """Give the number that follows the newest completed batch."""
+        return max(self._completed(), default=-1) + 1
 
+    @abstractmethod
     def _batch_folder(self, batch_id: int) -> Folder:
-        return self._folder.child(f"{BATCH_ID}={batch_id}")
+        """Name the folder to which a batch is written."""
 
-    def _newest_first(self, before: int | None) -> Iterator[int]:
-        """List committed batches. They run in turn, so all before a committed one are complete."""
-        written = reversed(self._folder.partition_numbers(BATCH_ID))
-        in_scope = [batch_id for batch_id in written if before is None or batch_id < before]
-        return dropwhile(lambda batch_id: not self._batch_folder(batch_id).is_committed(), in_scope)
+    @abstractmethod
+    def _completed(self) -> list[int]:
+        """List the batches that are wholly stored, oldest first."""
+
+    @abstractmethod
+    def _content(self, batch_ids: list[int]) -> DataFrame:
+        """Add up completed batches to the rows of the table."""
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self._folder.location)
-        if self._schema:
-            reader = reader.schema(self._schema)
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*[self._batch_folder(batch_id).location for batch_id in batch_ids])
 
 
 class AppendTable(BatchTable):
-    """A table to which every micro-batch adds rows."""
+    """A table to which every micro-batch adds rows, in the subfolder `batch_id=<n>`."""
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """Read all batches, or those before a given one; None if there are none."""
-        batch_ids = list(self._newest_first(before))
-        return self._scan(batch_ids).drop(BATCH_ID) if batch_ids else None
+    def _batch_folder(self, batch_id: int) -> Folder:
+        return self._folder.child(f"{BATCH_ID}={batch_id}")
+
+    def _completed(self) -> list[int]:
+        written = self._folder.partition_numbers(BATCH_ID)
+        # Batches run in turn, so all before a completed one are complete too.
+        while written and not self._batch_folder(written[-1]).is_committed():
+            written.pop()
+        return written
+
+    def _content(self, batch_ids: list[int]) -> DataFrame:
+        return self._scan(batch_ids)
 
 
-class SnapshotTable(BatchTable):
+class RevisedTable(BatchTable):
+    """A table of which only the last `needed` batches matter.
+
+    Its subfolders are used in rotation, so it does not grow however long the stream runs. An
+    empty file, made once the rows are stored, tells which batch a subfolder holds.
+    """
+
+    def __init__(self, lakehouse: Lakehouse, table: str, needed: int = 1):
+        super().__init__(lakehouse, table)
+        self._slots = needed + GRACE_BATCHES
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stored = super().write(rows, batch_id)
+        self._batch_folder(batch_id).child(f"_batch_{batch_id}").touch()
+        return stored
+
+    def _batch_folder(self, batch_id: int) -> Folder:
+        return self._folder.child(f"slot_{batch_id % self._slots}")
+
+    def _completed(self) -> list[int]:
+        marks = self._folder.glob("slot_*/_batch_*")
+        return sorted(int(name.removeprefix("_batch_")) for name in marks)
+
+
+class SnapshotTable(RevisedTable):
     """A table whose whole content every micro-batch states anew."""
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """Read the newest content, or the newest before a given batch; None if there is none."""
-        newest = next(self._newest_first(before), None)
-        return None if newest is None else self._scan([newest]).drop(BATCH_ID)
+    def _content(self, batch_ids: list[int]) -> DataFrame:
+        return self._scan(batch_ids[-1:])
 
 
-class UpsertTable(BatchTable):
+class UpsertTable(RevisedTable):
     """A table in which every micro-batch inserts or replaces the rows of some keys.
 
     A batch stores only its changes, and readers take the newest row of each key. Every
@@ -83,7 +122,7 @@ class UpsertTable(BatchTable):
     """
 
     def __init__(self, lakehouse: Lakehouse, table: str, keys: Sequence[str], full_every: int = 50):
-        super().__init__(lakehouse, table)
+        super().__init__(lakehouse, table, needed=full_every)
         self._keys = keys
         self._full_every = full_every
 
@@ -93,19 +132,13 @@ class UpsertTable(BatchTable):
         if earlier is not None:
             rows = materialize(rows)
             rows = without_keys(earlier, rows, self._keys).unionByName(rows)
-        return super().write(rows, batch_id)
+        numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        return super().write(numbered, batch_id).drop(BATCH_ID)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """Read the current rows, or those before a given batch; None if nothing was written."""
-        batch_ids = []
-        for batch_id in self._newest_first(before):
-            batch_ids.append(batch_id)
-            if batch_id % self._full_every == 0:
-                break
-        if not batch_ids:
-            return None
-        revisions = self._scan(batch_ids)
-        if len(batch_ids) > 1:
+    def _content(self, batch_ids: list[int]) -> DataFrame:
+        last_full = batch_ids[-1] - batch_ids[-1] % self._full_every
+        revisions = self._scan([batch_id for batch_id in batch_ids if batch_id >= last_full])
+        if batch_ids[-1] > last_full:
             revisions = last_per_key(revisions, self._keys, [BATCH_ID])
         return revisions.drop(BATCH_ID)
 
