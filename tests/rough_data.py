@@ -26,7 +26,10 @@ NEVER_NULL = {
 }
 UNIQUE_FIRST_COLUMN = {"sites", "meters", "substations", "device_events"}
 STREAMED = {"site_readings", "device_events", "landing_lines"}
-ODD_TEXTS = ["", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf", "é😀", "back\\", "#1", "null"]
+ODD_TEXTS = [
+    *("", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf"),
+    *("é😀", "back\\", "#1", "null"),
+]
 ODD_FIELDS = [
     *("", "NaN", "#ERR", " 1", "1e2", "-0.0", "0", "99999999999", "1.5", "true"),
     *("2025-02-30", "31/02/2025", "2025-01-01 24:00:00", '"open', '""', '"a,""b"""', '5" pipe'),
@@ -56,7 +59,8 @@ def _damage_rows(name, source, chance):
                 row[field.name] = _damage_value(row[field.name], field.type, nullable, chance)
     if name == "device_events":
         stuck = next(row for row in rows if (row["irradiance"] or 0) > 200)
-        rows += [{**stuck, "event_id": -n, "power_kw": 50.0 * (n % 4)} for n in range(len(rows) // 2)]
+        repeats = range(len(rows) // 2)
+        rows += [{**stuck, "event_id": -n, "power_kw": 50.0 * (n % 4)} for n in repeats]
     elif not unique:
         rows += chance.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 2)
     chance.shuffle(rows)
@@ -111,7 +115,8 @@ def write_parts(source_dir, target_dir, parts, out_of):
     All other tables arrive whole with part 0.
     """
     for name in SCHEMAS:
-        rows, folder = pq.read_table(table_path(source_dir, name)), Path(table_path(target_dir, name))
+        rows = pq.read_table(table_path(source_dir, name))
+        folder = Path(table_path(target_dir, name))
         folder.mkdir(parents=True, exist_ok=True)
         count = out_of if name in STREAMED else 1
         for part in set(parts) & set(range(count)):

@@ -102,7 +102,9 @@ def test_detection_rate(spark, data_dir, scores):
     assert_same_rows(grid.meter_detection_rate(spark, data_dir), expected)
 
 
-def test_all_meters_are_typed_and_only_suspects_stored(spark, data_dir, over_typed_meters, tmp_path):
+def test_all_meters_are_typed_and_only_suspects_stored(
+    spark, data_dir, over_typed_meters, tmp_path
+):
     typed = grid.fraud_suspect_typing(spark, data_dir, str(tmp_path))
     assert_same_rows(typed, over_typed_meters(f"SELECT {', '.join(typed.columns)} FROM typed"))
     stored = Lakehouse(spark, str(tmp_path)).read(study.SUSPECTS)
@@ -133,6 +135,20 @@ def test_fraud_action_plan(spark, data_dir, over_typed_meters):
     assert_same_rows(grid.fraud_action_plan(spark, data_dir), expected)
 
 
+def test_work_orders(spark, data_dir, over_typed_meters):
+    expected = over_typed_meters(
+        """SELECT meter_id, substation_id, region_name, city, fraud_type,
+                  greatest(54.75 * (avg_expected_kwh - avg_consumption_kwh), 0) AS gain,
+                  row_number() OVER route, sum(gain) OVER route
+           FROM typed LEFT JOIN substations USING (substation_id)
+           WHERE fraud_type <> 'NORMAL' AND NOT already_investigated
+           WINDOW route AS (PARTITION BY region_name ORDER BY round(gain, 6) DESC, meter_id)"""
+    ).fetchall()
+    with_actions = [(*row[:5], fraud.PLAYBOOK[row[4]][1], *row[5:]) for row in expected]
+    assert_same_rows(grid.fraud_work_orders(spark, data_dir), with_actions)
+    assert with_actions
+
+
 def test_executive_summary(spark, data_dir, over_typed_meters):
     def totals(meters, work):
         return over_typed_meters(

@@ -1,15 +1,22 @@
-"""Regression, isolation forest and clustering against direct computations."""
+"""Everything that is fitted to data, against direct computations or planted answers."""
 
 import math
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table
+from wattmill.functions.times import DAY, HOUR
+from wattmill.operators.changes import likeliest_fall
 from wattmill.operators.clustering import with_clusters
 from wattmill.operators.isolation_forest import fit_forest, with_isolation_score
 from wattmill.operators.regression import LinearModel, fit_ridge
+from wattmill.plans.grid import drift, validation
+from wattmill.plans.landing import factory
+
+NEW_YEAR = date(2025, 1, 1)
 
 
 def points_frame(spark, points):
@@ -109,3 +116,73 @@ def test_there_are_no_more_clusters_than_distinct_points(spark, distinct):
     rows = points_frame(spark, [(n % distinct, 0.1) for n in range(40)])
     clustered = with_clusters(rows, ["x", "y"], 4)
     assert {row.cluster_id for row in clustered.collect()} == set(range(distinct))
+
+
+def test_the_likeliest_fall_leaves_the_least_squared_error(spark):
+    random, rows, expected = np.random.default_rng(4), [("short", 0, 1.0)], []
+    for key, size in {"long": 200, None: 30, "just enough": 6}.items():
+        values = random.normal(size=size) - 3 * (np.arange(size) >= size // 3)
+        errors = [at * values[:at].var() + (size - at) * values[at:].var() for at in range(1, size)]
+        at = 3 + int(np.argmin(errors[2:-2]))
+        expected.append((key, 2 * at, at, size - at, values[:at].mean(), values[at:].mean()))
+        rows += [(key, 2 * n, value) for n, value in enumerate(values.tolist())] + [(key, 5, None)]
+    series = spark.createDataFrame(rows, "key string, at int, value double")
+    assert_same_rows(likeliest_fall(series, ["key"], "at", "value", min_rows=3), expected)
+
+
+def neighbourhood(spark, oddities):
+    """Make 90 days of 60 homes whose use halves towards spring; `oddities` alter some days."""
+    random, readings = np.random.default_rng(5), []
+    names = [*oddities, *map(str, range(60 - len(oddities)))]
+    columns = ("meter_id", "reading_date", "consumption_kwh", "voltage_avg_v")
+    for name in names:
+        for day in range(90):
+            kwh, volts = (20 - day / 9) * random.uniform(0.9, 1.1), random.normal(230, 1)
+            reading = oddities.get(name, lambda _, *same: same)(day, kwh, volts)
+            if reading:
+                readings.append(dict(zip(columns, (name, NEW_YEAR + day * DAY, *reading))))
+    meters = table(spark, "meters", [{"meter_id": name} for name in names])
+    return table(spark, "load_curves", readings), meters
+
+
+def test_tampering_is_dated_and_the_season_is_not_taken_for_it(spark):
+    oddities = {
+        "bypassed": lambda day, kwh, volts: (kwh if day < 70 else 0.3 * kwh, volts),
+        "vacant": lambda day, kwh, volts: (0.0, volts),
+    }
+    falls = drift.consumption_falls(*neighbourhood(spark, oddities))
+    [fall] = falls.where("is_suspicious").collect()
+    assert (fall.meter_id, fall.fall_date) == ("bypassed", NEW_YEAR + 70 * DAY)
+    assert fall.fall_pct == pytest.approx(70, abs=2)
+
+
+def test_detection_is_held_against_known_labels(spark):
+    oddities = {
+        "FRAUD_ACTIVE": lambda day, kwh, volts: (0.2 * kwh, volts),
+        "ZERO_CONSUMPTION": lambda day, kwh, volts: (0.0, volts),
+        "METER_FAULTY": lambda day, kwh, volts: (kwh, volts + 20 * (day % 2)),
+        "UNJUDGED": lambda day, kwh, volts: (None, volts) if day < 30 else None,
+    }
+    curves, meters = neighbourhood(spark, oddities)
+    label = F.when(F.col("meter_id").isin(*oddities), F.col("meter_id")).otherwise("NORMAL")
+    matrix = validation.validate_on_labels(curves, meters, meters.withColumn("label", label))
+    found = [(name, name, 1, 100.0) for name in oddities]
+    assert_same_rows(matrix.drop("flagged_by_model"), [*found, ("NORMAL", "NORMAL", 56, 100.0)])
+
+
+def test_the_power_curve_predicts_unseen_hours_and_learns_nothing_from_them(spark):
+    random = np.random.default_rng(6)
+    hours = [
+        (n, "T", datetime(2025, 1, 1) + n * HOUR, wind, min(wind, 12) ** 3 / 20 + random.random())
+        for n, wind in enumerate(random.uniform(0, 30, 1000).tolist())
+    ]
+    odd = [(-1, None, None, 5.0, 1e6), (-2, "T", hours[0][2], None, 1e6), (*hours[0][:4], -1e6)]
+    columns = ["line_id", "turbine_id", "read_at", "wind_speed_ms", "production_kwh"]
+    records = spark.createDataFrame(hours + odd, columns)
+    forecast = factory.wind_forecast(records)
+    assert sorted(row.line_id for row in forecast.collect()) == list(range(800, 1000))
+    assert forecast.selectExpr("avg(pow(error_kwh, 2)) / var_pop(production_kwh)").first()[0] < 0.01
+
+    later_doubled = F.col("production_kwh") * F.when(F.col("line_id") >= 800, 2).otherwise(1)
+    again = factory.wind_forecast(records.withColumn("production_kwh", later_doubled))
+    assert_same_rows(*[rows.select("line_id", "predicted_kwh") for rows in (again, forecast)])

@@ -12,7 +12,7 @@ from wattmill.plans.flexibility import response
 from wattmill.plans.grid import fraud, network
 from wattmill.plans.landing import crisis
 from wattmill.plans.market import MarketRules
-from wattmill.plans.telemetry import biogas, solar, wind
+from wattmill.plans.telemetry import biogas, fleet, solar, wind
 from wattmill.sources.feeds import FEEDS
 
 MONDAY = datetime(2025, 1, 6)
@@ -25,7 +25,8 @@ def device_events(spark, kind, readings_by_device):
         for n, reading in enumerate(readings)
     ]
     common = {"device_kind": kind, "ingested_at": MONDAY}
-    return table(spark, "device_events", [{**common, "event_id": n, **r} for n, r in enumerate(rows)])
+    events = [{**common, "event_id": n, **row} for n, row in enumerate(rows)]
+    return table(spark, "device_events", events)
 
 
 def feed(spark, name, records):
@@ -127,7 +128,13 @@ def test_baseline_and_lags_go_by_the_clock_and_skip_weekends_and_maintenance(spa
     judged = hourly.with_baseline(hours, table(spark, "maintenance_events", [work, work]))
     assert_same_rows(
         hourly.with_lags(judged).select("baseline_7d_mw", "lag_1d_mw", "lag_7d_mw"),
-        [(1.0, None, None), (1.0, 1.0, None), (1.0, None, None), (2.0, 9.0, 1.0), (4.0, None, None)],
+        [
+            (1.0, None, None),
+            (1.0, 1.0, None),
+            (1.0, None, None),
+            (2.0, 9.0, 1.0),
+            (4.0, None, None),
+        ],
     )
 
 
@@ -212,7 +219,12 @@ def test_the_last_visit_is_the_latest_dated_one_with_the_greatest_outcome(spark)
 
 
 def test_repairs_follow_losses_before_load_and_large_costs_do_not_overflow(spark):
-    readings = {"both": (15.1, 95.0), "strained": (15.0, 90.1), "leaky": (10.1, 90.0), "ok": (10.0, 9.0)}
+    readings = {
+        "both": (15.1, 95.0),
+        "strained": (15.0, 90.1),
+        "leaky": (10.1, 90.0),
+        "ok": (10.0, 9.0),
+    }
     measures = [
         {"substation_id": name, "loss_pct": loss, "max_load_pct": load}
         for name, (loss, load) in readings.items()
@@ -222,3 +234,36 @@ def test_repairs_follow_losses_before_load_and_large_costs_do_not_overflow(spark
     losses = network.substation_losses(table(spark, "substation_measures", measures), substations)
     costs = by(network.action_plan(losses, substations), "substation_id", "fix_cost_eur")
     assert costs == {"both": 50 * 10**9, "strained": 30 * 10**9, "leaky": 5000}
+
+
+def test_an_outage_lasts_over_five_minutes_and_may_still_be_open(spark):
+    def heard_at(*minutes):
+        now = MONDAY + 60 * MINUTE
+        return [{"event_time": MONDAY + n * MINUTE, "ingested_at": now} for n in minutes]
+
+    messages = {"steady": heard_at(50, 55, 55), "back": heard_at(1, 2, 58), "gone": heard_at(54)}
+    assert_same_rows(
+        fleet.outages(device_events(spark, "wind", messages)).drop("device_kind", "plant_name"),
+        [
+            ("back", MONDAY + 2 * MINUTE, MONDAY + 58 * MINUTE, 56.0),
+            ("gone", MONDAY + 54 * MINUTE, None, 6.0),
+        ],
+    )
+
+
+def test_an_inverter_lags_only_against_its_own_plant(spark):
+    def at(plant, power, capacity=100):
+        light = {"irradiance": 1000.0, "capacity_kw": capacity}
+        return [{"plant_name": plant, "power_kw": power, **light}]
+
+    readings = {
+        "small": at("new", 10.0, capacity=50),
+        "large": at("new", 40.0, capacity=200),
+        "sound": at("new", 20.0),
+        "at the limit": at("new", 18.0),
+        "dirty": at("new", 17.9),
+        "aged": at("old", 12.0),
+    }
+    inverters = solar.underperformance(device_events(spark, "solar", readings))
+    lagging = by(inverters.where("is_lagging"), "device_id", "shortfall_kw")
+    assert lagging == {"dirty": pytest.approx(2.1)}

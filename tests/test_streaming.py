@@ -17,7 +17,7 @@ from wattmill.plans.flexibility.refresh import DemandResponseRefresh
 from wattmill.plans.flexibility.response import SiteContext
 from wattmill.plans.landing.folders import FolderIngest
 from wattmill.sources.lakehouse import Lakehouse
-from wattmill.sources.tables import table_path, watch_table
+from wattmill.sources.tables import watch_table
 from wattmill.streaming import aggregates, ingest, intake, monitors
 from wattmill.streaming.intake import replay
 from wattmill.streaming.sinks import GRACE_BATCHES, AppendTable, SnapshotTable, UpsertTable
@@ -36,6 +36,8 @@ JOB_CLASSES = {
     "demand_response_refresh": DemandResponseRefresh,
     "landing_folder_ingest": FolderIngest,
 }
+RECEIPT_ORDER = [name for name, job in JOB_CLASSES.items() if job.needs_receipt_order]
+ANY_ORDER = [name for name in JOB_CLASSES if name not in (*RECEIPT_ORDER, "landing_folder_ingest")]
 
 
 @pytest.fixture
@@ -86,10 +88,7 @@ def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(
     assert_matches_spec(run(), small_sample, name)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [n for n, job in JOB_CLASSES.items() if job is not FolderIngest and not job.needs_receipt_order],
-)
+@pytest.mark.parametrize("name", ANY_ORDER)
 def test_a_folder_of_files_is_read_in_place_and_may_grow(spark, rough_sample, tmp_path, name):
     data_dir, output_dir = str(tmp_path / "in"), tmp_path / "out"
     for arrived in (range(3), range(3, 4)):
@@ -99,7 +98,7 @@ def test_a_folder_of_files_is_read_in_place_and_may_grow(spark, rough_sample, tm
     assert not (output_dir / "replays").exists()
 
 
-@pytest.mark.parametrize("name", [n for n, job in JOB_CLASSES.items() if job.needs_receipt_order])
+@pytest.mark.parametrize("name", RECEIPT_ORDER)
 def test_a_monitor_sees_unordered_files_in_order_of_receipt(spark, sample, tmp_path, name):
     write_parts(sample, str(tmp_path), range(4), out_of=4)
     assert_matches_spec(JOBS[name](spark, str(tmp_path)), sample, name)

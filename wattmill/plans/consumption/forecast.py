@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent
 from wattmill.functions.rules import first_match
+from wattmill.operators.holdout import TEST, TRAIN, part, with_time_split
 from wattmill.operators.ordering import top_rows
 from wattmill.operators.regression import LinearModel, fit_ridge
 from wattmill.operators.scaling import fit_scales
@@ -27,7 +28,6 @@ FEATURES = {
     "baseline_7d_mw": "z_baseline",
     "price_eur_mwh": "z_price",
 }
-TRAINING_PCT = 80
 RIDGE_STRENGTH = 0.01
 PREDICTION_COLUMNS = (*SITE_HOUR, "split_name", "avg_mw", "prediction_mw")
 
@@ -38,31 +38,20 @@ def complete_hours(hours: DataFrame) -> DataFrame:
 
 
 def split_in_time(complete: DataFrame) -> DataFrame:
-    """Name the earliest 80 % of the distinct hours `train` and the others `test`.
-
-    A random split would let the model learn from hours later than those it is judged on.
-    """
-    calendar = F.sort_array(F.collect_list(F.unix_seconds("hour_start")))
-    position = F.floor(F.size(calendar).cast("bigint") * TRAINING_PCT / 100).cast("int")
-    cut = complete.select("hour_start").distinct().agg(F.get(calendar, position)).first()[0]
-    in_training = F.col("hour_start") < F.timestamp_seconds(F.lit(cut))
-    return complete.withColumn("split_name", F.when(in_training, "train").otherwise("test"))
-
-
-def _part(examples: DataFrame, split_name: str) -> DataFrame:
-    return examples.where(F.col("split_name") == split_name)
+    """Set the latest site hours aside for testing."""
+    return with_time_split(complete, "hour_start")
 
 
 def standardise(examples: DataFrame) -> DataFrame:
     """Standardise the features of all `examples` by the scales of the training part."""
-    scales = fit_scales(_part(examples, "train"), list(FEATURES))
+    scales = fit_scales(part(examples, TRAIN), list(FEATURES))
     features = [scale.standardised().alias(FEATURES[scale.column]) for scale in scales]
     return examples.select(*SITE_HOUR, "split_name", "avg_mw", *features)
 
 
 def train(examples: DataFrame) -> LinearModel:
     """Fit the forecast on the training part of `examples`."""
-    model = fit_ridge(_part(examples, "train"), list(FEATURES), "avg_mw", RIDGE_STRENGTH)
+    model = fit_ridge(part(examples, TRAIN), list(FEATURES), "avg_mw", RIDGE_STRENGTH)
     log.info("Forecast intercept %s, weights %s", model.intercept, model.weights)
     return model
 
@@ -88,7 +77,7 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     rmse, naive_rmse = F.sqrt(F.avg(error * error)), F.sqrt(F.avg(naive_error * naive_error))
     r2 = 1 - F.try_divide(F.avg(error * error), F.var_pop("avg_mw"))
     quality = first_match((r2 > 0.7, "performant"), (r2 > 0.5, "acceptable"), otherwise="faible")
-    return _part(predictions, "test").agg(
+    return part(predictions, TEST).agg(
         F.count("*").alias("test_rows"),
         rmse.alias("rmse"),
         F.avg(error).alias("mae"),
@@ -119,8 +108,20 @@ def site_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def hourly_tracking(predictions: DataFrame) -> DataFrame:
+    """Set each hour's predicted total load against the actual one, in which site errors offset."""
+    actual, predicted = F.sum("avg_mw"), F.sum("prediction_mw")
+    return predictions.groupBy("hour_start", "split_name").agg(
+        F.count("*").alias("site_count"),
+        actual.alias("actual_mw"),
+        predicted.alias("predicted_mw"),
+        (predicted - actual).alias("imbalance_mw"),
+        F.avg(absolute_error()).alias("avg_site_error_mw"),
+    )
+
+
 def worst_errors(predictions: DataFrame, limit: int = 10) -> DataFrame:
     """List the test hours with the greatest errors."""
-    errors = _part(predictions, "test").withColumn("error_mw", absolute_error())
+    errors = part(predictions, TEST).withColumn("error_mw", absolute_error())
     worst = top_rows(errors, "error_rank", [F.desc("error_mw"), "hour_start", "site_id"], limit)
     return worst.select(*SITE_HOUR, "error_rank", "avg_mw", "prediction_mw", "error_mw")

@@ -166,6 +166,11 @@ def forecast_site_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.site_accuracy(_predictions(spark, data_dir))
 
 
+def forecast_hourly_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the predicted load of all sites together against the actual load, hour by hour."""
+    return forecast.hourly_tracking(_predictions(spark, data_dir))
+
+
 def forecast_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten unseen site hours at which the forecast was farthest off."""
     return forecast.worst_errors(_predictions(spark, data_dir))
@@ -227,6 +232,12 @@ def site_consumer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view("site_consumer_ranking", ranking)
 
 
+def region_consumption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on the map where consumption and anomalies are concentrated."""
+    hours = _hours(spark, data_dir, "maintenance_events")
+    return reports.region_summary(hours, read_table(spark, data_dir, "sites"))
+
+
 def site_type_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view of each site type's daily rhythm on workdays and weekends."""
     hours = hourly.with_calendar(_hours(spark, data_dir, "sites"))

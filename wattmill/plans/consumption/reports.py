@@ -47,6 +47,25 @@ def consumer_ranking(hours: DataFrame, sites: DataFrame) -> DataFrame:
     return with_rank(ranked, "type_rank", settled("avg_mw"), ["site_type"])
 
 
+def region_summary(hours: DataFrame, sites: DataFrame) -> DataFrame:
+    """Total each region's consumption and tell how often its sites behave abnormally."""
+    totals = hours.groupBy("site_id").agg(
+        F.sum("avg_mw").alias("mwh"),
+        F.count_if("is_anomaly").alias("anomalies"),
+        F.count("*").alias("hours"),
+    )
+    return (
+        with_sites(totals, sites)
+        .groupBy("region_name")
+        .agg(
+            F.count("*").alias("site_count"),
+            F.sum("mwh").alias("total_mwh"),
+            F.sum("anomalies").alias("anomaly_count"),
+            percent(F.sum("anomalies"), F.sum("hours")).alias("anomaly_rate_pct"),
+        )
+    )
+
+
 def type_hour_profile(hours: DataFrame) -> DataFrame:
     """Describe each site type's load by hour of day, on workdays and weekends."""
     return (

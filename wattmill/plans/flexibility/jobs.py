@@ -38,8 +38,9 @@ def _with_market(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFr
 
 
 def market_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each market hour by its mean and its peak, to show the spikes that the mean hides."""
-    return response.market_signals(read_table(spark, data_dir, "market_prices"))
+    """Show the price spikes that an hour's mean hides, and how much load could avoid them."""
+    hours = _with_market(spark, data_dir, _trusted_hours(spark, data_dir))
+    return response.market_signals(read_table(spark, data_dir, "market_prices"), hours)
 
 
 def demand_response_hourly(

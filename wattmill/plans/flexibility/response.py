@@ -54,13 +54,27 @@ def price_signal(price: str = "price_eur_mwh", rules: MarketRules = MarketRules(
     )
 
 
-def market_signals(quotes: DataFrame, rules: MarketRules = MarketRules()) -> DataFrame:
-    """Grade every market hour by its mean price and by its highest quote."""
-    return hourly.hourly_prices(quotes).withColumns(
-        {
-            "price_signal": price_signal("price_eur_mwh", rules),
-            "peak_signal": price_signal("max_price_eur_mwh", rules),
-        }
+def _can_cut() -> Column:
+    return F.col("flexible") & ~F.col("in_maintenance")
+
+
+def market_signals(
+    quotes: DataFrame, hours: DataFrame, rules: MarketRules = MarketRules()
+) -> DataFrame:
+    """Grade every market hour by its mean and its highest quote, beside the load exposed to them.
+
+    The site `hours` must carry the maintenance flag and the site register.
+    """
+    curtailable = rules.curtailable_share * F.sum(F.when(_can_cut(), F.col("avg_mw")))
+    loads = hours.groupBy("hour_start").agg(
+        F.sum("avg_mw").alias("load_mw"), curtailable.alias("curtailable_mw")
+    )
+    return (
+        hourly.hourly_prices(quotes)
+        .join(loads, "hour_start", "left")
+        .fillna(0, ["load_mw", "curtailable_mw"])
+        .withColumn("price_signal", price_signal("price_eur_mwh", rules))
+        .withColumn("peak_signal", price_signal("max_price_eur_mwh", rules))
     )
 
 
@@ -72,7 +86,7 @@ def with_recommendation(
     `hours` must carry prices, the maintenance flag and the site register. To react to spikes
     within the hour, set `signal_on` to `max_price_eur_mwh`.
     """
-    signal, available = F.col("price_signal"), F.col("flexible") & ~F.col("in_maintenance")
+    signal, available = F.col("price_signal"), _can_cut()
     action = first_match(
         (available & (signal == VERY_HIGH_PRICE), FULL_CUT),
         (available & (signal == HIGH_PRICE), PARTIAL_CUT),

@@ -106,7 +106,7 @@ def plan_batteries(hours: DataFrame, model: BatteryModel = BatteryModel()) -> Da
         .groupBy(*BATTERY, "opening", "rated_mw", F.date_trunc("week", "hour_start"))
         .agg(F.sort_array(F.collect_list(F.struct("hour_start", "price_eur_mwh"))).alias("hours"))
         .withColumn("after", optimise("hours.price_eur_mwh", "opening"))
-        .withColumn("before", F.slice(F.array_prepend("after", F.col("opening")), 1, F.size("after")))
+        .withColumn("before", F.expr("slice(array_prepend(after, opening), 1, size(after))"))
     )
 
     steps = F.col("after") - F.col("before")

@@ -1,4 +1,4 @@
--- uses: site_readings_clean, market_price_signals, hourly_weather, site_register
+-- uses: site_readings_clean, graded_prices, hourly_weather, site_register
 WITH hours AS (
     SELECT site_id, date_trunc('hour', reading_time) AS hour_start, avg(consumption_mw) AS avg_mw,
            count(*) AS measurements
@@ -22,6 +22,6 @@ SELECT site_id, hour_start, avg_mw, measurements, price_eur_mwh, temperature_c,
             WHEN round(ratio_vs_baseline, 9) < 0.5 THEN 'Consommation anormalement basse'
             ELSE 'Normal' END AS consumption_flag
 FROM flagged
-LEFT JOIN market_price_signals USING (hour_start)
+LEFT JOIN graded_prices USING (hour_start)
 LEFT JOIN hourly_weather USING (hour_start)
 LEFT JOIN site_register USING (site_id)

@@ -1,12 +1,13 @@
-"""From meter profiles to suspects, the plan of field work and its check against past visits."""
+"""From meter profiles to suspects and the plan of field work."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmill.functions.numeric import percent
+from wattmill.functions.numeric import settled
 from wattmill.functions.rules import first_match, look_up
+from wattmill.operators.ordering import running_totals
 from wattmill.plans.grid.diagnostics import UNSTABLE_VOLTAGE
 from wattmill.plans.grid.profiles import well_observed
 
@@ -22,7 +23,6 @@ PLAYBOOK = {
     "METER_ERRATIC": (5, "Technicien diagnostic"),
     MODEL_ONLY: (5, "Investigation approfondie"),
 }
-CONFIRMING_OUTCOMES = ("anomaly_found", "meter_replaced")
 TYPING_COLUMNS = (
     "meter_id",
     "rule_type",
@@ -67,12 +67,16 @@ def with_last_visit(meters: DataFrame, interventions: DataFrame) -> DataFrame:
     )
 
 
+def with_fraud_type(scored_profiles: DataFrame) -> DataFrame:
+    """Give each meter its type by rule or, failing that, by the model."""
+    model_only = (F.col("rule_type") == NORMAL) & F.col("is_anomaly")
+    fraud_type = F.when(model_only, MODEL_ONLY).otherwise(F.col("rule_type"))
+    return with_rule_type(scored_profiles).withColumn("fraud_type", fraud_type)
+
+
 def classify(scored_profiles: DataFrame, interventions: DataFrame) -> DataFrame:
-    """Give each meter its type by rule or, failing that, by the model, and its last visit."""
-    rule_type = F.col("rule_type")
-    fraud_type = F.when((rule_type == NORMAL) & F.col("is_anomaly"), MODEL_ONLY).otherwise(rule_type)
-    typed = with_rule_type(scored_profiles).withColumn("fraud_type", fraud_type)
-    return with_last_visit(typed, interventions)
+    """Give each meter its type and its last visit."""
+    return with_last_visit(with_fraud_type(scored_profiles), interventions)
 
 
 def suspects(classified: DataFrame) -> DataFrame:
@@ -93,9 +97,8 @@ def suspect_summary(suspect_meters: DataFrame) -> DataFrame:
 
 def action_plan(suspect_meters: DataFrame) -> DataFrame:
     """Give each type of suspect its open cases, the value of its missing energy and its action."""
-    missing_kwh_per_day = F.sum(F.col("avg_expected_kwh") - F.col("avg_consumption_kwh"))
+    missing_kwh_per_day = F.sum(_missing_kwh_per_day())
     priorities = {fraud_type: priority for fraud_type, (priority, _) in PLAYBOOK.items()}
-    actions = {fraud_type: action for fraud_type, (_, action) in PLAYBOOK.items()}
     return (
         suspect_meters.groupBy("fraud_type")
         .agg(
@@ -107,27 +110,40 @@ def action_plan(suspect_meters: DataFrame) -> DataFrame:
             (missing_kwh_per_day * 365 * EUR_PER_KWH).alias("annual_loss_eur"),
         )
         .withColumn("priority", look_up("fraud_type", priorities))
-        .withColumn("team_action", look_up("fraud_type", actions))
+        .withColumn("team_action", _team_action())
     )
 
 
-def field_validation(profiles: DataFrame, interventions: DataFrame) -> DataFrame:
-    """Count per rule what the last visits to its meters found."""
-    outcome = F.col("intervention_outcome")
-    finding = first_match(
-        (outcome.isin(*CONFIRMING_OUTCOMES), "confirmed"),
-        (outcome == "ok", "cleared"),
-        (F.col("already_investigated"), "unclear"),
-        otherwise="unvisited",
+def work_orders(suspect_meters: DataFrame, substations: DataFrame) -> DataFrame:
+    """List each region's unvisited suspects, costliest first, with the gain of visiting so far.
+
+    A meter that records more than expected brings no gain and comes last.
+    """
+    regions = substations.select("substation_id", "region_name", "city")
+    gain = F.greatest(_missing_kwh_per_day() * 365 * EUR_PER_KWH, F.lit(0.0))
+    open_cases = (
+        suspect_meters.where(~F.col("already_investigated"))
+        .join(regions, "substation_id", "left")
+        .select(
+            "meter_id",
+            *regions.columns,
+            "fraud_type",
+            _team_action(),
+            gain.alias("annual_gain_eur"),
+        )
     )
-    counts = [
-        F.count_if(finding == name).alias(f"{name}_count")
-        for name in ("confirmed", "cleared", "unclear", "unvisited")
-    ]
-    decided = F.col("confirmed_count") + F.col("cleared_count")
-    return (
-        with_last_visit(with_rule_type(profiles), interventions)
-        .groupBy("rule_type")
-        .agg(F.count("*").alias("meter_count"), *counts)
-        .withColumn("confirmed_pct", percent("confirmed_count", decided))
+    return running_totals(
+        open_cases,
+        [settled("annual_gain_eur", 6).desc(), "meter_id"],
+        so_far={"visit_order": F.lit(1), "cumulative_gain_eur": F.col("annual_gain_eur")},
+        keys=["region_name"],
     )
+
+
+def _missing_kwh_per_day() -> Column:
+    return F.col("avg_expected_kwh") - F.col("avg_consumption_kwh")
+
+
+def _team_action() -> Column:
+    actions = {fraud_type: action for fraud_type, (_, action) in PLAYBOOK.items()}
+    return look_up("fraud_type", actions).alias("team_action")

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.operators.projection import stack
-from wattmill.plans.grid import diagnostics, fraud, network, profiles, study
+from wattmill.plans.grid import diagnostics, drift, fraud, network, profiles, study, validation
 from wattmill.session import materialize
 from wattmill.sources.csv_tables import load_through_csv, null_cells
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import read_table, read_tables
 
+WORK_ORDERS = "gold.fraud_work_orders"
+
 
 def _metering(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "load_curves", "meters")
@@ -100,6 +102,11 @@ def meter_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.usage_clusters(_profiles(spark, data_dir), curves)
 
 
+def meter_consumption_falls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from which day on each meter has recorded less, to reveal and date recent tampering."""
+    return drift.consumption_falls(*_metering(spark, data_dir))
+
+
 def fraud_suspect_typing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -122,10 +129,19 @@ def fraud_action_plan(
     return Lakehouse(spark, output_dir).replace(study.FRAUD_PLAN, plan)
 
 
+def fraud_work_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store for each region's crews the suspects still to visit, most gainful first."""
+    suspects = fraud.suspects(_classified(spark, data_dir))
+    orders = fraud.work_orders(suspects, read_table(spark, data_dir, "substations"))
+    return Lakehouse(spark, output_dir).replace(WORK_ORDERS, orders)
+
+
 def fraud_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each fraud rule's hit rate on the meters that crews have already visited."""
     interventions = read_table(spark, data_dir, "interventions")
-    return fraud.field_validation(_profiles(spark, data_dir), interventions)
+    return validation.field_validation(_profiles(spark, data_dir), interventions)
 
 
 def substation_losses(

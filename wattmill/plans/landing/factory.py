@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero, percent, settled
 from wattmill.functions.rules import first_match
+from wattmill.operators.holdout import TEST, TRAIN, part, with_time_split
 from wattmill.operators.projection import stack
+from wattmill.session import materialize
 
 OUTLIER_DEVIATIONS = 3
+# The wind speed (m/s) at which turbines shut down; all stronger winds are alike to them.
+CUT_OUT_WIND_MS = 25
 
 
 def energy_balance(needs: DataFrame, wind: DataFrame, solar: DataFrame) -> DataFrame:
@@ -82,3 +86,31 @@ def turbine_outliers(wind: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
     )
+
+
+def power_curve(training: DataFrame) -> list[float | None]:
+    """Learn the mean hourly production in each whole m/s of wind, from calm to the cut-out.
+
+    Winds that never blew get the mean over all. Hours of standstill count, as they will recur.
+    """
+    measured = training.rollup(_wind_band()).agg(F.avg("production_kwh"))
+    by_band = dict(measured.collect())
+    return [by_band.get(band, by_band.get(None)) for band in range(CUT_OUT_WIND_MS + 1)]
+
+
+def wind_forecast(wind: DataFrame) -> DataFrame:
+    """Predict the latest hours' production from their wind, by the curve of the earlier hours."""
+    record = ["line_id", "turbine_id", "read_at", "wind_speed_ms", "production_kwh"]
+    plausible = wind.where("read_at IS NOT NULL AND wind_speed_ms >= 0 AND production_kwh >= 0")
+    examples = with_time_split(materialize(plausible.select(*record)), "read_at")
+    curve = F.lit(power_curve(part(examples, TRAIN))).cast("array<double>")
+    predicted = F.get(curve, _wind_band())
+    return part(examples, TEST).select(
+        *record,
+        predicted.alias("predicted_kwh"),
+        (predicted - F.col("production_kwh")).alias("error_kwh"),
+    )
+
+
+def _wind_band() -> Column:
+    return F.least("wind_speed_ms", F.lit(CUT_OUT_WIND_MS)).cast("int")

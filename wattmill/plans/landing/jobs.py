@@ -119,6 +119,11 @@ def factory_panel_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return factory.panel_zones(read_feed(spark, data_dir, "solar_production"))
 
 
+def factory_wind_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on unseen hours how well the factory turbines' output follows from the wind."""
+    return factory.wind_forecast(read_feed(spark, data_dir, "wind_production"))
+
+
 def turbine_output_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each factory turbine can be relied on from hour to hour."""
     return factory.turbine_variability(read_feed(spark, data_dir, "wind_production"))

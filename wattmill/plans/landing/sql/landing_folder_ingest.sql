@@ -4,7 +4,8 @@ WITH deliveries AS (
                AS files_processed,
            len(files_processed) AS file_count,
            count(DISTINCT file_name) - file_count AS skipped_files,
-           count(*) FILTER (file_name LIKE '%.csv' AND line_no <> 1 AND line_text <> '') AS data_rows,
+           count(*) FILTER (file_name LIKE '%.csv' AND line_no <> 1 AND line_text <> '')
+               AS data_rows,
            count(DISTINCT file_name) FILTER (
                file_name IN ('energy_needs.csv', 'solar_production.csv', 'wind_production.csv'))
                AS present

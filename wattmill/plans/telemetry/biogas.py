@@ -87,7 +87,9 @@ def cockpit(events: DataFrame, period: timedelta = 30 * MINUTE) -> DataFrame:
         (methane < 55, 80),
         otherwise=100,
     )
-    ph_text = F.concat(_two_decimals("avg_ph"), F.lit(" [min:"), _two_decimals("min_ph"), F.lit("]"))
+    ph_text = F.concat(
+        _two_decimals("avg_ph"), F.lit(" [min:"), _two_decimals("min_ph"), F.lit("]")
+    )
     return (
         _vitals(events, period)
         .withColumns({"ph_text": ph_text, "health_score": health_score})

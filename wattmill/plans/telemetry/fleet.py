@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent
@@ -13,7 +13,14 @@ from wattmill.functions.times import HOUR, MINUTE, floor_time
 from wattmill.operators.ordering import running_totals, top_rows
 from wattmill.operators.projection import findings
 from wattmill.plans.telemetry import biogas, wind
-from wattmill.plans.telemetry.events import has_anomaly, in_daylight, is_kind, is_recent
+from wattmill.plans.telemetry.events import (
+    has_anomaly,
+    in_daylight,
+    is_kind,
+    is_recent,
+    latest_receipt,
+    steps,
+)
 from wattmill.session import materialize, stage
 
 # Each hazard's device kind, measure and limit.
@@ -184,6 +191,20 @@ def completeness(events: DataFrame, period: timedelta = 10 * MINUTE) -> DataFram
     )
 
 
+def outages(events: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame:
+    """List the silences between a device's messages; one that lasts until now has no end."""
+    since, resumed = F.col("event_time"), F.col("next_event_time")
+    until = F.coalesce(resumed, latest_receipt(events))
+    sender = ["device_kind", "device_id", "plant_name"]
+    messages = events.select(*sender, "event_id", since)
+    return steps(messages, "event_time", where=until > since + longer_than).select(
+        *sender,
+        since.alias("silent_since"),
+        resumed.alias("resumed_at"),
+        ((F.unix_micros(until) - F.unix_micros(since)) / 60e6).alias("silent_minutes"),
+    )
+
+
 def newest_events(events: DataFrame, limit: int = 10) -> DataFrame:
     """Show the newest events of each device kind."""
     newest_first = [F.desc("event_time"), F.desc("event_id")]

@@ -29,6 +29,11 @@ def solar_performance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return solar.performance_ratio(_events(spark, data_dir))
 
 
+def inverter_underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the inverters that lag behind their plant, and how much power that costs."""
+    return solar.underperformance(_events(spark, data_dir))
+
+
 def solar_production_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise solar production by inverter and by zone, to spot lasting underperformance."""
     return solar.production_statistics(_events(spark, data_dir))
@@ -140,6 +145,11 @@ def fleet_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.completeness(_events(spark, data_dir))
 
 
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log when each device fell silent for more than five minutes, and when it came back."""
+    return fleet.outages(_events(spark, data_dir))
+
+
 def latest_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten newest events per device kind, as a first look at arriving data."""
     return fleet.newest_events(_events(spark, data_dir))

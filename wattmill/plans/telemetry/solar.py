@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent, settled
 from wattmill.functions.rules import first_match, look_up
 from wattmill.functions.times import HOUR, MINUTE
-from wattmill.operators.ordering import top_rows
+from wattmill.operators.ordering import lower_median, top_rows
 from wattmill.operators.projection import stack
 from wattmill.plans.telemetry.events import (
     count_code,
@@ -20,6 +20,7 @@ from wattmill.plans.telemetry.events import (
     recent_events,
     steps,
 )
+from wattmill.session import materialize
 
 # Share of the incoming light that a sound panel turns into power.
 PANEL_YIELD = 0.215
@@ -35,6 +36,8 @@ HEALTH_STATUS = {
 }
 # The smallest drop that shows as more than 30 % at one decimal.
 SUDDEN_DROP_PCT = 30.05
+# An inverter lags if it reaches less than this share of its plant's usual performance.
+LAGGING_SHARE = 0.9
 
 
 def _symptoms(events: DataFrame, period: timedelta) -> DataFrame:
@@ -93,9 +96,13 @@ def maintenance_risk(events: DataFrame, period: timedelta = 30 * MINUTE) -> Data
     )
 
 
+def _theoretical_kw() -> Column:
+    return F.col("irradiance") * (F.col("capacity_kw") / 1000) * PANEL_YIELD
+
+
 def performance_ratio(events: DataFrame) -> DataFrame:
     """Set each reading against the power that its light should give; 0 % in the dark."""
-    theoretical = F.col("irradiance") * (F.col("capacity_kw") / 1000) * PANEL_YIELD
+    theoretical = _theoretical_kw()
     ratio = F.when(theoretical > 0, percent("power_kw", theoretical)).otherwise(0.0)
     return events.where(is_kind("solar")).select(
         "event_id",
@@ -108,6 +115,32 @@ def performance_ratio(events: DataFrame) -> DataFrame:
     )
 
 
+def underperformance(events: DataFrame, lagging_share: float = LAGGING_SHARE) -> DataFrame:
+    """Set each inverter's daylight performance against the median inverter of its plant.
+
+    Neighbours share weather and age, so a lasting lag shows dirt or wear that sends no code.
+    """
+    performance, usual = F.col("performance_pct"), F.col("plant_performance_pct")
+    inverters = materialize(
+        events.where(in_daylight() & (F.col("capacity_kw") > 0))
+        .dropna(subset=["plant_name", "power_kw"])
+        .groupBy("plant_name", "device_id")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.avg("power_kw").alias("avg_power_kw"),
+            F.avg(_theoretical_kw()).alias("theoretical_kw"),
+        )
+        .withColumn("performance_pct", percent("avg_power_kw", "theoretical_kw"))
+    )
+    plants = lower_median(inverters, ["plant_name"], "performance_pct", "plant_performance_pct")
+    return (
+        inverters.join(plants, "plant_name")
+        .withColumn("shortfall_kw", F.col("theoretical_kw") * (usual - performance) / 100)
+        .withColumn("is_lagging", settled(performance - lagging_share * usual) < 0)
+        .drop("theoretical_kw")
+    )
+
+
 def production_statistics(events: DataFrame) -> DataFrame:
     """Describe production per inverter and per zone, both from one scan."""
     by_zone = F.col("by_zone") == 1

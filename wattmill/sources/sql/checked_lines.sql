@@ -8,13 +8,15 @@ WITH split AS (
     FROM landing_lines JOIN feed_layouts ON file_name = feed || '.csv'
     WHERE line_no <> 1 AND line_text <> ''
 ), blanked AS (
-    SELECT *, list_transform(texts, lambda f, i: if(types[i] = 'd' AND f = 'NaN', NULL, f)) AS fields
+    SELECT *,
+           list_transform(texts, lambda f, i: if(types[i] = 'd' AND f = 'NaN', NULL, f)) AS fields
     FROM split
 )
 SELECT line_id, folder, feed, fields,
        CASE
            WHEN NOT well_quoted OR len(fields) <> len(types) THEN 'bad_shape'
-           WHEN list_bool_and(list_transform(fields, lambda f, i: f IS NULL OR coalesce(CASE types[i]
+           WHEN list_bool_and(list_transform(fields, lambda f, i: f IS NULL OR coalesce(
+           CASE types[i]
                WHEN 's' THEN true
                WHEN 'd' THEN regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                WHEN 'i' THEN regexp_full_match(f, '[+-]?\d+') AND try_cast(f AS INT) IS NOT NULL

@@ -66,7 +66,8 @@ def replay(
     waiting, inbox = folder.child("waiting"), folder.child("inbox")
     needed = rows.select(*job.inputs)
     if not waiting.is_committed():
-        _cut_into_deliveries(rows.select(*job.inputs, arrival.alias(_DELIVERY)), waiting, deliveries)
+        timed = rows.select(*job.inputs, arrival.alias(_DELIVERY))
+        _cut_into_deliveries(timed, waiting, deliveries)
     if not inbox.exists() and not waiting.names(_DELIVERY):
         needed.limit(0).write.parquet(waiting.child(f"{_DELIVERY}=0").location)
 
