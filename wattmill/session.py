@@ -15,18 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Settings that the jobs make in any session, unless its user has chosen otherwise.
+JOB_DEFAULTS = {
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Look up a register that is too large to broadcast without sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Removing repeats makes a group of almost every row, so a cache of groups only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Spark's default Parquet type for times has no statistics by which to skip old rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 CONCURRENT_ACTIONS = 8
-_STORED_TIME_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def build_session(
@@ -36,26 +44,28 @@ def build_session(
     builder = SparkSession.builder.appName("wattmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return prepare_session(spark)
 
-def use_utc(spark: SparkSession) -> None:
-    """Make hours, dates and weekdays follow UTC, the zone in which all sources report.
 
-    Unless the user has chosen otherwise, times are also stored as UTC microseconds. Spark's
-    default Parquet type for them has no statistics by which a reader could skip old rows.
-    """
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply the job defaults and switch to UTC, the zone in which all sources report."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get(_STORED_TIME_TYPE, None) is None:
-        spark.conf.set(_STORED_TIME_TYPE, "TIMESTAMP_MICROS")
+    _fill_in(spark, JOB_DEFAULTS)
+    return spark
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of `defaults` that the user has left unset."""
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of `defaults` that the user has left unset."""
+    unset = _fill_in(spark, defaults)
     try:
         yield
     finally:

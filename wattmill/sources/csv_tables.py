@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
-from wattmill.session import run_together, use_utc
+from wattmill.session import prepare_session, run_together
 from wattmill.sources.files import Folder
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import SCHEMAS, column_types, read_table, table_path
@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
     Empty text and NaN become null. Two columns are added: `source_file`, and `rejected_text`,
     which holds the raw text of a record that does not fit the schema and is null otherwise.
     """
-    use_utc(spark)
+    prepare_session(spark)
     missing_as_null = {"string": "nullif({0}, '') AS {0}", "double": "nanvl({0}, NULL) AS {0}"}
     columns = [
         missing_as_null.get(type_name, "{0}").format(name)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from wattmill.operators.projection import stack
 from wattmill.operators.repeats import without_keys
-from wattmill.session import materialize, new_run_folder, run_together, use_utc
+from wattmill.session import materialize, new_run_folder, prepare_session, run_together
 from wattmill.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ class Lakehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.root = Folder(spark, root or new_run_folder(spark))
         self._schemas: dict[str, StructType] = {}

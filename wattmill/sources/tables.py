@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.session import use_utc
+from wattmill.session import prepare_session
 
 SCHEMAS = {
     "site_readings": """site_id string, time_text string, consumption_mw double,
@@ -60,7 +60,7 @@ def _nan_as_null(rows: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a source table under its declared schema, with times as UTC and NaN as null."""
-    use_utc(spark)
+    prepare_session(spark)
     return _nan_as_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
@@ -68,7 +68,7 @@ def watch_table(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a source table as they appear in the folder `inbox`."""
-    use_utc(spark)
+    prepare_session(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
