@@ -133,7 +133,7 @@ def test_topic_records_are_decoded_like_landed_lines(spark):
     records = spark.createDataFrame(
         [("gas", 0, 5, body), ("gas", 1, 5, b"\xff"), ("gas", 1, 6, None), ("other", 0, 0, body)],
         "topic string, partition int, offset bigint, value binary",
-    )
+    ).withColumn("timestamp", F.lit(datetime(2025, 3, 18, 13, 0, 1)))
     decoded = messages.decode(messages.topic_lines(records, {"gas": "biogas"}))
     outcomes = decoded.select("line_id", "accepted", "pH").collect()
     assert [row.accepted for row in outcomes] == [True, False, False, False]

@@ -118,6 +118,15 @@ def test_there_are_no_more_clusters_than_distinct_points(spark, distinct):
     assert {row.cluster_id for row in clustered.collect()} == set(range(distinct))
 
 
+@pytest.mark.parametrize("finite", [0, 20])
+def test_rows_without_a_finite_position_stay_but_join_no_cluster(spark, finite):
+    lost = [(math.inf, 0), (1, math.nan), (1e300, -1e300)]
+    rows = points_frame(spark, lost + [(n, n % 3) for n in range(finite)])
+    labels = [row.cluster_id for row in with_clusters(rows, ["x", "y"], 4).orderBy("id").collect()]
+    assert labels[:3] == [None] * 3
+    assert set(labels[3:]) == set(range(min(finite, 4)))
+
+
 def test_the_likeliest_fall_leaves_the_least_squared_error(spark):
     random, rows, expected = np.random.default_rng(4), [("short", 0, 1.0)], []
     for key, size in {"long": 200, None: 30, "just enough": 6}.items():

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever their batches, and wherever they are stopped."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
@@ -16,13 +17,16 @@ from wattmill.functions.times import MINUTE
 from wattmill.plans.flexibility.refresh import DemandResponseRefresh
 from wattmill.plans.flexibility.response import SiteContext
 from wattmill.plans.landing.folders import FolderIngest
+from wattmill.plans.telemetry import fleet
 from wattmill.sources.lakehouse import Lakehouse
-from wattmill.sources.tables import watch_table
+from wattmill.sources.messages import FORMATS
+from wattmill.sources.tables import read_table, table_path, watch_table
 from wattmill.streaming import aggregates, ingest, intake, monitors
 from wattmill.streaming.intake import replay
 from wattmill.streaming.sinks import GRACE_BATCHES, AppendTable, SnapshotTable, UpsertTable
 
 NOON = datetime(2025, 3, 18, 12)
+ZONED_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JOB_CLASSES = {
     "stream_hub_ingest": ingest.HubIngest,
     "stream_dual_path_reconcile": ingest.DualPathIngest,
@@ -130,6 +134,27 @@ def test_replayed_rows_are_not_read_again_in_place(spark, small_sample, tmp_path
         JOBS[name](spark, data_dir, output_dir, every="1 second")
 
 
+def test_events_sent_through_the_hub_give_the_same_boards(spark, rough_sample, tmp_path, lakehouse):
+    events = read_table(spark, rough_sample, "device_events").where("device_id <> ''")
+    events = events.where(F.col("device_kind").isin(*FORMATS))
+    for kind, form in FORMATS.items():
+        message = F.struct(*[F.col(name).alias(field) for field, name in form.column_names.items()])
+        events.where(F.col("device_kind") == kind).select(
+            F.col("event_id").alias("line_id"),
+            F.lit(f"{kind}.jsonl").alias("file_name"),
+            F.col("ingested_at").alias("landed_at"),
+            F.to_json(message, {"timestampFormat": ZONED_MICROS}).alias("line_text"),
+        ).write.parquet(table_path(str(tmp_path), "landing_lines"), mode="append")
+
+    overview = JOBS["plant_supervision_run"](spark, str(tmp_path), lakehouse.root.location)
+    expected = Counter()
+    for kind, board in fleet.BOARDS.items():
+        devices = board(events).collect()
+        assert_same_rows(lakehouse.read(f"gold.{kind}_board"), devices)
+        expected.update((kind, device.health_status) for device in devices)
+    assert_same_rows(overview.drop("power_kw"), [(*state, n) for state, n in expected.items()])
+
+
 def test_a_ph_drop_waits_until_no_delayed_reading_can_come_between(lakehouse, deliver):
     job, reading = monitors.PhDrops(lakehouse), partial(event, "biogas", "D")
     assert deliver(job, [reading(0, ph=7.2), reading(2, ph=6.7)]).isEmpty()

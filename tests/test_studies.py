@@ -42,6 +42,25 @@ def test_every_table_of_the_consumption_study_agrees_with_its_sql(spark, small_s
             assert_matches_spec(study.lakehouse.read(name), small_sample, spec)
 
 
+@pytest.mark.parametrize(
+    ("name", "count"), [("site_medallion_run", 16), ("grid_loss_study_run", 8)]
+)
+def test_reports_from_stored_tables_equal_those_from_the_sources(
+    spark, rough_sample, lakehouse, name, count
+):
+    root = lakehouse.root.location
+    row_counts = JOBS[name](spark, rough_sample, root, stop_after="bronze")
+    assert [row.table_name.partition(".")[0] for row in row_counts.collect()] == ["bronze"] * 5
+    JOBS[name](spark, "no longer there", root, start_at="silver")
+    assert not lakehouse.folder("reports").exists()
+    JOBS[name](spark, "no longer there", root, start_at="reports")
+
+    reports = lakehouse.folder("reports").names()
+    assert len(reports) == count
+    for report in reports:
+        assert_same_rows(lakehouse.read(f"reports.{report}"), JOBS[report](spark, rough_sample))
+
+
 def test_the_grid_study_gives_the_same_tables_when_run_again(spark, sample, tmp_path):
     first = grid.GridLossStudy(spark, sample, str(tmp_path))
     first.run()
@@ -58,6 +77,8 @@ def test_the_grid_study_gives_the_same_tables_when_run_again(spark, sample, tmp_
 def test_a_study_refuses_an_unknown_stage_and_one_without_inputs(spark, small_sample):
     with pytest.raises(ValueError, match="Unknown stage"):
         grid.GridLossStudy(spark, small_sample).run(start_at="platinum")
+    with pytest.raises(ValueError, match="comes before"):
+        grid.GridLossStudy(spark, small_sample).run(start_at="gold", stop_after="silver")
     with pytest.raises(FileNotFoundError, match="silver"):
         grid.GridLossStudy(spark, small_sample).run(start_at="gold")
 

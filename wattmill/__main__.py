@@ -14,6 +14,7 @@ from wattmill.sources.lakehouse import Lakehouse
 # Options that only some jobs take, each under the name of the job's parameter.
 JOB_OPTIONS = {
     "start_at": "stage at which a study resumes",
+    "stop_after": "stage after which a study ends; 'reports' adds all analyst reports",
     "every": "interval at which a stream keeps taking new files, such as '30 seconds'",
     "horizon": "time after which a stream closes an interval to late events, such as '1 day'",
 }

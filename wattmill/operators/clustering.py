@@ -7,6 +7,8 @@ of the features, and each pass of Lloyd's algorithm is one aggregation over plai
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ from wattmill.functions.numeric import settled
 
 SEED_POINTS = 1024
 MAX_PASSES = 100
+# Beyond this, sums of squared distances would overflow.
+_MAX_FEATURE = 1e150
 
 
 def with_clusters(
@@ -29,21 +33,32 @@ def with_clusters(
 
     Passes go on until at most `max_unsettled_share` of the rows lie nearer to another centre
     than to their own. No cluster is empty, so there are fewer than `clusters` only if there are
-    fewer distinct points. `rows` is read once per pass and should be stored or materialized.
+    fewer distinct points. A row with a missing or infinite feature gets no cluster. `rows` is read
+    once per pass and should be stored or materialized.
     """
-    sample = _sample_points(rows, features, max(seed_points, clusters))
+    measurable = reduce(and_, [F.abs(feature) < _MAX_FEATURE for feature in features])
+    points = rows.where(measurable)
+    sample = _sample_points(points, features, max(seed_points, clusters))
     if not len(sample):
-        return rows.withColumns({"cluster_id": F.lit(0), "centre": F.array(*features)})
+        unclustered = rows.withColumn("cluster_id", F.lit(None).cast("int"))
+        return unclustered.withColumn("centre", F.lit(None).cast("array<double>"))
 
-    # Rows belong to the nearest anchor; a centre is the mean of an anchor's rows.
-    anchors = _seed(sample, min(clusters, len(sample)))
+    seeds = _seed(sample, min(clusters, len(sample)))
+    anchors, centres = _refine(points, features, seeds, max_unsettled_share)
+    clustered = rows.withColumn("cluster_id", F.when(measurable, _nearest(features, anchors)))
+    return clustered.withColumn("centre", F.get(F.lit(centres.tolist()), "cluster_id"))
+
+
+def _refine(
+    rows: DataFrame, features: Sequence[str], anchors: np.ndarray, max_unsettled_share: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give final anchors and centres: rows belong to the nearest anchor and average to a centre."""
     centres, _ = _reassign(rows, features, anchors, anchors)
     for _ in range(MAX_PASSES):
         next_anchors = _refill_empty(rows, features, centres)
         next_centres, moved_share = _reassign(rows, features, anchors, next_anchors)
         if moved_share <= max_unsettled_share and not np.isnan(centres).any():
-            clustered = rows.withColumn("cluster_id", _nearest(features, anchors))
-            return clustered.withColumn("centre", F.get(F.lit(centres.tolist()), "cluster_id"))
+            return anchors, centres
         anchors, centres = next_anchors, next_centres
     raise RuntimeError(f"Clusters are still moving after {MAX_PASSES} passes.")
 

@@ -55,7 +55,7 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return usable_readings(raw.distinct()).select(*CLEAN_COLUMNS)
 
 
-def quality_profile(raw: DataFrame) -> DataFrame:
+def quality_profile(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Count repeated keys and defective values before and after cleaning."""
 
     def profile(layer: str, readings: DataFrame, time: str) -> DataFrame:
@@ -68,9 +68,7 @@ def quality_profile(raw: DataFrame) -> DataFrame:
             *[F.count_if(found).alias(defect) for defect, found in _value_defects().items()],
         ).withColumnRenamed("missing_values", "null_values")
 
-    before = profile("bronze", raw, "time_text")
-    after = profile("silver", clean_readings(raw), "reading_time")
-    return stack([before, after])
+    return stack([profile("bronze", raw, "time_text"), profile("silver", clean, "reading_time")])
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:

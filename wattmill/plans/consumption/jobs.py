@@ -65,13 +65,18 @@ def _curtailable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_medallion_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_at: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_at: str | None = None,
+    stop_after: str | None = None,
 ) -> DataFrame:
     """Build all tables of the consumption study and return the one-row management recap.
 
-    `start_at` resumes a stopped run at `silver`, `forecast` or `gold`.
+    The stages are `bronze`, `silver`, `forecast`, `gold` and, on request, `reports`. `start_at`
+    and `stop_after` pick a stretch of them, for instance to resume a stopped run.
     """
-    return study.ConsumptionStudy(spark, data_dir, output_dir).run(start_at)
+    return study.ConsumptionStudy(spark, data_dir, output_dir).run(start_at, stop_after)
 
 
 def site_bronze_load(
@@ -102,7 +107,8 @@ def site_readings_clean(
 
 def reading_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how dirty the site readings are before cleaning and what is left after it."""
-    return cleaning.quality_profile(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    return cleaning.quality_profile(raw, cleaning.clean_readings(raw))
 
 
 def reading_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wattmill.operators.regression import LinearModel
-from wattmill.plans.consumption import cleaning, forecast, gold, hourly
+from wattmill.plans.consumption import cleaning, forecast, gold, hourly, reports
 from wattmill.plans.stages import Study
 from wattmill.sources.csv_tables import load_bronze
 from wattmill.sources.lakehouse import Lakehouse
@@ -46,7 +46,7 @@ class ConsumptionStudy(Study):
     """Bronze, silver, forecast and gold tables of the sites' consumption."""
 
     name = "consumption"
-    stages = ("bronze", "silver", "forecast", "gold")
+    stages = ("bronze", "silver", "forecast", "gold", "reports")
     tables = (
         *[f"bronze.{source}" for source in SOURCES],
         *(CLEAN, HOURLY, ENRICHED, MODEL, PREDICTIONS),
@@ -88,6 +88,33 @@ class ConsumptionStudy(Study):
             {SITE_KPIS: gold.site_kpis(daily, sites), MONTHLY_BY_SITE: gold.monthly_by_site(daily)}
         )
 
+    def reports(self) -> None:
+        """Draw all analyst reports from the stored tables, without cleaning anything again."""
+        raw, sites = self.read_bronze("site_readings", "sites")
+        clean, hours, terms, daily, kpis, cuts = map(
+            self.lakehouse.read, (CLEAN, ENRICHED, MODEL, DAILY_BY_SITE, SITE_KPIS, CURTAILMENT)
+        )
+        examples = forecast.split_in_time(forecast.complete_hours(hours))
+        predictions = forecast.predict(examples, LinearModel.from_table(terms))
+        self.store_reports(
+            reading_quality_profile=cleaning.quality_profile(raw, clean),
+            forecast_evaluation=forecast.evaluate(predictions),
+            forecast_site_accuracy=forecast.site_accuracy(predictions),
+            forecast_hourly_tracking=forecast.hourly_tracking(predictions),
+            forecast_worst_errors=forecast.worst_errors(predictions),
+            site_consumer_ranking=reports.consumer_ranking(hours, sites),
+            region_consumption_summary=reports.region_summary(hours, sites),
+            site_type_hour_profile=reports.type_hour_profile(hours),
+            temperature_band_profile=reports.temperature_profile(hours),
+            maintenance_impact=reports.maintenance_impact(hours),
+            anomaly_investigation=reports.most_severe(reports.anomalies_in_context(hours)),
+            curtailment_gain_waterfall=reports.gain_waterfall(cuts),
+            curtailment_opportunity_matrix=reports.opportunity_matrix(cuts),
+            kpi_threshold_alerts=reports.management_alerts(hours, kpis),
+            last_week_consumption_price=reports.last_week(daily),
+            calendar_dimension=reports.calendar(clean),
+        )
+
     def result(self) -> DataFrame:
         """Read the management recap from the stored gold tables."""
         tables = (DAILY_BY_SITE, SITE_KPIS, CURTAILMENT, ACTIVE_ALERTS)

@@ -16,8 +16,6 @@ from wattmill.sources.csv_tables import load_through_csv, null_cells
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import read_table, read_tables
 
-WORK_ORDERS = "gold.fraud_work_orders"
-
 
 def _metering(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "load_curves", "meters")
@@ -36,13 +34,18 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_loss_study_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_at: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_at: str | None = None,
+    stop_after: str | None = None,
 ) -> DataFrame:
     """Build all tables of the grid loss study and return its three-line executive summary.
 
-    `start_at` resumes a stopped run at `silver` or `gold`.
+    The stages are `bronze`, `silver`, `gold` and, on request, `reports`. `start_at` and
+    `stop_after` pick a stretch of them, for instance to resume a stopped run.
     """
-    return study.GridLossStudy(spark, data_dir, output_dir).run(start_at)
+    return study.GridLossStudy(spark, data_dir, output_dir).run(start_at, stop_after)
 
 
 def grid_bronze_load(
@@ -129,13 +132,10 @@ def fraud_action_plan(
     return Lakehouse(spark, output_dir).replace(study.FRAUD_PLAN, plan)
 
 
-def fraud_work_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store for each region's crews the suspects still to visit, most gainful first."""
+def fraud_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each region's crews the suspects still to visit, most gainful first."""
     suspects = fraud.suspects(_classified(spark, data_dir))
-    orders = fraud.work_orders(suspects, read_table(spark, data_dir, "substations"))
-    return Lakehouse(spark, output_dir).replace(WORK_ORDERS, orders)
+    return fraud.work_orders(suspects, read_table(spark, data_dir, "substations"))
 
 
 def fraud_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:

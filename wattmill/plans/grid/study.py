@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
 from wattmill.operators.projection import stack
-from wattmill.plans.grid import fraud, network, profiles
+from wattmill.plans.grid import diagnostics, drift, fraud, network, profiles, validation
 from wattmill.plans.stages import Study
 from wattmill.sources.csv_tables import load_bronze
 from wattmill.sources.lakehouse import Lakehouse
@@ -79,7 +79,7 @@ class GridLossStudy(Study):
     """Bronze, silver and gold tables on where the grid loses energy."""
 
     name = "grid_loss"
-    stages = ("bronze", "silver", "gold")
+    stages = ("bronze", "silver", "gold", "reports")
     tables = (
         *[f"bronze.{source}" for source in SOURCES],
         *(PROFILES, SCORES, SUSPECTS, LOSSES),
@@ -121,6 +121,21 @@ class GridLossStudy(Study):
             "grid_loss_findings", findings.withColumn("critical_substations", critical.scalar())
         )
 
+    def reports(self) -> None:
+        """Draw all analyst reports from the stored tables, without scoring anything again."""
+        curves, meters, interventions, _, substations = self.read_bronze(*SOURCES)
+        meter_profiles, suspects = self.lakehouse.read(PROFILES), self.lakehouse.read(SUSPECTS)
+        self.store_reports(
+            zero_consumption_by_type=diagnostics.zero_consumption_by_type(curves, meters),
+            client_month_profile=diagnostics.client_month_profile(curves, meters),
+            low_consumption_flags=diagnostics.low_consumption_flags(curves, meters),
+            meter_consumption_falls=drift.consumption_falls(curves, meters),
+            meter_usage_clusters=profiles.usage_clusters(meter_profiles, curves),
+            fraud_suspect_summary=fraud.suspect_summary(suspects),
+            fraud_work_orders=fraud.work_orders(suspects, substations),
+            fraud_field_validation=validation.field_validation(meter_profiles, interventions),
+        )
+
     def result(self) -> DataFrame:
         """Read the stored executive summary."""
         return self.lakehouse.read(SUMMARY)

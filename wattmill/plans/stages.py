@@ -27,17 +27,26 @@ class Study(ABC):
         self.data_dir = data_dir
         self.lakehouse = Lakehouse(spark, output_dir)
 
-    def run(self, start_at: str | None = None) -> DataFrame:
-        """Run the stages from `start_at` on, record all row counts and return the result."""
-        if start_at is not None and start_at not in self.stages:
-            raise ValueError(f"Unknown stage {start_at!r}; the stages are {self.stages}.")
-        first = self.stages.index(start_at) if start_at else 0
-        for stage in self.stages[first:]:
+    def run(self, start_at: str | None = None, stop_after: str | None = None) -> DataFrame:
+        """Run a stretch of the stages, record all row counts and return the study's summary.
+
+        A run ends after `gold` unless told otherwise. One that stops earlier has no summary and
+        returns the row counts.
+        """
+        first, gold = self._position(start_at or self.stages[0]), self._position("gold")
+        last = self._position(stop_after) if stop_after else max(first, gold)
+        if last < first:
+            raise ValueError(f"Stage {stop_after!r} comes before {start_at!r}.")
+        for stage in self.stages[first : last + 1]:
             log.info("Running stage %s of the %s study", stage, self.name)
             getattr(self, stage)()
-        row_counts = self.lakehouse.row_counts(self.tables)
-        self.lakehouse.replace(f"audit.{self.name}_row_counts", row_counts)
-        return self.result()
+        row_counts = self.lakehouse.row_counts(filter(self.lakehouse.exists, self.tables))
+        recorded = self.lakehouse.replace(f"audit.{self.name}_row_counts", row_counts)
+        return self.result() if last >= gold else recorded
+
+    def store_reports(self, **reports: DataFrame) -> None:
+        """Replace the tables `reports.<name>`, side by side."""
+        self.lakehouse.replace_all({f"reports.{name}": rows for name, rows in reports.items()})
 
     def read_bronze(self, *sources: str) -> list[DataFrame]:
         """Read stored bronze tables, in the order of `sources`."""
@@ -46,3 +55,8 @@ class Study(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """Read the study's summary from its stored tables."""
+
+    def _position(self, stage: str) -> int:
+        if stage not in self.stages:
+            raise ValueError(f"Unknown stage {stage!r}; the stages are {self.stages}.")
+        return self.stages.index(stage)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,8 @@ from wattmill.functions.numeric import percent
 from wattmill.functions.rules import first_match
 from wattmill.functions.times import HOUR, MINUTE, floor_time
 from wattmill.operators.ordering import running_totals, top_rows
-from wattmill.operators.projection import findings
-from wattmill.plans.telemetry import biogas, wind
+from wattmill.operators.projection import findings, stack
+from wattmill.plans.telemetry import biogas, solar, wind
 from wattmill.plans.telemetry.events import (
     has_anomaly,
     in_daylight,
@@ -29,10 +30,22 @@ HAZARDS = {
     "vibration": ("wind", "vibration_mm_s", wind.CRITICAL_VIBRATION),
     "h2s": ("biogas", "h2s_ppm", biogas.MAX_H2S_PPM),
 }
+# The health board of each device kind.
+BOARDS = {"wind": wind.health, "solar": solar.cockpit, "biogas": biogas.cockpit}
 PERCENTILES = (5, 10, 25, 50, 75, 90, 95)
 MESSAGE_INTERVAL = timedelta(seconds=30)
 
 
+def status_overview(boards: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the devices in each state on the board of each kind, and total their mean power."""
+    devices = [board.withColumn("device_kind", F.lit(kind)) for kind, board in boards.items()]
+    return (
+        stack(devices)
+        .groupBy("device_kind", "health_status")
+        .agg(F.count("*").alias("device_count"), F.sum("avg_power_kw").alias("power_kw"))
+    )
+
+
 def dangerous_readings(events: DataFrame) -> DataFrame:
     """List every reading once for each hazard whose limit it exceeds."""
     checks = {

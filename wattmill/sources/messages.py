@@ -12,7 +12,7 @@ from wattmill.functions.rules import look_up
 from wattmill.functions.times import parse_zoned_time
 from wattmill.operators.projection import with_parsed
 
-HUB_LINE = ("line_id", "device_kind", "line_text")
+HUB_LINE = ("line_id", "device_kind", "ingested_at", "line_text")
 TIME_FIELD = "Timestamp"
 
 
@@ -90,7 +90,10 @@ def hub_lines(lines: DataFrame, *kinds: str) -> DataFrame:
     """Keep the landed lines of `<kind>.jsonl` files, of the given kinds or of all."""
     kind_of_file = {f"{kind}.jsonl": kind for kind in kinds or FORMATS}
     return lines.where(F.col("file_name").isin(*kind_of_file)).select(
-        "line_id", look_up("file_name", kind_of_file).alias("device_kind"), "line_text"
+        "line_id",
+        look_up("file_name", kind_of_file).alias("device_kind"),
+        F.col("landed_at").alias("ingested_at"),
+        "line_text",
     )
 
 
@@ -100,6 +103,7 @@ def topic_lines(records: DataFrame, kind_of_topic: Mapping[str, str]) -> DataFra
     return records.select(
         position.alias("line_id"),
         look_up("topic", kind_of_topic).alias("device_kind"),
+        F.col("timestamp").alias("ingested_at"),
         F.col("value").cast("string").alias("line_text"),
     )
 
@@ -151,9 +155,9 @@ def decode(lines: DataFrame) -> DataFrame:
 
 
 def accepted_messages(decoded: DataFrame, kind: str) -> DataFrame:
-    """Keep the accepted messages of one kind, with `line_id` and their fields as they were sent."""
+    """Keep the accepted messages of one kind, with their receipt and their fields as sent."""
     of_kind = decoded.where(F.col("accepted") & (F.col("device_kind") == kind))
-    return of_kind.select("line_id", *FORMATS[kind].column_names)
+    return of_kind.select("line_id", "ingested_at", *FORMATS[kind].column_names)
 
 
 def with_column_names(messages: DataFrame, kind: str) -> DataFrame:

@@ -11,6 +11,7 @@ from wattmill.plans.consumption import cleaning
 from wattmill.session import materialize
 from wattmill.sources import messages
 from wattmill.sources.lakehouse import Lakehouse, partition_days, with_partition_day
+from wattmill.sources.tables import SCHEMAS, column_types
 from wattmill.streaming.job import StreamJob
 from wattmill.streaming.sinks import AppendTable, write_all
 
@@ -38,7 +39,7 @@ class HubIngest(StreamJob):
             table: messages.with_column_names(messages.accepted_messages(decoded, kind), kind)
             for kind, table in self.tables.items()
         }
-        unreadable = decoded.where(~F.col("accepted")).select("line_id", "device_kind", "line_text")
+        unreadable = decoded.where(~F.col("accepted")).select(*messages.HUB_LINE)
         write_all({**contents, self.quarantine: unreadable}, batch_id)
 
     def result(self) -> DataFrame:
@@ -53,6 +54,16 @@ class HubIngest(StreamJob):
         common = ["device_id", "event_time", "plant_name", "power_kw", "temperature_c", "anomaly"]
         return stack([*accepted, refused]).select("line_id", "device_kind", "accepted", *common)
 
+    def events(self) -> DataFrame:
+        """Read the accepted messages in the shape of `device_events`, on which all boards work."""
+        kinds = [
+            table.read().withColumn("device_kind", F.lit(kind))
+            for kind, table in self.tables.items()
+        ]
+        declared = column_types(SCHEMAS["device_events"])
+        events = stack(kinds).withColumnRenamed("line_id", "event_id")
+        return events.select(*[F.col(name).try_cast(declared[name]) for name in declared])
+
 
 class DualPathIngest(StreamJob):
     """One biogas stream stored twice: as it was sent, and filtered and renamed for analysts."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmill.plans.telemetry import fleet
 from wattmill.plans.telemetry.events import is_kind
 from wattmill.sources.feeds import read_register
 from wattmill.sources.lakehouse import Lakehouse
@@ -26,6 +27,21 @@ def stream_hub_ingest(
     return consume(job, data_dir, "landing_lines", every, hub_lines)
 
 
+def plant_supervision_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Go from raw hub messages to the stored wind, solar and biogas boards, and count their states.
+
+    Messages are taken as by `stream_hub_ingest`, so a later run decodes only the new ones.
+    """
+    lakehouse = Lakehouse(spark, output_dir)
+    hub = ingest.HubIngest(lakehouse)
+    consume(hub, data_dir, "landing_lines", prepare=hub_lines)
+    events = hub.events()
+    tables = {f"gold.{kind}_board": board(events) for kind, board in fleet.BOARDS.items()}
+    return fleet.status_overview(dict(zip(fleet.BOARDS, lakehouse.replace_all(tables))))
+
+
 def stream_dual_path_reconcile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
