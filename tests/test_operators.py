@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, settings
 from wattmill.functions.times import HOUR, MINUTE
 from wattmill.operators import ordering
-from wattmill.operators.lookups import join_register
+from wattmill.operators.lookups import join_register, prefilter
 from wattmill.operators.neighbours import with_neighbours
 from wattmill.operators.rolling import with_trailing_moments
 from wattmill.plans.consumption.hourly import with_maintenance
@@ -160,3 +160,17 @@ def test_a_register_is_broadcast_only_while_it_is_small(spark, frame, rows, max_
         joined = join_register(frame, register, "key", "id", max_bytes)
         assert_same_rows(joined, [(k, n, v, sizes[k]) for n, k, v in rows if k in sizes])
         assert ("Broadcast" in physical_plan(joined)) == broadcast
+
+
+@pytest.mark.parametrize("max_bytes", [10**6, 10])
+def test_unregistered_facts_survive_a_left_join_of_either_kind(spark, frame, rows, max_bytes):
+    register = spark.createDataFrame([("hot", 1), ("idle", 3)], "key string, size int")
+    joined = join_register(frame, register, "key", "id", max_bytes, how="left")
+    assert_same_rows(joined, [(k, n, v, 1 if k == "hot" else None) for n, k, v in rows])
+
+
+def test_facts_are_filtered_early_only_by_keys_that_fit_a_broadcast(spark, frame, rows):
+    wanted = spark.createDataFrame([("a",), ("a",), ("idle",)], "key string")
+    kept = prefilter(frame, wanted, "key").select(*frame.columns)
+    assert_same_rows(kept, [row for row in rows if row[1] == "a"])
+    assert prefilter(frame, wanted, "key", max_broadcast_bytes=10) is frame

@@ -48,6 +48,22 @@ def test_an_append_that_stopped_halfway_is_completed(spark, lakehouse, tmp_path)
     assert_same_rows(stored, rows)
 
 
+def test_replacing_some_days_keeps_the_others(spark, lakehouse):
+    kept, revised = ("a", date(2025, 1, 1), 1), ("b", date(2025, 1, 2), 2)
+    for rows in ([], [kept, ("a", revised[1], 0)], [revised], [revised], []):
+        stored = lakehouse.replace_days("gold.days", spark.createDataFrame(rows, DAYS), "day")
+    assert_same_rows(stored, [kept, revised])
+
+
+def test_an_append_opens_only_the_days_that_it_touches(spark, lakehouse, tmp_path):
+    old, new = [spark.createDataFrame([("a", date(2025, 1, day), 1)], DAYS) for day in (1, 2)]
+    lakehouse.append_new("gold.days", old, ["key", "day"], "day")
+    (tmp_path / "gold/days/partition_day=2025-01-01/unreadable.parquet").write_text("no Parquet")
+    for _ in range(2):
+        lakehouse.append_new("gold.days", new, ["key", "day"], "day")
+    assert spark.read.parquet(str(tmp_path / "gold/days/partition_day=2025-01-02")).count() == 1
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, lakehouse, tmp_path):
     lakehouse.replace("gold.days", spark.createDataFrame([], DAYS), by_day="day")
     assert Lakehouse(spark, str(tmp_path)).read("gold.days").columns == ["key", "day", "value"]

@@ -1,4 +1,4 @@
-"""A register join for streams, where Spark cannot re-plan around a hot key at run time."""
+"""Joins with a register that is measured first, and broadcast only if it is small."""
 
 from __future__ import annotations
 
@@ -19,12 +19,28 @@ def join_register(
 ) -> DataFrame:
     """Join `facts`, `inner` or `left`, to a static `register` that has one row per `key`.
 
-    The register is measured and broadcast if it is small. Otherwise it is repeated under
-    several salts, and the facts of each key are dealt out over them by `spread_by`.
+    This is for streams, in which Spark cannot re-plan around a hot key. A large register is
+    repeated under several salts, and the facts of each key are dealt out over them by `spread_by`.
     """
-    size = register.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if _size_in_bytes(register) <= max_broadcast_bytes:
         return facts.join(F.broadcast(register), key, how)
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     salted_register = register.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
     return salted_facts.join(salted_register, [key, "_salt"], how).drop("_salt")
+
+
+def prefilter(
+    facts: DataFrame, wanted: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Drop early, without a shuffle, facts that a later join with `wanted` would drop anyway.
+
+    If the wanted keys are too many to broadcast, all facts stay and that join does the work.
+    """
+    keys = wanted.select(key)
+    if _size_in_bytes(keys) > max_broadcast_bytes:
+        return facts
+    return facts.join(F.broadcast(keys), key, "left_semi")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

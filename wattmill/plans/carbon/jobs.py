@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmill.plans.carbon import emissions, supply
 from wattmill.sources.feeds import read_feed, read_register
 from wattmill.sources.lakehouse import Lakehouse
-from wattmill.streaming.sinks import UpsertTable
 
 DETAIL = "gold.emissions_detail"
 DAILY_EMISSIONS = "gold.daily_emissions"
@@ -64,9 +63,7 @@ def sector_demand_coverage(
     """
     production = emissions.clean_production(read_feed(spark, data_dir, "source_production"))
     days = supply.demand_coverage(read_feed(spark, data_dir, "sector_consumption"), production)
-    table = UpsertTable(Lakehouse(spark, output_dir), DAILY_CONSUMPTION, ["report_date"])
-    table.write(days, table.next_batch_id())
-    return table.read()
+    return Lakehouse(spark, output_dir).replace_days(DAILY_CONSUMPTION, days, "report_date")
 
 
 def renewable_sources_unified(

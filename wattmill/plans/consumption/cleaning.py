@@ -55,6 +55,16 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return usable_readings(raw.distinct()).select(*CLEAN_COLUMNS)
 
 
+def latest_days(raw: DataFrame, days_back: int) -> DataFrame:
+    """Keep the usable raw rows of the last day that has any, and of `days_back` days before it.
+
+    Finding that day takes a scan, but spares all older rows their shuffles.
+    """
+    usable, day = usable_readings(raw), F.to_date("reading_time")
+    first_day = usable.select(F.date_sub(F.max(day), days_back)).scalar()
+    return usable.where(day >= first_day).select(*raw.columns)
+
+
 def quality_profile(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Count repeated keys and defective values before and after cleaning."""
 

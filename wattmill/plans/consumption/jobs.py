@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmill.operators.lookups import prefilter
 from wattmill.operators.projection import stack
 from wattmill.plans.consumption import cleaning, forecast, gold, hourly, reports, study
 from wattmill.session import materialize
@@ -30,9 +31,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_readings")
 
 
-def _hours(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
-    """Roll the raw readings up to site hours and enrich them from the named source tables."""
-    hours = hourly.site_hours(cleaning.clean_readings(_raw(spark, data_dir)))
+def _hours(
+    spark: SparkSession, data_dir: str, *sources: str, raw: DataFrame | None = None
+) -> DataFrame:
+    """Roll all or the given `raw` readings up to site hours, enriched from the named tables."""
+    hours = hourly.site_hours(cleaning.clean_readings(raw or _raw(spark, data_dir)))
     for source in sources:
         hours = _ENRICHMENTS[source](hours, read_table(spark, data_dir, source))
     return hours
@@ -55,13 +58,19 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = materialize(_feature_hours(spark, data_dir))
+    reported = ("avg_mw", "max_mw", "max_price_eur_mwh", "is_anomaly")
+    hours = materialize(
+        _feature_hours(spark, data_dir).select(*hourly.SITE_HOUR, *reported, *forecast.FEATURES)
+    )
     model = forecast.train(forecast.split_in_time(forecast.complete_hours(hours)))
     return forecast.with_prediction(hours, model)
 
 
-def _curtailable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.curtailable_hours(_hours(spark, data_dir, "sites", "market_prices"))
+def _flexible_hours(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+    """Give priced site hours, if possible without cleaning the readings of inflexible sites."""
+    flexible = read_table(spark, data_dir, "sites").where("flexible")
+    raw = prefilter(_raw(spark, data_dir), flexible, "site_id")
+    return _hours(spark, data_dir, *sources, "sites", "market_prices", raw=raw)
 
 
 def site_medallion_run(
@@ -219,7 +228,7 @@ def gold_curtailment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the hours in which flexible sites could cut load, and what that would earn."""
-    hours = _hours(spark, data_dir, "maintenance_events", "sites", "market_prices")
+    hours = _flexible_hours(spark, data_dir, "maintenance_events")
     return Lakehouse(spark, output_dir).replace(study.CURTAILMENT, gold.curtailment(hours))
 
 
@@ -270,12 +279,12 @@ def anomaly_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curtailment_gain_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how few sites bring most of the gain from load cuts."""
-    return reports.gain_waterfall(_curtailable(spark, data_dir))
+    return reports.gain_waterfall(gold.curtailable_hours(_flexible_hours(spark, data_dir)))
 
 
 def curtailment_opportunity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which hours of which weekdays load cuts meet high prices."""
-    return reports.opportunity_matrix(_curtailable(spark, data_dir))
+    return reports.opportunity_matrix(gold.curtailable_hours(_flexible_hours(spark, data_dir)))
 
 
 def kpi_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,8 +296,9 @@ def kpi_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_week_consumption_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the latest week's daily consumption against its price."""
-    hours = _hours(spark, data_dir, "market_prices")
-    return reports.last_week(gold.site_days(hours, "total_mwh", "avg_price_eur_mwh"))
+    recent = cleaning.latest_days(_raw(spark, data_dir), reports.DAYS_BACK)
+    hours = _hours(spark, data_dir, "market_prices", raw=recent)
+    return reports.consumption_and_price(gold.site_days(hours, "total_mwh", "avg_price_eur_mwh"))
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

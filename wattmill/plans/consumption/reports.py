@@ -19,6 +19,8 @@ from wattmill.session import materialize
 TEMPERATURE_BANDS = {"Très froid": 5, "Froid": 10, "Frais": 15, "Doux": 20}
 WARMEST_BAND = "Chaud"
 WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
+# How far the chart of the last week looks back from the latest day.
+DAYS_BACK = 7
 # Limits beyond which management is alerted.
 MIN_LOAD_FACTOR_PCT = 30
 MAX_FORECAST_ERROR_PCT = 50
@@ -197,17 +199,19 @@ def management_alerts(
     )
 
 
-def last_week(site_days: DataFrame) -> DataFrame:
-    """Total consumption and mean price for the latest day with data and the seven before it."""
-    days = materialize(
-        site_days.groupBy("report_date").agg(
-            F.sum("total_mwh").alias("total_mwh"),
-            F.avg("avg_price_eur_mwh").alias("avg_price_eur_mwh"),
-            F.count("*").alias("site_count"),
-        )
+def consumption_and_price(site_days: DataFrame) -> DataFrame:
+    """Give each day's total consumption and mean price."""
+    return site_days.groupBy("report_date").agg(
+        F.sum("total_mwh").alias("total_mwh"),
+        F.avg("avg_price_eur_mwh").alias("avg_price_eur_mwh"),
+        F.count("*").alias("site_count"),
     )
-    first_day = days.select(F.date_sub(F.max("report_date"), 7)).scalar()
-    return days.where(F.col("report_date") >= first_day)
+
+
+def last_week(site_days: DataFrame) -> DataFrame:
+    """Keep the stored site days of the latest day with data and of the week before it."""
+    first_day = site_days.select(F.date_sub(F.max("report_date"), DAYS_BACK)).scalar()
+    return site_days.where(F.col("report_date") >= first_day)
 
 
 def calendar(readings: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ class ConsumptionStudy(Study):
             curtailment_gain_waterfall=reports.gain_waterfall(cuts),
             curtailment_opportunity_matrix=reports.opportunity_matrix(cuts),
             kpi_threshold_alerts=reports.management_alerts(hours, kpis),
-            last_week_consumption_price=reports.last_week(daily),
+            last_week_consumption_price=reports.consumption_and_price(reports.last_week(daily)),
             calendar_dimension=reports.calendar(clean),
         )
 

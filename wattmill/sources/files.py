@@ -30,6 +30,10 @@ class Folder:
         """Tell whether a Spark write into this folder has run to its end."""
         return self.child("_SUCCESS").exists()
 
+    def mark_committed(self) -> None:
+        """Record that a write into this folder has run to its end."""
+        self.child("_SUCCESS").touch()
+
     def names(self, prefix: str = "") -> list[str]:
         """List the entries whose name starts with `prefix`, in ascending order."""
         if not self.exists():

@@ -69,6 +69,13 @@ class Lakehouse:
         self._write(table, with_partition_day(rows, by_day), "overwrite")
         return self.read(table)
 
+    def replace_days(self, table: str, rows: DataFrame, by_day: str) -> DataFrame:
+        """Add or replace the days that occur in `rows`, keep all others and return the table."""
+        self._write(table, with_partition_day(rows, by_day), "overwrite", overwrite="dynamic")
+        # Spark leaves no mark of its own after this kind of write.
+        self.folder(table).mark_committed()
+        return self.read(table)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace independent tables side by side and return their stored contents in order."""
         writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
@@ -137,9 +144,20 @@ class Lakehouse:
             reader = reader.schema(self._schemas[table])
         return reader.parquet(self.folder(table).location)
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        write_parquet(rows, self.folder(table), mode)
+    def _write(self, table: str, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
+        """Write `rows`, in one subfolder per `partition_day` if they have that column."""
+        folder = self.folder(table)
         self._schemas[table] = rows.schema
+        if PARTITION_DAY not in rows.columns:
+            rows.write.parquet(folder.location, mode)
+            return
+        # Rebalancing merges small days into few files and splits a crowded day over many tasks.
+        writer = rows.hint("rebalance", PARTITION_DAY).write.partitionBy(PARTITION_DAY)
+        writer.option("partitionOverwriteMode", overwrite).parquet(folder.location, mode)
+        if not folder.names(PARTITION_DAY):
+            # A partitioned write of no rows leaves no file, and with it no schema for readers.
+            undated = folder.child(f"{PARTITION_DAY}={_UNDATED}")
+            rows.drop(PARTITION_DAY).limit(0).write.parquet(undated.location)
 
 
 def with_partition_day(rows: DataFrame, by_day: str | None) -> DataFrame:
@@ -153,20 +171,6 @@ def partition_days(rows: DataFrame) -> list[str]:
     return [day or _UNDATED for (day,) in days.collect()]
 
 
-def write_parquet(rows: DataFrame, folder: Folder, mode: str) -> None:
-    """Write `rows`, in one subfolder per `partition_day` if they have that column."""
-    if PARTITION_DAY not in rows.columns:
-        rows.write.mode(mode).parquet(folder.location)
-        return
-    # Rebalancing merges small days into few files and splits a crowded day over many tasks.
-    balanced = rows.hint("rebalance", PARTITION_DAY)
-    balanced.write.mode(mode).partitionBy(PARTITION_DAY).parquet(folder.location)
-    if not folder.names(PARTITION_DAY):
-        # A partitioned write of no rows leaves no file, and with it no schema for readers.
-        undated = folder.child(f"{PARTITION_DAY}={_UNDATED}")
-        rows.drop(PARTITION_DAY).limit(0).write.parquet(undated.location)
-
-
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` available to the session's SQL under `name` and return them."""
     rows.createOrReplaceTempView(name)
