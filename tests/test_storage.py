@@ -1,5 +1,6 @@
 """Tables, CSV loads and folder ingest. The malformed files are made up for the tests."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -79,8 +80,9 @@ def test_values_survive_a_trip_through_csv(spark, tmp_path):
         for n, text in enumerate(texts)
     ]
     missing = [(None,) * 6, ("", None, None, float("nan"), None, "")]
-    csv_tables.write_csv(spark.createDataFrame(rows + missing, schema), str(tmp_path))
-    loaded = csv_tables.read_csv(spark, str(tmp_path), schema).drop("source_file")
+    export = str(tmp_path / "export")
+    csv_tables.write_csv(spark.createDataFrame(rows + missing, schema), export)
+    loaded = csv_tables.read_csv(spark, export, schema).drop("source_file")
     assert sorted(map(tuple, loaded.collect()), key=repr) == sorted(
         [(*row, None) for row in rows] + [(None,) * 7] * 2, key=repr
     )
@@ -153,3 +155,17 @@ def test_a_later_ingest_takes_only_new_files(lakehouse, tmp_path):
     assert_same_rows(ingest.read("wind_production").select("line_no", "turbine_state"), [(2, "on")])
     assert_same_rows(ingest.read("steam").select("line_no", "line_text"), [(2, "12")])
     assert_same_rows(ingest.quarantine.read().select("line_no", "line_text"), [(3, wind[2])])
+
+
+def test_every_file_is_either_taken_or_skipped_however_old(lakehouse, tmp_path):
+    delivery = tmp_path / "landing/factory/d1"
+    delivery.mkdir(parents=True)
+    ingest = FolderIngest(lakehouse, lakehouse.folder("landing.factory"))
+    near_misses = ["v", "sv", "csv", "a.tsv", "a.cv", "acsv", "a.CSV", "a.csv.1", "a.csv v"]
+    for name in near_misses:
+        (delivery / name).write_text("header\nrow\n")
+    ingest.run()
+    (delivery / "archive.csv").write_text("header\nrow\n")
+    os.utime(delivery / "archive.csv", (1e9, 1e9))
+    audit = ingest.run().select("files_processed", "skipped_files", "data_rows")
+    assert_same_rows(audit, [(["archive.csv"], len(near_misses), 1)])

@@ -106,6 +106,18 @@ def daily_compliance(detail: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def yearly_statement(daily: DataFrame) -> DataFrame:
+    """Set each year's totals against its targets, with the day on which it passed its cap."""
+    renewable = F.when(F.col("category") == RENEWABLE, F.col("production_kwh")).otherwise(0)
+    return daily.groupBy(F.year("report_date").alias("report_year")).agg(
+        *_totals(),
+        percent(F.sum(renewable), F.sum("production_kwh")).alias("renewable_share_pct"),
+        F.max("renewable_target_pct").alias("renewable_target_pct"),
+        F.max("max_tonnes").alias("max_tonnes"),
+        F.min(F.when(~F.col("ytd_compliant"), F.col("report_date"))).alias("cap_exceeded_on"),
+    )
+
+
 def energy_mix(detail: DataFrame) -> DataFrame:
     """Total each category over the whole period and give its share of production."""
     mix = materialize(

@@ -24,6 +24,18 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return emissions.emissions_detail(read_feed(spark, data_dir, "source_production"), *registers)
 
 
+def carbon_reporting_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update the emissions ledger, draw both daily tables from it and sum up each year."""
+    lakehouse = Lakehouse(spark, output_dir)
+    ledger = carbon_emissions_detail(spark, data_dir, lakehouse.root.location)
+    demand = read_feed(spark, data_dir, "sector_consumption")
+    lakehouse.replace_days(DAILY_CONSUMPTION, supply.demand_coverage(demand, ledger), "report_date")
+    daily = emissions.daily_compliance(ledger, read_register(spark, data_dir, "esg_targets"))
+    return emissions.yearly_statement(lakehouse.replace(DAILY_EMISSIONS, daily))
+
+
 def carbon_emissions_detail(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

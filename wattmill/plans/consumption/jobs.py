@@ -35,7 +35,9 @@ def _hours(
     spark: SparkSession, data_dir: str, *sources: str, raw: DataFrame | None = None
 ) -> DataFrame:
     """Roll all or the given `raw` readings up to site hours, enriched from the named tables."""
-    hours = hourly.site_hours(cleaning.clean_readings(raw or _raw(spark, data_dir)))
+    if raw is None:
+        raw = _raw(spark, data_dir)
+    hours = hourly.site_hours(cleaning.clean_readings(raw))
     for source in sources:
         hours = _ENRICHMENTS[source](hours, read_table(spark, data_dir, source))
     return hours

@@ -8,7 +8,7 @@ from wattmill.operators.projection import stack
 from wattmill.plans.consumption import cleaning, gold, hourly
 from wattmill.plans.flexibility import response, schedule
 from wattmill.plans.flexibility.refresh import DemandResponseRefresh
-from wattmill.session import materialize
+from wattmill.session import materialize, stage
 from wattmill.sources.feeds import read_feed
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import read_table, read_tables
@@ -29,7 +29,7 @@ def _trusted_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_market(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFrame:
-    """Add to hours at a site whether the site is in maintenance, its terms and the price."""
+    """Add to site hours whether the site is in maintenance, its terms and the price."""
     maintenance, sites, quotes = read_tables(
         spark, data_dir, "maintenance_events", "sites", "market_prices"
     )
@@ -95,6 +95,9 @@ def flexibility_schedule_optimisation(spark: SparkSession, data_dir: str) -> Dat
     grid is relieved of, negative while charging; `soc_pct` is the charge at the end of the hour.
     """
     site_hours = _with_market(spark, data_dir, _trusted_hours(spark, data_dir))
-    battery_hours = response.battery_hours(read_feed(spark, data_dir, "battery_readings"))
-    cycles = schedule.plan_batteries(_with_market(spark, data_dir, battery_hours))
+    battery_hours = stage(response.battery_hours(read_feed(spark, data_dir, "battery_readings")))
+    # A site may hold any number of batteries, so its context is worked out once per hour.
+    site_hour = list(hourly.SITE_HOUR)
+    context = _with_market(spark, data_dir, battery_hours.select(site_hour).distinct())
+    cycles = schedule.plan_batteries(battery_hours.join(context, site_hour))
     return stack([cycles, schedule.plan_cuts(gold.curtailable_hours(site_hours))])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero, percent
 from wattmill.functions.rules import position_in
-from wattmill.operators.projection import findings
+from wattmill.operators.ordering import group_key
+from wattmill.operators.projection import findings, stack
 from wattmill.session import stage
 from wattmill.sources.feeds import field_names
 
@@ -84,6 +85,45 @@ def network_kpis(sensors: DataFrame, readings: DataFrame, incidents: DataFrame)
     )
 
 
+def daily_performance(sensors: DataFrame, readings: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Give each district and day its consumption, reporting sensors, incidents and time to fix."""
+    sent = readings.select("sensor_id", "read_at", "consumption_kwh")
+    raised = incidents.select("sensor_id", "raised_at", "minutes_to_fix")
+    sensor_days = (
+        stack([sent, raised])
+        .groupBy("sensor_id", F.to_date(F.coalesce("read_at", "raised_at")).alias("report_date"))
+        .agg(
+            F.sum("consumption_kwh").alias("kwh"),
+            F.count("read_at").alias("readings"),
+            F.count("raised_at").alias("incidents"),
+            F.sum("minutes_to_fix").alias("minutes"),
+            F.count("minutes_to_fix").alias("fixes"),
+        )
+        .dropna(subset="report_date")
+    )
+    register = sensors.select("sensor_id", group_key(["district"]).alias("area"))
+    sizes = register.groupBy("area").agg(F.count("*").alias("sensor_count"))
+    district_days = (
+        sensor_days.join(register, "sensor_id")
+        .groupBy("area", "report_date")
+        .agg(
+            F.sum("kwh").alias("consumption_kwh"),
+            F.count_if(F.col("readings") > 0).alias("reporting_sensors"),
+            F.sum("incidents").alias("incident_count"),
+            F.try_divide(F.sum("minutes"), F.sum("fixes")).alias("avg_minutes_to_fix"),
+        )
+    )
+    return district_days.join(sizes, "area").select(
+        "area.district",
+        "report_date",
+        "consumption_kwh",
+        "reporting_sensors",
+        percent("reporting_sensors", "sensor_count").alias("availability_pct"),
+        "incident_count",
+        "avg_minutes_to_fix",
+    )
+
+
 def sensor_inventory(sensors: DataFrame) -> DataFrame:
     """Count the registered sensors by district and state."""
     return sensors.groupBy("district", "sensor_state").agg(F.count("*").alias("sensor_count"))

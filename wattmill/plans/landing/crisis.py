@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.functions.numeric import or_zero
 from wattmill.functions.rules import first_match, position_in
 from wattmill.operators.ordering import running_totals
 
@@ -15,6 +16,11 @@ AVAILABLE_STATE = "Disponible"
 MIN_BACKUP_CHARGE_PCT = 50
 
 
+def _crisis_level() -> Column:
+    critical = F.col("critical_count")
+    return first_match((critical <= 5, 1), (critical <= 10, 2), otherwise=GRAVEST_LEVEL)
+
+
 def repair_priorities(faults: DataFrame) -> DataFrame:
     """Grade each crisis (a folder) by its critical faults and number the repairs it calls for.
 
@@ -22,8 +28,7 @@ def repair_priorities(faults: DataFrame) -> DataFrame:
     faults that are left out come last in the order of repair, so numbering all leaves no gaps.
     """
     fault = ["fault_id", "severity", "priority", "lost_mw"]
-    urgency, critical = position_in("severity", SEVERITIES), F.col("critical_count")
-    level = first_match((critical <= 5, 1), (critical <= 10, 2), otherwise=GRAVEST_LEVEL)
+    urgency, level = position_in("severity", SEVERITIES), _crisis_level()
     numbered = running_totals(
         faults.select("line_id", "folder", *fault),
         [urgency, F.asc_nulls_last("priority"), "line_id"],
@@ -32,7 +37,7 @@ def repair_priorities(faults: DataFrame) -> DataFrame:
         in_all={"critical_count": (urgency == 1).cast("int")},
     )
     return numbered.where((urgency <= level) | (level == GRAVEST_LEVEL)).select(
-        "line_id", "folder", critical, level.alias("crisis_level"), "repair_order", *fault
+        "line_id", "folder", "critical_count", level.alias("crisis_level"), "repair_order", *fault
     )
 
 
@@ -48,3 +53,28 @@ def backup_batteries(units: DataFrame) -> DataFrame:
     ).select(
         "line_id", "folder", "battery_id", "zone_name", "capacity_mwh", charge.alias("charge_pct")
     )
+
+
+def situation_report(faults: DataFrame, units: DataFrame) -> DataFrame:
+    """Give each crisis its level, the power lost and the hours for which batteries make it up."""
+    stored_mwh = F.col("capacity_mwh") * F.col("charge_pct") / 100
+    reserves = (
+        backup_batteries(units)
+        .groupBy("folder")
+        .agg(F.count("*").alias("backup_units"), F.sum(stored_mwh).alias("backup_mwh"))
+    )
+    damage = faults.groupBy("folder").agg(
+        F.count("*").alias("fault_count"),
+        F.count_if(F.col("severity") == SEVERITIES[0]).alias("critical_count"),
+        F.sum("lost_mw").alias("lost_mw"),
+    )
+    return damage.join(reserves, "folder", "left").select(
+        "folder",
+        "fault_count",
+        "critical_count",
+        _crisis_level().alias("crisis_level"),
+        "lost_mw",
+        or_zero("backup_units").alias("backup_units"),
+        or_zero("backup_mwh").alias("backup_mwh"),
+        F.try_divide(or_zero("backup_mwh"), "lost_mw").alias("backup_hours"),
+    )

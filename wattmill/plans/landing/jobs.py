@@ -79,6 +79,15 @@ def sensor_network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def district_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each district's consumption, sensor availability and incidents from day to day."""
+    return city.daily_performance(
+        read_register(spark, data_dir, "sensors"),
+        read_feed(spark, data_dir, "sensor_readings"),
+        read_feed(spark, data_dir, "incidents"),
+    )
+
+
 def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many sensors of each district are in service, broken or being serviced."""
     return city.sensor_inventory(read_register(spark, data_dir, "sensors"))
@@ -103,6 +112,12 @@ def crisis_backup_batteries(spark: SparkSession, data_dir: str) -> DataFrame:
     return crisis.backup_batteries(read_feed(spark, data_dir, "storage_units"))
 
 
+def crisis_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brief each crisis team on how grave its crisis is and how long batteries can bridge it."""
+    faults, units = [read_feed(spark, data_dir, feed) for feed in ("faults", "storage_units")]
+    return crisis.situation_report(faults, units)
+
+
 def factory_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each day how much of their need the factories produce and how much they lack."""
     names = ("energy_needs", "wind_production", "solar_production")

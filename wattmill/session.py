@@ -31,6 +31,10 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Removing repeats makes a group of almost every row, so a cache of groups only misses.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Readings compress twentyfold; a larger split would make its task spill while aggregating.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Let such a split still hold many of the small files that deliveries consist of.
+    "spark.sql.files.openCostInBytes": "512k",
     # Spark's default Parquet type for times has no statistics by which to skip old rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -24,11 +24,11 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
     """Export rows as UTF-8 CSV files from which `read_csv` recovers the same values."""
     rows.write.options(
         **_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(folder, mode="overwrite")
+    ).csv(folder, mode)
 
 
 def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
@@ -71,7 +71,7 @@ def load_through_csv(lakehouse: Lakehouse, data_dir: str, names: Sequence[str])
 
     def deliver_and_load(name: str) -> DataFrame:
         landing = lakehouse.folder(f"landing.{name}").location
-        write_csv(read_table(lakehouse.spark, data_dir, name), landing)
+        write_csv(read_table(lakehouse.spark, data_dir, name), landing, "overwrite")
         return load_csv_table(lakehouse, landing, name)
 
     return run_together(lakehouse.spark, [partial(deliver_and_load, name) for name in names])

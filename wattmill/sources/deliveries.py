@@ -19,6 +19,7 @@ from wattmill.functions.numeric import or_zero
 from wattmill.operators.projection import stack
 from wattmill.session import materialize, ship_with_tasks, task_count
 from wattmill.sources.files import Folder
+from wattmill.sources.tables import ANY_FILE_AGE
 
 ship_with_tasks(__name__)
 
@@ -26,6 +27,8 @@ ship_with_tasks(__name__)
 LINES_PER_PART = 1_000_000
 _PART_PREFIX = r"\A(\d{1,9})~"
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# Glob patterns cannot be negated, so this one spells out all names that do not end in `.csv`.
+_NOT_CSV = "{*[!v],*[!s]v,*[!c]sv,*[!.]csv,v,sv,csv}"
 
 
 def _escape(name: Column) -> Column:
@@ -82,14 +85,15 @@ def watch(spark: SparkSession, root: Folder) -> DataFrame:
 
     Any other file is never opened, as it may be huge or unreadable. It gives one row without text.
     """
-    discovery = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    discovery = {"recursiveFileLookup": True, **ANY_FILE_AGE}
     place = ["_metadata.file_path AS path", "_metadata.file_block_start AS block"]
     csv_lines = spark.readStream.options(**discovery).text(
         root.location, lineSep="\n", pathGlobFilter="*.csv"
     )
-    listing = spark.readStream.options(**discovery).load(root.location, "binaryFile", _LISTING)
-    other_files = listing.selectExpr(*place).where(~F.col("path").endswith(".csv"))
-    return stack([csv_lines.selectExpr(*place, "value"), other_files])
+    other_files = spark.readStream.options(**discovery).load(
+        root.location, "binaryFile", _LISTING, pathGlobFilter=_NOT_CSV
+    )
+    return stack([csv_lines.selectExpr(*place, "value"), other_files.selectExpr(*place)])
 
 
 def identify_lines(

@@ -37,6 +37,8 @@ SCHEMAS = {
     "landing_lines": """line_id bigint, folder string, file_name string, line_no int,
         landed_at timestamp, line_text string""",
 }
+# Left alone, a file stream ignores a late file that is dated over a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def column_types(schema: str) -> dict[str, str]:
@@ -69,7 +71,7 @@ def watch_table(
 ) -> DataFrame:
     """Stream the Parquet files of a source table as they appear in the folder `inbox`."""
     prepare_session(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _nan_as_null(reader.parquet(inbox))
