@@ -1,6 +1,7 @@
 """Session handling, query plans and the command line."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -56,6 +57,14 @@ def test_results_do_not_depend_on_join_strategy_zone_or_ansi_mode(spark, rough_s
         assert_matches_spec(JOBS[name](spark, rough_sample), rough_sample, name)
 
 
+def test_job_defaults_fill_in_only_what_the_user_left_unset(spark):
+    own, chosen = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    own.conf.set(chosen, "1g")
+    session.prepare_session(own)
+    in_force = {key: own.conf.get(key) for key in session.JOB_DEFAULTS}
+    assert in_force == {**session.JOB_DEFAULTS, chosen: "1g"}
+
+
 def test_a_board_reads_only_its_device_kind_and_columns(spark, small_sample):
     plan = physical_plan(JOBS["inverter_risk"](spark, small_sample))
     assert "EqualTo(device_kind,solar)" in plan
@@ -110,6 +119,25 @@ def test_the_command_line_answers_sql_over_stored_tables(spark, lakehouse, capsy
         assert f"|{size}  |" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("name", "view"),
+    [
+        ("stream_plant_production", "gold_plant_production"),
+        ("stream_turbine_health_latest", "gold_turbine_board"),
+        ("stream_threshold_alerts", "gold_threshold_alerts"),
+    ],
+)
+def test_sql_sees_the_merged_tables_of_streams(spark, lakehouse, rough_sample, name, view):
+    main(["run", name, "--input", rough_sample, "--output", lakehouse.root.location])
+    main(["sql", f"SELECT count(*) FROM {view}", "--tables", lakehouse.root.location])
+    assert_matches_spec(spark.table(view), rough_sample, name)
+
+
+def test_the_job_catalogue_names_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(JOBS)
+
+
 def test_the_command_line_refuses_options_that_a_job_does_not_take(small_sample):
     with pytest.raises(SystemExit, match="does not take --start-at or --every"):
         main(["run", "solar_cockpit", "--input", small_sample, "--start-at", "x", "--every", "y"])

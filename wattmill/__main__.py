@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from wattmill.catalog import JOBS
 from wattmill.session import build_session
 from wattmill.sources.lakehouse import Lakehouse
+from wattmill.streaming.sinks import register_stream_tables
 
 # Options that only some jobs take, each under the name of the job's parameter.
 JOB_OPTIONS = {
@@ -48,7 +49,9 @@ def _run(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    Lakehouse(spark, options.tables).register()
+    lakehouse = Lakehouse(spark, options.tables)
+    lakehouse.register()
+    register_stream_tables(lakehouse)
     spark.sql(options.statement).show(options.show, truncate=False)
 
 
@@ -70,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[on_spark], help="query stored tables")
-    sql.add_argument("statement", help="Spark SQL over tables named like gold.site_kpis")
+    sql.add_argument("statement", help="SQL over layer.table, or layer_table for a stream's")
     sql.add_argument("--tables", required=True, help="root folder of the tables")
     sql.set_defaults(command=_sql)
     return parser

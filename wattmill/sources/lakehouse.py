@@ -38,6 +38,14 @@ class Lakehouse:
         """Give the folder of a table."""
         return self.root.child(table.replace(".", "/", 1))
 
+    def table_names(self) -> list[str]:
+        """List the tables that have a folder, complete or not."""
+        return [
+            f"{layer}.{name}"
+            for layer in filter(str.isidentifier, self.root.names())
+            for name in filter(str.isidentifier, self.root.child(layer).names())
+        ]
+
     def exists(self, table: str) -> bool:
         """Tell whether a write to the table has been completed."""
         return self.folder(table).is_committed()
@@ -128,14 +136,11 @@ class Lakehouse:
 
         They become views in the session's catalog, so dropping one never touches its files.
         """
-        tables = []
-        for layer in filter(str.isidentifier, self.root.names()):
-            for name in filter(str.isidentifier, self.root.child(layer).names()):
-                if self.exists(table := f"{layer}.{name}"):
-                    files = self.folder(table).location.replace("`", "``")
-                    self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-                    self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS TABLE parquet.`{files}`")
-                    tables.append(table)
+        tables = list(filter(self.exists, self.table_names()))
+        for table in tables:
+            files = self.folder(table).location.replace("`", "``")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS TABLE parquet.`{files}`")
         return tables
 
     def _scan(self, table: str) -> DataFrame:

@@ -132,7 +132,8 @@ class UpsertTable(RevisedTable):
         if earlier is not None:
             rows = materialize(rows)
             rows = without_keys(earlier, rows, self._keys).unionByName(rows)
-        numbered = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        layout = {"keys": list(self._keys), "full_every": self._full_every}
+        numbered = rows.select("*", F.lit(batch_id).cast("bigint").alias(BATCH_ID, metadata=layout))
         return super().write(numbered, batch_id).drop(BATCH_ID)
 
     def _content(self, batch_ids: list[int]) -> DataFrame:
@@ -147,3 +148,21 @@ def write_all(contents: Mapping[BatchTable, DataFrame], batch_id: int) -> list[D
     """Write one micro-batch to several tables side by side and return what each has stored."""
     writes = [partial(table.write, rows, batch_id) for table, rows in contents.items()]
     return run_together(next(iter(contents.values())).sparkSession, writes)
+
+
+def read_stream_table(lakehouse: Lakehouse, table: str) -> DataFrame | None:
+    """Read a table of any of these kinds without its job; None if no stream has written it."""
+    newest = SnapshotTable(lakehouse, table).read()
+    if newest is None:
+        return AppendTable(lakehouse, table).read()
+    if BATCH_ID not in newest.columns:
+        return newest
+    return UpsertTable(lakehouse, table, **newest.schema[BATCH_ID].metadata).read()
+
+
+def register_stream_tables(lakehouse: Lakehouse) -> None:
+    """Offer the present content of each stream's table to the session's SQL as `layer_table`."""
+    for table in lakehouse.table_names():
+        rows = read_stream_table(lakehouse, table)
+        if rows is not None:
+            rows.createOrReplaceTempView(table.replace(".", "_"))
