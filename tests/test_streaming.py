@@ -108,21 +108,45 @@ def test_a_monitor_sees_unordered_files_in_order_of_receipt(spark, sample, tmp_p
     assert_matches_spec(JOBS[name](spark, str(tmp_path)), sample, name)
 
 
-def test_a_job_follows_its_source_until_it_is_stopped(spark, small_sample, tmp_path):
-    name, data_dir = "stream_plant_production", str(tmp_path / "in")
-    write_parts(small_sample, data_dir, [0], out_of=2)
+def follow(spark, name, data_dir, meanwhile):
+    """Run a job on a live source, call `meanwhile` once it has caught up, and then stop it."""
     with ThreadPoolExecutor(1) as pool:
         following = pool.submit(JOBS[name], spark, data_dir, every="1 second")
         while not spark.streams.active and not following.done():
             time.sleep(0.1)
-        [query] = spark.streams.active
-        try:
-            query.processAllAvailable()
-            write_parts(small_sample, data_dir, [1], out_of=2)
-            query.processAllAvailable()
-        finally:
-            query.stop()
-    assert_matches_spec(following.result(), small_sample, name)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                meanwhile()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    return following.result()
+
+
+def test_a_job_follows_its_source_until_it_is_stopped(spark, small_sample, tmp_path):
+    name, data_dir = "stream_plant_production", str(tmp_path)
+    write_parts(small_sample, data_dir, [0], out_of=2)
+    result = follow(spark, name, data_dir, lambda: write_parts(small_sample, data_dir, [1], 2))
+    assert_matches_spec(result, small_sample, name)
+
+
+def test_a_running_refresh_sees_prices_that_arrive_later(spark, tmp_path):
+    def add(name, rows):
+        folder = table_path(str(tmp_path), name)
+        table(spark, name, rows).coalesce(1).write.parquet(folder, mode="append")
+
+    def add_expensive_hour(hour):
+        add("market_prices", [{"quoted_at": hour, "price_eur_mwh": 250.0}])
+        reading = {"site_id": "S", "consumption_mw": 1.0, "sensor_status": "OK"}
+        add("site_readings", [{**reading, "time_text": hour.isoformat()}])
+
+    for name in ("maintenance_events", "weather_hours", "sites"):
+        add(name, [])
+    add_expensive_hour(NOON)
+    later = partial(add_expensive_hour, NOON + 60 * MINUTE)
+    alerts = follow(spark, "demand_response_refresh", str(tmp_path), later)
+    assert [alert.price_signal for alert in alerts.collect()] == ["PRIX_ELEVE"] * 2
 
 
 def test_replayed_rows_are_not_read_again_in_place(spark, small_sample, tmp_path):
@@ -227,7 +251,7 @@ def test_a_large_fleet_is_estimated_closely_and_repeats_change_nothing(spark):
 def test_a_later_reading_withdraws_an_alert_and_a_repeat_counts_once(spark, lakehouse, deliver):
     unused = [table(spark, n, []) for n in ("market_prices", "maintenance_events", "weather_hours")]
     sites = table(spark, "sites", [{"site_id": "S", "baseline_mw": 1.0}])
-    job = DemandResponseRefresh(lakehouse, SiteContext(*unused, sites))
+    job = DemandResponseRefresh(lakehouse, lambda: SiteContext(*unused, sites))
     sound = {"site_id": "S", "sensor_status": "OK"}
     high = {**sound, "time_text": "2025-01-03 08:00:00", "consumption_mw": 2.0}
     low = {**sound, "time_text": "03/01/2025 08:30:00", "consumption_mw": 0.4}

@@ -59,7 +59,7 @@ def demand_response_refresh(
 
     With `every`, such as `15 minutes`, the job goes on taking new readings until it is stopped.
     """
-    job = DemandResponseRefresh(Lakehouse(spark, output_dir), _context(spark, data_dir))
+    job = DemandResponseRefresh(Lakehouse(spark, output_dir), lambda: _context(spark, data_dir))
     return consume(job, data_dir, "site_readings", every)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from wattmill.functions.times import HOUR, floor_time
 from wattmill.operators.repeats import mark_new, only_new
 from wattmill.plans.consumption import cleaning, hourly
 from wattmill.plans.flexibility import response
-from wattmill.session import materialize, run_together, stage
+from wattmill.session import materialize, run_together
 from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, partition_days, with_partition_day
 from wattmill.streaming.job import StreamJob
 from wattmill.streaming.sinks import SnapshotTable, UpsertTable
@@ -23,15 +24,17 @@ class DemandResponseRefresh(StreamJob):
     """Site advice and alerts over all readings so far, at the cost of the hours that changed.
 
     The site hours that a delivery touches are worked out again from all their readings, looking
-    only at the days concerned. A reading that was received before counts once.
+    only at the days concerned. A reading that was received before counts once. Prices and
+    registers are read anew for each delivery, since they too keep arriving.
     """
 
     name = "demand_response_refresh"
     inputs = cleaning.RAW_COLUMNS
 
-    def __init__(self, lakehouse: Lakehouse, context: response.SiteContext):
+    def __init__(self, lakehouse: Lakehouse, read_context: Callable[[], response.SiteContext]):
         super().__init__(lakehouse)
-        self.context = context
+        self.read_context = read_context
+        self.touched = SnapshotTable(lakehouse, f"state.{self.name}")
         self.advice = UpsertTable(lakehouse, "gold.live_demand_response", hourly.SITE_HOUR)
         self.alerts = SnapshotTable(lakehouse, "gold.demand_response_alerts")
 
@@ -41,8 +44,8 @@ class DemandResponseRefresh(StreamJob):
         return with_partition_day(in_hours, "reading_time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(self._readings_of_touched_hours(batch))
-        advice = response.site_advice(hourly.site_hours(readings), self.context)
+        readings = materialize(self._readings_of_touched_hours(batch, batch_id))
+        advice = response.site_advice(hourly.site_hours(readings), self.read_context())
         writes = [
             partial(self.advice.write, advice, batch_id),
             partial(self.lakehouse.append, RECEIVED, only_new(readings)),
@@ -58,10 +61,10 @@ class DemandResponseRefresh(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _readings_of_touched_hours(self, batch: DataFrame) -> DataFrame:
+    def _readings_of_touched_hours(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Give once every reading of the site hours in `batch`, and whether it `is_new`."""
         if not self.lakehouse.folder(RECEIVED).exists():
             return mark_new(batch, batch.limit(0))
-        touched = stage(batch.select(*_SITE_HOUR, PARTITION_DAY).distinct())
+        touched = self.touched.write(batch.select(*_SITE_HOUR, PARTITION_DAY).distinct(), batch_id)
         earlier = self.lakehouse.read_days(RECEIVED, partition_days(touched), like=batch)
         return mark_new(batch, earlier.join(touched, _SITE_HOUR, "left_semi"))

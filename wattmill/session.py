@@ -27,8 +27,6 @@ STARTUP_SETTINGS = {
 JOB_DEFAULTS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Look up a register that is too large to broadcast without sorting the facts.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Removing repeats makes a group of almost every row, so a cache of groups only misses.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Readings compress twentyfold; a larger split would make its task spill while aggregating.
