@@ -9,7 +9,7 @@ from wattmill.functions.numeric import or_zero, percent, settled
 from wattmill.functions.rules import first_match
 from wattmill.operators.holdout import TEST, TRAIN, part, with_time_split
 from wattmill.operators.projection import stack
-from wattmill.session import materialize
+from wattmill.session import stage
 
 OUTLIER_DEVIATIONS = 3
 # The wind speed (m/s) at which turbines shut down; all stronger winds are alike to them.
@@ -79,10 +79,11 @@ def turbine_variability(wind: DataFrame) -> DataFrame:
 def turbine_outliers(wind: DataFrame) -> DataFrame:
     """List readings that are negative or far above the mean of all turbines."""
     produced = F.col("production_kwh")
-    limit = wind.select(F.avg(produced) + OUTLIER_DEVIATIONS * F.stddev(produced)).scalar()
+    readings = stage(wind.select("line_id", "turbine_id", "read_at", produced))
+    limit = readings.select(F.avg(produced) + OUTLIER_DEVIATIONS * F.stddev(produced)).scalar()
     reason = first_match((produced < 0, "NEGATIVE"), (produced > F.col("upper_limit_kwh"), "HIGH"))
     return (
-        wind.select("line_id", "turbine_id", "read_at", produced, limit.alias("upper_limit_kwh"))
+        readings.withColumn("upper_limit_kwh", limit)
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
     )
@@ -102,7 +103,7 @@ def wind_forecast(wind: DataFrame) -> DataFrame:
     """Predict the latest hours' production from their wind, by the curve of the earlier hours."""
     record = ["line_id", "turbine_id", "read_at", "wind_speed_ms", "production_kwh"]
     plausible = wind.where("read_at IS NOT NULL AND wind_speed_ms >= 0 AND production_kwh >= 0")
-    examples = with_time_split(materialize(plausible.select(*record)), "read_at")
+    examples = with_time_split(stage(plausible.select(*record)), "read_at")
     curve = F.lit(power_curve(part(examples, TRAIN))).cast("array<double>")
     predicted = F.get(curve, _wind_band())
     return part(examples, TEST).select(
