@@ -133,6 +133,11 @@ def test_a_faint_ripple_is_measured_after_decades_of_large_swings(spark):
     assert frame[0].v_stddev == pytest.approx(statistics.stdev(levels), rel=1e-12, abs=0)
 
 
+def test_a_span_that_would_overflow_is_refused(spark):
+    with pytest.raises(ValueError, match="summed exactly"):
+        with_trailing_moments(spark.range(1), [], F.col("id"), 20_000, {"v": F.lit(1.0)}, bound=1)
+
+
 def test_points_are_covered_by_overlapping_reversed_and_open_periods(spark):
     chance = random.Random(5)
     points = [(key, START + n * HOUR) for key in "abc" for n in range(100) if chance.random() < 0.8]

@@ -10,7 +10,9 @@ from tests.support import assert_matches_spec, physical_plan, settings
 from wattmill import session
 from wattmill.__main__ import main
 from wattmill.catalog import JOBS
+from wattmill.plans.consumption import cleaning, hourly
 from wattmill.sources.lakehouse import Lakehouse
+from wattmill.sources.tables import read_tables
 
 LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -87,6 +89,18 @@ def test_jobs_shuffle_no_more_than_they_must(spark, small_sample, name, shuffles
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
 
 
+def test_the_start_of_a_recent_period_reaches_the_scan_as_a_bare_value(spark, small_sample):
+    plan = physical_plan(JOBS["inverter_risk"](spark, small_sample))
+    assert re.search(r"\(event_time#\d+ > Subquery subquery#\d+, \[id=#\d+\]\)", plan)
+
+
+def test_maintenance_baseline_and_lags_share_one_sort(spark, small_sample):
+    raw, maintenance = read_tables(spark, small_sample, "site_readings", "maintenance_events")
+    hours = hourly.site_hours(cleaning.clean_readings(raw))
+    plan = physical_plan(hourly.with_lags(hourly.with_baseline(hours, maintenance)))
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1
+
+
 def test_a_feed_is_filtered_at_the_scan_and_split_once(spark, small_sample):
     plan = physical_plan(JOBS["crisis_backup_batteries"](spark, small_sample))
     assert "EqualTo(file_name,storage_units.csv)" in plan

@@ -19,6 +19,8 @@ from wattmill.functions.numeric import or_zero
 
 # Three such digits hold a double, and 2**27 of their products fit into a bigint.
 _DIGIT_BITS = 18
+# The square of a frame's digit sum must fit too.
+MAX_SPAN = 10_000
 
 
 def trailing_sum(amount: Column | str, series: WindowSpec, span: int) -> Column:
@@ -41,6 +43,8 @@ def with_trailing_moments(
     Positions are whole numbers, distinct within a group, and nulls in a series are skipped.
     Values must lie within `bound` of zero and count to sixteen digits of that bound.
     """
+    if span > MAX_SPAN:
+        raise ValueError(f"A span of {span} exceeds the {MAX_SPAN} that can be summed exactly.")
     lowest_place = math.ceil(math.log2(bound)) - 3 * _DIGIT_BITS
     places = [2.0 ** (lowest_place + index * _DIGIT_BITS) for index in range(3)]
     pairs = list(combinations_with_replacement(range(3), 2))
