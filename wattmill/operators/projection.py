@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 
     Catalyst copies a projected expression into every later filter that mentions it. It cannot
     do so across a generator, and exploding a single element adds no rows.
     """
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def findings(

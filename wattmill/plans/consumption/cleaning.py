@@ -9,7 +9,7 @@ from wattmill.functions.numeric import percent
 from wattmill.functions.rules import first_match
 from wattmill.functions.times import DAY, HOUR, parse_time
 from wattmill.operators.neighbours import fill_from_neighbours
-from wattmill.operators.projection import stack, with_parsed
+from wattmill.operators.projection import stack, with_costly
 
 # No site draws this much; sensors report their error codes as negative values.
 OUTLIER_MW = 10
@@ -36,7 +36,7 @@ def _has_key() -> Column:
 
 
 def _with_time(raw: DataFrame) -> DataFrame:
-    return with_parsed(raw, "reading_time", parse_time("time_text"))
+    return with_costly(raw, "reading_time", parse_time("time_text"))
 
 
 def usable_readings(raw: DataFrame) -> DataFrame:

@@ -129,7 +129,9 @@ def anomalies_in_context(enriched: DataFrame) -> DataFrame:
         (load < 0.5 * baseline, "Sous-consommation -50%"),
         otherwise="À investiguer",
     )
-    return enriched.where("is_anomaly").select(
+    # Copied into the filter, the z-score's formula would be too long for the JVM to compile.
+    flagged = with_costly(enriched, "_abnormal", F.col("is_anomaly"))
+    return flagged.where("_abnormal").select(
         *SITE_HOUR,
         "site_type",
         load,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattmill.functions.csv_text import RANGED_TYPES, is_well_written, split_fields, typed_value_sql
 from wattmill.functions.rules import first_match
 from wattmill.operators.ordering import last_per_key
-from wattmill.operators.projection import with_parsed
+from wattmill.operators.projection import with_costly
 from wattmill.sources.tables import column_types, read_table
 
 # The fields of each feed, in file order. A feed is made of all files named `<feed>.csv`.
@@ -79,7 +79,7 @@ def is_data_line() -> Column:
 
 def _split_lines(lines: DataFrame, feed: str) -> DataFrame:
     own_lines = lines.where((F.col("file_name") == f"{feed}.csv") & is_data_line())
-    return with_parsed(own_lines, "fields", split_fields(F.col("line_text")))
+    return with_costly(own_lines, "fields", split_fields(F.col("line_text")))
 
 
 def _is_valid(feed: str) -> Column:

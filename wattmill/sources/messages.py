@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.rules import look_up
 from wattmill.functions.times import parse_zoned_time
-from wattmill.operators.projection import with_parsed
+from wattmill.operators.projection import with_costly
 
 HUB_LINE = ("line_id", "device_kind", "ingested_at", "line_text")
 TIME_FIELD = "Timestamp"
@@ -147,7 +147,7 @@ def decode(lines: DataFrame) -> DataFrame:
     device = look_up("device_kind", {kind: F.col(form.id_field) for kind, form in FORMATS.items()})
     accepted = device.isNotNull() & (device != "") & F.col(TIME_FIELD).isNotNull()
     return (
-        with_parsed(lines, "_message", _whole_object(F.col("line_text"), list(values)))
+        with_costly(lines, "_message", _whole_object(F.col("line_text"), list(values)))
         .withColumns(values)
         .withColumn("accepted", accepted)
         .drop("_message")
