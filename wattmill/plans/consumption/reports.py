@@ -9,7 +9,7 @@ from wattmill.functions.numeric import or_zero, percent, settled
 from wattmill.functions.rules import first_match
 from wattmill.functions.times import HOUR, is_weekend, step_number
 from wattmill.operators.ordering import running_totals, top_rows, with_rank
-from wattmill.operators.projection import findings, stack
+from wattmill.operators.projection import findings, stack, with_costly
 from wattmill.operators.rolling import trailing_sum
 from wattmill.plans.consumption.hourly import SITE_HOUR, with_sites
 from wattmill.plans.market import MarketRules
