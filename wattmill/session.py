@@ -35,6 +35,8 @@ JOB_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Spark's default Parquet type for times has no statistics by which to skip old rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A Python worker holds a batch several times over, in memory that Spark does not manage.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 CONCURRENT_ACTIONS = 8
 
