@@ -39,7 +39,8 @@ def test_the_order_of_letters_gives_unrelated_vectors():
 
 
 def test_held_out_documents_are_identified(spark, sample, documents):
-    found = hypervector_language(spark, sample).where("held_out").join(documents, "doc_id").collect()
+    held_out = hypervector_language(spark, sample).where("held_out")
+    found = held_out.join(documents, "doc_id").collect()
     assert len(found) > 100 and all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == row.lang for row in found]) > 0.97
 
@@ -56,7 +57,8 @@ def test_short_texts_are_identified_and_an_unknown_script_is_not_recognised(spar
 def test_only_texts_without_letters_are_undetermined_however_rows_are_split(odd_documents):
     profiles = LanguageProfiles.learn(odd_documents)
     assert profiles.languages == ("de", "en")
-    assert (profiles.prototypes == LanguageProfiles.learn(odd_documents.coalesce(1)).prototypes).all()
+    in_one_task = LanguageProfiles.learn(odd_documents.coalesce(1))
+    assert (profiles.prototypes == in_one_task.prototypes).all()
     for text, found in odd_documents.select("text", profiles.identify("text")).collect():
         assert (found.lang == "und") == (not any(map(str.isalpha, text or "")))
 

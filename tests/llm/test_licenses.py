@@ -31,7 +31,7 @@ LABELS = {
     ISC.replace("THE AUTHOR", "word " * (MAX_REPLACED_WORDS + 1)): ("", 0.0),
     ISC.removesuffix("SOFTWARE."): ("", 0.0),
     "Released under the MIT License.": ("mit", 1.0),
-    "Is the MIT-license good? mit_license! Submit license; mit licenses; émit license": ("mit", 0.5),
+    "An MIT-license? mit_license! Submit license; mit licenses; émit license": ("mit", 0.5),
     "Licensed under the Apache License, Version 2.0.": ("apache,apache-2.0", 1.0),
     "It is licensed under the GNU General Public License, version 3.": ("gpl,gpl-3.0", 1.0),
     "under the terms of the GNU Lesser General Public License v2.1": ("gpl,lgpl-2.1", 1.0),
@@ -95,5 +95,5 @@ def test_malformed_templates_are_refused(template):
 
 
 def test_the_job_adds_labels_to_those_of_the_phrases(spark, sample):
-    labels = {row[0]: row[1] for row in license_templates(spark, sample)["labels", "score"].collect()}
+    labels = dict(license_templates(spark, sample).select("labels", "score").collect())
     assert labels[""] == 0 and labels["apache,apache-2.0"] == labels["cc-by-nc"] == 1

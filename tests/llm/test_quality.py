@@ -42,8 +42,8 @@ def test_statistics_equal_plain_counts(corpus):
 def test_windows_never_reach_into_the_next_text(spark):
     chance = random.Random(5)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(16))) for _ in range(300)]
-    for text, statistics in numbered(spark, texts).select("text", text_statistics("text")).collect():
-        assert statistics[:8] == plain_statistics(text)
+    for text, found in numbered(spark, texts).select("text", text_statistics("text")).collect():
+        assert found[:8] == plain_statistics(text)
 
 
 def test_without_labels_only_the_base_rules_decide(spark, no_documents):
@@ -65,7 +65,8 @@ def test_odd_labels_and_documents_give_a_verdict_for_every_row(spark, odd_docume
     # One bad row and four good ones, each side with one added; too few for any split.
     assert model.forest.bias == pytest.approx(np.log(5 / 2))
     verdicts = odd_documents.select(model.judge("text")["kept"]).collect()
-    assert len(verdicts) == odd_documents.count() and {kept for (kept,) in verdicts} == {True, False}
+    assert len(verdicts) == odd_documents.count()
+    assert {kept for (kept,) in verdicts} == {True, False}
 
 
 def test_trees_fitted_on_a_bounded_sample_judge_unseen_documents(spark, sample_root):

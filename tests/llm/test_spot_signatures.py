@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import bag, id_text_pairs, least_reachable_ids, numbered, prose
 from tests.support import physical_plan
-from wattmill.llm.spot_signatures import Spots, length_band, likeness, signature_set, similar_classes
+from wattmill.llm.spot_signatures import (
+    Spots,
+    length_band,
+    likeness,
+    signature_set,
+    similar_classes,
+)
 
 
 def plain_signatures(text, spots=Spots()):

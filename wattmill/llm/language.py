@@ -41,8 +41,8 @@ class Hyperspace:
         if dimensions < 192 or dimensions % 64:
             raise ValueError("The dimensions must be a multiple of 64, and at least 192.")
         self.dimensions, self._seed = dimensions, seed
-        characters = np.arange(1 << _LETTER_BITS, dtype="<u4")
-        self._letter_or_space = np.where(np.char.isalpha(characters.view("<U1")), characters, _SPACE)
+        points = np.arange(1 << _LETTER_BITS, dtype="<u4")
+        self._letter_or_space = np.where(np.char.isalpha(points.view("<U1")), points, _SPACE)
 
     def trigrams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Give every trigram of the lowered texts and its text. Other characters are one space."""
@@ -113,7 +113,9 @@ class LanguageProfiles:
     seed: int
 
     @classmethod
-    def learn(cls, docs: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> LanguageProfiles:
+    def learn(
+        cls, docs: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0
+    ) -> LanguageProfiles:
         """Bundle all of `text` by `lang`; no other column is read.
 
         Rows without a language or without a letter teach nothing, and a repeated row counts again.

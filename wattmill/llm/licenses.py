@@ -84,7 +84,7 @@ class _Scanner:
             last_word=pa.array([max(found)[0] if found else None for found in mentions], "int64"),
             base_labels=pa.array(map(sorted, named), labels),
             labels=pa.array(map(sorted, map(set.union, named, accepted)), labels),
-            score=pa.array([1.0 if a else MENTION_SCORE * bool(n) for n, a in zip(named, accepted)]),
+            score=pa.array(map(_score, named, accepted), pa.float64()),
             matches=pa.array(matches, pa.list_(_MATCH)),
         )
 
@@ -117,6 +117,10 @@ class _Scanner:
                         yield text, start, end, label
 
 
+def _score(named: set[str], accepted: set[str]) -> float:
+    return 1.0 if accepted else MENTION_SCORE if named else 0.0
+
+
 def _plain_words(texts: pa.Array) -> Words:
     data, offsets = raw_bytes(texts)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_PLAIN_BYTES))]

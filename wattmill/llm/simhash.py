@@ -162,7 +162,9 @@ def _tiled(keyed: DataFrame, lot_size: int) -> DataFrame:
     )
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _whole_buckets(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut sorted batches at the edges of buckets, and give the offsets of the buckets."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
