@@ -1,17 +1,11 @@
-"""Label validation needs meters whose true state is known, and the tables have none.
-
-This plants three kinds of fault in the load curves, by a hash of the meter, and hands the altered
-table and its labels to the library. Every meter and reading takes part.
-"""
+"""Three kinds of meter fault, made up for the tests and planted by a hash of the meter."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.rules import look_up
-from wattmill.plans.grid.validation import validate_on_labels
-from wattmill.sources.tables import read_tables
 
 # The share of its true consumption that a meter with each fault records.
 RECORDED_SHARE = {"FRAUD_ACTIVE": 0.15, "ZERO_CONSUMPTION": 0.0, "METER_FAULTY": 0.7}
@@ -36,9 +30,3 @@ def plant_faults(curves: DataFrame) -> DataFrame:
             "voltage_avg_v": F.col("voltage_avg_v") + swing * F.sin(F.unix_date("reading_date")),
         }
     )
-
-
-def fraud_label_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    curves, meters = read_tables(spark, sf_dir, "load_curves", "meters")
-    labels = meters.select("meter_id", planted_label().alias("label"))
-    return validate_on_labels(plant_faults(curves), meters, labels)
