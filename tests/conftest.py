@@ -2,12 +2,14 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.rough_data import write_empty_copy, write_rough_copy
-from wattmill.session import build_session
+from wattmill.session import build_session, shared_folder
 from wattmill.sources.lakehouse import Lakehouse
 
 
@@ -27,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,3 +61,33 @@ def empty_sample(small_sample, tmp_path_factory):
 @pytest.fixture
 def lakehouse(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def outcomes(spark):
+    """Hold the outcomes of cases that ran side by side, and set up what their threads share."""
+    shared_folder(spark)
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    return {}
+
+
+@pytest.fixture
+def side_by_side(spark, request, outcomes):
+    """Check all selected cases of a parametrised test at once, and report this one's outcome.
+
+    Small jobs mostly wait for planning, so several at a time take hardly longer than one. Each
+    case gets a session of its own, and its parameters by name.
+    """
+
+    def run(check):
+        if request.node not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                for case in cases:
+                    outcomes[case] = pool.submit(in_own_session, check, case.callspec.params)
+        outcomes.pop(request.node).result()
+
+    def in_own_session(check, parameters):
+        check(spark.newSession(), **parameters)
+
+    return run

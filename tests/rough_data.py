@@ -22,9 +22,16 @@ NEVER_NULL = {
     "interventions": {"meter_id"},
     "substations": {"substation_id"},
     "substation_measures": {"substation_id", "reading_date"},
+    "flex_assets": {"asset_id", "asset_kind"},
+    "meter_labels": {"meter_id"},
+    "meter_readings": {"reading_id", "meter_id", "reading_date"},
+    "substation_outflows": {"reading_id", "substation_id", "reading_date"},
     "device_events": {"event_id", "device_kind", "device_id", "event_time", "ingested_at"},
 }
-UNIQUE_FIRST_COLUMN = {"sites", "meters", "substations", "device_events"}
+UNIQUE_FIRST_COLUMN = {
+    *("sites", "flex_assets", "meters", "meter_labels", "meter_readings"),
+    *("substations", "substation_outflows", "device_events"),
+}
 STREAMED = {"site_readings", "device_events", "landing_lines"}
 ODD_TEXTS = [
     *("", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf"),

@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 
@@ -17,9 +18,13 @@ DUCKDB_TYPES = {
 }
 
 
-@cache
 def database(data_dir):
-    """Open DuckDB with a view on each source table."""
+    """Open DuckDB, once per thread, with a view on each source table."""
+    return _database(data_dir, threading.get_ident())
+
+
+@cache
+def _database(data_dir, thread):
     connection = duckdb.connect()
     for name in SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")

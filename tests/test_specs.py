@@ -11,12 +11,20 @@ STATED = [name for name in JOBS if has_spec(name)]
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample", "rough_sample", "empty_sample"])
-def test_job_agrees_with_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_spec(JOBS[name](spark, data_dir), data_dir, name)
+def test_job_agrees_with_its_sql(side_by_side, sample, rough_sample, empty_sample, tables, name):
+    folders = {"sample": sample, "rough_sample": rough_sample, "empty_sample": empty_sample}
+
+    def check(spark, tables, name):
+        assert_matches_spec(JOBS[name](spark, folders[tables]), folders[tables], name)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_other_jobs_accept_empty_tables(spark, empty_sample, name):
+def test_other_jobs_accept_empty_tables(side_by_side, empty_sample, name):
     fixed_rows = {"grid_loss_study_run": 3, "meter_detection_rate": 1}
-    assert len(JOBS[name](spark, empty_sample).collect()) == fixed_rows.get(name, 0)
+
+    def check(spark, name):
+        assert len(JOBS[name](spark, empty_sample).collect()) == fixed_rows.get(name, 0)
+
+    side_by_side(check)

@@ -26,6 +26,13 @@ class Folder:
         """Tell whether anything lies at this location."""
         return self._file_system.exists(self._path)
 
+    def file_version(self) -> tuple[int, int] | None:
+        """Give size and time of change if a single file lies at this location, else None."""
+        if not self._file_system.isFile(self._path):
+            return None
+        status = self._file_system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def is_committed(self) -> bool:
         """Tell whether a Spark write into this folder has run to its end."""
         return self.child("_SUCCESS").exists()
@@ -54,8 +61,16 @@ class Folder:
         """Make an empty file at this location."""
         self._file_system.create(self._path).close()
 
+    def remove(self) -> None:
+        """Delete this folder with its content. Only its maker may do so."""
+        self._file_system.delete(self._path, True)
+
     def move_into(self, target: Folder) -> None:
         """Move this folder below `target`, keeping its name."""
-        self._file_system.mkdirs(target._path)
-        if not self._file_system.rename(self._path, target.child(self._path.getName())._path):
-            raise OSError(f"Could not move {self.location} into {target.location}.")
+        self.move_to(target.child(self._path.getName()))
+
+    def move_to(self, target: Folder) -> None:
+        """Give this folder a new location, which must be free."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.location} to {target.location}.")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattmill.functions.numeric import settled
 from wattmill.operators.projection import stack
 from wattmill.operators.repeats import without_keys
 from wattmill.session import materialize, new_run_folder, prepare_session, run_together
@@ -17,7 +18,7 @@ from wattmill.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-PARTITION_DAY = "partition_day"
+PARTITION_DAY, PARTITION_HOUR = "partition_day", "partition_hour"
 # What Spark calls the partition of the rows without a day.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -54,20 +55,24 @@ class Lakehouse:
         """Read a table, refusing one that is missing or was left half written."""
         if not self.exists(table):
             raise FileNotFoundError(f"No complete table {table} in {self.root.location}.")
-        return self._scan(table).drop(PARTITION_DAY)
+        return self._scan(table).drop(PARTITION_DAY, PARTITION_HOUR)
 
-    def read_days(self, table: str, days: Iterable[str], like: DataFrame) -> DataFrame:
-        """Read some days of a table that is partitioned by day and has the columns of `like`.
+    def read_days(
+        self, table: str, days: Iterable[str], like: DataFrame | None = None
+    ) -> DataFrame:
+        """Read some days of a table that is partitioned by day.
 
         No other day is even listed, so the cost does not grow with the age of the table. Days
-        that are not stored give no rows, and rows left by a stopped write are included.
+        that are not stored give no rows, and rows left by a stopped write are included. Given the
+        columns, as those of `like`, the table need not exist yet.
         """
         folder = self.folder(table)
         wanted = {f"{PARTITION_DAY}={day}" for day in days}
         stored = [f"{folder.location}/{name}" for name in folder.names() if name in wanted]
         if not stored:
-            return like.limit(0)
-        return self.spark.read.schema(like.schema).load(stored, "parquet", basePath=folder.location)
+            return (self.read(table) if like is None else like).limit(0)
+        schema = None if like is None else like.schema
+        return self.spark.read.load(stored, "parquet", schema, basePath=folder.location)
 
     def replace(self, table: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
         """Create or replace a table and return its stored content.
@@ -79,14 +84,30 @@ class Lakehouse:
 
     def replace_days(self, table: str, rows: DataFrame, by_day: str) -> DataFrame:
         """Add or replace the days that occur in `rows`, keep all others and return the table."""
-        self._write(table, with_partition_day(rows, by_day), "overwrite", overwrite="dynamic")
-        # Spark leaves no mark of its own after this kind of write.
-        self.folder(table).mark_committed()
+        self.rewrite_days(table, rows, by_day)
         return self.read(table)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Replace independent tables side by side and return their stored contents in order."""
-        writes = [partial(self.replace, table, rows) for table, rows in tables.items()]
+    def rewrite_days(
+        self, table: str, rows: DataFrame, by_day: str, also: Sequence[str] = ()
+    ) -> None:
+        """Add or replace the days that occur in `rows`, and empty those of `also` that do not."""
+        rows, folder = with_partition_day(rows, by_day), self.folder(table)
+        self._write(table, rows, "overwrite", overwrite="dynamic")
+        for day in set(also) - set(partition_days(rows)) if also else ():
+            if (emptied := folder.child(f"{PARTITION_DAY}={day}")).exists():
+                rows.drop(PARTITION_DAY).limit(0).write.parquet(emptied.location, "overwrite")
+        # Spark leaves no mark of its own after this kind of write.
+        folder.mark_committed()
+
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], by_day: Mapping[str, str] | None = None
+    ) -> list[DataFrame]:
+        """Replace independent tables side by side and return their stored contents in order.
+
+        `by_day` names the column to partition by, for those tables that have one.
+        """
+        by_day = by_day or {}
+        writes = [partial(self.replace, name, tables[name], by_day.get(name)) for name in tables]
         return run_together(self.spark, writes)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -114,6 +135,24 @@ class Lakehouse:
         self.append(table, rows)
         return self.read(table)
 
+    def append_and_compare(
+        self, table: str, rows: DataFrame, keys: Sequence[str], by_day: str
+    ) -> DataFrame:
+        """Do as `append_new`, and report how many stored rows differ from those now offered.
+
+        An appended row is never revised, even if late input has changed it. From the second run
+        on, `audit.<name>_outdated` counts such rows.
+        """
+        if self.exists(table):
+            rows = materialize(with_partition_day(rows, by_day))
+            stored = self.read_days(table, partition_days(rows), like=rows)
+            values = [settled(name, 6) if kind == "double" else name for name, kind in rows.dtypes]
+            versions = stack([rows, stored]).select(*keys, F.xxhash64(*values).alias("version"))
+            differing = (F.min("version") != F.max("version")).alias("differs")
+            outdated = versions.groupBy(*keys).agg(differing).select(F.count_if("differs"))
+            self.report(f"{table.partition('.')[2]}_outdated", outdated.toDF("outdated_rows"))
+        return self.append_new(table, rows, keys, by_day)
+
     def report(self, name: str, figures: DataFrame) -> Row:
         """Keep one row of figures about a run in `audit.<name>`, log it and return it."""
         row = self.replace(f"audit.{name}", figures).first()
@@ -150,19 +189,20 @@ class Lakehouse:
         return reader.parquet(self.folder(table).location)
 
     def _write(self, table: str, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
-        """Write `rows`, in one subfolder per `partition_day` if they have that column."""
+        """Write `rows`, in subfolders by `partition_day` and `partition_hour` if they have them."""
         folder = self.folder(table)
         self._schemas[table] = rows.schema
-        if PARTITION_DAY not in rows.columns:
+        levels = [column for column in (PARTITION_DAY, PARTITION_HOUR) if column in rows.columns]
+        if not levels:
             rows.write.parquet(folder.location, mode)
             return
         # Rebalancing merges small days into few files and splits a crowded day over many tasks.
-        writer = rows.hint("rebalance", PARTITION_DAY).write.partitionBy(PARTITION_DAY)
+        writer = rows.hint("rebalance", *levels).write.partitionBy(*levels)
         writer.option("partitionOverwriteMode", overwrite).parquet(folder.location, mode)
         if not folder.names(PARTITION_DAY):
             # A partitioned write of no rows leaves no file, and with it no schema for readers.
-            undated = folder.child(f"{PARTITION_DAY}={_UNDATED}")
-            rows.drop(PARTITION_DAY).limit(0).write.parquet(undated.location)
+            undated = folder.child("/".join(f"{level}={_UNDATED}" for level in levels))
+            rows.drop(*levels).limit(0).write.parquet(undated.location)
 
 
 def with_partition_day(rows: DataFrame, by_day: str | None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattmill.session import prepare_session
+from wattmill.sources.files import Folder
 
 SCHEMAS = {
     "site_readings": """site_id string, time_text string, consumption_mw double,
@@ -16,6 +17,8 @@ SCHEMAS = {
     "market_prices": "quoted_at timestamp, price_eur_mwh double, volume_mwh int, market string",
     "weather_hours": """observed_at timestamp, temperature_c double, humidity_pct double,
         wind_speed_ms double, cloud_cover_pct double""",
+    "flex_assets": """asset_id string, asset_kind string, site_id string, capacity_mwh double,
+        rated_power_mw double, efficiency_pct double, max_cut_hours int""",
     "load_curves": """meter_id string, reading_date date, consumption_kwh double,
         max_power_kw double, voltage_avg_v double, reactive_power_kvar double""",
     "meters": """meter_id string, substation_id string, client_type string,
@@ -27,6 +30,11 @@ SCHEMAS = {
     "substation_measures": """substation_id string, reading_date date,
         energy_injected_kwh double, energy_delivered_kwh double, loss_kwh double,
         loss_pct double, max_load_pct double, voltage_deviation_pct double""",
+    "meter_labels": "meter_id string, true_label string",
+    "meter_readings": """reading_id bigint, meter_id string, reading_date date,
+        consumption_kwh double""",
+    "substation_outflows": """reading_id bigint, substation_id string, reading_date date,
+        delivered_kwh double""",
     "device_events": """event_id bigint, device_kind string, device_id string, plant_name string,
         event_time timestamp, ingested_at timestamp, anomaly string, zone_name string,
         capacity_kw int, power_kw double, wind_speed_ms double, ambient_temp_c double,
@@ -60,21 +68,29 @@ def _nan_as_null(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table under its declared schema, with times as UTC and NaN as null."""
-    prepare_session(spark)
-    return _nan_as_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, where: Column | None = None
+) -> DataFrame:
+    """Read a source table under its declared schema, with times as UTC and NaN as null.
+
+    Turning NaN into null hides later filters on measures from the Parquet reader. A condition given
+    as `where` reaches it, and skips row groups. It must not select rows for a missing measure.
+    """
+    stored = prepare_session(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _nan_as_null(stored) if where is None else _nan_as_null(stored.where(where)).where(where)
 
 
 def watch_table(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of a source table as they appear in the folder `inbox`."""
+    """Stream the Parquet files of a source table as they appear in `inbox`, or that one file."""
     prepare_session(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _nan_as_null(reader.parquet(inbox))
+    # A stream takes a folder or a pattern, so a single file is named by a pattern.
+    location = f"{inbox[:-1]}[{inbox[-1]}]" if Folder(spark, inbox).file_version() else inbox
+    return _nan_as_null(reader.parquet(location))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
