@@ -45,6 +45,13 @@ def test_zoned_times_become_utc(spark):
         "2025-03-18T13:00:00Z": datetime(2025, 3, 18, 13),
         "2025-03-18T13:00:00.123456789+01:30": datetime(2025, 3, 18, 11, 30, 0, 123456),
         "2025-03-18T23:00:00.5-0200": datetime(2025, 3, 19, 1, 0, 0, 500000),
+        "2025-03-18T13:00:00,5Z": datetime(2025, 3, 18, 13, 0, 0, 500000),
+        "20250318T130507.25-0100": datetime(2025, 3, 18, 14, 5, 7, 250000),
+        **dict.fromkeys(
+            ["2025-03-18T13:00Z", "2025-03-18T15+02", "20250318T130000Z", "20250318T1400+01"],
+            datetime(2025, 3, 18, 13),
+        ),
+        **dict.fromkeys(["2025-03-18T130000Z", "20250318T13:00Z", "2025-03-18T13:Z"]),
         **dict.fromkeys(["2025-03-18T13:00:00", "2025-03-32T13:00:00Z", "2025-03-18T13:00:00+25"]),
     }
     assert evaluate(spark, times.parse_zoned_time, expected) == expected

@@ -50,9 +50,21 @@ def parse_day(text: Column | str) -> Column:
 
 
 def parse_zoned_time(text: Column | str) -> Column:
-    """Read an ISO 8601 time that ends in `Z` or an offset, else null."""
+    """Read an ISO 8601 time of a calendar date that ends in `Z` or an offset, else null.
+
+    Both the extended and the basic form count, with or without minutes and seconds, and with a
+    point or a comma before the fraction of a second.
+    """
     text = as_column(text)
-    return F.when(_fits(text, rf"{ISO_DAY}T{CLOCK}(?:\.\d+)?{ZONE}"), text).try_cast("timestamp")
+
+    def spelled_out(dash: str, colon: str) -> Column:
+        day = rf"(?!0000)(\d{{4}}){dash}(\d\d){dash}(\d\d)"
+        pattern = rf"{day}T(\d\d)(?:{colon}(\d\d)(?:{colon}(\d\d)(?:[.,](\d+))?)?)?({ZONE})"
+        with_gaps = F.regexp_replace(text, pattern, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+        return F.when(_fits(text, pattern), F.regexp_replace(with_gaps, ":(?=[:.])", ":00"))
+
+    usual = F.when(_fits(text, rf"{ISO_DAY}T{CLOCK}(?:\.\d+)?{ZONE}"), text)
+    return F.coalesce(usual, spelled_out("-", ":"), spelled_out("", "")).try_cast("timestamp")
 
 
 def _micros(length: timedelta) -> int:

@@ -22,10 +22,11 @@ class RunningAggregate(StreamJob):
 
     output_mode = "update"
     keys: tuple[str, ...]
+    by_day: str | None = None
 
     def __init__(self, lakehouse: Lakehouse):
         super().__init__(lakehouse)
-        self.table = UpsertTable(lakehouse, f"gold.{self.name}", self.keys)
+        self.table = UpsertTable(lakehouse, f"gold.{self.name}", self.keys, self.by_day)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(batch, batch_id)
@@ -37,11 +38,14 @@ class RunningAggregate(StreamJob):
 class WindowedAggregate(RunningAggregate):
     """A running aggregate per interval of event time.
 
-    By default every event counts, however late, and every interval stays in Spark's state. A
-    stream that runs without end should set `horizon`, such as `1 day`: intervals older than
-    that leave the state, stay in the table and are no longer revised.
+    By default every event counts, however late, and every interval stays in Spark's state, which
+    lies on disk. With `horizon`, such as `1 day`, intervals that much older than the newest event
+    time leave the state and are no longer revised; events dropped for that reason are logged. It
+    must exceed the time by which any device's clock may run ahead.
     """
 
+    by_day = "window_start"
+
     def __init__(self, lakehouse: Lakehouse, horizon: str | None = None):
         super().__init__(lakehouse)
         self.horizon = horizon

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.operators.lookups import prefilter
 from wattmill.operators.projection import stack
 from wattmill.operators.repeats import mark_new, only_new
 from wattmill.plans.consumption import cleaning
 from wattmill.session import materialize
 from wattmill.sources import messages
-from wattmill.sources.lakehouse import Lakehouse, partition_days, with_partition_day
+from wattmill.sources.lakehouse import PARTITION_DAY, PARTITION_HOUR, Lakehouse, with_partition_day
 from wattmill.sources.tables import SCHEMAS, column_types
 from wattmill.streaming.job import StreamJob
 from wattmill.streaming.sinks import AppendTable, write_all
@@ -119,8 +120,8 @@ class UniqueReadings(StreamJob):
     """Clean site readings, each stored once however often and late it is sent.
 
     Remembering every reading in Spark's state would grow without end, and a watermark would let
-    late repeats through. The table itself is the memory: a batch is checked against just the
-    days that it touches.
+    late repeats through. The table itself is the memory: a batch opens just the hours that it
+    touches, and of these only the readings of its own sites and instants are shuffled.
     """
 
     name = "unique_readings"
@@ -129,11 +130,20 @@ class UniqueReadings(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = cleaning.usable_readings(stream).select(*cleaning.CLEAN_COLUMNS)
-        return with_partition_day(readings, "reading_time")
+        dated = with_partition_day(readings, "reading_time")
+        return dated.withColumn(PARTITION_HOUR, F.hour("reading_time"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.lakehouse.read_days(self.table, partition_days(batch), like=batch)
-        self.lakehouse.append(self.table, only_new(mark_new(batch, known)))
+        self.lakehouse.append(self.table, only_new(mark_new(batch, self.possible_repeats(batch))))
+
+    def possible_repeats(self, batch: DataFrame) -> DataFrame:
+        """Give the stored readings against which a batch must be checked."""
+        hour = F.concat_ws(" ", PARTITION_DAY, PARTITION_HOUR)
+        hours = [name for (name,) in batch.select(hour).distinct().collect()]
+        days = {name.split()[0] for name in hours}
+        stored = self.lakehouse.read_days(self.table, days, like=batch).where(hour.isin(hours))
+        instant = F.xxhash64("site_id", "reading_time").alias("at")
+        return prefilter(stored.select("*", instant), batch.select(instant), "at").drop("at")
 
     def result(self) -> DataFrame:
         return self.lakehouse.read(self.table)

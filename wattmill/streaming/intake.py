@@ -1,16 +1,26 @@
-"""The ways in which a source table reaches a streaming job: read in place, or replayed."""
+"""How source tables reach a streaming job.
+
+A file stream, whose checkpoint records the files taken, finds the new files of the tables. The
+columns that the job needs are cut into deliveries in order of receipt, and the job takes one
+delivery per micro-batch. This is the same for any number of files, on a first run or a later one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmill.operators.projection import stack
 from wattmill.session import default_settings, task_count
 from wattmill.sources.files import Folder
 from wattmill.sources.tables import read_table, table_path, watch_table
-from wattmill.streaming.job import StreamJob
+from wattmill.streaming.job import StreamJob, trigger
+
+log = logging.getLogger(__name__)
 
 DELIVERIES = 3
 MIN_FILE_ROWS = 20_000
@@ -21,6 +31,12 @@ _ARRIVAL = {
     "site_readings": "_metadata.row_index",
 }
 _DELIVERY = "delivery"
+Preparation = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """Leave a table as it is."""
+    return rows
 
 
 def consume(
@@ -28,73 +44,109 @@ def consume(
     data_dir: str,
     table: str,
     every: str | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    prepare: Preparation = unchanged,
 ) -> DataFrame:
-    """Stream a source table through `prepare` and `job`, and return the job's result.
-
-    A table of many files is read where it lies, and a later run takes just the files added since.
-    With `every`, such as `30 seconds`, the job keeps looking for new files until it is stopped.
-
-    A table of too few files to form batches is replayed instead, and so is any table for a job
-    that needs its rows in order of receipt, since stored files need not be in that order.
-    """
-    spark, replayed = job.lakehouse.spark, _replay_folder(job).exists()
-    if every and replayed:
-        raise ValueError(f"The tables of {job.name} hold a replay; follow into a new folder.")
-    stored = read_table(spark, data_dir, table)
-    all_at_once = every or job.needs_receipt_order
-    files_per_batch = None if all_at_once else len(stored.inputFiles()) // DELIVERIES
-    # A job goes on in the way in which it began, or it would meet the same rows again.
-    if replayed or not (every or files_per_batch or job.checkpoint.exists()):
-        return replay(prepare(stored), F.expr(_ARRIVAL[table]), job)
-
-    stream = watch_table(spark, table_path(data_dir, table), table, files_per_batch)
-    job.start(prepare(stream), every).awaitTermination()
+    """Take the new files of one table, as `take_files` does, and return the job's result."""
+    take_files(job, data_dir, {table: prepare}, every)
     return job.result()
 
 
-def replay(
-    rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Run stored rows through a streaming job in the order of `arrival` and return its result.
+def take_files(
+    job: StreamJob, data_dir: str, tables: Mapping[str, Preparation], every: str | None = None
+) -> None:
+    """Stream the files that `job` has not yet taken through their table's preparation and `job`.
 
-    The rows are cut into `deliveries`. One after the other is moved into the folder that the
-    stream watches, and for each the job is resumed from its checkpoint. A stopped replay goes on
-    with the deliveries that are left; a finished one is not repeated.
+    Each delivery holds a part of every table. With `every`, such as `30 seconds`, the job keeps
+    looking for new files until it is stopped.
     """
-    folder = _replay_folder(job)
-    waiting, inbox = folder.child("waiting"), folder.child("inbox")
-    needed = rows.select(*job.inputs)
-    if not waiting.is_committed():
-        timed = rows.select(*job.inputs, arrival.alias(_DELIVERY))
-        _cut_into_deliveries(timed, waiting, deliveries)
+    spark, folder = job.lakehouse.spark, _intake_folder(job)
+
+    def arrivals(read: Callable[[str], DataFrame]) -> DataFrame:
+        parts = []
+        for table, prepare in tables.items():
+            rows = prepare(read(table))
+            needed = [column for column in job.inputs if column in rows.columns]
+            parts.append(rows.select(*needed, F.expr(_ARRIVAL[table]).alias(f"_{table}")))
+        return stack(parts)
+
+    def hand_over(new_rows: DataFrame, number: int) -> None:
+        replay(new_rows, job, 1 if every else DELIVERIES, f"arrival-{number}")
+
+    _refuse_other_sources(folder, [Folder(spark, table_path(data_dir, name)) for name in tables])
+    stream = arrivals(lambda table: watch_table(spark, table_path(data_dir, table), table))
+    writer = stream.writeStream.foreachBatch(hand_over).trigger(**trigger(every))
+    writer.start(checkpointLocation=folder.child("files").location).awaitTermination()
+    if not job.checkpoint.exists():
+        # No file has come so far, but the job's tables should exist.
+        replay(arrivals(lambda table: read_table(spark, data_dir, table)).limit(0), job, 1, "start")
+    if not every:
+        job.finish()
+
+
+def replay(rows: DataFrame, job: StreamJob, deliveries: int, name: str) -> None:
+    """Run rows through a job, in the order given by their columns other than the job's inputs.
+
+    One delivery after the other is moved into the folder that the job watches, and for each the
+    job is resumed from its checkpoint. A stopped replay goes on with the deliveries that are left,
+    and a finished one of the same `name` is not repeated.
+    """
+    folder = _intake_folder(job)
+    waiting, inbox = folder.child(f"waiting/{name}"), folder.child("inbox")
+    needed, handed_over = rows.select(*job.inputs), inbox.child(name)
+    resumed = waiting.is_committed()
+    if not resumed:
+        _cut_into_deliveries(rows, job.inputs, waiting, deliveries)
     if not inbox.exists() and not waiting.names(_DELIVERY):
         needed.limit(0).write.parquet(waiting.child(f"{_DELIVERY}=0").location)
 
     def drain() -> None:
-        reader = rows.sparkSession.readStream.schema(needed.schema)
-        job.start(reader.parquet(inbox.location, recursiveFileLookup=True)).awaitTermination()
-
-    if inbox.exists():
+        reader = job.lakehouse.spark.readStream.schema(needed.schema)
+        query = job.start(reader.parquet(inbox.location, recursiveFileLookup=True))
+        query.awaitTermination()
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            log.warning("%s dropped %d updates to intervals beyond its horizon", job.name, dropped)
+
+    if handed_over.exists():
         drain()
     for number in waiting.partition_numbers(_DELIVERY):
-        waiting.child(f"{_DELIVERY}={number}").move_into(inbox)
+        waiting.child(f"{_DELIVERY}={number}").move_into(handed_over)
         drain()
-    job.finish()
-    return job.result()
-
-
-def _replay_folder(job: StreamJob) -> Folder:
-    return job.lakehouse.folder(f"replays.{job.name}")
-
-
-def _cut_into_deliveries(timed: DataFrame, target: Folder, count: int) -> None:
-    spark = timed.sparkSession
-    first, last, size = timed.agg(F.min(_DELIVERY), F.max(_DELIVERY), F.count("*")).first()
-    progress = (F.col(_DELIVERY).cast("double") - first) / (F.lit(last).cast("double") - first + 1)
-    # Every task should find a file of its own in each delivery.
-    rows_per_file = max(MIN_FILE_ROWS, size // (count * task_count(spark)))
-    writer = timed.withColumn(_DELIVERY, F.floor(progress * count)).write.partitionBy(_DELIVERY)
+    if not resumed:
+        # These are the copies that this very call has made, and the job has committed them all.
+        handed_over.remove()
+
+
+def _intake_folder(job: StreamJob) -> Folder:
+    return job.lakehouse.folder(f"intake.{job.name}")
+
+
+def _refuse_other_sources(intake: Folder, sources: list[Folder]) -> None:
+    """Files are known by their path: a moved one would count twice, a rewritten one not at all."""
+    identity = repr([(source.uri(), source.file_version()) for source in sources])
+    mark = f"source-{hashlib.sha256(identity.encode()).hexdigest()}"
+    if intake.names("source-") not in ([], [mark]):
+        raise ValueError(
+            f"The source of {intake.location} has been moved or rewritten. Add new rows as further "
+            "files to the folder of a table, or start again in a new output folder."
+        )
+    intake.child(mark).touch()
+
+
+def _cut_into_deliveries(rows: DataFrame, kept: Sequence[str], target: Folder, count: int) -> None:
+    spark, delivery, options = rows.sparkSession, F.lit(0), {}
+    if count > 1:
+        orders = [F.col(name).cast("double") for name in rows.columns if name not in kept]
+        extremes = [F.array(F.min(order), F.max(order)) for order in orders]
+        size, *spans = rows.agg(F.count("*"), *extremes).first()
+        progress = [
+            (order - first) / (F.lit(last).cast("double") - first + 1)
+            for order, (first, last) in zip(orders, spans)
+        ]
+        delivery = F.floor(F.coalesce(*progress) * count)
+        # Every task should find a file of its own in each delivery.
+        options = {"maxRecordsPerFile": max(MIN_FILE_ROWS, size // (count * task_count(spark)))}
+    writer = rows.select(*kept, delivery.alias(_DELIVERY)).write.partitionBy(_DELIVERY)
     # With a file open for each delivery, tasks need not sort their rows first.
     with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(count + 1)}):
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(target.location, "overwrite")
+        writer.options(**options).parquet(target.location, "overwrite")

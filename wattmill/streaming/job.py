@@ -10,6 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from wattmill.session import default_settings, task_count
 from wattmill.sources.lakehouse import Lakehouse
 
+# State lies on the executors' disks instead of their heaps, and a batch stores only its changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def trigger(every: str | None) -> dict[str, str | bool]:
+    """Run a stream at an interval such as `30 seconds`, or without one until it is dry."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
 
 class StreamJob(ABC):
     """A streaming transformation of the columns `inputs`, with its tables and its checkpoint."""
@@ -17,7 +31,6 @@ class StreamJob(ABC):
     name: str
     inputs: tuple[str, ...]
     output_mode = "append"
-    needs_receipt_order = False
 
     def __init__(self, lakehouse: Lakehouse):
         self.lakehouse = lakehouse
@@ -41,13 +54,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on `stream`: at an interval such as `30 seconds`, or until it is dry."""
         spark = self.lakehouse.spark
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream.select(*self.inputs))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", self.checkpoint.location)
-            .trigger(**trigger)
+            .trigger(**trigger(every))
         )
-        with default_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(spark))}):
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+        with default_settings(spark, partitions | STATE_DEFAULTS):
             return writer.start()

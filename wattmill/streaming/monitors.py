@@ -12,6 +12,7 @@ import logging
 from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +24,32 @@ from wattmill.operators.ordering import last_per_key
 from wattmill.operators.projection import findings, stack
 from wattmill.plans.telemetry import biogas, wind
 from wattmill.plans.telemetry.events import is_kind
+from wattmill.session import run_together
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.streaming.job import StreamJob
-from wattmill.streaming.sinks import AppendTable, SnapshotTable
+from wattmill.streaming.sinks import BATCH_ID, AppendTable, SnapshotTable, write_all
 
 log = logging.getLogger(__name__)
 
 MAX_DELAY = 10 * MINUTE
 
 
+def is_late(max_delay: timedelta) -> Column:
+    """Select the events that were received more than `max_delay` after their own time."""
+    return F.col("event_time") < F.col("ingested_at") - max_delay
+
+
 @dataclass(frozen=True)
 class Progress:
-    """The newest receipt time that a stream has seen, and how many events came too late."""
+    """The newest receipt time that a stream has seen, and how many events came out of turn.
+
+    A late event took too long to be received. An overtaken one was received in time, but handed
+    to the stream only after much newer ones.
+    """
 
     now_micros: int | None = None
     late_events: int = 0
+    overtaken_events: int = 0
 
     @property
     def now(self) -> Column:
@@ -65,12 +77,18 @@ class StreamClock:
         """Give the progress after the newest stored micro-batch."""
         return self.before(self._table.next_batch_id())
 
-    def advance(self, batch: DataFrame, batch_id: int, late: Column) -> Progress:
-        """Store and return the progress after a micro-batch, counting its `late` events."""
+    def advance(self, batch: DataFrame, batch_id: int, max_delay: timedelta | None) -> Progress:
+        """Store and return the progress after a micro-batch; without `max_delay` none is late."""
         start = self.before(batch_id)
         newest = F.unix_micros(F.greatest(F.max("ingested_at"), start.now))
+        late = overtaken = F.lit(False)
+        if max_delay is not None:
+            late = is_late(max_delay)
+            overtaken = ~late & (F.col("event_time") < start.now - max_delay)
         figures = batch.agg(
-            newest.alias("now_micros"), (F.count_if(late) + start.late_events).alias("late_events")
+            newest.alias("now_micros"),
+            (F.count_if(late) + start.late_events).alias("late_events"),
+            (F.count_if(overtaken) + start.overtaken_events).alias("overtaken_events"),
         )
         self._latest = Progress(*self._table.write(figures, batch_id).first())
         self._next_batch = batch_id + 1
@@ -81,7 +99,8 @@ class TurbineBoard(StreamJob):
     """The health of all turbines heard from in the last half hour.
 
     Every step of the clock changes every turbine's figures, so each micro-batch states the whole
-    board anew. Turbines whose events have all aged out thereby leave it.
+    board anew. Turbines whose events have all aged out thereby leave it. Each event is stored once,
+    and only the batches that still hold a recent event are read.
     """
 
     name = "turbine_board"
@@ -91,16 +110,23 @@ class TurbineBoard(StreamJob):
         super().__init__(lakehouse)
         self.period = period
         self.clock = StreamClock(lakehouse, self.name)
-        self.recent = SnapshotTable(lakehouse, f"state.{self.name}")
+        self.readings = AppendTable(lakehouse, "silver.turbine_readings")
+        self.live_batches = SnapshotTable(lakehouse, f"state.{self.name}")
         self.board = SnapshotTable(lakehouse, f"gold.{self.name}")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        progress = self.clock.advance(batch, batch_id, late=F.lit(False))
         arrived = batch.where(is_kind("wind")).select(*wind.HEALTH_READING)
-        kept = self.recent.read(before=batch_id)
-        known = arrived if kept is None else arrived.unionByName(kept)
+        steps = [
+            partial(self.clock.advance, batch, batch_id, max_delay=None),
+            partial(self.readings.write, arrived, batch_id),
+        ]
+        progress, _ = run_together(batch.sparkSession, steps)
+        listed = self.live_batches.read(before=batch_id)
+        earlier = [] if listed is None else [number for (number,) in listed.collect()]
+        known = self.readings.read_batches([*earlier, batch_id])
         recent = known.where(F.col("event_time") > progress.now - self.period)
-        self.board.write(wind.health_board(self.recent.write(recent, batch_id)), batch_id)
+        still_live = recent.select(BATCH_ID).distinct().toDF("live_batch")
+        write_all({self.board: wind.health_board(recent), self.live_batches: still_live}, batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -112,20 +138,33 @@ class SettlingMonitor(StreamJob):
     An event is punctual if it is received within `max_delay`. All event times before the
     *frontier*, the newest receipt time less that delay, are therefore complete. Rows beyond the
     frontier wait in a pool for the next micro-batch.
+
+    A source may break the order of receipt and hand over punctual events from before the frontier.
+    They count all the same: the findings of their `scope` are withdrawn and worked out again from
+    the stored evidence.
     """
 
-    needs_receipt_order = True
+    scope: tuple[str, ...]
 
     def __init__(self, lakehouse: Lakehouse, max_delay: timedelta = MAX_DELAY):
         super().__init__(lakehouse)
         self.max_delay = max_delay
         self.clock = StreamClock(lakehouse, self.name)
+        self.history = AppendTable(lakehouse, f"silver.{self.name}_evidence")
         self.pool = SnapshotTable(lakehouse, f"state.{self.name}")
         self.reported = AppendTable(lakehouse, f"gold.{self.name}")
 
     @abstractmethod
-    def absorb(self, punctual: DataFrame, waiting: list[DataFrame]) -> DataFrame:
-        """Form the pool from new events and the rows, if any, that were still waiting."""
+    def evidence(self, punctual: DataFrame) -> DataFrame:
+        """Reduce events to the rows from which findings are made."""
+
+    def pooled(self, parts: list[DataFrame]) -> DataFrame:
+        """Form the pool from the evidence of several micro-batches."""
+        return stack(parts)
+
+    @abstractmethod
+    def is_complete(self, frontier: Column) -> Column:
+        """Select the evidence on which findings have been made at `frontier`."""
 
     @abstractmethod
     def findings_before(self, pool: DataFrame, frontier: Column | None) -> DataFrame:
@@ -137,12 +176,18 @@ class SettlingMonitor(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         start = self.clock.before(batch_id)
-        # The clock only matters here if the source hands over events out of receipt order.
-        late = F.col("event_time") < F.greatest("ingested_at", start.now) - self.max_delay
-        progress = self.clock.advance(batch, batch_id, late)
+        punctual = batch.where(~is_late(self.max_delay))
+        steps = [
+            partial(self.clock.advance, batch, batch_id, self.max_delay),
+            partial(self.history.write, self.evidence(punctual), batch_id),
+        ]
+        progress, arrived = run_together(batch.sparkSession, steps)
         earlier = self.pool.read(before=batch_id)
         waiting = [] if earlier is None else [self.still_waiting(earlier, self._frontier(start))]
-        pool = self.pool.write(self.absorb(batch.where(~late), waiting), batch_id)
+        if progress.overtaken_events > start.overtaken_events:
+            overtaken = arrived.where(self.is_complete(self._frontier(start)))
+            waiting = self._reopened(overtaken, *waiting, batch_id)
+        pool = self.pool.write(self.pooled([arrived, *waiting]), batch_id)
         self.reported.write(self.findings_before(pool, self._frontier(progress)), batch_id)
 
     def finish(self) -> None:
@@ -162,6 +207,13 @@ class SettlingMonitor(StreamJob):
     def result(self) -> DataFrame:
         return self.reported.read()
 
+    def _reopened(self, overtaken: DataFrame, waiting: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Withdraw the findings that `overtaken` bears on, and put all their evidence back."""
+        scope = list(self.scope)
+        withdrawn = self.reported.withdraw(overtaken.select(scope).distinct(), batch_id)
+        recalled = self.history.read(before=batch_id).join(withdrawn, scope, "left_semi")
+        return [waiting.join(withdrawn, scope, "left_anti"), recalled]
+
     def _frontier(self, progress: Progress) -> Column:
         return progress.now - self.max_delay
 
@@ -170,20 +222,24 @@ class PhDrops(SettlingMonitor):
     """Sudden falls in pH between a digester's consecutive punctual readings."""
 
     name = "ph_drops"
+    scope = ("device_id",)
     inputs = ("device_kind", "ingested_at", *biogas.PH_READING)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_kind("biogas"))
 
-    def absorb(self, punctual: DataFrame, waiting: list[DataFrame]) -> DataFrame:
-        return stack([punctual.select(*biogas.PH_READING), *waiting])
+    def evidence(self, punctual: DataFrame) -> DataFrame:
+        return punctual.select(*biogas.PH_READING)
+
+    def is_complete(self, frontier: Column) -> Column:
+        return F.col("event_time") < frontier
 
     def findings_before(self, pool: DataFrame, frontier: Column | None) -> DataFrame:
-        complete = pool if frontier is None else pool.where(F.col("event_time") < frontier)
+        complete = pool if frontier is None else pool.where(self.is_complete(frontier))
         return biogas.ph_drops(complete)
 
     def still_waiting(self, pool: DataFrame, frontier: Column) -> DataFrame:
-        complete = F.col("event_time") < frontier
+        complete = self.is_complete(frontier)
         predecessors = last_per_key(pool.where(complete), ["device_id"], ["event_time", "event_id"])
         return pool.where(~complete).unionByName(predecessors)
 
@@ -237,6 +293,7 @@ class ThresholdAlerts(SettlingMonitor):
     """One alert for every complete interval in which a subject breaks a rule."""
 
     name = "threshold_alerts"
+    scope = ("rule_name", "subject", "window_start")
 
     def __init__(
         self,
@@ -249,16 +306,22 @@ class ThresholdAlerts(SettlingMonitor):
         watched = [column for rule in rules for column in (rule.subject, rule.measure)]
         self.inputs = tuple(dict.fromkeys(["device_kind", "event_time", "ingested_at", *watched]))
 
-    def absorb(self, punctual: DataFrame, waiting: list[DataFrame]) -> DataFrame:
+    def evidence(self, punctual: DataFrame) -> DataFrame:
         samples = findings(punctual, "rule_name", {r.name: self._sample(r) for r in self.rules})
+        return self.pooled([samples])
+
+    def pooled(self, parts: list[DataFrame]) -> DataFrame:
         return (
-            stack([samples, *waiting])
-            .groupBy("rule_name", "subject", "window_start", "window_end")
+            stack(parts)
+            .groupBy(*self.scope, "window_end")
             .agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"), F.max("max").alias("max"))
         )
 
+    def is_complete(self, frontier: Column) -> Column:
+        return F.col("window_end") <= frontier
+
     def findings_before(self, pool: DataFrame, frontier: Column | None) -> DataFrame:
-        complete = pool if frontier is None else pool.where(F.col("window_end") <= frontier)
+        complete = pool if frontier is None else pool.where(self.is_complete(frontier))
         statistics = {"max": F.col("max"), "sum": F.col("sum"), "mean": F.col("sum") / F.col("n")}
         measured = look_up("rule_name", {r.name: statistics[r.statistic] for r in self.rules})
         value = settled(measured)
@@ -268,7 +331,7 @@ class ThresholdAlerts(SettlingMonitor):
         )
 
     def still_waiting(self, pool: DataFrame, frontier: Column) -> DataFrame:
-        return pool.where(F.col("window_end") > frontier)
+        return pool.where(~self.is_complete(frontier))
 
     @staticmethod
     def _sample(rule: AlertRule) -> tuple[Column, dict[str, Column]]:

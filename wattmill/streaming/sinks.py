@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from wattmill.operators.ordering import last_per_key
 from wattmill.operators.repeats import without_keys
 from wattmill.session import materialize, run_together
 from wattmill.sources.files import Folder
-from wattmill.sources.lakehouse import Lakehouse
+from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, partition_days, with_partition_day
 
 BATCH_ID = "batch_id"
 # For how many further batches a superseded one stays, so that a slow reader can finish.
@@ -69,6 +69,24 @@ class BatchTable(ABC):
 class AppendTable(BatchTable):
     """A table to which every micro-batch adds rows, in the subfolder `batch_id=<n>`."""
 
+    def __init__(self, lakehouse: Lakehouse, table: str):
+        super().__init__(lakehouse, table)
+        self._withdrawals = partial(AppendTable, lakehouse, f"{table}_withdrawn")
+
+    def adopt(self, written: Folder, batch_id: int) -> None:
+        """Move a folder of Parquet files here as one micro-batch, unless that is stored."""
+        if not self._batch_folder(batch_id).exists():
+            written.mark_committed()
+            written.move_to(self._batch_folder(batch_id))
+
+    def withdraw(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Hide the rows of earlier batches that agree with a row of `keys`; return those keys."""
+        return self._withdrawals().write(keys, batch_id)
+
+    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """Read the rows of some batches, each with its `batch_id`."""
+        return self._scan(batch_ids).withColumn(BATCH_ID, _batch_of_file())
+
     def _batch_folder(self, batch_id: int) -> Folder:
         return self._folder.child(f"{BATCH_ID}={batch_id}")
 
@@ -80,7 +98,13 @@ class AppendTable(BatchTable):
         return written
 
     def _content(self, batch_ids: list[int]) -> DataFrame:
-        return self._scan(batch_ids)
+        withdrawals = self._withdrawals()
+        withdrawing = [known for known in withdrawals._completed() if known <= batch_ids[-1]]
+        if not withdrawing:
+            return self._scan(batch_ids)
+        rows, keys = self.read_batches(batch_ids), withdrawals.read_batches(withdrawing)
+        agree = [rows[key].eqNullSafe(keys[key]) for key in keys.columns if key != BATCH_ID]
+        return rows.join(keys, [*agree, rows[BATCH_ID] < keys[BATCH_ID]], "anti").drop(BATCH_ID)
 
 
 class RevisedTable(BatchTable):
@@ -118,31 +142,68 @@ class UpsertTable(RevisedTable):
     """A table in which every micro-batch inserts or replaces the rows of some keys.
 
     A batch stores only its changes, and readers take the newest row of each key. Every
-    `full_every` batches the whole table is stored instead, which bounds what a reader merges.
+    `full_every` batches the changes are folded into one batch, which bounds what a reader merges.
+    If the key `by_day` is a time, a fold holds only the days changed since the fold before; that
+    one's days have by then gone to an archive partitioned by day. Otherwise it holds all rows.
     """
 
-    def __init__(self, lakehouse: Lakehouse, table: str, keys: Sequence[str], full_every: int = 50):
+    def __init__(
+        self,
+        lakehouse: Lakehouse,
+        table: str,
+        keys: Sequence[str],
+        by_day: str | None = None,
+        full_every: int = 50,
+    ):
         super().__init__(lakehouse, table, needed=full_every)
-        self._keys = keys
-        self._full_every = full_every
+        self._lakehouse, self._archive = lakehouse, f"{table}/archive"
+        self._keys, self._by_day, self._full_every = list(keys), by_day, full_every
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one micro-batch's new rows, at most one per key."""
-        earlier = self.read(before=batch_id) if batch_id % self._full_every == 0 else None
-        if earlier is not None:
-            rows = materialize(rows)
-            rows = without_keys(earlier, rows, self._keys).unionByName(rows)
-        layout = {"keys": list(self._keys), "full_every": self._full_every}
+        """Store one micro-batch's new rows, at most one per key. A fold returns more rows."""
+        if batch_id % self._full_every == 0:
+            if earlier := [known for known in self._completed() if known < batch_id]:
+                rows = self._fold(materialize(rows), earlier)
+        layout = {"keys": self._keys, "by_day": self._by_day or "", "full_every": self._full_every}
         numbered = rows.select("*", F.lit(batch_id).cast("bigint").alias(BATCH_ID, metadata=layout))
         return super().write(numbered, batch_id).drop(BATCH_ID)
 
     def _content(self, batch_ids: list[int]) -> DataFrame:
-        last_full = batch_ids[-1] - batch_ids[-1] % self._full_every
-        revisions = self._scan([batch_id for batch_id in batch_ids if batch_id >= last_full])
-        if batch_ids[-1] > last_full:
+        recent = self._newest(self._since_fold(batch_ids))
+        if not self._lakehouse.exists(self._archive):
+            return recent
+        return self._revised(self._lakehouse.read(self._archive), recent)
+
+    def _fold(self, rows: DataFrame, earlier: list[int]) -> DataFrame:
+        last_fold, *changes = self._since_fold(earlier)
+        recent = self._revised(self._newest([last_fold, *changes]), rows)
+        if not self._by_day:
+            return recent
+        # The last fold stays readable, and holds its days whole, should this write be cut short.
+        self._lakehouse.rewrite_days(self._archive, self._newest([last_fold]), self._by_day)
+        changed = rows.unionByName(self._scan(changes).drop(BATCH_ID)) if changes else rows
+        days = partition_days(with_partition_day(changed, self._by_day))
+        archived = self._lakehouse.read_days(self._archive, days, like=rows).drop(PARTITION_DAY)
+        on_these_days = F.to_date(self._by_day).cast("string").isin(days)
+        return self._revised(archived, recent.where(on_these_days))
+
+    def _since_fold(self, batch_ids: list[int]) -> list[int]:
+        last_fold = batch_ids[-1] - batch_ids[-1] % self._full_every
+        return [batch_id for batch_id in batch_ids if batch_id >= last_fold]
+
+    def _newest(self, batch_ids: list[int]) -> DataFrame:
+        revisions = self._scan(batch_ids)
+        if len(batch_ids) > 1:
             revisions = last_per_key(revisions, self._keys, [BATCH_ID])
         return revisions.drop(BATCH_ID)
 
+    def _revised(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        return new.unionByName(without_keys(old, new, self._keys))
+
+
+def _batch_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", rf"/{BATCH_ID}=(\d+)/[^/]+\z", 1).cast("bigint")
+
 
 def write_all(contents: Mapping[BatchTable, DataFrame], batch_id: int) -> list[DataFrame]:
     """Write one micro-batch to several tables side by side and return what each has stored."""
