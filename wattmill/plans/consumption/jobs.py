@@ -7,16 +7,19 @@ and shares the work between them.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.operators.lookups import prefilter
 from wattmill.operators.projection import stack
-from wattmill.plans.consumption import cleaning, forecast, gold, hourly, reports, study
+from wattmill.plans.consumption import cleaning, forecast, gold, history, hourly, reports, study
 from wattmill.session import materialize
 from wattmill.sources.csv_tables import load_through_csv, null_cells
 from wattmill.sources.lakehouse import Lakehouse, publish_view
 from wattmill.sources.tables import read_table, read_tables
+from wattmill.streaming.intake import take_files, unchanged
 
 # What each source table adds to site hours.
 _ENRICHMENTS = {
@@ -90,6 +93,23 @@ def site_medallion_run(
     return study.ConsumptionStudy(spark, data_dir, output_dir).run(start_at, stop_after)
 
 
+def site_history_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    week: date | None = None,
+) -> DataFrame:
+    """Bring the dated history up to the readings that have arrived, and report each site's weeks.
+
+    Given any day of a `week`, only that week is read and reported. With `every`, such as `1 hour`,
+    the job goes on taking new readings until it is stopped.
+    """
+    job = history.SiteHistory(Lakehouse(spark, output_dir), data_dir)
+    take_files(job, data_dir, {"site_readings": unchanged}, every)
+    return job.week(week) if week else job.result()
+
+
 def site_bronze_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -112,7 +132,7 @@ def site_readings_clean(
 ) -> DataFrame:
     """Store the readings without repeats, error codes and outliers, and offer them to SQL."""
     clean = cleaning.clean_readings(_raw(spark, data_dir))
-    stored = Lakehouse(spark, output_dir).replace(study.CLEAN, clean)
+    stored = study.store(Lakehouse(spark, output_dir), study.CLEAN, clean)
     return publish_view("site_readings_clean", stored)
 
 
@@ -137,7 +157,7 @@ def site_hourly_prices(
 ) -> DataFrame:
     """Store each site's hourly load beside the spot price of that hour."""
     hours = _hours(spark, data_dir, "market_prices")
-    return Lakehouse(spark, output_dir).replace(study.HOURLY, hours)
+    return study.store(Lakehouse(spark, output_dir), study.HOURLY, hours)
 
 
 def site_hourly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +171,7 @@ def site_hourly_enriched(
 ) -> DataFrame:
     """Store site hours with all their context, checking that none was lost or doubled."""
     lakehouse = Lakehouse(spark, output_dir)
-    hours = lakehouse.replace(study.HOURLY, _hours(spark, data_dir, "market_prices"))
+    hours = study.store(lakehouse, study.HOURLY, _hours(spark, data_dir, "market_prices"))
     context = read_tables(spark, data_dir, "maintenance_events", "weather_hours", "sites")
     return study.store_enriched(lakehouse, hourly.enrich(hours, *context))
 
@@ -198,14 +218,14 @@ def gold_daily_by_site(
 ) -> DataFrame:
     """Store the daily figures of every site, the main table behind the dashboards."""
     daily = gold.daily_by_site(_scored_hours(spark, data_dir), read_table(spark, data_dir, "sites"))
-    return Lakehouse(spark, output_dir).replace(study.DAILY_BY_SITE, daily)
+    return study.store(Lakehouse(spark, output_dir), study.DAILY_BY_SITE, daily)
 
 
 def gold_site_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each site's load factor and its rank, anomaly rate and forecast error."""
     sites = read_table(spark, data_dir, "sites")
     daily = gold.daily_by_site(_scored_hours(spark, data_dir), sites)
-    return Lakehouse(spark, output_dir).replace(study.SITE_KPIS, gold.site_kpis(daily, sites))
+    return study.store(Lakehouse(spark, output_dir), study.SITE_KPIS, gold.site_kpis(daily, sites))
 
 
 def gold_daily_by_type(
@@ -213,7 +233,7 @@ def gold_daily_by_type(
 ) -> DataFrame:
     """Store the daily load and load factor of industrial, commercial and residential sites."""
     daily = gold.daily_by_type(_hours(spark, data_dir, "sites", "market_prices"))
-    return Lakehouse(spark, output_dir).replace(study.DAILY_BY_TYPE, daily)
+    return study.store(Lakehouse(spark, output_dir), study.DAILY_BY_TYPE, daily)
 
 
 def gold_monthly_by_site(
@@ -223,7 +243,7 @@ def gold_monthly_by_site(
     hours = _hours(spark, data_dir, "maintenance_events", "market_prices")
     days = gold.site_days(hours, "total_mwh", "avg_mw", "avg_price_eur_mwh", "anomaly_count")
     months = gold.monthly_by_site(hourly.with_sites(days, read_table(spark, data_dir, "sites")))
-    return Lakehouse(spark, output_dir).replace(study.MONTHLY_BY_SITE, months)
+    return study.store(Lakehouse(spark, output_dir), study.MONTHLY_BY_SITE, months)
 
 
 def gold_curtailment(
@@ -231,7 +251,7 @@ def gold_curtailment(
 ) -> DataFrame:
     """Store the hours in which flexible sites could cut load, and what that would earn."""
     hours = _flexible_hours(spark, data_dir, "maintenance_events")
-    return Lakehouse(spark, output_dir).replace(study.CURTAILMENT, gold.curtailment(hours))
+    return study.store(Lakehouse(spark, output_dir), study.CURTAILMENT, gold.curtailment(hours))
 
 
 def gold_active_alerts(
@@ -239,7 +259,7 @@ def gold_active_alerts(
 ) -> DataFrame:
     """Store the site hours that need attention for their load, price or forecast error."""
     hours = hourly.with_sites(_scored_hours(spark, data_dir), read_table(spark, data_dir, "sites"))
-    return Lakehouse(spark, output_dir).replace(study.ACTIVE_ALERTS, gold.active_alerts(hours))
+    return study.store(Lakehouse(spark, output_dir), study.ACTIVE_ALERTS, gold.active_alerts(hours))
 
 
 def site_consumer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

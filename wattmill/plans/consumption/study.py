@@ -23,11 +23,22 @@ DAILY_BY_TYPE = "gold.daily_by_type"
 MONTHLY_BY_SITE = "gold.monthly_by_site"
 CURTAILMENT = "gold.curtailment"
 ACTIVE_ALERTS = "gold.active_alerts"
+# The tables that grow with time, and the column by whose day each is partitioned.
+BY_DAY = {
+    CLEAN: "reading_time",
+    **dict.fromkeys((HOURLY, ENRICHED, PREDICTIONS, CURTAILMENT, ACTIVE_ALERTS), "hour_start"),
+    **dict.fromkeys((DAILY_BY_SITE, DAILY_BY_TYPE), "report_date"),
+}
+
+
+def store(lakehouse: Lakehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a table of the study, partitioned by day if it grows with time, and return it."""
+    return lakehouse.replace(table, rows, BY_DAY.get(table))
 
 
 def store_enriched(lakehouse: Lakehouse, enriched: DataFrame) -> DataFrame:
     """Replace the enriched table and make sure that it has the rows of the stored hourly table."""
-    stored = lakehouse.replace(ENRICHED, enriched)
+    stored = store(lakehouse, ENRICHED, enriched)
     counts = dict(lakehouse.row_counts([HOURLY, ENRICHED]).collect())
     if counts[HOURLY] != counts[ENRICHED]:
         raise ValueError(f"Enrichment changed the row count, {counts}: is a site listed twice?")
@@ -39,7 +50,7 @@ def store_forecast(lakehouse: Lakehouse, examples: DataFrame) -> DataFrame:
     model = forecast.train(examples)
     predictions = forecast.predict(examples, model).select(*forecast.PREDICTION_COLUMNS)
     tables = {PREDICTIONS: predictions, MODEL: model.to_table(lakehouse.spark)}
-    return lakehouse.replace_all(tables)[0]
+    return lakehouse.replace_all(tables, BY_DAY)[0]
 
 
 class ConsumptionStudy(Study):
@@ -61,8 +72,8 @@ class ConsumptionStudy(Study):
         """Clean the readings, roll them up to hours and enrich those."""
         lakehouse = self.lakehouse
         raw, quotes, maintenance, weather, sites = self.read_bronze(*SOURCES)
-        clean = lakehouse.replace(CLEAN, cleaning.clean_readings(raw))
-        hours = lakehouse.replace(HOURLY, hourly.with_prices(hourly.site_hours(clean), quotes))
+        clean = store(lakehouse, CLEAN, cleaning.clean_readings(raw))
+        hours = store(lakehouse, HOURLY, hourly.with_prices(hourly.site_hours(clean), quotes))
         store_enriched(lakehouse, hourly.enrich(hours, maintenance, weather, sites))
 
     def forecast(self) -> None:
@@ -82,7 +93,8 @@ class ConsumptionStudy(Study):
                 DAILY_BY_TYPE: gold.daily_by_type(hours),
                 CURTAILMENT: gold.curtailment(hours),
                 ACTIVE_ALERTS: gold.active_alerts(hours),
-            }
+            },
+            BY_DAY,
         )
         lakehouse.replace_all(
             {SITE_KPIS: gold.site_kpis(daily, sites), MONTHLY_BY_SITE: gold.monthly_by_site(daily)}
