@@ -5,12 +5,12 @@ from collections import defaultdict
 from datetime import datetime
 from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 
-from tests.support import query_spec, table
+from tests.support import assert_same_rows, query_spec, table
 from wattmill.functions.times import HOUR
-from wattmill.plans.flexibility import schedule
-from wattmill.plans.flexibility.jobs import flexibility_schedule_optimisation
+from wattmill.plans.flexibility import jobs, schedule
 
 MONDAY = datetime(2025, 1, 6)
 BATTERY_HOURS = """battery_id string, site_id string, hour_start timestamp, avg_soc_pct double,
@@ -73,11 +73,11 @@ def test_cuts_take_the_best_permitted_hours_of_each_day(spark):
 @pytest.mark.parametrize("tables", ["sample", "rough_sample"])
 def test_the_portfolio_plan_keeps_all_limits(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    plan = flexibility_schedule_optimisation(spark, data_dir).orderBy("hour_start").collect()
+    plan = jobs.flexibility_schedule_optimisation(spark, data_dir, max_cut_hours_per_day=4)
     works = query_spec(data_dir, "hourly_prices", "FROM maintenance_events").fetchall()
     prices = {row[0]: row[1] for row in query_spec(data_dir, "hourly_prices").fetchall()}
-    cuts, weeks = defaultdict(list), defaultdict(list)
-    for row in plan:
+    cuts, batteries = defaultdict(list), defaultdict(list)
+    for row in plan.orderBy("hour_start").collect():
         assert row.price_eur_mwh == pytest.approx(prices[row.hour_start])
         assert not any(
             site == row.site_id and end and start <= row.hour_start <= end
@@ -86,14 +86,75 @@ def test_the_portfolio_plan_keeps_all_limits(spark, request, tables):
         if row.lever == "curtailment":
             cuts[row.site_id, row.hour_start.date()].append(row.gain_eur)
         else:
-            weeks[row.asset_id, row.site_id, row.hour_start.isocalendar().week].append(row)
+            batteries[row.asset_id, row.site_id].append(row)
 
     assert cuts and all(len(gains) <= 4 and min(gains) > 0 for gains in cuts.values())
-    assert sum(hour.gain_eur for week in weeks.values() for hour in week) > 0
-    for week in weeks.values():
-        levels = [week[-1].soc_pct, *[hour.soc_pct for hour in week]]
+    assert sum(hour.gain_eur for hours in batteries.values() for hour in hours) > 0
+    for hours in batteries.values():
+        levels = [hours[-1].soc_pct, *[hour.soc_pct for hour in hours]]
         assert all(20 <= level <= 90 for level in levels)
-        for hour, (before, after) in zip(week, pairwise(levels), strict=True):
+        for hour, (before, after) in zip(hours, pairwise(levels), strict=True):
             assert abs(after - before) <= 25
             assert (hour.energy_mwh > 0, hour.energy_mwh < 0) == (after < before, after > before)
             assert hour.gain_eur == pytest.approx(hour.energy_mwh * hour.price_eur_mwh)
+
+
+def test_by_default_every_gainful_hour_is_planned(spark, sample):
+    gainful = """SELECT site_id, hour_start,
+               0.3 * avg_mw * (price_eur_mwh - curtailment_price_eur_mwh) AS gain
+        FROM spec JOIN sites USING (site_id)
+        WHERE flexible AND NOT in_maintenance AND round(avg_mw, 9) > 0.5 AND gain > 0"""
+    cuts = jobs.flexibility_schedule_optimisation(spark, sample).where("action = 'cut'")
+    expected = query_spec(sample, "demand_response_hourly", gainful)
+    assert_same_rows(cuts.select("site_id", "hour_start", "gain_eur"), expected)
+
+
+def test_a_cheap_sunday_charges_for_a_dear_monday(spark):
+    prices = {MONDAY - HOUR: 10.0, MONDAY: 400.0}
+    hours = [("B", "S", hour, 20.0, 1.0, price, False) for hour, price in prices.items()]
+    plan = schedule.plan_batteries(spark.createDataFrame(hours, BATTERY_HOURS))
+    expected = [("charge", 45.0, -10 / 0.95), ("discharge", 20.0, 400 * 0.95)]
+    assert_same_rows(plan.select("action", "soc_pct", "gain_eur"), expected)
+
+
+def test_a_registered_battery_keeps_to_its_power_at_the_grid(spark):
+    prices = [10.0, 11.0, 400.0, 30.0]
+    hours = [("B", "S", MONDAY + n * HOUR, 20.0, 9.0, p, False) for n, p in enumerate(prices)]
+    entry = {"capacity_mwh": 10.0, "rated_power_mw": 2.0, "efficiency_pct": 50.0}
+    assets = table(spark, "flex_assets", [{"asset_id": "B", "asset_kind": "battery", **entry}])
+    plan = schedule.plan_batteries(spark.createDataFrame(hours, BATTERY_HOURS), assets=assets)
+    expected = [(-2.0, 30.0), (-2.0, 40.0), (1.0, 20.0), (0.0, 20.0)]
+    assert_same_rows(plan.select("energy_mwh", "soc_pct"), expected)
+
+
+@pytest.mark.parametrize("longest", [0, 1, 2, 5, 9])
+def test_pauses_forgo_as_little_as_the_best_of_all_choices(longest):
+    for gains in np.random.default_rng(longest).random((20, 8)):
+        choices = ["".join(choice) for choice in product("01", repeat=8)]
+        permitted = {c: gains @ [*map(int, c)] for c in choices if "1" * (longest + 1) not in c}
+        chosen = "".join(str(int(cut)) for cut in schedule.best_cuts(gains, longest))
+        assert permitted[chosen] == pytest.approx(max(permitted.values()))
+
+
+def test_each_site_keeps_to_its_own_length_of_cuts(spark):
+    limits = {"two": 2, "never": 0, "open": None}
+    hours = [
+        (site, MONDAY + hour * HOUR, 1.0, False, 1.0, gain)
+        for site in [*limits, "unlisted"]
+        for hour, gain in {-1: 5.0, 0: 1.0, 1: 7.0, 3: 2.0}.items()
+    ]
+    entries = [{"asset_id": s, "asset_kind": "site", "max_cut_hours": n} for s, n in limits.items()]
+    cuts = schedule.plan_cuts(spark.createDataFrame(hours, SITE_HOURS))
+    limited = schedule.within_cut_lengths(cuts, table(spark, "flex_assets", entries))
+    gains = dict(limited.groupBy("site_id").sum("gain_eur").collect())
+    assert gains == {"two": 14, "open": 15, "unlisted": 15}
+
+
+@pytest.mark.parametrize("tables", ["sample", "rough_sample"])
+def test_no_registered_battery_exceeds_its_rated_power(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    registered = "SELECT asset_id, rated_power_mw FROM flex_assets WHERE rated_power_mw < 1e6"
+    rated = dict(query_spec(data_dir, "hourly_prices", registered).fetchall())
+    plan = jobs.flexibility_schedule_within_limits(spark, data_dir).collect()
+    limited = [row for row in plan if row.lever == "battery" and rated.get(row.asset_id, 0) > 0]
+    assert limited and all(abs(row.energy_mwh) < rated[row.asset_id] + 1e-6 for row in limited)

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever their batches, and wherever they are stopped."""
 
+import shutil
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -11,19 +12,27 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.rough_data import write_parts
-from tests.support import assert_matches_spec, assert_same_rows, table
+from tests.support import assert_matches_spec, assert_same_rows, query_spec, table
 from wattmill.catalog import JOBS
-from wattmill.functions.times import MINUTE
-from wattmill.plans.flexibility.refresh import DemandResponseRefresh
+from wattmill.functions.times import DAY, MINUTE
+from wattmill.plans.consumption.history import SiteHistory
+from wattmill.plans.flexibility.refresh import BatteryDispatchRefresh, DemandResponseRefresh
 from wattmill.plans.flexibility.response import SiteContext
 from wattmill.plans.landing.folders import FolderIngest
 from wattmill.plans.telemetry import fleet
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.messages import FORMATS
 from wattmill.sources.tables import read_table, table_path, watch_table
+from wattmill.specs import has_spec
 from wattmill.streaming import aggregates, ingest, intake, monitors
 from wattmill.streaming.intake import replay
-from wattmill.streaming.sinks import GRACE_BATCHES, AppendTable, SnapshotTable, UpsertTable
+from wattmill.streaming.sinks import (
+    GRACE_BATCHES,
+    AppendTable,
+    SnapshotTable,
+    UpsertTable,
+    read_stream_table,
+)
 
 NOON = datetime(2025, 3, 18, 12)
 ZONED_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -38,10 +47,12 @@ JOB_CLASSES = {
     "stream_ph_drops": monitors.PhDrops,
     "stream_threshold_alerts": monitors.ThresholdAlerts,
     "demand_response_refresh": DemandResponseRefresh,
+    "battery_dispatch_refresh": BatteryDispatchRefresh,
+    "site_history_refresh": SiteHistory,
     "landing_folder_ingest": FolderIngest,
 }
-RECEIPT_ORDER = [name for name, job in JOB_CLASSES.items() if job.needs_receipt_order]
-ANY_ORDER = [name for name in JOB_CLASSES if name not in (*RECEIPT_ORDER, "landing_folder_ingest")]
+RECEIPT_ORDER = ["stream_ph_drops", "stream_threshold_alerts"]
+STREAMED = [name for name in JOB_CLASSES if name != "landing_folder_ingest"]
 
 
 @pytest.fixture
@@ -71,41 +82,73 @@ def event(kind, device, at, received=None, event_id=0, **measures):
 
 @pytest.mark.parametrize("name", JOB_CLASSES)
 def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(
-    spark, small_sample, tmp_path, monkeypatch, name
+    side_by_side, small_sample, tmp_path, monkeypatch, name
 ):
-    job_class, store = JOB_CLASSES[name], JOB_CLASSES[name].store
-    stops = [0] if job_class is FolderIngest else [0, 2]
-
-    def store_then_stop(job, batch, batch_id):
-        store(job, batch, batch_id)
-        if batch_id in stops:
-            stops.remove(batch_id)
-            raise RuntimeError("stopped by the test")
-
-    monkeypatch.setattr(job_class, "store", store_then_stop)
-    monkeypatch.setattr(intake, "replay", partial(replay, deliveries=5))
-    run = partial(JOBS[name], spark, small_sample, str(tmp_path))
-    while stops:
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            run()
-    assert_matches_spec(run(), small_sample, name)
-    assert_matches_spec(run(), small_sample, name)
+    monkeypatch.setattr(intake, "DELIVERIES", 5)
+
+    def check(spark, name):
+        job_class, store = JOB_CLASSES[name], JOB_CLASSES[name].store
+        stops = [0] if job_class is FolderIngest else [0, 2]
 
+        def store_then_stop(job, batch, batch_id):
+            store(job, batch, batch_id)
+            if batch_id in stops:
+                stops.remove(batch_id)
+                raise RuntimeError("stopped by the test")
 
-@pytest.mark.parametrize("name", ANY_ORDER)
-def test_a_folder_of_files_is_read_in_place_and_may_grow(spark, rough_sample, tmp_path, name):
-    data_dir, output_dir = str(tmp_path / "in"), tmp_path / "out"
-    for arrived in (range(3), range(3, 4)):
-        write_parts(rough_sample, data_dir, arrived, out_of=4)
-        result = JOBS[name](spark, data_dir, str(output_dir))
-    assert_matches_spec(result, rough_sample, name)
-    assert not (output_dir / "replays").exists()
+        monkeypatch.setattr(job_class, "store", store_then_stop)
+        run = partial(JOBS[name], spark, small_sample, str(tmp_path / name))
+        while stops:
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                run()
+        assert_matches_spec(run(), small_sample, name)
+        assert_matches_spec(run(), small_sample, name)
 
+    side_by_side(check)
 
+
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+@pytest.mark.parametrize("name", [*STREAMED, "stream_active_devices", "plant_supervision_run"])
+def test_a_later_run_takes_the_files_added_since(
+    side_by_side, rough_sample, tmp_path, name, first_files
+):
+    def check(spark, name, first_files):
+        output = tmp_path / f"{name}-{first_files}"
+        data_dir = f"{output}-input"
+        for arrived in (range(first_files), range(first_files, 4)):
+            write_parts(rough_sample, data_dir, arrived, out_of=4)
+            result = JOBS[name](spark, data_dir, str(output))
+        if has_spec(name):
+            assert_matches_spec(result, rough_sample, name)
+        else:
+            assert_same_rows(result, JOBS[name](spark, rough_sample))
+        assert not list(output.glob("intake/**/*.parquet"))
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
 @pytest.mark.parametrize("name", RECEIPT_ORDER)
-def test_a_monitor_sees_unordered_files_in_order_of_receipt(spark, sample, tmp_path, name):
-    write_parts(sample, str(tmp_path), range(4), out_of=4)
-    assert_matches_spec(JOBS[name](spark, str(tmp_path)), sample, name)
+def test_files_whose_receipt_times_overlap_lose_no_punctual_event(
+    side_by_side, sample, tmp_path, name, files_per_batch
+):
+    write_parts(sample, str(tmp_path), range(3), out_of=3)
+
+    def check(spark, name, files_per_batch):
+        job, inbox = JOB_CLASSES[name](Lakehouse(spark)), table_path(str(tmp_path), "device_events")
+        if files_per_batch:
+            events = watch_table(spark, inbox, "device_events", files_per_batch)
+            job.start(events).awaitTermination()
+            job.finish()
+        else:
+            intake.consume(job, str(tmp_path), "device_events")
+        assert_matches_spec(read_stream_table(job.lakehouse, f"gold.{job.name}"), sample, name)
+        assert bool(job.clock.current().overtaken_events) == bool(files_per_batch)
+        watched = "device_kind = 'biogas'" if name == "stream_ph_drops" else "true"
+        late = f"FROM device_events WHERE ingested_at > event_time + to_minutes(10) AND {watched}"
+        assert job.late_events() == len(query_spec(sample, name, late).fetchall())
+
+    side_by_side(check)
 
 
 def follow(spark, name, data_dir, meanwhile):
@@ -149,13 +192,23 @@ def test_a_running_refresh_sees_prices_that_arrive_later(spark, tmp_path):
     assert [alert.price_signal for alert in alerts.collect()] == ["PRIX_ELEVE"] * 2
 
 
-def test_replayed_rows_are_not_read_again_in_place(spark, small_sample, tmp_path):
-    name, data_dir, output_dir = "stream_plant_production", str(tmp_path), str(tmp_path / "out")
-    JOBS[name](spark, small_sample, output_dir)
-    write_parts(small_sample, data_dir, range(3), out_of=3)
-    assert_matches_spec(JOBS[name](spark, data_dir, output_dir), small_sample, name)
-    with pytest.raises(ValueError, match="hold a replay"):
-        JOBS[name](spark, data_dir, output_dir, every="1 second")
+def test_a_moved_or_rewritten_source_is_refused(spark, small_sample, rough_sample, tmp_path):
+    run = partial(JOBS["stream_plant_production"], spark, output_dir=str(tmp_path / "out"))
+    shutil.copyfile(table_path(small_sample, "device_events"), tmp_path / "device_events.parquet")
+    run(str(tmp_path))
+    shutil.copyfile(table_path(rough_sample, "device_events"), tmp_path / "device_events.parquet")
+    for data_dir in (small_sample, str(tmp_path)):
+        with pytest.raises(ValueError, match="moved or rewritten"):
+            run(data_dir)
+
+
+def test_a_job_may_start_before_the_first_file(spark, small_sample, tmp_path):
+    name, data_dir = "stream_threshold_alerts", str(tmp_path)
+    run = partial(JOBS[name], spark, data_dir, str(tmp_path / "out"))
+    write_parts(small_sample, data_dir, [], out_of=1)
+    assert run().isEmpty()
+    write_parts(small_sample, data_dir, [0], out_of=1)
+    assert_matches_spec(run(), small_sample, name)
 
 
 def test_events_sent_through_the_hub_give_the_same_boards(spark, rough_sample, tmp_path, lakehouse):
@@ -211,6 +264,39 @@ def test_no_alert_comes_from_a_half_filled_interval(lakehouse, deliver):
     assert job.late_events() == 1
 
 
+def test_an_overtaken_reading_withdraws_the_drop_that_it_disproves(lakehouse, deliver):
+    job, reading = monitors.PhDrops(lakehouse), partial(event, "biogas", "D")
+    first = [reading(0, ph=7.2), reading(2, ph=6.7), reading(4, ph=6.0), reading(60, ph=6.0)]
+    assert deliver(job, first).count() == 2
+    assert_same_rows(deliver(job, [reading(1, ph=6.95)]).select("previous_ph", "ph"), [(6.7, 6.0)])
+    assert job.late_events() == 0
+
+
+def test_the_board_stores_each_event_once_and_reads_only_recent_batches(lakehouse, deliver):
+    job = monitors.TurbineBoard(lakehouse)
+    for batch in range(5):
+        board = deliver(job, [event("wind", "T", 20 * batch + n) for n in range(3)])
+        assert job.readings.read_batches([batch]).count() == 3
+        assert board.first().event_count == 3 * job.live_batches.read().count() <= 6
+
+
+def test_a_batch_of_readings_is_checked_against_no_more_rows_as_history_grows(spark, lakehouse):
+    job = ingest.UniqueReadings(lakehouse)
+    for batch_id in range(4):
+        minutes = [0, *range(25 * batch_id + 1, 25 * batch_id + 26)]
+        times = [(NOON + minute * MINUTE).isoformat() for minute in minutes]
+        rows = [{"site_id": "S", "consumption_mw": 1.0, "time_text": text} for text in times]
+        batch = job.transform(table(spark, "site_readings", rows).coalesce(1))
+        assert job.possible_repeats(batch).count() == min(batch_id, 1)
+        job.store(batch, batch_id)
+    assert job.result().count() == 101
+
+
+def test_open_intervals_lie_on_disk_and_not_on_the_heap(lakehouse, deliver, tmp_path):
+    deliver(aggregates.PlantProduction(lakehouse), [event("wind", "T", 0)])
+    assert "RocksDB" in (tmp_path / "streams/plant_production/offsets/0").read_text()
+
+
 def test_turbines_leave_the_board_as_any_device_moves_the_clock(lakehouse, deliver):
     job = monitors.TurbineBoard(lakehouse)
     turbines = [
@@ -243,7 +329,8 @@ def test_a_large_fleet_is_estimated_closely_and_repeats_change_nothing(spark):
             "id",
         )
         job = aggregates.ActiveDevices(Lakehouse(spark))
-        return replay(events, F.col("id"), job).first().active_devices
+        replay(events, job, deliveries=3, name="fleet")
+        return job.result().first().active_devices
 
     assert estimate(100_000) == estimate(250_000) == pytest.approx(100_000, rel=0.03)
 
@@ -272,6 +359,17 @@ def test_upserts_keep_the_newest_row_across_full_copies_and_repeats(spark, lakeh
         assert_same_rows(stored.read(), expected.items())
 
 
+def test_a_fold_rewrites_only_the_days_that_changed(spark, lakehouse):
+    stored, expected = UpsertTable(lakehouse, "gold.levels", ["at"], "at", full_every=2), {}
+    for batch_id, day in enumerate([0, 1, 2, 3, 4, 0.25, 6, 1]):
+        changes = {NOON + day * DAY: batch_id}
+        rows = spark.createDataFrame(changes.items(), "at timestamp, level int").coalesce(1)
+        expected |= changes
+        for _ in range(1 + (batch_id == 6)):
+            assert stored.write(rows, batch_id).count() <= 3
+    assert_same_rows(read_stream_table(lakehouse, "gold.levels"), expected.items())
+
+
 @pytest.mark.parametrize("kind", [SnapshotTable, partial(UpsertTable, keys=["key"], full_every=2)])
 def test_a_revised_table_stops_growing_and_can_step_back_one_batch(spark, tmp_path, kind):
     stored = kind(Lakehouse(spark, str(tmp_path)), "gold.levels")

@@ -1,18 +1,26 @@
-"""Entry points of demand response, from the source tables in `data_dir`."""
+"""Entry points of demand response, from the source tables in `data_dir`.
+
+`rules` holds the thresholds; `market.load_rules` reads them from a file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.operators.projection import stack
 from wattmill.plans.consumption import cleaning, gold, hourly
 from wattmill.plans.flexibility import response, schedule
-from wattmill.plans.flexibility.refresh import DemandResponseRefresh
+from wattmill.plans.flexibility.refresh import BatteryDispatchRefresh, DemandResponseRefresh
+from wattmill.plans.flexibility.scenarios import compare_scenarios
+from wattmill.plans.market import MarketRules, load_scenarios
 from wattmill.session import materialize, stage
-from wattmill.sources.feeds import read_feed
+from wattmill.sources.feeds import read_feed, valid_records
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import read_table, read_tables
-from wattmill.streaming.intake import consume
+from wattmill.streaming.intake import consume, take_files, unchanged
 
 SITE_ADVICE = "gold.demand_response_hourly"
 BATTERY_ADVICE = "gold.battery_dispatch_hourly"
@@ -37,43 +45,71 @@ def _with_market(spark: SparkSession, data_dir: str, hours: DataFrame) -> DataFr
     return hourly.with_prices(at_sites, quotes)
 
 
-def market_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_price_signals(
+    spark: SparkSession, data_dir: str, rules: MarketRules = MarketRules()
+) -> DataFrame:
     """Show the price spikes that an hour's mean hides, and how much load could avoid them."""
     hours = _with_market(spark, data_dir, _trusted_hours(spark, data_dir))
-    return response.market_signals(read_table(spark, data_dir, "market_prices"), hours)
+    return response.market_signals(read_table(spark, data_dir, "market_prices"), hours, rules)
 
 
 def demand_response_hourly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: MarketRules = MarketRules(),
 ) -> DataFrame:
     """Add new site hours to the record of advised load cuts; advice once given stays."""
-    advice = response.site_advice(_trusted_hours(spark, data_dir), _context(spark, data_dir))
+    advice = response.site_advice(_trusted_hours(spark, data_dir), _context(spark, data_dir), rules)
     lakehouse = Lakehouse(spark, output_dir)
-    return lakehouse.append_new(SITE_ADVICE, advice, hourly.SITE_HOUR, by_day="hour_start")
+    return lakehouse.append_and_compare(SITE_ADVICE, advice, hourly.SITE_HOUR, "hour_start")
 
 
 def demand_response_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    rules: MarketRules = MarketRules(),
 ) -> DataFrame:
     """Take the readings delivery by delivery, revising advice and alerts, and return the alerts.
 
     With `every`, such as `15 minutes`, the job goes on taking new readings until it is stopped.
     """
-    job = DemandResponseRefresh(Lakehouse(spark, output_dir), lambda: _context(spark, data_dir))
+    context = partial(_context, spark, data_dir)
+    job = DemandResponseRefresh(Lakehouse(spark, output_dir), context, rules)
     return consume(job, data_dir, "site_readings", every)
 
 
 def battery_dispatch_hourly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: MarketRules = MarketRules(),
 ) -> DataFrame:
     """Add new battery hours to the record of advised charging and discharging."""
     raw, quotes = read_tables(spark, data_dir, "site_readings", "market_prices")
     # It only matters which site hours exist, so repeated readings need not be removed.
     reported = hourly.site_hours(cleaning.usable_readings(response.trusted(raw)))
     readings = read_feed(spark, data_dir, "battery_readings")
-    advice = response.battery_advice(readings, hourly.with_prices(reported, quotes))
+    advice = response.battery_advice(readings, hourly.with_prices(reported, quotes), rules)
     lakehouse = Lakehouse(spark, output_dir)
-    return lakehouse.append_new(BATTERY_ADVICE, advice, response.BATTERY_HOUR, by_day="hour_start")
+    return lakehouse.append_and_compare(BATTERY_ADVICE, advice, response.BATTERY_HOUR, "hour_start")
+
+
+def battery_dispatch_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    rules: MarketRules = MarketRules(),
+) -> DataFrame:
+    """Revise battery advice, site advice and alerts as readings arrive, and return the first."""
+    context = partial(_context, spark, data_dir)
+    job = BatteryDispatchRefresh(Lakehouse(spark, output_dir), context, rules)
+    battery_records = partial(valid_records, feed="battery_readings")
+    take_files(job, data_dir, {"site_readings": unchanged, "landing_lines": battery_records}, every)
+    return job.result()
 
 
 def battery_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,23 +117,63 @@ def battery_gap_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.interpolate_battery_gaps(read_feed(spark, data_dir, "battery_readings"))
 
 
-def flexibility_gain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def flexibility_gain_summary(
+    spark: SparkSession, data_dir: str, rules: MarketRules = MarketRules()
+) -> DataFrame:
     """Tell what following the advice would earn, by load cuts and by batteries."""
     hours = materialize(_with_market(spark, data_dir, _trusted_hours(spark, data_dir)))
-    batteries = response.battery_advice(read_feed(spark, data_dir, "battery_readings"), hours)
-    return response.gain_summary(response.with_recommendation(hours), batteries)
+    readings = read_feed(spark, data_dir, "battery_readings")
+    batteries = response.battery_advice(readings, hours, rules)
+    return response.gain_summary(response.with_recommendation(hours, rules), batteries)
+
+
+def demand_response_scenarios(
+    spark: SparkSession, data_dir: str, scenarios: Mapping[str, MarketRules] | None = None
+) -> DataFrame:
+    """Show how the advice and its gain would change under other sets of thresholds.
 
+    Without `scenarios`, those of the file `plans/scenarios.json` are run.
+    """
+    hours = stage(_with_market(spark, data_dir, _trusted_hours(spark, data_dir)))
+    batteries = response.priced_battery_hours(read_feed(spark, data_dir, "battery_readings"), hours)
+    return compare_scenarios(hours, batteries, load_scenarios() if scenarios is None else scenarios)
 
-def flexibility_schedule_optimisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan the load cuts and battery cycles that together earn most within the assets' limits.
+
+def flexibility_schedule_optimisation(
+    spark: SparkSession,
+    data_dir: str,
+    max_cut_hours_per_day: int | None = None,
+    rules: MarketRules = MarketRules(),
+) -> DataFrame:
+    """Plan the load cuts and battery cycles that together earn most over the whole period.
 
     There is one row per planned cut and per available battery hour. `energy_mwh` is what the
     grid is relieved of, negative while charging; `soc_pct` is the charge at the end of the hour.
+    Sites cut in every gainful hour, unless `max_cut_hours_per_day` is given.
     """
+    return _schedule(spark, data_dir, rules, None, max_cut_hours_per_day)
+
+
+def flexibility_schedule_within_limits(
+    spark: SparkSession, data_dir: str, rules: MarketRules = MarketRules()
+) -> DataFrame:
+    """Plan for the greatest gain within the registered sizes of batteries and lengths of cuts."""
+    return _schedule(spark, data_dir, rules, read_table(spark, data_dir, "flex_assets"), None)
+
+
+def _schedule(
+    spark: SparkSession,
+    data_dir: str,
+    rules: MarketRules,
+    assets: DataFrame | None,
+    max_cut_hours_per_day: int | None,
+) -> DataFrame:
     site_hours = _with_market(spark, data_dir, _trusted_hours(spark, data_dir))
     battery_hours = stage(response.battery_hours(read_feed(spark, data_dir, "battery_readings")))
     # A site may hold any number of batteries, so its context is worked out once per hour.
     site_hour = list(hourly.SITE_HOUR)
     context = _with_market(spark, data_dir, battery_hours.select(site_hour).distinct())
-    cycles = schedule.plan_batteries(battery_hours.join(context, site_hour))
-    return stack([cycles, schedule.plan_cuts(gold.curtailable_hours(site_hours))])
+    model = schedule.BatteryModel(min_soc_pct=rules.min_soc_pct, max_soc_pct=rules.max_soc_pct)
+    cycles = schedule.plan_batteries(battery_hours.join(context, site_hour), model, assets)
+    cuts = schedule.plan_cuts(gold.curtailable_hours(site_hours, rules), max_cut_hours_per_day)
+    return stack([cycles, cuts if assets is None else schedule.within_cut_lengths(cuts, assets)])

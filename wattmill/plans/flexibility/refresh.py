@@ -6,18 +6,21 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattmill.functions.times import HOUR, floor_time
+from wattmill.operators.projection import stack
 from wattmill.operators.repeats import mark_new, only_new
 from wattmill.plans.consumption import cleaning, hourly
 from wattmill.plans.flexibility import response
+from wattmill.plans.market import MarketRules
 from wattmill.session import materialize, run_together
 from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, partition_days, with_partition_day
 from wattmill.streaming.job import StreamJob
 from wattmill.streaming.sinks import SnapshotTable, UpsertTable
 
-RECEIVED = "silver.received_readings"
 _SITE_HOUR = list(hourly.SITE_HOUR)
+_BATTERY_LINE = ("line_id", "read_at", "battery_id", "soc_pct", "power_mw")
 
 
 class DemandResponseRefresh(StreamJob):
@@ -29,42 +32,111 @@ class DemandResponseRefresh(StreamJob):
     """
 
     name = "demand_response_refresh"
+    subject = "demand_response"
     inputs = cleaning.RAW_COLUMNS
 
-    def __init__(self, lakehouse: Lakehouse, read_context: Callable[[], response.SiteContext]):
+    def __init__(
+        self,
+        lakehouse: Lakehouse,
+        read_context: Callable[[], response.SiteContext],
+        rules: MarketRules = MarketRules(),
+    ):
         super().__init__(lakehouse)
-        self.read_context = read_context
+        self.read_context, self.rules = read_context, rules
         self.touched = SnapshotTable(lakehouse, f"state.{self.name}")
-        self.advice = UpsertTable(lakehouse, "gold.live_demand_response", hourly.SITE_HOUR)
-        self.alerts = SnapshotTable(lakehouse, "gold.demand_response_alerts")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        readings = cleaning.usable_readings(response.trusted(stream))
-        in_hours = readings.withColumn("hour_start", floor_time("reading_time", HOUR))
-        return with_partition_day(in_hours, "reading_time")
+        self.advice = UpsertTable(lakehouse, f"gold.live_{self.subject}", _SITE_HOUR, "hour_start")
+        self.alerts = SnapshotTable(lakehouse, f"gold.{self.subject}_alerts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(self._readings_of_touched_hours(batch, batch_id))
-        advice = response.site_advice(hourly.site_hours(readings), self.read_context())
+        readings = _site_readings(batch)
+        self._revise_sites(readings, *self._touched_by([readings], batch_id), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _touched_by(self, parts: list[DataFrame], batch_id: int) -> tuple[DataFrame, list[str]]:
+        """Give the site hours, and their days, in which anything has arrived."""
+        hours = stack([part.select(*_SITE_HOUR, PARTITION_DAY) for part in parts]).distinct()
+        touched = self.touched.write(hours, batch_id)
+        return touched, partition_days(touched)
+
+    def _with_earlier(
+        self, arrived: DataFrame, table: str, touched: DataFrame, days: list[str]
+    ) -> DataFrame:
+        """Give once every row of the touched site hours, and whether it `is_new` to `table`."""
+        earlier = self.lakehouse.read_days(table, days, like=arrived)
+        return materialize(mark_new(arrived, earlier.join(touched, _SITE_HOUR, "left_semi")))
+
+    def _revise_sites(
+        self, arrived: DataFrame, touched: DataFrame, days: list[str], batch_id: int
+    ) -> DataFrame:
+        """Revise advice and alerts of the touched site hours, and return that advice."""
+        received = f"silver.{self.subject}_readings"
+        readings = self._with_earlier(arrived, received, touched, days)
+        advice = response.site_advice(hourly.site_hours(readings), self.read_context(), self.rules)
         writes = [
             partial(self.advice.write, advice, batch_id),
-            partial(self.lakehouse.append, RECEIVED, only_new(readings)),
+            partial(self.lakehouse.append, received, only_new(readings)),
         ]
-        revised, _ = run_together(batch.sparkSession, writes)
+        revised, _ = run_together(arrived.sparkSession, writes)
 
         alerts = response.site_alerts(revised)
         standing = self.alerts.read(before=batch_id)
         if standing is not None:
             alerts = alerts.unionByName(standing.join(revised, _SITE_HOUR, "left_anti"))
         self.alerts.write(alerts, batch_id)
+        return revised
+
+
+class BatteryDispatchRefresh(DemandResponseRefresh):
+    """Site advice, alerts and battery advice, refreshed together from one stream of both inputs.
+
+    A battery takes its price from its site's hour, so a reading of either kind touches that hour
+    for both. A battery line that is delivered again, under the same `line_id`, counts once.
+    """
+
+    name = "battery_dispatch_refresh"
+    subject = "dispatch"
+    inputs = (*cleaning.RAW_COLUMNS, *_BATTERY_LINE)
+
+    def __init__(
+        self,
+        lakehouse: Lakehouse,
+        read_context: Callable[[], response.SiteContext],
+        rules: MarketRules = MarketRules(),
+    ):
+        super().__init__(lakehouse, read_context, rules)
+        table = "gold.live_battery_dispatch"
+        self.batteries = UpsertTable(lakehouse, table, response.BATTERY_HOUR, "hour_start")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        from_battery = F.col("line_id").isNotNull()
+        readings = _site_readings(batch.where(~from_battery))
+        records = response.identified(batch.where(from_battery).select("site_id", *_BATTERY_LINE))
+        arrived = _in_hours(records, "read_at")
+        touched, days = self._touched_by([readings, arrived], batch_id)
+
+        received = "silver.dispatch_battery_lines"
+        steps = [
+            partial(self._revise_sites, readings, touched, days, batch_id),
+            partial(self._with_earlier, arrived, received, touched, days),
+        ]
+        site_hours, lines = run_together(batch.sparkSession, steps)
+        advice = response.battery_advice(lines, site_hours, self.rules)
+        writes = [
+            partial(self.batteries.write, advice, batch_id),
+            partial(self.lakehouse.append, received, only_new(lines)),
+        ]
+        run_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.batteries.read()
+
+
+def _site_readings(batch: DataFrame) -> DataFrame:
+    usable = cleaning.usable_readings(response.trusted(batch.select(*cleaning.RAW_COLUMNS)))
+    return _in_hours(usable, "reading_time")
+
 
-    def _readings_of_touched_hours(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Give once every reading of the site hours in `batch`, and whether it `is_new`."""
-        if not self.lakehouse.folder(RECEIVED).exists():
-            return mark_new(batch, batch.limit(0))
-        touched = self.touched.write(batch.select(*_SITE_HOUR, PARTITION_DAY).distinct(), batch_id)
-        earlier = self.lakehouse.read_days(RECEIVED, partition_days(touched), like=batch)
-        return mark_new(batch, earlier.join(touched, _SITE_HOUR, "left_semi"))
+def _in_hours(rows: DataFrame, time: str) -> DataFrame:
+    return with_partition_day(rows.withColumn("hour_start", floor_time(time, HOUR)), time)

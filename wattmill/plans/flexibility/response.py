@@ -24,8 +24,6 @@ DISCHARGE_FULL, DISCHARGE_DEAR = "Décharger (SOC haut)", "Décharger (prix éle
 HIGH_LOAD, LOW_LOAD = "Consommation anormalement haute", "Consommation anormalement basse"
 NORMAL_LOAD = "Normal"
 
-# States of charge (%) between which a battery is kept.
-MIN_SOC_PCT, MAX_SOC_PCT = 20, 90
 BATTERY = ("battery_id", "site_id")
 BATTERY_HOUR = (*BATTERY, "hour_start")
 
@@ -58,6 +56,52 @@ def _can_cut() -> Column:
     return F.col("flexible") & ~F.col("in_maintenance")
 
 
+def cut_action(signal: Column) -> Column:
+    """Name the load cut that a price signal calls for at a site."""
+    return first_match(
+        (_can_cut() & (signal == VERY_HIGH_PRICE), FULL_CUT),
+        (_can_cut() & (signal == HIGH_PRICE), PARTIAL_CUT),
+        otherwise=NO_ACTION,
+    )
+
+
+def cut_gain(action: Column, rules: MarketRules) -> Column:
+    """Give what a site is paid for an action."""
+    payment = rules.curtailable_share * F.col("avg_mw") * F.col("curtailment_price_eur_mwh")
+    return F.when(action == NO_ACTION, 0.0).otherwise(payment)
+
+
+def _load_ratio() -> Column:
+    return F.try_divide("avg_mw", "baseline_mw")
+
+
+def load_flag(rules: MarketRules) -> Column:
+    """Grade a site's load against its usual one."""
+    return first_match(
+        (settled(_load_ratio()) > rules.high_load_ratio, HIGH_LOAD),
+        (settled(_load_ratio()) < rules.low_load_ratio, LOW_LOAD),
+        otherwise=NORMAL_LOAD,
+    )
+
+
+def battery_action(signal: Column, rules: MarketRules) -> Column:
+    """Advise a battery: protect it first, then follow the price signal."""
+    soc = settled("avg_soc_pct")
+    return first_match(
+        (soc < rules.min_soc_pct, CHARGE_EMPTY),
+        (soc > rules.max_soc_pct, DISCHARGE_FULL),
+        ((soc > rules.sell_above_soc_pct) & (signal == VERY_HIGH_PRICE), DISCHARGE_DEAR),
+        ((soc < rules.buy_below_soc_pct) & (signal == NORMAL_PRICE), CHARGE_CHEAP),
+        otherwise=NO_ACTION,
+    )
+
+
+def discharge_gain(action: Column) -> Column:
+    """Give what a battery earns by an action."""
+    earnings = F.col("avg_power_mw") * F.col("price_eur_mwh")
+    return F.when(action.isin(DISCHARGE_FULL, DISCHARGE_DEAR), earnings).otherwise(0.0)
+
+
 def market_signals(
     quotes: DataFrame, hours: DataFrame, rules: MarketRules = MarketRules()
 ) -> DataFrame:
@@ -86,18 +130,10 @@ def with_recommendation(
     `hours` must carry prices, the maintenance flag and the site register. To react to spikes
     within the hour, set `signal_on` to `max_price_eur_mwh`.
     """
-    signal, available = F.col("price_signal"), _can_cut()
-    action = first_match(
-        (available & (signal == VERY_HIGH_PRICE), FULL_CUT),
-        (available & (signal == HIGH_PRICE), PARTIAL_CUT),
-        otherwise=NO_ACTION,
-    )
-    payment = rules.curtailable_share * F.col("avg_mw") * F.col("curtailment_price_eur_mwh")
-    gain = F.when(F.col("recommended_action") == NO_ACTION, 0.0).otherwise(payment)
     return (
         hours.withColumn("price_signal", price_signal(signal_on, rules))
-        .withColumn("recommended_action", action)
-        .withColumn("potential_gain_eur", gain)
+        .withColumn("recommended_action", cut_action(F.col("price_signal")))
+        .withColumn("potential_gain_eur", cut_gain(F.col("recommended_action"), rules))
     )
 
 
@@ -108,10 +144,6 @@ def site_advice(
     signal_on: str = "price_eur_mwh",
 ) -> DataFrame:
     """Give each site hour its recommendation and compare its load with the site's usual one."""
-    ratio = F.try_divide("avg_mw", "baseline_mw")
-    flag = first_match(
-        (settled(ratio) > 1.5, HIGH_LOAD), (settled(ratio) < 0.5, LOW_LOAD), otherwise=NORMAL_LOAD
-    )
     return (
         hours.transform(hourly.with_maintenance, context.maintenance)
         .transform(hourly.with_sites, context.sites)
@@ -128,8 +160,8 @@ def site_advice(
             "price_signal",
             "recommended_action",
             "potential_gain_eur",
-            ratio.alias("ratio_vs_baseline"),
-            flag.alias("consumption_flag"),
+            _load_ratio().alias("ratio_vs_baseline"),
+            load_flag(rules).alias("consumption_flag"),
         )
     )
 
@@ -148,7 +180,8 @@ def site_alerts(advice: DataFrame) -> DataFrame:
     )
 
 
-def _identified(readings: DataFrame) -> DataFrame:
+def identified(readings: DataFrame) -> DataFrame:
+    """Keep the battery readings that say when, of which battery and where they were taken."""
     return readings.dropna(subset=["read_at", *BATTERY])
 
 
@@ -156,7 +189,7 @@ def battery_hours(readings: DataFrame) -> DataFrame:
     """Roll battery readings up to clock hours; positive power is a discharge."""
     hour_start = floor_time("read_at", HOUR).alias("hour_start")
     return (
-        _identified(readings)
+        identified(readings)
         .groupBy(*BATTERY, hour_start)
         .agg(
             F.avg("soc_pct").alias("avg_soc_pct"),
@@ -170,7 +203,7 @@ def interpolate_battery_gaps(readings: DataFrame) -> DataFrame:
     """Give each reported instant of a battery one charge and power, bridging single holes."""
     measures = ["soc_pct", "power_mw"]
     instants = (
-        _identified(readings)
+        identified(readings)
         .groupBy(*BATTERY, "read_at")
         .agg(*[F.avg(measure).alias(measure) for measure in measures])
     )
@@ -179,28 +212,25 @@ def interpolate_battery_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def battery_advice(
-    readings: DataFrame, priced_hours: DataFrame, rules: MarketRules = MarketRules()
-) -> DataFrame:
-    """Advise each battery hour: protect the battery first, then follow its site's price."""
-    soc, signal = settled("avg_soc_pct"), F.col("price_signal")
-    action = first_match(
-        (soc < MIN_SOC_PCT, CHARGE_EMPTY),
-        (soc > MAX_SOC_PCT, DISCHARGE_FULL),
-        ((soc > 40) & (signal == VERY_HIGH_PRICE), DISCHARGE_DEAR),
-        ((soc < 80) & (signal == NORMAL_PRICE), CHARGE_CHEAP),
-        otherwise=NO_ACTION,
-    )
-    discharging = F.col("battery_action").isin(DISCHARGE_FULL, DISCHARGE_DEAR)
-    gain = F.when(discharging, F.col("avg_power_mw") * F.col("price_eur_mwh")).otherwise(0.0)
+def priced_battery_hours(readings: DataFrame, priced_hours: DataFrame) -> DataFrame:
+    """Give each battery hour the price of its site's hour; null if the site has no such hour."""
     prices = priced_hours.select(*hourly.SITE_HOUR, "price_eur_mwh")
     return (
         battery_hours(readings)
         .join(prices, list(hourly.SITE_HOUR), "left")
         .select(*BATTERY_HOUR, "avg_soc_pct", "avg_power_mw", "price_eur_mwh")
+    )
+
+
+def battery_advice(
+    readings: DataFrame, priced_hours: DataFrame, rules: MarketRules = MarketRules()
+) -> DataFrame:
+    """Advise each battery hour by its charge and its site's price."""
+    return (
+        priced_battery_hours(readings, priced_hours)
         .withColumn("price_signal", price_signal(rules=rules))
-        .withColumn("battery_action", action)
-        .withColumn("discharge_gain_eur", gain)
+        .withColumn("battery_action", battery_action(F.col("price_signal"), rules))
+        .withColumn("discharge_gain_eur", discharge_gain(F.col("battery_action")))
     )
 
 

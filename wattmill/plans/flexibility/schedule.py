@@ -17,63 +17,65 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import settled
 from wattmill.functions.rules import first_match
+from wattmill.functions.times import HOUR, step_number
 from wattmill.operators.ordering import top_rows
-from wattmill.plans.flexibility.response import BATTERY, MAX_SOC_PCT, MIN_SOC_PCT
+from wattmill.plans.flexibility.response import BATTERY
+from wattmill.plans.market import MarketRules
 from wattmill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_CUT_HOURS_PER_DAY = 4
+# No battery has more megawatts or megawatt hours than this.
+_MAX_SIZE = 1e6
 
 
 @dataclass(frozen=True)
 class BatteryModel:
-    """What the plan assumes of a battery. Its rated power is the greatest that it has reported.
+    """The permitted charge, and what the plan assumes of a battery that no register describes.
 
-    The charge moves in steps of `step_pct`. As all limits are whole steps, a finer grid would
-    gain nothing.
+    Such a battery's cells take the greatest power that it has reported, for `storage_hours`. The
+    charge moves in steps of `step_pct`. A finer grid gains only where an hour at rated power is no
+    whole number of steps, as may be so for registered batteries.
     """
 
     storage_hours: float = 4
     one_way_efficiency: float = 0.95
-    min_soc_pct: int = MIN_SOC_PCT
-    max_soc_pct: int = MAX_SOC_PCT
-    step_pct: int = 5
+    min_soc_pct: float = MarketRules.min_soc_pct
+    max_soc_pct: float = MarketRules.max_soc_pct
+    step_pct: float = 5
 
     @property
     def top_level(self) -> int:
         """Count the steps from the lowest to the highest permitted charge."""
-        return (self.max_soc_pct - self.min_soc_pct) // self.step_pct
-
-    @property
-    def max_steps_per_hour(self) -> int:
-        """Count the steps that an hour at rated power can move."""
-        return int(100 / self.storage_hours // self.step_pct)
+        return int((self.max_soc_pct - self.min_soc_pct) // self.step_pct)
 
 
 def best_levels(
-    prices: Sequence[np.ndarray], opening: np.ndarray, model: BatteryModel
+    prices: Sequence[np.ndarray], batteries: pd.DataFrame, top: int
 ) -> list[np.ndarray]:
     """Find each battery's most gainful charge level after every hour, ending where it opened.
 
     This is dynamic programming backwards in time, for a whole batch of batteries at once.
-    Among equally good moves the smallest wins, which spares the battery.
+    Among equally good moves the smallest wins, which spares the battery. `batteries` has the
+    `opening` level, the `efficiency`, and the levels that an hour can `rise` and `fall`.
     """
+    opening = batteries["opening"].to_numpy()
+    efficiency, rise, fall = batteries[["efficiency", "rise", "fall"]].to_numpy().T[:, :, None]
     lengths = np.array([len(series) for series in prices])
     padded = np.zeros((len(prices), lengths.max()))
     padded[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(prices)
 
-    levels = np.arange(model.top_level + 1)
-    reach = model.max_steps_per_hour
+    levels, reach = np.arange(top + 1), int(max(rise.max(), fall.max()))
     moves = np.array(sorted(range(-reach, reach + 1), key=abs))
-    sold = -moves * np.where(moves < 0, model.one_way_efficiency, 1 / model.one_way_efficiency)
-    target = (levels[:, None] + moves).clip(0, model.top_level)
+    sold = -moves * np.where(moves < 0, efficiency, 1 / efficiency)
+    too_fast = np.where((moves > rise) | (-moves > fall), -np.inf, 0)
+    target = (levels[:, None] + moves).clip(0, top)
     barred = np.where(target == levels[:, None] + moves, 0, -np.inf)
 
     value = np.where(levels == opening[:, None], 0, -np.inf)
-    next_level = np.empty((lengths.max(), *value.shape), dtype=np.int8)
+    next_level = np.empty((lengths.max(), *value.shape), dtype=np.min_scalar_type(top))
     for hour in reversed(range(lengths.max())):
-        options = value[:, target] + barred + padded[:, hour, None, None] * sold
+        options = value[:, target] + barred + (padded[:, hour, None] * sold + too_fast)[:, None]
         next_level[hour] = target[levels, options.argmax(axis=2)]
         value = np.where(hour < lengths[:, None], options.max(axis=2), value)
 
@@ -83,42 +85,79 @@ def best_levels(
     return [row[:length] for row, length in zip(path, lengths, strict=True)]
 
 
-def plan_batteries(hours: DataFrame, model: BatteryModel = BatteryModel()) -> DataFrame:
-    """Plan every battery over its `hours` that have a price and are free of maintenance.
+def _sized(batteries: DataFrame, model: BatteryModel, assets: DataFrame | None) -> DataFrame:
+    """Add capacity, efficiency and speed: from `assets` where plausible, else by the model."""
+    capacity = power = efficiency = F.lit(None).cast("double")
+    if assets is not None:
+        entry = F.struct("capacity_mwh", "rated_power_mw", "efficiency_pct").alias("entry")
+        register = assets.where("asset_kind = 'battery'").select("asset_id", entry)
+        batteries = batteries.join(register.toDF("battery_id", "entry"), "battery_id", "left")
+        capacity, power, efficiency = (
+            F.when((value > 0) & (value <= most), value)
+            for value, most in [
+                (F.col("entry.capacity_mwh"), _MAX_SIZE),
+                (F.col("entry.rated_power_mw"), _MAX_SIZE),
+                (F.col("entry.efficiency_pct") / 100, 1),
+            ]
+        )
+    observed = F.when(F.col("observed_mw") > 0, F.col("observed_mw"))
+    efficiency = F.coalesce(efficiency, F.lit(model.one_way_efficiency))
+    capacity = F.coalesce(capacity, model.storage_hours * F.coalesce(power, observed))
+
+    def levels_per_hour(registered_mw: Column) -> Column:
+        share = F.coalesce(registered_mw, observed) / capacity
+        return F.floor(F.least(settled(100 * share / model.step_pct), F.lit(model.top_level)))
+
+    # A registered power holds at the grid connection, so the cells see less on charging.
+    rise, fall = levels_per_hour(power * efficiency), levels_per_hour(power / efficiency)
+    return batteries.where(F.coalesce(power, observed).isNotNull()).withColumns(
+        {"capacity": capacity, "efficiency": efficiency, "rise": rise, "fall": fall}
+    )
+
 
-    A calendar week is planned at a time and closes at the charge with which the battery was
-    first seen. Weeks thus join up, no gain comes from merely emptying the battery, and no group
-    is larger than 168 hours.
+def plan_batteries(
+    hours: DataFrame, model: BatteryModel = BatteryModel(), assets: DataFrame | None = None
+) -> DataFrame:
+    """Plan every battery over all its `hours` that have a price and are free of maintenance.
+
+    A plan closes at the charge with which the battery was first seen, so no gain comes from merely
+    emptying it. A battery has no more rows than the calendar has hours.
     """
+    top = model.top_level
 
     @F.pandas_udf("array<int>")
-    def optimise(prices: pd.Series, opening: pd.Series) -> pd.Series:
-        return pd.Series(best_levels(prices.tolist(), opening.to_numpy(), model))
+    def optimise(prices: pd.Series, batteries: pd.DataFrame) -> pd.Series:
+        return pd.Series(best_levels(prices.tolist(), batteries, top))
 
-    battery = Window.partitionBy(*BATTERY)
     soc_seen_at = F.when(F.col("avg_soc_pct").isNotNull(), F.col("hour_start"))
-    first_soc = F.min_by("avg_soc_pct", soc_seen_at).over(battery)
+    first_soc = F.min_by("avg_soc_pct", soc_seen_at)
     nearest_level = F.round((first_soc - model.min_soc_pct) / model.step_pct)
-    opening = F.least(F.greatest(nearest_level, F.lit(0)), F.lit(model.top_level)).cast("int")
-    weeks = (
-        hours.withColumns({"opening": opening, "rated_mw": F.max("peak_power_mw").over(battery)})
-        .where("price_eur_mwh IS NOT NULL AND NOT in_maintenance AND rated_mw > 0")
-        .groupBy(*BATTERY, "opening", "rated_mw", F.date_trunc("week", "hour_start"))
-        .agg(F.sort_array(F.collect_list(F.struct("hour_start", "price_eur_mwh"))).alias("hours"))
-        .withColumn("after", optimise("hours.price_eur_mwh", "opening"))
+    available = F.expr("price_eur_mwh IS NOT NULL AND NOT in_maintenance")
+    priced_hour = F.when(available, F.struct("hour_start", "price_eur_mwh"))
+    traits = F.struct("opening", "efficiency", "rise", "fall")
+    plans = (
+        hours.groupBy(*BATTERY)
+        .agg(
+            F.least(F.greatest(nearest_level, F.lit(0)), F.lit(top)).cast("int").alias("opening"),
+            F.max("peak_power_mw").alias("observed_mw"),
+            F.sort_array(F.collect_list(priced_hour)).alias("hours"),
+        )
+        .where("size(hours) > 0")
+        .transform(_sized, model, assets)
+        .withColumn("after", optimise("hours.price_eur_mwh", traits))
         .withColumn("before", F.expr("slice(array_prepend(after, opening), 1, size(after))"))
     )
 
     steps = F.col("after") - F.col("before")
-    stored_mwh = steps * (model.step_pct / 100 * model.storage_hours) * F.col("rated_mw")
+    stored_mwh = steps * (model.step_pct / 100) * F.col("capacity")
     energy = first_match(
-        (steps > 0, -stored_mwh / model.one_way_efficiency),
-        (steps < 0, -stored_mwh * model.one_way_efficiency),
+        (steps > 0, -stored_mwh / F.col("efficiency")),
+        (steps < 0, -stored_mwh * F.col("efficiency")),
         otherwise=0.0,
     )
     action = first_match((steps > 0, "charge"), (steps < 0, "discharge"), otherwise="hold")
-    return weeks.select(
-        *BATTERY, "rated_mw", F.inline(F.arrays_zip("hours", "before", "after"))
+    return plans.select(
+        *BATTERY, "capacity", "efficiency", F.inline(F.arrays_zip("hours", "before", "after"))
     ).select(
         F.lit("battery").alias("lever"),
         F.col("battery_id").alias("asset_id"),
@@ -132,13 +171,14 @@ def plan_batteries(hours: DataFrame, model: BatteryModel = BatteryModel()) -> Da
     )
 
 
-def plan_cuts(curtailable: DataFrame, max_hours_per_day: int = MAX_CUT_HOURS_PER_DAY) -> DataFrame:
-    """Spend each site's daily allowance of cuts on its most gainful hours outside maintenance."""
-    worthwhile = curtailable.where(
-        ~F.col("in_maintenance") & (F.col("potential_gain_eur") > 0)
-    ).withColumn("day", F.to_date("hour_start"))
-    best_first = [settled("potential_gain_eur").desc(), "hour_start"]
-    return top_rows(worthwhile, "choice", best_first, max_hours_per_day, ["site_id", "day"]).select(
+def plan_cuts(curtailable: DataFrame, max_hours_per_day: int | None = None) -> DataFrame:
+    """Cut in every gainful hour outside maintenance, or in the best few of each site and day."""
+    cuts = curtailable.where(~F.col("in_maintenance") & (F.col("potential_gain_eur") > 0))
+    if max_hours_per_day is not None:
+        best_first = [settled("potential_gain_eur").desc(), "hour_start"]
+        by_day = cuts.withColumn("day", F.to_date("hour_start"))
+        cuts = top_rows(by_day, "choice", best_first, max_hours_per_day, ["site_id", "day"])
+    return cuts.select(
         F.lit("curtailment").alias("lever"),
         F.col("site_id").alias("asset_id"),
         "site_id",
@@ -148,3 +188,44 @@ def plan_cuts(curtailable: DataFrame, max_hours_per_day: int = MAX_CUT_HOURS_PER
         F.col("curtailment_potential_mw").alias("energy_mwh"),
         F.col("potential_gain_eur").alias("gain_eur"),
     )
+
+
+def best_cuts(gains: np.ndarray, longest: int) -> np.ndarray:
+    """Choose among consecutive hours, never over `longest` in a row, so as to forgo least gain."""
+    # `forgone[n]` is the least loss of a plan that pauses in hour `n`, counting from 1. There are
+    # free pauses before the first hour and after the last.
+    forgone, previous = np.zeros(len(gains) + 2), np.zeros(len(gains) + 2, int)
+    for hour, gain in enumerate([*gains, 0], 1):
+        earliest = max(hour - longest - 1, 0)
+        previous[hour] = earliest + forgone[earliest:hour].argmin()
+        forgone[hour] = forgone[previous[hour]] + gain
+    chosen, pause = np.ones(len(gains), bool), previous[-1]
+    while pause:
+        chosen[pause - 1], pause = False, previous[pause]
+    return chosen
+
+
+def within_cut_lengths(cuts: DataFrame, assets: DataFrame) -> DataFrame:
+    """Pause, in the least gainful hours, the runs of cuts that are longer than their site permits.
+
+    A site without a registered limit has none, and one with a limit of zero never cuts.
+    """
+
+    @F.pandas_udf("array<boolean>")
+    def choose(gains: pd.Series, longest: pd.Series) -> pd.Series:
+        return pd.Series(list(map(best_cuts, gains, longest)))
+
+    limits = assets.where("asset_kind = 'site'").selectExpr("asset_id AS site_id", "max_cut_hours")
+    earlier_cuts = F.row_number().over(Window.partitionBy("site_id").orderBy("hour_start"))
+    cut = F.struct("hour_start", *[name for name in cuts.columns if name != "hour_start"])
+    longest = F.greatest(F.coalesce("max_cut_hours", F.size("cuts")), F.lit(0))
+    return (
+        cuts.withColumn("run", step_number("hour_start", HOUR) - earlier_cuts)
+        .groupBy("site_id", "run")
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+        .join(limits, "site_id", "left")
+        .withColumn("chosen", choose("cuts.gain_eur", longest))
+        .select(F.inline(F.arrays_zip("cuts", "chosen")))
+        .where("chosen")
+        .select(*[f"cuts.{name}" for name in cuts.columns])
+    )

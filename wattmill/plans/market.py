@@ -1,16 +1,56 @@
-"""Commercial terms shared by the consumption study and the demand response jobs."""
+"""Commercial terms and thresholds shared by the consumption study and demand response."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
+from importlib.resources import files
+from pathlib import Path
+
+# The scenario against which all others are compared.
+STANDARD = "standard"
 
 
 @dataclass(frozen=True)
 class MarketRules:
-    """Price levels (EUR/MWh) that call for action, and how much load a site can give up."""
+    """The levels that call for action, and how much load a site can give up.
+
+    Prices are in EUR/MWh. A battery is kept between `min_soc_pct` and `max_soc_pct`; within that
+    range it sells at very high prices above `sell_above_soc_pct` and buys at normal ones below
+    `buy_below_soc_pct`. The load ratios compare a site's load with its usual one.
+    """
 
     low_price: float = 50
     high_price: float = 200
     very_high_price: float = 300
     curtailable_share: float = 0.3
     min_curtailable_mw: float = 0.5
+    min_soc_pct: float = 20
+    max_soc_pct: float = 90
+    sell_above_soc_pct: float = 40
+    buy_below_soc_pct: float = 80
+    low_load_ratio: float = 0.5
+    high_load_ratio: float = 1.5
+
+    @classmethod
+    def of(cls, settings: Mapping[str, float]) -> MarketRules:
+        """Override the defaults, refusing unknown names and values that are no finite numbers."""
+        known = [field.name for field in fields(cls)]
+        for name, value in settings.items():
+            if name not in known or not isinstance(value, int | float) or not math.isfinite(value):
+                raise ValueError(f"Cannot set {name} to {value!r}; give numbers for {known}.")
+        return cls(**settings)
+
+
+def load_rules(path: str) -> MarketRules:
+    """Read thresholds from a JSON file such as `{"high_price": 180}`."""
+    return MarketRules.of(json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def load_scenarios(path: str | None = None) -> dict[str, MarketRules]:
+    """Read named sets of thresholds from a JSON file, by default from `scenarios.json`."""
+    source = Path(path) if path else files(__package__) / "scenarios.json"
+    named = json.loads(source.read_text(encoding="utf-8"))
+    return {name: MarketRules.of(settings) for name, settings in named.items()}
