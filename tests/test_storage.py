@@ -11,6 +11,7 @@ from wattmill.plans.landing import bronze
 from wattmill.plans.landing.folders import FolderIngest
 from wattmill.sources import csv_tables, deliveries
 from wattmill.sources.lakehouse import Lakehouse
+from wattmill.streaming.sinks import register_stream_tables
 
 DAYS = "key string, day date, value int"
 WIND_HEADER = "\ufeffturbine_id,read_at,wind_speed_ms,production_kwh,turbine_state"
@@ -98,6 +99,38 @@ def test_csv_records_that_do_not_fit_are_quarantined(lakehouse, tmp_path):
     assert [row.rejected_text.strip() for row in rejects] == bad
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("\n".join(["id", *map(str, range(5000))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = csv_tables.read_csv(spark, str(tmp_path / "ids.csv"), "id int")
+        placed = rows.selectExpr("id", "spark_partition_id() AS task")
+        total, tasks = placed.selectExpr("sum(id)", "count(DISTINCT task)").first()
+    assert total == sum(range(5000)) and tasks > 10
+
+
+def test_appended_rows_that_later_input_has_changed_are_counted(spark, lakehouse):
+    day = date(2025, 1, 1)
+    for values in ({"a": 1, "b": 2, "c": None}, {"a": 1, "b": 5, "c": 3, "d": 4}):
+        rows = spark.createDataFrame([(key, day, value) for key, value in values.items()], DAYS)
+        stored = lakehouse.append_and_compare("gold.days", rows, ["key"], "day")
+    assert_same_rows(stored.drop("day"), [("a", 1), ("b", 2), ("c", None), ("d", 4)])
+    assert lakehouse.read("audit.days_outdated").first().outdated_rows == 2
+
+
+def test_every_unknown_file_has_a_table_of_its_own_name(spark, lakehouse):
+    names = ["water", "gas", "undeclared", "a b%41:[1]*", "..", ""]
+    ingest = FolderIngest(lakehouse, lakehouse.folder("landing.factory"))
+    for delivery in ("d1", "d2"):
+        files = {f"{delivery}/{name}.csv": ["header", f"{name}!"] for name in names}
+        deliveries.lay_out(landed(spark, files), ingest.root)
+        ingest.run()
+    for name in names:
+        assert_same_rows(ingest.read(name).select("line_text"), [(f"{name}!",)] * 2)
+    register_stream_tables(lakehouse)
+    water = spark.sql("SELECT folder, line_text FROM factory_bronze_water")
+    assert_same_rows(water, [("factory/d1", "water!"), ("factory/d2", "water!")])
+
+
 def test_feeds_are_typed_and_their_bad_lines_quarantined(spark, lakehouse):
     good, short = "T1,2025-01-06 01:00:00,NaN,2.5,on", "T1,2025-01-06 02:00:00"
     files = {

@@ -8,7 +8,7 @@ from tests.support import assert_matches_spec, assert_same_rows
 from wattmill.catalog import JOBS
 from wattmill.plans.consumption import study as consumption
 from wattmill.plans.grid import study as grid
-from wattmill.plans.landing.jobs import ACTIVE_SENSOR_READINGS, ACTIVE_SENSORS
+from wattmill.plans.landing.monitoring import ACTIVE_SENSOR_READINGS, ACTIVE_SENSORS
 from wattmill.sources.csv_tables import write_csv
 from wattmill.sources.tables import read_table, table_path
 
@@ -74,6 +74,19 @@ def test_the_grid_study_gives_the_same_tables_when_run_again(spark, sample, tmp_
     assert_same_rows(findings, [(len(before[grid.SUSPECTS]), critical)])
 
 
+def test_the_city_run_resumes_after_any_stage_and_counts_its_tables(spark, rough_sample, lakehouse):
+    name, root = "city_monitoring_run", lakehouse.root.location
+    JOBS[name](spark, rough_sample, root, stop_after="bronze")
+    JOBS[name](spark, "no longer there", root, start_at="silver", stop_after="silver")
+    alerts = JOBS[name](spark, "no longer there", root, start_at="gold")
+    assert_matches_spec(alerts, rough_sample, name)
+    for report in ("sensor_threshold_breaches", "sensor_network_kpis", "incident_backlog"):
+        assert_matches_spec(lakehouse.read(f"gold.{report}"), rough_sample, report)
+    counts = dict(lakehouse.read("audit.city_row_counts").collect())
+    assert len(counts) == 11 and counts["quarantine.city_lines"] > 0
+    assert lakehouse.folder(ACTIVE_SENSOR_READINGS).names("partition_day=2025")
+
+
 def test_a_study_refuses_an_unknown_stage_and_one_without_inputs(spark, small_sample):
     with pytest.raises(ValueError, match="Unknown stage"):
         grid.GridLossStudy(spark, small_sample).run(start_at="platinum")

@@ -1,4 +1,4 @@
-"""Ridge regression whose fitted model scores rows as an ordinary column expression."""
+"""Ridge and logistic regression whose fitted models score rows as ordinary column expressions."""
 
 from __future__ import annotations
 
@@ -64,3 +64,31 @@ def fit_ridge(
     fitted = regression.fit(vectors.select("features", target))
     weights.update(zip(varying, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(fitted.intercept, weights)
+
+
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], outcome: str, prior_rows: float = 30
+) -> Column:
+    """Fit the probability of a true `outcome` on standardised `features` without nulls.
+
+    The weights, but not the intercept, have an L2 penalty of `prior_rows`, so the mean probability
+    over `rows` is their share of true outcomes. With one outcome only, or without features, that
+    share is the model; without rows it is null. Rounding the weights hides summation order.
+    """
+    labelled = rows.select(*features, F.col(outcome).cast("double").alias("label"))
+    size, share = labelled.agg(F.count("*"), F.avg("label")).first()
+    if share in (None, 0, 1) or not features:
+        return F.lit(share).cast("double")
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
+    # The solver scales its penalty by the sum of its working weights.
+    strength = prior_rows / (size * share * (1 - share))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=strength, tol=1e-4)
+    fitted = regression.fit(vectors)
+    weights = dict(zip(features, fitted.coefficients.toArray().round(7).tolist(), strict=True))
+    return 1 / (1 + F.exp(-LinearModel(round(fitted.intercept, 7), weights).prediction()))
+
+
+def log_loss(probability: Column, outcome: str, floor: float = 1e-15) -> Column:
+    """Aggregate to the mean negative logarithm of the probability given to what happened."""
+    given = F.when(F.col(outcome), probability).otherwise(1 - probability)
+    return F.avg(-F.log(F.when(given < floor, floor).otherwise(given)))

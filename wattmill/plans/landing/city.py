@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero, percent
 from wattmill.functions.rules import position_in
-from wattmill.operators.ordering import group_key
+from wattmill.operators.ordering import group_key, last_per_key
 from wattmill.operators.projection import findings, stack
 from wattmill.session import stage
 from wattmill.sources.feeds import field_names
@@ -15,6 +15,8 @@ from wattmill.sources.feeds import field_names
 ACTIVE_STATE = "Actif"
 # Incident severities, most urgent first.
 SEVERITIES = ("Critique", "Haute", "Moyenne", "Faible")
+# The operators are alerted if more of all sensors than this are out of service.
+MAX_INACTIVE_PCT = 10
 
 
 def _is_active() -> Column:
@@ -137,3 +139,38 @@ def incident_backlog(incidents: DataFrame) -> DataFrame:
         F.count_if(~F.col("resolved")).alias("unresolved_count"),
         F.count_if("resolved").alias("resolved_count"),
     )
+
+
+def operator_alerts(
+    sensors: DataFrame, incidents: DataFrame, breaches: DataFrame, kpis: DataFrame
+) -> DataFrame:
+    """Alert on too many inactive sensors, each critical incident and each sensor over a limit."""
+    total = F.sum("sensor_count")
+    inactive = kpis.agg(percent(total - F.sum("active_sensors"), total).alias("measured_value"))
+    network = inactive.where(F.col("measured_value") > MAX_INACTIVE_PCT).withColumns(
+        {"alert_type": F.lit("inactive_sensors"), "subject": F.lit("network")}
+    )
+    details = ["incident_id", "line_id", "sensor_id", "severity", "raised_at", "minutes_to_fix"]
+    named = incidents.select(details).dropna(subset="incident_id")
+    critical = (
+        last_per_key(named, ["incident_id"], ["line_id"])
+        .where(F.col("severity") == SEVERITIES[0])
+        .select(
+            F.lit("critical_incident").alias("alert_type"),
+            F.col("incident_id").alias("subject"),
+            "sensor_id",
+            F.col("raised_at").alias("alert_time"),
+            F.col("minutes_to_fix").alias("measured_value"),
+        )
+    )
+    over_limit = breaches.groupBy("sensor_id").agg(
+        F.lit("threshold_breach").alias("alert_type"),
+        F.col("sensor_id").alias("subject"),
+        F.max("read_at").alias("alert_time"),
+        F.count("*").cast("double").alias("measured_value"),
+    )
+    districts = stage(sensors.select("sensor_id", "district"))
+    located = stack([critical, over_limit]).join(districts, "sensor_id", "left")
+    return stack([network, located]).select(
+        "alert_type", "subject", "district", "alert_time", "measured_value"
+    )

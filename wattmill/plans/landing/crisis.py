@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
 from wattmill.functions.rules import first_match, position_in
-from wattmill.operators.ordering import running_totals
+from wattmill.operators.ordering import last_per_key, running_totals
 
 # Fault severities, most urgent first.
 SEVERITIES = ("Critique", "Majeure", "Mineure")
@@ -55,17 +55,31 @@ def backup_batteries(units: DataFrame) -> DataFrame:
     )
 
 
+def _identity(name: str) -> Column:
+    """Records of one id tell of the same thing; each record without an id stands for itself."""
+    return F.struct(name, F.when(F.isnull(name), F.col("line_id")).alias("line")).alias("identity")
+
+
 def situation_report(faults: DataFrame, units: DataFrame) -> DataFrame:
-    """Give each crisis its level, the power lost and the hours for which batteries make it up."""
+    """Give each crisis its level, the power lost and the hours for which batteries make it up.
+
+    Of a fault or battery that is reported again, the last record counts. Only the level goes by all
+    critical records, as it does in `repair_priorities`.
+    """
+    identified = units.select("*", _identity("battery_id"))
     stored_mwh = F.col("capacity_mwh") * F.col("charge_pct") / 100
     reserves = (
-        backup_batteries(units)
+        backup_batteries(last_per_key(identified, ["folder", "identity"], ["line_id"]))
         .groupBy("folder")
         .agg(F.count("*").alias("backup_units"), F.sum(stored_mwh).alias("backup_mwh"))
     )
-    damage = faults.groupBy("folder").agg(
+    distinct_faults = faults.groupBy("folder", _identity("fault_id")).agg(
+        F.count_if(F.col("severity") == SEVERITIES[0]).alias("critical_records"),
+        F.max_by("lost_mw", "line_id").alias("lost_mw"),
+    )
+    damage = distinct_faults.groupBy("folder").agg(
         F.count("*").alias("fault_count"),
-        F.count_if(F.col("severity") == SEVERITIES[0]).alias("critical_count"),
+        F.sum("critical_records").alias("critical_count"),
         F.sum("lost_mw").alias("lost_mw"),
     )
     return damage.join(reserves, "folder", "left").select(

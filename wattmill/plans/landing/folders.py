@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+from urllib.parse import quote, unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent
 from wattmill.operators.projection import stack
-from wattmill.session import default_settings, materialize, task_count
+from wattmill.session import default_settings, materialize, run_together, task_count
 from wattmill.sources import deliveries, feeds
 from wattmill.sources.files import Folder
 from wattmill.sources.lakehouse import Lakehouse
@@ -59,7 +62,7 @@ class FolderIngest(StreamJob):
 
     The stream's checkpoint remembers the files that were taken, so a later run costs only what
     has arrived since. Tables without declared schema hold raw lines. There may be any number of
-    them, so they share one write and one folder.
+    them, so they share one write, partitioned by name, whose parts are then moved to the tables.
     """
 
     name = "factory_ingest"
@@ -70,14 +73,15 @@ class FolderIngest(StreamJob):
         self.root = root
         self.files = AppendTable(lakehouse, "audit.factory_files")
         self.quarantine = AppendTable(lakehouse, "quarantine.factory_lines")
-        self._undeclared = self._table("undeclared")
 
     def read(self, name: str) -> DataFrame | None:
         """Read the bronze table of the files named `<name>.csv`; None before the first load."""
-        if name in feeds.FEEDS:
-            return self._table(name).read()
-        raw_lines = self._undeclared.read()
-        return None if raw_lines is None else raw_lines.where(F.col("file_name") == f"{name}.csv")
+        return self._table(name).read()
+
+    def not_yet_taken(self, lines: DataFrame) -> DataFrame:
+        """Keep the landed lines of the files that no earlier run has loaded."""
+        taken = self.files.read()
+        return lines if taken is None else lines.join(taken, ["folder", "file_name"], "left_anti")
 
     def run(self) -> DataFrame:
         """Take all files that are new, then replace the audit table and return it."""
@@ -99,16 +103,18 @@ class FolderIngest(StreamJob):
         name, is_record = F.col("file_name"), _is_csv() & feeds.is_data_line()
         declared = feeds.is_feed_file()
         feed_of_file = F.when(declared, F.substring_index(name, ".", 1))
-        arrived = lines.agg(F.collect_set(feed_of_file)).first()[0]
+        undeclared = _is_csv() & ~declared
+        arrived, any_undeclared = lines.agg(F.collect_set(feed_of_file), F.some(undeclared)).first()
 
         contents = {
             self.files: lines.groupBy("folder", name).agg(F.count_if(is_record).alias("data_rows")),
-            self._undeclared: lines.where(is_record & ~declared),
         }
         for feed in arrived:
             contents[self._table(feed)] = feeds.valid_records(lines, feed, ["folder", "line_no"])
         if arrived:
             contents[self.quarantine] = stack([feeds.rejected_lines(lines, f) for f in arrived])
+        if any_undeclared:
+            self._store_raw(lines.where(undeclared & is_record), batch_id)
         write_all(contents, batch_id)
 
     def finish(self) -> None:
@@ -121,5 +127,17 @@ class FolderIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.lakehouse.read(AUDIT)
 
+    def _store_raw(self, lines: DataFrame, batch_id: int) -> None:
+        staging = self.lakehouse.folder(f"staging.{self.name}")
+        named = lines.withColumn("name", F.col("file_name"))
+        named.write.parquet(staging.location, "overwrite", partitionBy="name")
+        moves = []
+        for part in staging.names("name="):
+            table = self._table(unquote(part.removeprefix("name=")).removesuffix(".csv"))
+            moves.append(partial(table.adopt, staging.child(part), batch_id))
+        run_together(lines.sparkSession, moves)
+
     def _table(self, name: str) -> AppendTable:
-        return AppendTable(self.lakehouse, f"factory_bronze.{name}")
+        """Percent-encode what may not stand in a folder's name; `%` stands for the empty name."""
+        folder_name = quote(name, safe="").replace(".", "%2E") or "%"
+        return AppendTable(self.lakehouse, f"factory_bronze.{folder_name}")

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmill.plans.landing import bronze, city, crisis, factory, folders
+from wattmill.plans.landing import bronze, city, crisis, factory, failures, folders, monitoring
+from wattmill.session import stage
 from wattmill.sources.deliveries import lay_out
-from wattmill.sources.feeds import current_records, read_feed, read_register
+from wattmill.sources.feeds import read_feed, read_register
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-ACTIVE_SENSORS = "silver.active_sensors"
-ACTIVE_SENSOR_READINGS = "silver.active_sensor_readings"
+FAILURE_RISK = "gold.sensor_failure_risk"
 CRISIS_PRIORITIES = "gold.crisis_priorities"
 
 
@@ -35,9 +31,24 @@ def landing_folder_ingest(
 ) -> DataFrame:
     """Lay out the factory deliveries as files, append the new ones and audit each delivery."""
     lakehouse = Lakehouse(spark, output_dir)
-    root = lakehouse.folder("landing.factory")
-    lay_out(folders.factory_lines(_lines(spark, data_dir)), root)
-    return folders.FolderIngest(lakehouse, root).run()
+    ingest = folders.FolderIngest(lakehouse, lakehouse.folder("landing.factory"))
+    lay_out(folders.factory_lines(ingest.not_yet_taken(_lines(spark, data_dir))), ingest.root)
+    return ingest.run()
+
+
+def city_monitoring_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_at: str | None = None,
+    stop_after: str | None = None,
+) -> DataFrame:
+    """Build all tables of the city's sensor network and return the operators' alert list.
+
+    The stages are `bronze`, `silver` and `gold`. `start_at` and `stop_after` pick a stretch of
+    them, for instance to resume a stopped run.
+    """
+    return monitoring.CityMonitoring(spark, data_dir, output_dir).run(start_at, stop_after)
 
 
 def active_sensor_readings(
@@ -52,13 +63,7 @@ def active_sensor_readings(
     sensors, readings = bronze.store_feeds(
         lakehouse, _lines(spark, data_dir), ["sensors", "sensor_readings"]
     )
-    in_service = city.active_sensors(current_records(sensors, "sensors"))
-    active = lakehouse.replace(ACTIVE_SENSORS, in_service)
-    kept = city.readings_of(readings, active)
-    if active.isEmpty():
-        log.warning("No sensor is active, so %s is not written", ACTIVE_SENSOR_READINGS)
-        return kept.limit(0)
-    return lakehouse.replace(ACTIVE_SENSOR_READINGS, kept)
+    return monitoring.store_active(lakehouse, sensors, readings)
 
 
 def sensor_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +103,19 @@ def incident_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return city.incident_backlog(read_feed(spark, data_dir, "incidents"))
 
 
+def sensor_failure_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each active sensor's hourly risk of an incident, and how well that was foreseen."""
+    lakehouse = Lakehouse(spark, output_dir)
+    active = stage(city.active_sensors(read_register(spark, data_dir, "sensors")))
+    readings = city.readings_of(read_feed(spark, data_dir, "sensor_readings"), active)
+    risks = failures.failure_risk(readings, read_feed(spark, data_dir, "incidents"))
+    stored = lakehouse.replace(FAILURE_RISK, risks, by_day="hour_start")
+    lakehouse.report("sensor_failure_model", failures.evaluation(stored))
+    return stored
+
+
 def crisis_priorities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -22,6 +22,8 @@ _DIALECT = {
 }
 # A file whose text may hold line breaks is read by one task, so exports keep their files small.
 ROWS_PER_FILE = 1_000_000
+# An empty file of this name declares that fields in the files of its folder may hold line breaks.
+MULTI_LINE_MARK = "_MULTI_LINE"
 
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
@@ -29,15 +31,24 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "error") -> None:
     rows.write.options(
         **_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
     ).csv(folder, mode)
+    Folder(rows.sparkSession, folder).child(MULTI_LINE_MARK).touch()
 
 
-def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, schema: str, multi_line: bool | None = None
+) -> DataFrame:
     """Read CSV files with a header, with or without byte-order mark, under a declared schema.
 
     Empty text and NaN become null. Two columns are added: `source_file`, and `rejected_text`,
     which holds the raw text of a record that does not fit the schema and is null otherwise.
+
+    A record takes one line, so that many tasks can share a file, unless `multi_line` or a
+    `MULTI_LINE_MARK` in the folder says otherwise.
     """
     prepare_session(spark)
+    if multi_line is None:
+        source = Folder(spark, location)
+        multi_line = not source.file_version() and source.child(MULTI_LINE_MARK).exists()
     missing_as_null = {"string": "nullif({0}, '') AS {0}", "double": "nanvl({0}, NULL) AS {0}"}
     columns = [
         missing_as_null.get(type_name, "{0}").format(name)
@@ -45,7 +56,7 @@ def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
     ]
     return (
         spark.read.schema(f"{schema}, rejected_text string")
-        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="rejected_text")
+        .options(**_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord="rejected_text")
         .csv(location)
         .selectExpr(*columns, "_metadata.file_path AS source_file", "rejected_text")
     )

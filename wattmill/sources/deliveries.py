@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -11,13 +10,14 @@ from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
 from wattmill.operators.projection import stack
-from wattmill.session import materialize, ship_with_tasks, task_count
+from wattmill.session import ship_with_tasks, stage, task_count
 from wattmill.sources.files import Folder
 from wattmill.sources.tables import ANY_FILE_AGE
 
@@ -43,6 +43,26 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut batches that are sorted by `path` wherever it changes."""
+    for batch in batches:
+        paths = pc.run_end_encode(batch["path"])
+        ends = paths.run_ends.to_pylist()
+        for path, start, end in zip(paths.values.to_pylist(), [0, *ends], ends):
+            yield path, batch[start:end]
+
+
+def _write_lines(file: pa.NativeFile, stretches: Iterator[pa.RecordBatch]) -> None:
+    for number, rows in enumerate(stretches):
+        if number == 0:
+            header = rows["line_text"][0].as_py() if rows["is_header"][0].as_py() else ""
+            file.write(f"{header}\n".encode())
+        records = rows["line_text"].filter(pc.invert(rows["is_header"])).cast(pa.string())
+        if len(records):
+            (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), "\n")
+            file.writelines([joined.as_buffer(), b"\n"])
+
+
 def lay_out(lines: DataFrame, root: Folder, lines_per_part: int = LINES_PER_PART) -> None:
     """Write landed lines as the files `root/<folder>/<file_name>`, from the executors.
 
@@ -54,21 +74,20 @@ def lay_out(lines: DataFrame, root: Folder, lines_per_part: int = LINES_PER_PART
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, file_rows in groupby(rows, key=itemgetter(0)):
+        for path, stretches in groupby(_stretches(batches), key=itemgetter(0)):
             target = posixpath.normpath(f"{base}/{path}")
             unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             file_system.create_dir(posixpath.dirname(target))
-            stream = file_system.open_output_stream(unfinished)
-            with io.TextIOWrapper(stream, encoding="utf-8", newline="\n") as file:
-                _, is_header, text = next(file_rows)
-                file.write(f"{text}\n" if is_header else f"\n{text}\n")
-                file.writelines(f"{text}\n" for _, is_header, text in file_rows if not is_header)
+            with file_system.open_output_stream(unfinished) as file:
+                _write_lines(file, (rows for _, rows in stretches))
             file_system.move(unfinished, target)
         yield from ()
 
     part = F.floor((F.col("line_no") - 2) / lines_per_part)
     name = F.concat_ws("~", F.when(part > 0, part), _escape(F.col("file_name")))
+    # Escaping the dot of this one name would also take its ending away.
+    bare_ending = F.concat(F.greatest(part, F.lit(0)), F.lit("~.csv"))
+    name = F.when(F.col("file_name") == ".csv", bare_ending).otherwise(name)
     (
         lines.withColumn("path", F.concat_ws("/", _escape(F.col("folder")), name))
         .repartition(task_count(lines.sparkSession), "path")
@@ -102,37 +121,34 @@ def identify_lines(
     """Turn a micro-batch of `watch` into `folder`, `file_name`, `line_no` and `line_text`.
 
     A large file is read in blocks by many tasks. Lines are numbered within their block and then
-    shifted by the line counts of the blocks before it.
+    shifted by the line counts of the blocks before it. Every scan of the batch meets the same lines
+    in the same order, so a first scan can count them and no line need be sorted.
     """
-    lines = materialize(batch.withColumn("read_order", F.monotonically_increasing_id()))
+    lines = batch.withColumn("read_order", F.monotonically_increasing_id())
     depth = urlsplit(root.uri()).path.rstrip("/").count("/")
     below_root = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     name = F.substring_index("relative", "/", -1)
     part = or_zero(F.regexp_extract(name, _PART_PREFIX, 1).try_cast("bigint"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
+    blocks = stage(
         lines.groupBy("path", "block")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("read_order").alias("first_read"))
         .withColumn("relative", _unescape(below_root))
         .select(
             "path",
             "block",
+            "first_read",
             _unescape(F.regexp_replace("relative", r"/?[^/]*\z", "")).alias("folder"),
             _unescape(F.regexp_replace(name, _PART_PREFIX, "")).alias("file_name"),
             (part * lines_per_part).alias("before_part"),
             or_zero(F.sum("count").over(earlier)).alias("before_block"),
         )
     )
-    in_block = F.row_number().over(Window.partitionBy("path", "block").orderBy("read_order"))
-    in_part = F.col("before_block") + F.col("in_block")
+    in_part = F.col("before_block") + F.col("read_order") - F.col("first_read") + 1
     line_no = F.when(in_part == 1, in_part).otherwise(F.col("before_part") + in_part)
-    return (
-        lines.withColumn("in_block", in_block)
-        .join(blocks, ["path", "block"])
-        .select(
-            "folder",
-            "file_name",
-            line_no.alias("line_no"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        )
+    return lines.join(blocks, ["path", "block"]).select(
+        "folder",
+        "file_name",
+        line_no.alias("line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
