@@ -7,13 +7,22 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, query_spec
-from wattmill.plans.grid import fraud, study
 from wattmill.plans.grid import jobs as grid
+from wattmill.plans.grid import study
 from wattmill.plans.telemetry.fleet import PERCENTILES
 from wattmill.plans.telemetry.jobs import device_percentile_spread
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.streaming.jobs import stream_active_devices
 
+FIELD_WORK = {
+    "FRAUD_ACTIVE": (1, "Agent anti-fraude + equipement verification"),
+    "ZERO_CONSUMPTION": (2, "Agent anti-fraude + verification terrain"),
+    "FRAUD_SUSPECTED": (3, "Agent anti-fraude standard"),
+    "METER_FAULTY": (4, "Technicien + compteur remplacement"),
+    "METER_ERRATIC": (5, "Technicien diagnostic"),
+    "ML_ANOMALY": (5, "Investigation approfondie"),
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "rough_sample"])
 def data_dir(request):
@@ -131,7 +140,7 @@ def test_fraud_action_plan(spark, data_dir, over_typed_meters):
                   54.75 * sum(avg_expected_kwh - avg_consumption_kwh)
            FROM typed WHERE fraud_type <> 'NORMAL' GROUP BY ALL"""
     ).fetchall()
-    expected = [(*row, *fraud.PLAYBOOK[row[0]]) for row in types]
+    expected = [(*row, *FIELD_WORK[row[0]]) for row in types]
     assert_same_rows(grid.fraud_action_plan(spark, data_dir), expected)
 
 
@@ -144,7 +153,7 @@ def test_work_orders(spark, data_dir, over_typed_meters):
            WHERE fraud_type <> 'NORMAL' AND NOT already_investigated
            WINDOW route AS (PARTITION BY region_name ORDER BY round(gain, 6) DESC, meter_id)"""
     ).fetchall()
-    with_actions = [(*row[:5], fraud.PLAYBOOK[row[4]][1], *row[5:]) for row in expected]
+    with_actions = [(*row[:5], FIELD_WORK[row[4]][1], *row[5:]) for row in expected]
     assert_same_rows(grid.fraud_work_orders(spark, data_dir), with_actions)
     assert with_actions
 

@@ -7,14 +7,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table
+from tests import planted_faults
+from tests.support import assert_matches_spec, assert_same_rows, table
+from wattmill.catalog import JOBS
 from wattmill.functions.times import DAY, HOUR
 from wattmill.operators.changes import likeliest_fall
 from wattmill.operators.clustering import with_clusters
 from wattmill.operators.isolation_forest import fit_forest, with_isolation_score
 from wattmill.operators.regression import LinearModel, fit_ridge
 from wattmill.plans.grid import drift, validation
-from wattmill.plans.landing import factory
+from wattmill.plans.landing import factory, failures
+from wattmill.sources.tables import read_table, read_tables
 
 NEW_YEAR = date(2025, 1, 1)
 
@@ -93,12 +96,12 @@ def test_identical_rows_get_the_neutral_score(spark, count):
     assert forest_scores(points_frame(spark, [(1, 1)] * count)) == pytest.approx([0.5] * count)
 
 
-@pytest.mark.parametrize("seed_points", [4, 1024])
-def test_clusters_are_stable_and_centred_from_any_seed(spark, seed_points):
+@pytest.mark.parametrize("seed", [0, 1])
+def test_clusters_are_stable_and_centred_from_any_seed(spark, seed):
     cloud = np.random.default_rng(3).lognormal(size=(600, 2))
     points = np.vstack([cloud, [(1, 1)] * 300, [(500, 2)]])
     rows = points_frame(spark, points)
-    clustered = with_clusters(rows, ["x", "y"], 4, seed_points=seed_points)
+    clustered = with_clusters(rows, ["x", "y"], 4, seed=seed)
     result = clustered.orderBy("id").collect()
 
     labels = np.array([row.cluster_id for row in result])
@@ -107,10 +110,17 @@ def test_clusters_are_stable_and_centred_from_any_seed(spark, seed_points):
     assert np.allclose([row.centre for row in result], means[labels])
     nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
     assert (nearest == labels).mean() >= 0.995
-    again = with_clusters(rows.repartition(3), ["x", "y"], 4, seed_points=seed_points)
+    again = with_clusters(rows.repartition(3), ["x", "y"], 4, seed=seed)
     assert_same_rows(again.select("id", "cluster_id"), clustered.select("id", "cluster_id"))
 
 
+def test_a_rare_pattern_among_many_rows_gets_its_own_cluster(spark):
+    x = "CASE WHEN id = 77 THEN 1e4 ELSE sin(id) END AS x"
+    rows = spark.range(50_000).selectExpr("id", x, "cos(3 * id) + 10 * (id % 2) AS y")
+    sizes = with_clusters(rows, ["x", "y"], 3).groupBy("cluster_id").count()
+    assert sorted(size for _, size in sizes.collect()) == [1, 24_999, 25_000]
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 4])
 def test_there_are_no_more_clusters_than_distinct_points(spark, distinct):
     rows = points_frame(spark, [(n % distinct, 0.1) for n in range(40)])
@@ -165,6 +175,66 @@ def test_tampering_is_dated_and_the_season_is_not_taken_for_it(spark):
     assert fall.fall_pct == pytest.approx(70, abs=2)
 
 
+def test_a_meter_that_only_rises_has_no_fall(spark):
+    rising = {"rising": lambda day, kwh, volts: (kwh * (1 + day / 10), volts)}
+    falls = drift.consumption_falls(*neighbourhood(spark, rising))
+    assert_same_rows(falls.where("meter_id = 'rising'"), [("rising", *[None] * 6, False)])
+
+
+def test_planted_faults_are_found_and_every_meter_is_counted(spark, sample_root):
+    curves, meters = read_tables(spark, str(sample_root / "sf0.1"), "load_curves", "meters")
+    labels = meters.select("meter_id", planted_faults.planted_label().alias("label"))
+    matrix = validation.validate_on_labels(planted_faults.plant_faults(curves), meters, labels)
+    matrix = matrix.collect()
+    assert sum(row.meter_count for row in matrix) == meters.count()
+    for label in planted_faults.RECORDED_SHARE:
+        types = {row.fraud_type: row.meter_count for row in matrix if row.label == label}
+        types.pop("UNJUDGED", None)
+        assert types[label] > 0.8 * sum(types.values())
+
+
+def test_every_audited_meter_is_counted_under_its_label(spark, sample):
+    counted = JOBS["fraud_label_validation"](spark, sample).groupBy("label").sum("meter_count")
+    audited = read_table(spark, sample, "meter_labels").dropna().groupBy("true_label").count()
+    assert_same_rows(counted, audited)
+
+
+def test_failure_risk_is_calibrated_and_its_outcomes_are_exact(spark, sample_root, lakehouse):
+    data_dir = str(sample_root / "sf0.1")
+    risks = JOBS["sensor_failure_risk"](spark, data_dir, lakehouse.root.location)
+    assert_matches_spec(risks.drop("failure_risk"), data_dir, "sensor_hour_outcomes")
+
+    def losses(split_name):
+        rows = risks.where(F.col("split_name") == split_name).toPandas()
+        given = [np.where(rows.fails_next, risk, 1 - risk) for risk in (rows.failure_risk, share)]
+        return [-np.log(probability).mean() for probability in given]
+
+    training = risks.where("split_name = 'train'")
+    share, mean_risk = training.selectExpr("avg(int(fails_next))", "avg(failure_risk)").first()
+    model_loss, constant_loss = losses("train")
+    assert mean_risk == pytest.approx(share, rel=0.01) and model_loss < constant_loss
+    report = lakehouse.read("audit.sensor_failure_model").first()
+    assert [report.model_log_loss, report.constant_log_loss] == pytest.approx(losses("test"))
+
+
+def test_failure_risk_learns_a_warning_sign_from_the_training_hours_only(spark):
+    def risks(failing):
+        hours = spark.range(2000).selectExpr(
+            "id", "string(id % 20) AS sensor_id", "timestamp_seconds(id DIV 20 * 3600) AS read_at"
+        )
+        steady = ["consumption_kwh", "voltage_v", "frequency_hz", "power_factor"]
+        readings = hours.withColumns(dict.fromkeys(steady, F.lit(1.0))).selectExpr(
+            "*", "if(hash(id) % 9 = 0, 80D, 20D) AS temperature_c", "'fair' AS signal_quality"
+        )
+        raised = ["sensor_id", "read_at + INTERVAL 1 HOUR AS raised_at"]
+        return failures.failure_risk(readings, readings.where(failing).selectExpr(*raised))
+
+    report = failures.evaluation(risks("temperature_c > 50")).first()
+    assert report.model_log_loss < report.constant_log_loss / 3
+    only_later = risks("temperature_c > 50 AND id >= 1600")
+    assert_same_rows(only_later.select("failure_risk").distinct(), [(0.0,)])
+
+
 def test_detection_is_held_against_known_labels(spark):
     oddities = {
         "FRAUD_ACTIVE": lambda day, kwh, volts: (0.2 * kwh, volts),

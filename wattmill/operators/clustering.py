@@ -1,7 +1,7 @@
 """K-means whose result depends on the rows alone, not on how they are partitioned.
 
-MLlib seeds its clusters per partition and may leave some empty. Here the seeds come from a hash
-of the features, and each pass of Lloyd's algorithm is one aggregation over plain columns.
+MLlib seeds its clusters per partition and may leave some empty. Here they are drawn from all rows
+by a hash of the features, and each pass of Lloyd's algorithm is one aggregation.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import settled
 
-SEED_POINTS = 1024
 MAX_PASSES = 100
 # Beyond this, sums of squared distances would overflow.
 _MAX_FEATURE = 1e150
@@ -27,7 +26,7 @@ def with_clusters(
     features: Sequence[str],
     clusters: int,
     max_unsettled_share: float = 0.005,
-    seed_points: int = SEED_POINTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Add `cluster_id` and `centre`, the array of the cluster's feature means.
 
@@ -38,12 +37,11 @@ def with_clusters(
     """
     measurable = reduce(and_, [F.abs(feature) < _MAX_FEATURE for feature in features])
     points = rows.where(measurable)
-    sample = _sample_points(points, features, max(seed_points, clusters))
-    if not len(sample):
+    seeds = _draw_seeds(points, features, clusters, seed)
+    if not len(seeds):
         unclustered = rows.withColumn("cluster_id", F.lit(None).cast("int"))
         return unclustered.withColumn("centre", F.lit(None).cast("array<double>"))
 
-    seeds = _seed(sample, min(clusters, len(sample)))
     anchors, centres = _refine(points, features, seeds, max_unsettled_share)
     clustered = rows.withColumn("cluster_id", F.when(measurable, _nearest(features, anchors)))
     return clustered.withColumn("centre", F.get(F.lit(centres.tolist()), "cluster_id"))
@@ -63,28 +61,21 @@ def _refine(
     raise RuntimeError(f"Clusters are still moving after {MAX_PASSES} passes.")
 
 
-def _sample_points(rows: DataFrame, features: Sequence[str], size: int) -> np.ndarray:
-    shuffled = F.xxhash64(*[settled(feature) for feature in features])
-    points = rows.select(*features).distinct().orderBy(shuffled, *features).limit(size)
-    return np.array(points.collect(), dtype=float)
+def _draw_seeds(rows: DataFrame, features: Sequence[str], clusters: int, seed: int) -> np.ndarray:
+    """Draw distinct points, each in proportion to its squared distance from those before it.
 
-
-def _seed(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """Spread anchors over distinct points (k-means++) and settle them there, to save passes."""
-    random = np.random.default_rng(0)
-
-    def distances(anchors: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - anchors) ** 2).sum(axis=2)
-
-    anchors = sample[:1].copy()
-    while len(anchors) < clusters:
-        gaps = distances(anchors).min(axis=1)
-        anchors = np.vstack([anchors, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(MAX_PASSES):
-        nearest = distances(anchors).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            anchors[cluster] = sample[nearest == cluster].mean(axis=0)
-    return anchors[np.lexsort(anchors.T[::-1])]
+    This is k-means++. The point with the least exponential lot, divided by its weight, wins a draw.
+    """
+    anchors: list[list[float]] = []
+    for draw in range(clusters):
+        hashed = F.xxhash64(F.lit(seed), F.lit(draw), *map(settled, features))
+        lot = -F.log((F.shiftrightunsigned(hashed, 11) + 1) / 2.0**53)
+        weight = F.array_min(_distances(features, np.array(anchors))) if anchors else F.lit(1)
+        winner = rows.where(weight > 0).orderBy(lot / weight, *features).select(*features).first()
+        if winner is None:
+            break
+        anchors.append(list(map(float, winner)))
+    return np.array(sorted(anchors))
 
 
 def _distances(features: Sequence[str], anchors: np.ndarray) -> Column:

@@ -96,23 +96,19 @@ def fit_forest(
 ) -> IsolationForest:
     """Grow each tree from its own `sample_size` rows, drawn by their unique `key`.
 
-    Rows are first thinned to a pool that is large enough for all trees, so that the draws per
-    tree do not multiply the input.
+    Every row draws a lot for every tree, but is repeated only for the few trees that it may join.
     """
     population = rows.count()
     sample_size = min(sample_size, population)
     if sample_size < 2:
         return IsolationForest(sample_size, *np.empty((3, 0, 0)))
     height = math.ceil(math.log2(sample_size))
-    wanted = _OVERSAMPLING * max(sample_size, 32)
-    pool_size = min(population, max(trees * sample_size, wanted))
-    candidates = (
-        rows.where(_lottery(F.lit(seed), key) <= pool_size / population)
-        .select(key, F.array(*features).alias("point"))
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-        .withColumn("draw", _lottery(F.lit(seed), "tree", key))
-        .where(F.col("draw") <= wanted / pool_size)
-    )
+    chance = _OVERSAMPLING * max(sample_size, 32) / population
+    all_trees = F.sequence(F.lit(1), F.lit(trees))
+    own_trees = F.filter(all_trees, lambda tree: _lottery(F.lit(seed), tree, key) <= chance)
+    candidates = rows.select(
+        key, F.array(*features).alias("point"), F.explode(own_trees).alias("tree")
+    ).withColumn("draw", _lottery(F.lit(seed), "tree", key))
     samples = top_rows(candidates, "drawn", ["draw", key], sample_size, ["tree"])
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:

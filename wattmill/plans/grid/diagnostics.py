@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmill.functions.numeric import percent, settled
 from wattmill.functions.rules import first_match
 from wattmill.operators.ordering import group_key
-from wattmill.session import materialize
+from wattmill.session import materialize, stage
 
 # Standard deviation of the daily voltage (V) above which a meter is taken to be defective.
 UNSTABLE_VOLTAGE = 5
@@ -84,7 +84,7 @@ def low_consumption_flags(curves: DataFrame, meters: DataFrame) -> DataFrame:
         (settled("stddev_voltage") > UNSTABLE_VOLTAGE, "VOLTAGE_ANOMALY"),
     )
     return (
-        per_meter.join(norms, "client_type")
+        per_meter.join(stage(norms), "client_type")
         .select(
             "meter_id",
             "client_type",

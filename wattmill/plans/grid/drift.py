@@ -21,7 +21,8 @@ def consumption_falls(curves: DataFrame, meters: DataFrame) -> DataFrame:
 
     A meter that was tampered with lately still has an ordinary mean, so the rules on whole
     profiles miss it. Levels are multiples of the same day's mean reading of the client type,
-    which takes seasons, weekends and holidays out.
+    which takes seasons, weekends and holidays out. A meter whose level never fell has no date
+    and no figures.
     """
     register = meters.select("meter_id", "client_type")
     peers = group_key(["client_type", "reading_date"])
@@ -41,13 +42,17 @@ def consumption_falls(curves: DataFrame, meters: DataFrame) -> DataFrame:
     )
     before, after = F.col("mean_before"), F.col("mean_after")
     fall_pct = F.when(settled(before) > 0, percent(before - after, before))
+    figures = {
+        "fall_date": F.col("reading_date"),
+        "days_before": F.col("rows_before"),
+        "days_after": F.col("rows_after"),
+        "level_before": before,
+        "level_after": after,
+        "fall_pct": fall_pct,
+    }
+    fell = settled(before - after) > 0
     return likeliest_fall(levels, ["meter_id"], "reading_date", "level", MIN_LEVEL_DAYS).select(
         "meter_id",
-        F.col("reading_date").alias("fall_date"),
-        F.col("rows_before").alias("days_before"),
-        F.col("rows_after").alias("days_after"),
-        before.alias("level_before"),
-        after.alias("level_after"),
-        fall_pct.alias("fall_pct"),
+        *[F.when(fell, figure).alias(name) for name, figure in figures.items()],
         F.coalesce(settled(fall_pct) > SUSPICIOUS_FALL_PCT, F.lit(False)).alias("is_suspicious"),
     )

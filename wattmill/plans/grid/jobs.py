@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattmill.operators.projection import stack
 from wattmill.plans.grid import diagnostics, drift, fraud, network, profiles, study, validation
+from wattmill.plans.grid.balance import meter_balance
 from wattmill.session import materialize
 from wattmill.sources.csv_tables import load_through_csv, null_cells
 from wattmill.sources.lakehouse import Lakehouse
@@ -144,6 +145,18 @@ def fraud_field_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.field_validation(_profiles(spark, data_dir), interventions)
 
 
+def fraud_label_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the fraud rules and the anomaly model against what the audit found each meter to be."""
+    audited = read_table(spark, data_dir, "meter_labels").dropna().toDF("meter_id", "label")
+    return validation.validate_on_labels(*_metering(spark, data_dir), audited)
+
+
+def substation_meter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank substations by the energy that they deliver beyond what their meters record."""
+    tables = read_tables(spark, data_dir, "substation_outflows", "meter_readings", "meters")
+    return meter_balance(*tables)
+
+
 def substation_losses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero, percent, settled, weighted_mean
@@ -11,7 +11,7 @@ from wattmill.operators.clustering import with_clusters
 from wattmill.operators.isolation_forest import fit_forest, with_isolation_score
 from wattmill.operators.ordering import group_key, lower_median
 from wattmill.operators.scaling import fit_scales
-from wattmill.session import materialize
+from wattmill.session import materialize, stage
 
 # A meter needs more readings than this to be judged.
 MIN_READINGS = 30
@@ -26,6 +26,12 @@ ANOMALY_FEATURES = (
     "zero_days",
 )
 ANOMALY_SHARE = 0.01
+_MEASURES = {
+    "kwh": "consumption_kwh",
+    "volts": "voltage_avg_v",
+    "peak": "max_power_kw",
+    "reactive": "reactive_power_kvar",
+}
 _PEERS = ("client_type", "month", "weekend")
 
 
@@ -34,7 +40,8 @@ def deviation_profiles(curves: DataFrame, meters: DataFrame) -> DataFrame:
 
     Peers are the readings of the same client type in the same month, on workdays or weekends.
     Readings are reduced per meter and period before they meet their peers' median, which is
-    possible because the mean deviation is linear in consumption.
+    possible because the mean deviation is linear in consumption. The meter's own statistics are
+    merged from the same periods, so only the median takes another scan.
     """
     register = meters.select("meter_id", "client_type", "substation_id")
     dated = curves.withColumns(
@@ -44,40 +51,48 @@ def deviation_profiles(curves: DataFrame, meters: DataFrame) -> DataFrame:
         dated.join(register, "meter_id"), _PEERS, "consumption_kwh", "expected"
     ).select(group_key(_PEERS).alias("peers"), "expected")
 
-    expected, days, measured = F.col("expected"), F.col("days"), F.col("measured_days")
-    deviation = F.when(expected > 0, percent(F.col("mean_kwh") - expected, expected))
-    against_peers = (
+    moments = [_moments(column).alias(name) for name, column in _MEASURES.items()]
+    expected = F.col("expected")
+    deviation = F.when(expected > 0, percent(F.col("kwh.mean") - expected, expected))
+    meter = Window.partitionBy("meter_id")
+    return (
         dated.groupBy("meter_id", "month", "weekend")
-        .agg(
-            F.count("*").alias("days"),
-            F.count("consumption_kwh").alias("measured_days"),
-            F.avg("consumption_kwh").alias("mean_kwh"),
-        )
+        .agg(F.count("*").alias("days"), F.expr("count_if(consumption_kwh = 0) AS zeros"), *moments)
         .join(register, "meter_id")
         .withColumn("peers", group_key(_PEERS))
-        .join(medians, "peers", "left")
+        .join(stage(medians), "peers", "left")
+        .withColumns({f"{name}_origin": F.min(f"{name}.mean").over(meter) for name in _MEASURES})
         .groupBy(*register.columns)
         .agg(
-            weighted_mean(expected, days).alias("avg_expected_kwh"),
-            weighted_mean(deviation, measured).alias("avg_deviation_pct"),
+            _merged_mean("kwh").alias("avg_consumption_kwh"),
+            weighted_mean(expected, F.col("days")).alias("avg_expected_kwh"),
+            weighted_mean(deviation, F.col("kwh.n")).alias("avg_deviation_pct"),
+            _merged_stddev("kwh").alias("stddev_consumption"),
+            _merged_mean("volts").alias("avg_voltage"),
+            _merged_stddev("volts").alias("stddev_voltage"),
+            _merged_mean("peak").alias("avg_max_power_kw"),
+            _merged_mean("reactive").alias("avg_reactive_kvar"),
+            F.sum("days").alias("reading_count"),
+            F.sum("zeros").alias("zero_days"),
         )
     )
-    own = {
-        "stddev_consumption": F.stddev("consumption_kwh"),
-        "avg_voltage": F.avg("voltage_avg_v"),
-        "stddev_voltage": F.stddev("voltage_avg_v"),
-        "avg_max_power_kw": F.avg("max_power_kw"),
-        "avg_reactive_kvar": F.avg("reactive_power_kvar"),
-        "reading_count": F.count("*"),
-        "zero_days": F.count_if(F.col("consumption_kwh") == 0),
-    }
-    by_itself = curves.groupBy("meter_id").agg(
-        F.avg("consumption_kwh").alias("avg_consumption_kwh"),
-        *[statistic.alias(name) for name, statistic in own.items()],
-    )
-    return against_peers.join(by_itself, "meter_id").select(
-        *register.columns, "avg_consumption_kwh", "avg_expected_kwh", "avg_deviation_pct", *own
-    )
+
+
+def _moments(column: str) -> Column:
+    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
+    return F.struct(*[figure(column).alias(name) for name, figure in figures.items()])
+
+
+def _merged_mean(measure: str) -> Column:
+    return weighted_mean(F.col(f"{measure}.mean"), F.col(f"{measure}.n"))
+
+
+def _merged_stddev(measure: str) -> Column:
+    """Add the spread within and between periods, taking means from a near origin for precision."""
+    size, offset = F.col(f"{measure}.n"), F.col(f"{measure}.mean") - F.col(f"{measure}_origin")
+    about_origin = F.sum(size * (F.col(f"{measure}.variance") + offset * offset))
+    squares = about_origin - F.sum(size * offset) * weighted_mean(offset, size)
+    return F.when(F.sum(size) > 1, F.sqrt(F.greatest(squares, F.lit(0)) / (F.sum(size) - 1)))
 
 
 def well_observed(profiles: DataFrame) -> DataFrame:

@@ -14,15 +14,18 @@ WITH compared AS (
     WINDOW days AS (PARTITION BY meter_id ORDER BY reading_date),
            earlier AS (days ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            later AS (days ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), falls AS (
+    SELECT * FROM splits
+    WHERE days_before >= 14 AND days_after >= 14 AND round(level_before - level_after, 9) > 0
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY meter_id
+        ORDER BY round((level_before - level_after)
+                       * sqrt(days_before * days_after / (days_before + days_after)), 9) DESC,
+                 fall_date)
 )
 SELECT *,
        if(round(level_before, 9) > 0, 100 * (level_before - level_after) / level_before, NULL)
            AS fall_pct,
        coalesce(round(fall_pct, 9) > 40, false) AS is_suspicious
-FROM splits
-WHERE days_before >= 14 AND days_after >= 14
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY meter_id
-    ORDER BY round((level_before - level_after)
-                   * sqrt(days_before * days_after / (days_before + days_after)), 9) DESC,
-             fall_date)
+FROM (SELECT meter_id FROM levels GROUP BY meter_id HAVING count(*) >= 28)
+LEFT JOIN falls USING (meter_id)
