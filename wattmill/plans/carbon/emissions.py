@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent
+from wattmill.operators.projection import stack
 from wattmill.session import materialize
 from wattmill.sources.feeds import field_names
 
@@ -106,6 +107,42 @@ def daily_compliance(detail: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def cap_outlook(detail: DataFrame, prices: DataFrame, targets: DataFrame) -> DataFrame:
+    """Carry the year's mean per reporting day on to 31 December, and set that against the cap.
+
+    A day uses only what was known by then, such as the last carbon price quoted. The windows run
+    over one row per calendar day.
+    """
+    day = F.col("report_date")
+    emitted, quoted = detail.select(day, "emissions_tonnes"), prices.select(day, "eur_per_tonne")
+    year_so_far = Window.partitionBy("target_year").orderBy(day)
+    days_left = F.datediff(F.make_date("target_year", F.lit(12), F.lit(31)), day)
+    projected = F.col("ytd_tonnes") + F.avg("tonnes").over(year_so_far) * days_left
+    overrun = F.col("projected_tonnes") - F.col("max_tonnes")
+    excess = F.when(overrun < 0, 0.0).otherwise(overrun)
+    return (
+        stack([emitted, quoted])
+        .where(day.isNotNull())
+        .groupBy(day, F.year(day).alias("target_year"))
+        .agg(F.sum("emissions_tonnes").alias("tonnes"), F.max("eur_per_tonne").alias("quote"))
+        .withColumn("eur_per_tonne", F.last("quote", ignorenulls=True).over(Window.orderBy(day)))
+        .dropna(subset="tonnes")
+        .withColumn("ytd_tonnes", F.sum("tonnes").over(year_so_far))
+        .withColumn("projected_tonnes", projected)
+        .join(targets, "target_year", "left")
+        .select(
+            day,
+            "ytd_tonnes",
+            "projected_tonnes",
+            "max_tonnes",
+            excess.alias("excess_tonnes"),
+            (F.round(excess, 6) > 0).alias("overrun_expected"),
+            "eur_per_tonne",
+            (excess * F.col("eur_per_tonne")).alias("certificate_cost_eur"),
+        )
+    )
+
+
 def yearly_statement(daily: DataFrame) -> DataFrame:
     """Set each year's totals against its targets, with the day on which it passed its cap."""
     renewable = F.when(F.col("category") == RENEWABLE, F.col("production_kwh")).otherwise(0)

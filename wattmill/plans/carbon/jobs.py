@@ -7,20 +7,18 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmill.plans.carbon import emissions, supply
-from wattmill.sources.feeds import read_feed, read_register
+from wattmill.sources.feeds import read_feed, read_register, staged_registers
 from wattmill.sources.lakehouse import Lakehouse
 
 DETAIL = "gold.emissions_detail"
 DAILY_EMISSIONS = "gold.daily_emissions"
 DAILY_CONSUMPTION = "gold.daily_consumption"
 RENEWABLES = "silver.renewable_production"
+_LOOKUPS = ("emission_factors", "carbon_prices", "daily_weather")
 
 
 def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    registers = [
-        read_register(spark, data_dir, feed)
-        for feed in ("emission_factors", "carbon_prices", "daily_weather")
-    ]
+    registers = staged_registers(spark, data_dir, *_LOOKUPS)
     return emissions.emissions_detail(read_feed(spark, data_dir, "source_production"), *registers)
 
 
@@ -61,6 +59,14 @@ def carbon_daily_compliance(
     return Lakehouse(spark, output_dir).replace(DAILY_EMISSIONS, daily)
 
 
+def carbon_cap_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project the year's emissions from each day, and price the certificates for an overrun."""
+    factors, prices, weather, targets = staged_registers(spark, data_dir, *_LOOKUPS, "esg_targets")
+    reports = read_feed(spark, data_dir, "source_production")
+    detail = emissions.emissions_detail(reports, factors, prices, weather)
+    return emissions.cap_outlook(detail, prices, targets)
+
+
 def energy_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how production, emissions and carbon cost divide between renewable and fossil."""
     return emissions.energy_mix(_detail(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wattmill.functions.csv_text import RANGED_TYPES, is_well_written, split_fie
 from wattmill.functions.rules import first_match
 from wattmill.operators.ordering import last_per_key
 from wattmill.operators.projection import with_costly
+from wattmill.session import run_together, stage
 from wattmill.sources.tables import column_types, read_table
 
 # The fields of each feed, in file order. A feed is made of all files named `<feed>.csv`.
@@ -126,3 +128,11 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 def read_register(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read the current state of a register feed: one row per key."""
     return current_records(read_feed(spark, data_dir, feed), feed)
+
+
+def staged_registers(spark: SparkSession, data_dir: str, *feeds: str) -> list[DataFrame]:
+    """Read several registers in one scan, stored so that joins see their size, not all lines'."""
+    own_files = F.col("file_name").isin([f"{feed}.csv" for feed in feeds])
+    lines = stage(read_table(spark, data_dir, "landing_lines").where(own_files))
+    registers = [current_records(valid_records(lines, feed), feed) for feed in feeds]
+    return run_together(spark, [partial(stage, register) for register in registers])
