@@ -1,16 +1,20 @@
 """Session handling, query plans and the command line."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_spec, physical_plan, settings
+from tests.support import assert_matches_spec, assert_same_rows, physical_plan, settings
 from wattmill import session
 from wattmill.__main__ import main
 from wattmill.catalog import JOBS
+from wattmill.plans.carbon import emissions
 from wattmill.plans.consumption import cleaning, hourly
+from wattmill.plans.grid import diagnostics, profiles
+from wattmill.sources.feeds import read_feed, staged_registers
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import read_tables
 
@@ -94,6 +98,39 @@ def test_the_start_of_a_recent_period_reaches_the_scan_as_a_bare_value(spark, sm
     assert re.search(r"\(event_time#\d+ > Subquery subquery#\d+, \[id=#\d+\]\)", plan)
 
 
+def test_a_board_at_a_chosen_moment_scans_once_with_both_bounds(spark, small_sample):
+    board = JOBS["solar_cockpit"](spark, small_sample, as_of=datetime(2025, 3, 18, 12))
+    (pushed,) = re.findall("PushedFilters: .*", physical_plan(board))
+    assert "LessThanOrEqual(ingested_at," in pushed and "GreaterThan(event_time," in pushed
+
+
+@pytest.mark.parametrize(
+    ("name", "limits"),
+    [
+        ("dangerous_readings", ["generator_temp_c,95.0", "vibration_mm_s,8.0", "h2s_ppm,500.0"]),
+        ("solar_lowest_output", ["irradiance,200.0"]),
+        ("turbine_efficiency", ["wind_speed_ms,4.0", "wind_speed_ms,20.0"]),
+    ],
+)
+def test_limits_on_measures_reach_the_scan(spark, small_sample, name, limits):
+    (pushed,) = re.findall("PushedFilters: .*", physical_plan(JOBS[name](spark, small_sample)))
+    assert all(limit in pushed for limit in limits)
+
+
+def test_large_sides_are_not_shuffled_on_a_few_keys(spark, sample_root):
+    data_dir = str(sample_root / "sf0.1")
+    reports = read_feed(spark, data_dir, "source_production")
+    lookups = ("emission_factors", "carbon_prices", "daily_weather")
+    metering = read_tables(spark, data_dir, "load_curves", "meters")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        detail = emissions.emissions_detail(reports, *staged_registers(spark, data_dir, *lookups))
+        flags, described = diagnostics.low_consumption_flags, profiles.deviation_profiles
+        plans = list(map(physical_plan, [detail, flags(*metering), described(*metering)]))
+    few_keys = r"hashpartitioning\((energy_source|report_date|client_type|peers)#\d+, \d+\)"
+    assert not re.search(few_keys, "".join(plans))
+    assert plans[-1].count("load_curves.parquet") == 1
+
+
 def test_maintenance_baseline_and_lags_share_one_sort(spark, small_sample):
     raw, maintenance = read_tables(spark, small_sample, "site_readings", "maintenance_events")
     hours = hourly.site_hours(cleaning.clean_readings(raw))
@@ -126,6 +163,16 @@ def test_the_command_line_stores_a_result(lakehouse, small_sample, name, stored_
     assert_matches_spec(lakehouse.read(stored_as), small_sample, name)
 
 
+def test_the_command_line_shows_a_board_as_it_stood(spark, lakehouse, small_sample):
+    common = ["--input", small_sample, "--output", lakehouse.root.location]
+    main(["run", "solar_cockpit", *common, "--as-of", "2025-03-18T13:00+01:00", "--period", "7"])
+    main(["run", "fleet_boards_as_of", *common, "--requests", "2025-03-18T12:00/7"])
+    reviewed = lakehouse.read("reports.fleet_boards_as_of").where("device_kind = 'solar'")
+    shown = ["device_id", "avg_power_kw", "health_score", "health_status"]
+    assert_same_rows(lakehouse.read("reports.solar_cockpit").select(shown), reviewed.select(shown))
+    assert reviewed.count() > 0
+
+
 def test_the_command_line_answers_sql_over_stored_tables(spark, lakehouse, capsys):
     for size in (5, 7):
         lakehouse.replace("gold.ids", spark.range(size))

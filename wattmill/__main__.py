@@ -6,18 +6,37 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from wattmill.catalog import JOBS
+from wattmill.plans.market import load_rules, load_scenarios
 from wattmill.session import build_session
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.streaming.sinks import register_stream_tables
 
-# Options that only some jobs take, each under the name of the job's parameter.
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=int(text))
+
+
+def _requests(text: str) -> list[tuple[datetime, timedelta]]:
+    pairs = [request.split("/") for request in text.split(",")]
+    return [(datetime.fromisoformat(moment), _minutes(minutes)) for moment, minutes in pairs]
+
+
+# Options that only some jobs take, each under the name of the job's parameter, with its reader.
 JOB_OPTIONS = {
-    "start_at": "stage at which a study resumes",
-    "stop_after": "stage after which a study ends; 'reports' adds all analyst reports",
-    "every": "interval at which a stream keeps taking new files, such as '30 seconds'",
-    "horizon": "time after which a stream closes an interval to late events, such as '1 day'",
+    "start_at": (str, "stage at which a study resumes"),
+    "stop_after": (str, "stage after which a study ends; 'reports' adds all analyst reports"),
+    "every": (str, "interval at which a stream keeps taking new files, such as '30 seconds'"),
+    "horizon": (str, "age at which a stream closes an interval to late events, such as '1 day'"),
+    "as_of": (datetime.fromisoformat, "moment at which a board is shown, such as 2025-03-18T12:00"),
+    "period": (_minutes, "minutes that a board looks back"),
+    "requests": (_requests, "moments and minutes to review, such as 2025-03-18T12:00/30,..."),
+    "week": (date.fromisoformat, "any day of the one week to report"),
+    "rules": (load_rules, "JSON file of thresholds for prices, charge and load"),
+    "scenarios": (load_scenarios, "JSON file of named sets of such thresholds"),
+    "max_cut_hours_per_day": (int, "most hours of a day in which a site may cut its load"),
 }
 
 
@@ -33,7 +52,8 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
-    arguments = {name: value for name in JOB_OPTIONS if (value := getattr(options, name))}
+    given = {name: getattr(options, name) for name in JOB_OPTIONS}
+    arguments = {name: value for name, value in given.items() if value is not None}
     if unknown := [_flag(name) for name in arguments if name not in accepted]:
         raise SystemExit(f"{options.job} does not take {' or '.join(unknown)}")
     stores_tables = "output_dir" in accepted
@@ -68,8 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of the source tables")
     run.add_argument("--output", help="root folder of the tables; a report goes to reports/JOB")
-    for parameter, meaning in JOB_OPTIONS.items():
-        run.add_argument(_flag(parameter), help=meaning)
+    for parameter, (reader, meaning) in JOB_OPTIONS.items():
+        run.add_argument(_flag(parameter), type=reader, help=meaning)
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[on_spark], help="query stored tables")

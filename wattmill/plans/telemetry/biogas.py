@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from wattmill.plans.telemetry.events import (
     count_code,
     has_anomaly,
     is_kind,
+    is_received,
     latest_receipt,
     recent_events,
     steps,
@@ -52,34 +53,32 @@ RED, AMBER, GREEN = "ROUGE", "ORANGE", "VERT"
 PH_READING = ("event_id", "device_id", "event_time", "ph", "gas_flow_m3h", "anomaly")
 
 
-def _vitals(events: DataFrame, period: timedelta) -> DataFrame:
-    anomaly_text = F.format_string(
-        "%d (Acid:%d H2S:%d)",
-        F.count_if(has_anomaly()),
-        count_code("acidification"),
-        count_code("h2s_spike"),
-    )
-    return (
-        recent_events(events, "biogas", period)
-        .groupBy("device_id")
-        .agg(
-            F.avg("digester_temp_c").alias("avg_temp_c"),
-            F.min("digester_temp_c").alias("min_temp_c"),
-            F.avg("ph").alias("avg_ph"),
-            F.min("ph").alias("min_ph"),
-            F.avg("methane_pct").alias("avg_methane_pct"),
-            F.max("h2s_ppm").alias("max_h2s_ppm"),
-            F.avg("power_kw").alias("avg_power_kw"),
-            anomaly_text.alias("anomaly_text"),
-            F.count_if(has_anomaly()).alias("anomaly_count"),
-        )
-    )
+def vital_figures() -> dict[str, Column]:
+    """Name the aggregates by which a digester is judged."""
+    anomalies = F.count_if(has_anomaly())
+    codes = count_code("acidification"), count_code("h2s_spike")
+    return {
+        "avg_temp_c": F.avg("digester_temp_c"),
+        "min_temp_c": F.min("digester_temp_c"),
+        "avg_ph": F.avg("ph"),
+        "min_ph": F.min("ph"),
+        "avg_methane_pct": F.avg("methane_pct"),
+        "max_h2s_ppm": F.max("h2s_ppm"),
+        "avg_power_kw": F.avg("power_kw"),
+        "anomaly_text": F.format_string("%d (Acid:%d H2S:%d)", anomalies, *codes),
+        "anomaly_count": anomalies,
+    }
 
 
-def cockpit(events: DataFrame, period: timedelta = 30 * MINUTE) -> DataFrame:
-    """Score each digester's health from 0 to 100 by its worst symptom of the last `period`."""
+def _vitals(events: DataFrame, period: timedelta, as_of: datetime | None) -> DataFrame:
+    figures = [figure.alias(name) for name, figure in vital_figures().items()]
+    return recent_events(events, "biogas", period, as_of).groupBy("device_id").agg(*figures)
+
+
+def health_score() -> Column:
+    """Score a digester's `vital_figures` from 0 to 100, by the worst of them."""
     ph, h2s, methane = F.col("min_ph"), F.col("max_h2s_ppm"), F.col("avg_methane_pct")
-    health_score = first_match(
+    return first_match(
         ((ph < CRITICAL_PH) | (h2s > CRITICAL_H2S_PPM), 0),
         ((ph < MIN_PH) | (h2s > MAX_H2S_PPM) | (F.col("min_temp_c") < 33), 25),
         (F.col("anomaly_count") > 5, 50),
@@ -87,19 +86,28 @@ def cockpit(events: DataFrame, period: timedelta = 30 * MINUTE) -> DataFrame:
         (methane < 55, 80),
         otherwise=100,
     )
+
+
+def cockpit(
+    events: DataFrame, period: timedelta = 30 * MINUTE, as_of: datetime | None = None
+) -> DataFrame:
+    """Score each digester's health over the last `period`."""
     ph_text = F.concat(
         _two_decimals("avg_ph"), F.lit(" [min:"), _two_decimals("min_ph"), F.lit("]")
     )
     return (
-        _vitals(events, period)
-        .withColumns({"ph_text": ph_text, "health_score": health_score})
+        _vitals(events, period, as_of)
+        .withColumns({"ph_text": ph_text, "health_score": health_score()})
         .withColumn("health_status", look_up("health_score", HEALTH_STATUS))
         .drop("anomaly_count")
     )
 
 
 def process_risk(
-    events: DataFrame, period: timedelta = 15 * MINUTE, watch_poor_methane: bool = False
+    events: DataFrame,
+    period: timedelta = 15 * MINUTE,
+    watch_poor_methane: bool = False,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Give each digester four traffic lights and an overall verdict over the last `period`.
 
@@ -124,7 +132,7 @@ def process_risk(
         otherwise="FONCTIONNEMENT NORMAL",
     )
     return (
-        _vitals(events, period)
+        _vitals(events, period, as_of)
         .select("device_id", temp, ph, h2s, methane)
         .withColumns(lights)
         .withColumn("global_risk", verdict)
@@ -145,14 +153,16 @@ def zone_status(events: DataFrame) -> DataFrame:
     return events.where(is_kind("biogas")).select("event_id", "device_id", "event_time", *statuses)
 
 
-def ph_series(events: DataFrame, step: timedelta = 2 * MINUTE, points: int = 30) -> DataFrame:
+def ph_series(
+    events: DataFrame, step: timedelta = 2 * MINUTE, points: int = 30, as_of: datetime | None = None
+) -> DataFrame:
     """Put every digester's pH on a regular grid that ends now, carrying it forward over gaps."""
     slot, grid_end = floor_time("event_time", step), F.col("grid_end")
     grid_start = grid_end - step * (points - 1)
     # Events off the grid fall into one null slot, which keeps silent digesters in the result.
     slots = (
-        events.where(is_kind("biogas"))
-        .withColumn("grid_end", floor_time(latest_receipt(events), step))
+        events.where(is_kind("biogas") & is_received(as_of))
+        .withColumn("grid_end", floor_time(latest_receipt(events, as_of=as_of), step))
         .withColumn("slot", F.when(slot.between(grid_start, grid_end), slot))
         .groupBy("device_id", "grid_end", "slot")
         .agg(F.struct(F.count("ph").alias("readings"), F.avg("ph").alias("ph")).alias("observed"))

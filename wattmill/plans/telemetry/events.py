@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,27 +36,41 @@ def count_code(code: str) -> Column:
     return F.count_if(F.col("anomaly") == code)
 
 
-def latest_receipt(events: DataFrame, less: timedelta = timedelta(0)) -> Column:
-    """Give "now", the receipt time of the newest message of any kind, `less` some time.
+def moment(time: datetime) -> Column:
+    """Write a time as a constant; one without a zone is UTC."""
+    return F.lit(time if time.tzinfo else time.replace(tzinfo=timezone.utc))
+
+
+def latest_receipt(
+    events: DataFrame, less: timedelta = timedelta(0), as_of: datetime | None = None
+) -> Column:
+    """Give "now", `less` some time: `as_of`, or else the receipt time of the newest message.
 
     Device clocks may run ahead, and the wall clock would make a report depend on when it is
-    run. To see a board as it stood earlier, pass it only the events received until then.
+    run. Finding the newest message takes a scan of its own, which `as_of` spares.
     """
-    return events.select(F.max("ingested_at") - less).scalar()
+    return moment(as_of - less) if as_of else events.select(F.max("ingested_at") - less).scalar()
+
+
+def is_received(as_of: datetime | None) -> Column:
+    """Select the events that had been received at `as_of`; without it, all."""
+    return F.col("ingested_at") <= moment(as_of) if as_of else F.lit(True)
 
 
-def is_recent(events: DataFrame, period: timedelta) -> Column:
-    """Select the events of the last `period`.
+def is_recent(events: DataFrame, period: timedelta, as_of: datetime | None = None) -> Column:
+    """Select the events of the last `period`, as they were known at `as_of` or are known now.
 
-    The bound is a bare subquery, because only then does Spark hand it to the Parquet reader,
-    which skips the row groups of older events.
+    The bound is a constant or a bare subquery, because only these does Spark hand to the Parquet
+    reader, which skips the row groups of older events.
     """
-    return F.col("event_time") > latest_receipt(events, less=period)
+    return is_received(as_of) & (F.col("event_time") > latest_receipt(events, period, as_of))
 
 
-def recent_events(events: DataFrame, kind: str, period: timedelta) -> DataFrame:
+def recent_events(
+    events: DataFrame, kind: str, period: timedelta, as_of: datetime | None = None
+) -> DataFrame:
     """Keep the events of one device kind from the last `period`."""
-    return events.where(is_kind(kind) & is_recent(events, period))
+    return events.where(is_kind(kind) & is_recent(events, period, as_of))
 
 
 def steps(events: DataFrame, measure: str, where: Column) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import percent
-from wattmill.functions.rules import first_match
+from wattmill.functions.rules import first_match, look_up
 from wattmill.functions.times import HOUR, MINUTE, floor_time
 from wattmill.operators.ordering import running_totals, top_rows
 from wattmill.operators.projection import findings, stack
@@ -18,8 +20,10 @@ from wattmill.plans.telemetry.events import (
     has_anomaly,
     in_daylight,
     is_kind,
+    is_received,
     is_recent,
     latest_receipt,
+    moment,
     steps,
 )
 from wattmill.session import materialize, stage
@@ -46,13 +50,51 @@ def status_overview(boards: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def dangerous_readings(events: DataFrame) -> DataFrame:
-    """List every reading once for each hazard whose limit it exceeds."""
-    checks = {
+def boards_as_of(events: DataFrame, requests: Iterable[tuple[datetime, timedelta]]) -> DataFrame:
+    """Grade the devices of all kinds for each pair of a moment and a period, in one scan."""
+    views = {
+        f"{as_of} {period}": (
+            is_recent(events, period, as_of),
+            {"as_of": moment(as_of), "period_minutes": F.lit(period // MINUTE)},
+        )
+        for as_of, period in requests
+    }
+    if not views:
+        raise ValueError("Give at least one moment and period.")
+    figures = {**wind.health_figures(), **solar.symptom_figures(), **biogas.vital_figures()}
+    score = look_up("device_kind", {"solar": solar.health_score(), "biogas": biogas.health_score()})
+    statuses = {
+        "wind": wind.health_status(),
+        "solar": look_up("health_score", solar.HEALTH_STATUS),
+        "biogas": look_up("health_score", biogas.HEALTH_STATUS),
+    }
+    keys = ["as_of", "period_minutes", "device_kind", "device_id"]
+    shown = ["event_count", "last_event_time", "avg_power_kw", "health_score", "health_status"]
+    return (
+        findings(events.where(F.col("device_kind").isin(*statuses)), "view", views)
+        .groupBy("view", *keys)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .withColumn("health_score", score)
+        .withColumn("health_status", look_up("device_kind", statuses))
+        .select(*keys, *shown)
+    )
+
+
+def _hazard_checks() -> dict[str, tuple[Column, dict[str, Column]]]:
+    return {
         hazard: (is_kind(kind) & (F.col(measure) > limit), {"measured_value": F.col(measure)})
         for hazard, (kind, measure, limit) in HAZARDS.items()
     }
-    return findings(events, "hazard", checks).select(
+
+
+def is_dangerous() -> Column:
+    """Select the readings that exceed the limit of any hazard."""
+    return reduce(or_, [exceeded for exceeded, _ in _hazard_checks().values()])
+
+
+def dangerous_readings(events: DataFrame) -> DataFrame:
+    """List every reading once for each hazard whose limit it exceeds."""
+    return findings(events, "hazard", _hazard_checks()).select(
         "event_id", "hazard", "device_id", "plant_name", "event_time", "measured_value", "power_kw"
     )
 
@@ -134,10 +176,12 @@ def anomaly_history(events: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_breakdown(events: DataFrame, period: timedelta = HOUR) -> DataFrame:
+def anomaly_breakdown(
+    events: DataFrame, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """Count the anomalies of the last `period`, and the devices hit, by device kind and code."""
     return (
-        events.where(has_anomaly() & is_recent(events, period))
+        events.where(has_anomaly() & is_recent(events, period, as_of))
         .groupBy("device_kind", "anomaly")
         .agg(
             F.count("*").alias("event_count"),
@@ -148,11 +192,14 @@ def anomaly_breakdown(events: DataFrame, period: timedelta = HOUR) -> DataFrame:
 
 
 def production_trend(
-    events: DataFrame, period: timedelta = HOUR, step: timedelta = 2 * MINUTE
+    events: DataFrame,
+    period: timedelta = HOUR,
+    step: timedelta = 2 * MINUTE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Trace the summed power and gas flow of each plant through the last `period`."""
     return (
-        events.where(is_recent(events, period))
+        events.where(is_recent(events, period, as_of))
         .groupBy("device_kind", "plant_name", floor_time("event_time", step).alias("window_start"))
         .agg(
             F.count("*").alias("event_count"),
@@ -163,10 +210,12 @@ def production_trend(
     )
 
 
-def capacity_factors(events: DataFrame, specs: DataFrame, period: timedelta = HOUR) -> DataFrame:
+def capacity_factors(
+    events: DataFrame, specs: DataFrame, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """Set each registered device's mean power of the last `period` against its nominal power."""
     return (
-        events.where(is_recent(events, period))
+        events.where(is_recent(events, period, as_of))
         .groupBy("device_id")
         .agg(F.avg("power_kw").alias("avg_power_kw"))
         .join(specs.select("device_id", "nominal_kw", "install_date"), "device_id")
@@ -174,12 +223,14 @@ def capacity_factors(events: DataFrame, specs: DataFrame, period: timedelta = HO
     )
 
 
-def completeness(events: DataFrame, period: timedelta = 10 * MINUTE) -> DataFrame:
+def completeness(
+    events: DataFrame, period: timedelta = 10 * MINUTE, as_of: datetime | None = None
+) -> DataFrame:
     """Tell per plant which devices reported in the last `period` and how many messages came."""
     recent = F.col("recent")
     senders = (
-        events.where(F.col("plant_name").isNotNull())
-        .withColumn("recent", is_recent(events, period))
+        events.where(F.col("plant_name").isNotNull() & is_received(as_of))
+        .withColumn("recent", is_recent(events, period, as_of))
         .groupBy("plant_name", "device_id", F.when(recent, F.col("anomaly")).alias("recent_code"))
         .agg(F.count_if(recent).alias("messages"), F.max("event_time").alias("last_event_time"))
     )

@@ -1,27 +1,51 @@
-"""Entry points of the plant boards. All read the `device_events` table in `data_dir`."""
+"""Entry points of the plant boards. All read the `device_events` table in `data_dir`.
+
+A board of the recent past takes its `period`, and a moment `as_of` to show it as it stood then.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from wattmill.functions.times import HOUR, MINUTE
 from wattmill.plans.telemetry import biogas, fleet, solar, wind
-from wattmill.plans.telemetry.events import is_kind
+from wattmill.plans.telemetry.events import in_daylight, is_kind
 from wattmill.sources.feeds import read_feed, read_register
 from wattmill.sources.tables import read_table
 
+# The moments and periods that an incident review shows unless it is given others.
+REVIEWED_BOARDS = (
+    (datetime(2025, 3, 18, 11), HOUR),
+    (datetime(2025, 3, 18, 12, 15), 10 * MINUTE),
+    (datetime(2025, 3, 18, 12, 45), 30 * MINUTE),
+)
+
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "device_events")
+def _events(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "device_events", where)
 
 
-def solar_cockpit(spark: SparkSession, data_dir: str) -> DataFrame:
+def solar_cockpit(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = 30 * MINUTE,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Show the operator each inverter's health score and status over the last half hour."""
-    return solar.cockpit(_events(spark, data_dir))
+    return solar.cockpit(_events(spark, data_dir), period, as_of=as_of)
 
 
-def inverter_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_risk(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = 30 * MINUTE,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Name each inverter's maintenance risk, by which the day's work orders are sorted."""
-    return solar.maintenance_risk(_events(spark, data_dir))
+    return solar.maintenance_risk(_events(spark, data_dir), period, as_of=as_of)
 
 
 def solar_performance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +55,7 @@ def solar_performance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverter_underperformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the inverters that lag behind their plant, and how much power that costs."""
-    return solar.underperformance(_events(spark, data_dir))
+    return solar.underperformance(_events(spark, data_dir, in_daylight()))
 
 
 def solar_production_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,47 +65,72 @@ def solar_production_statistics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def solar_lowest_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the five deepest production troughs that poor light does not explain."""
-    return solar.lowest_output(_events(spark, data_dir))
+    return solar.lowest_output(_events(spark, data_dir, in_daylight()))
 
 
 def solar_power_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daylight readings at which an inverter lost over 30 % of its power at once."""
-    return solar.power_drops(_events(spark, data_dir))
+    return solar.power_drops(_events(spark, data_dir, in_daylight()))
 
 
-def inverter_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def inverter_alert_log(
+    spark: SparkSession, data_dir: str, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """Put the last hour's inverter anomalies beside closed alerts, so that relapses show."""
-    return solar.alert_log(_events(spark, data_dir), read_feed(spark, data_dir, "alert_history"))
+    history = read_feed(spark, data_dir, "alert_history")
+    return solar.alert_log(_events(spark, data_dir), history, period, as_of=as_of)
 
 
-def turbine_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def turbine_health(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = wind.HEALTH_PERIOD,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Grade each turbine by its temperature and vibration over the last half hour."""
-    return wind.health(_events(spark, data_dir))
+    return wind.health(_events(spark, data_dir), period, as_of=as_of)
 
 
 def turbine_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every five minutes how well each turbine used the wind that it had."""
-    return wind.efficiency(_events(spark, data_dir))
+    return wind.efficiency(_events(spark, data_dir, wind.in_working_wind()))
 
 
-def turbine_recent_production(spark: SparkSession, data_dir: str) -> DataFrame:
+def turbine_recent_production(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = 10 * MINUTE,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Show each turbine's mean wind and power over the last ten minutes."""
-    return wind.recent_production(_events(spark, data_dir))
+    return wind.recent_production(_events(spark, data_dir), period, as_of=as_of)
 
 
-def turbine_stress_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def turbine_stress_peaks(
+    spark: SparkSession, data_dir: str, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """Trace each turbine's peak temperature and vibration by the minute over the last hour."""
-    return wind.stress_peaks(_events(spark, data_dir))
+    return wind.stress_peaks(_events(spark, data_dir), period, as_of=as_of)
 
 
-def biogas_cockpit(spark: SparkSession, data_dir: str) -> DataFrame:
+def biogas_cockpit(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = 30 * MINUTE,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Show the operator each digester's health score and status over the last half hour."""
-    return biogas.cockpit(_events(spark, data_dir))
+    return biogas.cockpit(_events(spark, data_dir), period, as_of=as_of)
 
 
-def biogas_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def biogas_risk(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = 15 * MINUTE,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Tell from the last quarter hour which digesters must be stopped or watched."""
-    return biogas.process_risk(_events(spark, data_dir))
+    return biogas.process_risk(_events(spark, data_dir), period, as_of=as_of)
 
 
 def biogas_zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +138,11 @@ def biogas_zone_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return biogas.zone_status(_events(spark, data_dir))
 
 
-def biogas_ph_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def biogas_ph_series(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """Chart each digester's pH of the last hour in two-minute steps, gaps included."""
-    return biogas.ph_series(_events(spark, data_dir))
+    return biogas.ph_series(_events(spark, data_dir), as_of=as_of)
 
 
 def biogas_ph_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +155,18 @@ def biogas_anomaly_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return biogas.anomaly_crosstab(_events(spark, data_dir))
 
 
+def fleet_boards_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    requests: Sequence[tuple[datetime, timedelta]] = REVIEWED_BOARDS,
+) -> DataFrame:
+    """Show the health of all devices as it stood at chosen moments, over chosen periods."""
+    return fleet.boards_as_of(_events(spark, data_dir), requests)
+
+
 def dangerous_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List readings beyond the safety limits for heat, vibration and hydrogen sulphide."""
-    return fleet.dangerous_readings(_events(spark, data_dir))
+    return fleet.dangerous_readings(_events(spark, data_dir, fleet.is_dangerous()))
 
 
 def device_percentile_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,25 +184,36 @@ def device_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.anomaly_history(_events(spark, data_dir))
 
 
-def device_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_capacity_factors(
+    spark: SparkSession, data_dir: str, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """Tell how much of its registered power each device delivered over the last hour."""
     specs = read_register(spark, data_dir, "device_specs")
-    return fleet.capacity_factors(_events(spark, data_dir), specs)
+    return fleet.capacity_factors(_events(spark, data_dir), specs, period, as_of=as_of)
 
 
-def fleet_anomaly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_anomaly_breakdown(
+    spark: SparkSession, data_dir: str, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """Show which faults dominated the last hour and how many devices each one hit."""
-    return fleet.anomaly_breakdown(_events(spark, data_dir))
+    return fleet.anomaly_breakdown(_events(spark, data_dir), period, as_of=as_of)
 
 
-def plant_production_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_production_trend(
+    spark: SparkSession, data_dir: str, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """Chart each plant's power, gas flow and anomalies of the last hour in two-minute steps."""
-    return fleet.production_trend(_events(spark, data_dir))
+    return fleet.production_trend(_events(spark, data_dir), period, as_of=as_of)
 
 
-def fleet_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_completeness(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = 10 * MINUTE,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Reveal silent devices and lost messages per plant over the last ten minutes."""
-    return fleet.completeness(_events(spark, data_dir))
+    return fleet.completeness(_events(spark, data_dir), period, as_of=as_of)
 
 
 def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:

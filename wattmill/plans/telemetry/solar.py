@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,28 +40,30 @@ SUDDEN_DROP_PCT = 30.05
 LAGGING_SHARE = 0.9
 
 
-def _symptoms(events: DataFrame, period: timedelta) -> DataFrame:
-    return (
-        recent_events(events, "solar", period)
-        .groupBy("device_id")
-        .agg(
-            F.max("zone_name").alias("zone_name"),
-            F.max("capacity_kw").alias("capacity_kw"),
-            F.avg("power_kw").alias("avg_power_kw"),
-            F.avg("efficiency_pct").alias("avg_efficiency_pct"),
-            F.max("panel_temp_c").alias("max_panel_temp_c"),
-            percent(F.avg("power_kw"), F.max("capacity_kw")).alias("capacity_factor_pct"),
-            F.count_if(has_anomaly()).alias("anomaly_count"),
-            count_code("inverter_fault").alias("fault_count"),
-            count_code("overheat").alias("overheat_count"),
-            count_code("dust_buildup").alias("dust_count"),
-        )
-    )
+def symptom_figures() -> dict[str, Column]:
+    """Name the aggregates by which an inverter is judged."""
+    return {
+        "zone_name": F.max("zone_name"),
+        "capacity_kw": F.max("capacity_kw"),
+        "avg_power_kw": F.avg("power_kw"),
+        "avg_efficiency_pct": F.avg("efficiency_pct"),
+        "max_panel_temp_c": F.max("panel_temp_c"),
+        "capacity_factor_pct": percent(F.avg("power_kw"), F.max("capacity_kw")),
+        "anomaly_count": F.count_if(has_anomaly()),
+        "fault_count": count_code("inverter_fault"),
+        "overheat_count": count_code("overheat"),
+        "dust_count": count_code("dust_buildup"),
+    }
+
 
+def _symptoms(events: DataFrame, period: timedelta, as_of: datetime | None) -> DataFrame:
+    figures = [figure.alias(name) for name, figure in symptom_figures().items()]
+    return recent_events(events, "solar", period, as_of).groupBy("device_id").agg(*figures)
 
-def cockpit(events: DataFrame, period: timedelta = 30 * MINUTE) -> DataFrame:
-    """Score each inverter's health from 0 to 100 by its worst symptom of the last `period`."""
-    health_score = first_match(
+
+def health_score() -> Column:
+    """Score an inverter's `symptom_figures` from 0 to 100, by the worst of them."""
+    return first_match(
         (F.col("fault_count") > 0, 0),
         (F.col("overheat_count") > 2, 25),
         (F.col("anomaly_count") > 5, 50),
@@ -70,14 +72,22 @@ def cockpit(events: DataFrame, period: timedelta = 30 * MINUTE) -> DataFrame:
         (F.col("capacity_factor_pct") < 50, 85),
         otherwise=100,
     )
+
+
+def cockpit(
+    events: DataFrame, period: timedelta = 30 * MINUTE, as_of: datetime | None = None
+) -> DataFrame:
+    """Score each inverter's health over the last `period`."""
     return (
-        _symptoms(events, period)
-        .withColumn("health_score", health_score)
+        _symptoms(events, period, as_of)
+        .withColumn("health_score", health_score())
         .withColumn("health_status", look_up("health_score", HEALTH_STATUS))
     )
 
 
-def maintenance_risk(events: DataFrame, period: timedelta = 30 * MINUTE) -> DataFrame:
+def maintenance_risk(
+    events: DataFrame, period: timedelta = 30 * MINUTE, as_of: datetime | None = None
+) -> DataFrame:
     """Name each inverter's most pressing maintenance risk of the last `period`."""
     risk_level = first_match(
         (F.col("fault_count") > 0, "CRITIQUE - Panne onduleur"),
@@ -86,7 +96,7 @@ def maintenance_risk(events: DataFrame, period: timedelta = 30 * MINUTE) -> Data
         (F.col("avg_efficiency_pct") < 12, "MOYEN - Rendement faible"),
         otherwise="NORMAL",
     )
-    return _symptoms(events, period).select(
+    return _symptoms(events, period, as_of).select(
         "device_id",
         "avg_efficiency_pct",
         "max_panel_temp_c",
@@ -197,13 +207,15 @@ def power_drops(events: DataFrame, min_drop_pct: float = SUDDEN_DROP_PCT) -> Dat
     )
 
 
-def alert_log(events: DataFrame, history: DataFrame, period: timedelta = HOUR) -> DataFrame:
+def alert_log(
+    events: DataFrame, history: DataFrame, period: timedelta = HOUR, as_of: datetime | None = None
+) -> DataFrame:
     """List closed alerts together with the anomalies of the last `period`, which are open."""
     closed = history.select(
         F.lit("history").alias("origin"), "device_id", "alert_time", "alert_type", "resolution"
     )
     still_open = (
-        recent_events(events, "solar", period)
+        recent_events(events, "solar", period, as_of)
         .where(has_anomaly())
         .groupBy("device_id", F.col("anomaly").alias("alert_type"))
         .agg(F.max("event_time").alias("alert_time"), F.count("*").alias("occurrences"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,49 +30,64 @@ def health_status() -> Column:
     )
 
 
+def health_figures() -> dict[str, Column]:
+    """Name the aggregates that the board shows of a turbine."""
+    return {
+        "event_count": F.count("*"),
+        "last_event_time": F.max("event_time"),
+        "avg_temp_c": F.avg("generator_temp_c"),
+        "max_temp_c": F.max("generator_temp_c"),
+        "avg_vibration": F.avg("vibration_mm_s"),
+        "max_vibration": F.max("vibration_mm_s"),
+        "avg_power_kw": F.avg("power_kw"),
+    }
+
+
 def health_board(turbine_events: DataFrame) -> DataFrame:
     """Summarise and grade each turbine over all of the given events."""
-    return (
-        turbine_events.groupBy("device_id")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.max("event_time").alias("last_event_time"),
-            F.avg("generator_temp_c").alias("avg_temp_c"),
-            F.max("generator_temp_c").alias("max_temp_c"),
-            F.avg("vibration_mm_s").alias("avg_vibration"),
-            F.max("vibration_mm_s").alias("max_vibration"),
-            F.avg("power_kw").alias("avg_power_kw"),
-        )
-        .withColumn("health_status", health_status())
-    )
+    figures = [figure.alias(name) for name, figure in health_figures().items()]
+    turbines = turbine_events.groupBy("device_id").agg(*figures)
+    return turbines.withColumn("health_status", health_status())
 
 
-def health(events: DataFrame, period: timedelta = HEALTH_PERIOD) -> DataFrame:
+def health(
+    events: DataFrame, period: timedelta = HEALTH_PERIOD, as_of: datetime | None = None
+) -> DataFrame:
     """Grade each turbine over the last `period`."""
-    return health_board(recent_events(events, "wind", period))
+    return health_board(recent_events(events, "wind", period, as_of))
+
+
+def in_working_wind() -> Column:
+    """Select turbine events taken in a wind in which it should produce."""
+    return is_kind("wind") & F.col("wind_speed_ms").between(*WORKING_WIND_MS)
 
 
 def efficiency(events: DataFrame, step: timedelta = 5 * MINUTE) -> DataFrame:
     """Relate power to the cube of the mean wind, to which the energy on offer is proportional."""
     return (
-        events.where(is_kind("wind") & F.col("wind_speed_ms").between(*WORKING_WIND_MS))
+        events.where(in_working_wind())
         .groupBy("device_id", floor_time("event_time", step).alias("window_start"))
         .agg(*_production())
         .withColumn("efficiency_ratio", 1000 * F.col("avg_power_kw") / F.pow("avg_wind_ms", 3))
     )
 
 
-def recent_production(events: DataFrame, period: timedelta = 10 * MINUTE) -> DataFrame:
+def recent_production(
+    events: DataFrame, period: timedelta = 10 * MINUTE, as_of: datetime | None = None
+) -> DataFrame:
     """Give each turbine's mean wind and power over the last `period`."""
-    return recent_events(events, "wind", period).groupBy("device_id").agg(*_production())
+    return recent_events(events, "wind", period, as_of).groupBy("device_id").agg(*_production())
 
 
 def stress_peaks(
-    events: DataFrame, period: timedelta = HOUR, step: timedelta = MINUTE
+    events: DataFrame,
+    period: timedelta = HOUR,
+    step: timedelta = MINUTE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Trace each turbine's peak temperature and vibration through the last `period`."""
     return (
-        recent_events(events, "wind", period)
+        recent_events(events, "wind", period, as_of)
         .groupBy("device_id", floor_time("event_time", step).alias("window_start"))
         .agg(
             F.max("generator_temp_c").alias("max_temp_c"),
