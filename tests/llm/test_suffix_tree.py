@@ -24,12 +24,11 @@ def plain_scores(training, scored, settings):
             for depth in range(min(settings.max_depth, end) + 1):
                 following[tuple(tokens[end - depth : end])][tokens[end]] += 1
     root, total = following[()], following[()].total()
-    least = max(settings.min_count, settings.min_share * total)
 
     @cache
     def state(context):
         counts = following.get(context, Counter())
-        listed = {token: n for token, n in counts.items() if n >= least}
+        listed = {token: n for token, n in counts.items() if n >= settings.min_count}
         size, rest = counts.total(), counts.total() - sum(listed.values())
         unlisted = max(1 - sum(probability(token, context[1:]) for token in listed), 1e-16)
         parts = [(n, probability(token, context[1:])) for token, n in listed.items()]
@@ -84,6 +83,14 @@ def test_longer_contexts_are_kept_only_where_they_predict(spark):
     assert all(-26 < row.score / math.log10(3) < -20 and 1 < row.mean_depth < 3 for row in scores)
 
 
+def test_the_size_of_the_broadcasts_changes_no_score(spark):
+    docs = numbered(spark, second_order_texts(100))
+    tree = SuffixTree.learn(docs.where("doc_id > 5"))
+    scores = tree.score(docs).collect()
+    for runs, filter_words in [(0, 1000), (12, 1)]:
+        assert_same_rows(tree.score(docs, runs, filter_words), scores)
+
+
 def test_without_training_every_token_is_unknown(spark, no_documents):
     scores = SuffixTree.learn(no_documents).score(numbered(spark, ["a b", None]))
     assert_same_rows(scores, [(0, 3, 0, 0.0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0, 0.0)])

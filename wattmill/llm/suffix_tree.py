@@ -1,182 +1,77 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root predicts every token of the corpus from its count. A context, the last few tokens, is a
-candidate if it makes up a minimal share of the corpus, and is retained if what follows it diverges
-from the prediction of its suffix. Each token is scored in its longest retained context.
-
-The vocabulary has no bound and stays a Spark table. The contexts are bounded by the minimal share,
-so they are broadcast, and only the occurrences of rare words go through a join.
+The root predicts every token from its count in the corpus. A context, the last few tokens, becomes
+a state of the tree if what follows it diverges from the prediction of its suffix. Each token is
+scored in the longest state that ends before it.
+
+The tree is a Spark table and grows with the corpus. It holds what each state changes in the log
+probabilities of the next shorter one. Along a path from the root these changes add up to the
+longest state's prediction, so a text's score is a sum over the runs of tokens in it. The commonest
+runs are broadcast and all others are joined, which changes the plan but never a result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from wattmill.functions.numeric import or_zero
-from wattmill.llm.batches import offsets_of, owners_of, per_worker, sums_between, text_chunks
+from wattmill.llm.batches import offsets_of, owners_of, per_worker, places_of, text_chunks
 from wattmill.llm.corpus import ids_and_texts, text_or_empty
+from wattmill.llm.key_filter import MAX_WORDS, KeyFilter
 from wattmill.llm.words import Words
-from wattmill.session import stage
+from wattmill.operators.projection import stack
+from wattmill.session import default_settings, stage
 
 # Ends every text, and is the context of its first word. No word contains white space.
-END = "\n"
+END = b"\n"
 # Added at the root to the count of every known token, and of one class for all unknown ones.
 PSEUDO_COUNT = 0.1
-# Longer words are predicted by the root alone. This bounds the broadcast in bytes.
-MAX_CONTEXT_WORD_BYTES = 64
+MAX_BROADCAST_RUNS = 1_000_000
+# What a run adds to a text's known tokens, its log10 probability at the root, the gain of the tree
+# over the root, and the summed lengths of its states.
+_TERMS = ("known", "lift", "gain", "depth")
+# Each level is stored, so its shuffle files need not wait for a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is grown.
 
-    `max_depth` is the length of the longest context. A run of tokens is frequent if it occurs
-    `min_count` times and makes up `min_share` of all tokens; so no more than `1 / min_share` runs
-    of one length are. A context is retained if its count times the Kullback-Leibler divergence
-    from its suffix reaches `min_divergence` nats for each frequent continuation. Its distribution
-    is smoothed with `prior_weight` imagined draws from that of its suffix.
+    `max_depth` is the length of the longest context. A context lists the tokens that follow it at
+    least `min_count` times; the others form one class, divided as in its suffix. It is retained if
+    its count times the Kullback-Leibler divergence from its suffix reaches `min_divergence` nats
+    per listed token. It is smoothed with `prior_weight` imagined draws from its suffix.
     """
 
     max_depth: int = 3
-    min_count: int = 5
-    min_share: float = 1e-6
+    min_count: int = 20
     min_divergence: float = 2.0
     prior_weight: float = 50.0
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The frequent runs of one length. Each is a context, a run one shorter, and a next token."""
-
-    keys: pd.Index
-    counts: np.ndarray
-    # The number of the run that remains without the first token.
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    # log10 of a token's probability over that in the suffix of its context: for each run, and for
-    # each context's other tokens. Like `retained`, both end in a neutral entry for the number -1.
-    run_gains: np.ndarray
-    other_gains: np.ndarray
-    retained: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Contexts:
-    """The part of a tree that every task holds: frequent tokens, and frequent runs of them."""
-
-    tokens: pa.Array
-    counts: np.ndarray
-    probabilities: np.ndarray
-    levels: tuple[_Level, ...] = ()
-
-    def trace(self, words: Words) -> tuple[list[np.ndarray], np.ndarray]:
-        """Number the frequent run of each length that ends at each token, -1 where there is none.
-
-        Texts are laid out between two `END`s; the second result is false at the leading ones.
-        """
-        edges = offsets_of(words.sizes + 2)
-        predicted = np.ones(edges[-1], bool)
-        predicted[edges[:-1]] = False
-        is_word = predicted.copy()
-        is_word[edges[1:] - 1] = False
-        tokens = np.full(edges[-1], pc.index(self.tokens, END).as_py(), np.int64)
-        tokens[is_word] = words.places_in(self.tokens)
-
-        trail = [tokens]
-        for level in self.levels:
-            places, keys = self.candidates(trail, predicted)
-            trail.append(np.full(len(tokens), -1))
-            trail[-1][places] = level.keys.get_indexer(keys)
-        return trail, predicted
-
-    def candidates(
-        self, trail: list[np.ndarray], predicted: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Give end and key of the next longer runs whose prefix and suffix are both frequent."""
-        frequent = trail[-1] >= 0
-        places = np.flatnonzero(frequent[:-1] & frequent[1:] & predicted[1:]) + 1
-        return places, trail[-1][places - 1] * len(self.tokens) + trail[0][places]
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, settings: TreeSettings) -> _Contexts:
-        """Add the frequent runs of the next length, and test and smooth their contexts."""
-        contexts, tokens = np.divmod(keys, len(self.tokens))
-        shorter, suffixes = self, tokens
-        if self.levels:
-            shorter = self.levels[-1]
-            suffix_keys = shorter.suffixes[contexts] * len(self.tokens) + tokens
-            suffixes = shorter.keys.get_indexer(suffix_keys)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(shorter.counts))
-
-        # The tokens that follow a context too seldom form one class, divided as in the suffix.
-        totals, inherited = shorter.counts, shorter.probabilities[suffixes]
-        other_counts = totals - per_context(counts)
-        other_inherited = np.maximum(1 - per_context(inherited), np.finfo(float).eps)
-        divergence = per_context(counts * np.log(counts / (totals[contexts] * inherited)))
-        divergence += other_counts * np.log(other_counts.clip(1) / (totals * other_inherited))
-        retained = divergence >= settings.min_divergence * per_context(None).clip(1)
-
-        prior = settings.prior_weight
-        run_ratios = (counts / inherited + prior) / (totals[contexts] + prior)
-        run_ratios[~retained[contexts]] = 1
-        other_ratios = (other_counts / other_inherited + prior) / (totals + prior)
-        other_ratios[~retained] = 1
-        level = _Level(
-            keys=pd.Index(keys),
-            counts=counts,
-            suffixes=suffixes,
-            probabilities=inherited * run_ratios,
-            run_gains=np.append(np.log10(run_ratios), 0),
-            other_gains=np.append(np.log10(other_ratios), 0),
-            retained=np.append(retained, False),
-        )
-        return replace(self, levels=(*self.levels, level))
-
-    def score(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
-        """Sum per text all that needs no rare word's count, and list the rare words."""
-        trail, predicted = self.trace(words)
-        places = np.flatnonzero(predicted)
-        gains, depths = np.zeros(len(places)), np.zeros(len(places))
-        # Along the path from the root, the gains add up to that of the longest retained context.
-        for depth, level in enumerate(self.levels, 1):
-            context, run = trail[depth - 1][places - 1], trail[depth][places]
-            gains += np.where(run >= 0, level.run_gains[run], level.other_gains[context])
-            depths[level.retained[context]] = depth
-
-        sizes, tokens = words.sizes + 1, trail[0][places]
-        owners, rare = owners_of(sizes), tokens < 0
-        n_rare = sums_between(rare, offsets_of(sizes))
-        codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-        rare_tokens = pa.concat_arrays([words.distinct, pa.array([END])]).take(codes[rare])
-        lifts = np.append(np.log10(self.counts / PSEUDO_COUNT + 1), 0)
-        return {
-            "n_tokens": sizes,
-            "n_frequent": sizes - n_rare,
-            "frequent_lift": np.bincount(owners, lifts[tokens]),
-            "context_gain": np.bincount(owners, gains),
-            "mean_depth": np.bincount(owners, depths) / sizes,
-            "rare": pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), rare_tokens),
-        }
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """A learnt model. Tokens are the words between ASCII white space, A-Z lowered, and an end."""
+    """A learnt model. Tokens are the words between ASCII white space, A-Z lowered, and an end.
 
-    vocabulary: DataFrame
+    `runs` has the 64-bit hash `key`, the `count` and the terms of every run that bears on a score.
+    """
+
+    runs: DataFrame
+    depth: int
     train_tokens: int
     distinct_tokens: int
-    contexts: _Contexts
 
     @classmethod
     def learn(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -185,56 +80,65 @@ class SuffixTree:
         A null text is empty and a repeated row counts again. Without rows, every token is unknown
         and has probability 1.
         """
-        texts = docs.select(text_or_empty("text").alias("text"))
-        vocabulary = stage(_summed(texts.mapInArrow(_count_tokens, "key string, count long")))
-        total, distinct = vocabulary.agg(or_zero(F.sum("count")), F.count("*")).first()
-        frequent = F.col("count") >= max(settings.min_count, math.ceil(settings.min_share * total))
-
-        short = F.octet_length("key") <= MAX_CONTEXT_WORD_BYTES
-        tokens, counts = _collected(vocabulary.where(frequent & short))
-        contexts = _Contexts(tokens, counts, (counts + PSEUDO_COUNT) / _root_mass(total, distinct))
-        for _ in range(settings.max_depth):
-            keys, counts = _collected(_count_candidates(texts, contexts).where(frequent))
-            if not len(keys):
-                break
-            contexts = contexts.deepened(keys.to_numpy(), counts, settings)
-        return cls(vocabulary, int(total), distinct, contexts)
-
-    def score(self, docs: DataFrame) -> DataFrame:
+        texts, count = docs.select(text_or_empty("text").alias("text")), F.col("count")
+        with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
+            tokens = stage(_count_runs(texts, 1, None).select(F.col("token").alias("key"), count))
+            total, distinct = tokens.agg(or_zero(F.sum(count)), F.count("*")).first()
+            lift = F.log10(count / PSEUDO_COUNT + 1)
+            parts = [tokens.withColumns(dict(zip(_TERMS, map(F.lit, (1.0, lift, 0.0, 0.0)))))]
+
+            at_root = (count + PSEUDO_COUNT) / _root_mass(total, distinct)
+            empty = F.lit(0).cast("long")
+            level = tokens.withColumns({"suffix": empty, "probability": at_root, "state": empty})
+            level, depth = level.where(count >= settings.min_count), 0
+            while depth < settings.max_depth and not level.isEmpty():
+                depth += 1
+                level, changes = _next_level(texts, level, depth, settings)
+                parts.append(changes)
+            sums = [or_zero(F.sum(term)).alias(term) for term in _TERMS]
+            runs = stage(stack(parts).groupBy("key").agg(F.max(count).alias("count"), *sums))
+        return cls(runs, depth, total, distinct)
+
+    def score(
+        self,
+        docs: DataFrame,
+        max_broadcast_runs: int = MAX_BROADCAST_RUNS,
+        max_filter_words: int = MAX_WORDS,
+    ) -> DataFrame:
         """Score every row's whole `text`, null being empty; other columns but `doc_id` are ignored.
 
         Gives one row per input row, also for repeated and null ids: `doc_id`, `n_tokens`, `n_known`
         (tokens seen in training), `base_score` and `score` (log10 probability at the root and in
-        the tree) and `mean_depth` (mean length of the contexts used).
+        the tree) and `mean_depth` (mean length of the states used).
         """
-        contexts = self.contexts
-        local = per_worker(lambda: contexts)
+        common, longest = _commonest(self.runs, max_broadcast_runs), self.depth + 1
+        known = KeyFilter.of(self.runs, max_filter_words)
+        scorer = per_worker(lambda: _Scorer(common, known, longest))
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches):
-                yield pa.record_batch({"doc_id": chunk["doc_id"], **local().score(_words(chunk))})
+            return (scorer().score(chunk) for chunk in text_chunks(batches))
 
-        schema = """doc_id long, n_tokens long, n_frequent long, frequent_lift double,
-            context_gain double, mean_depth double, rare array<string>"""
+        terms = ", ".join(f"{term} double" for term in _TERMS)
+        schema = f"doc_id long, n_tokens long, {terms}, others array<long>"
         walked = ids_and_texts(docs).mapInArrow(walk, schema)
         # Storing the rows fixes their numbers for both readers and for every retry.
         walked = stage(walked.withColumn("row", F.monotonically_increasing_id()))
-        lift = F.log10(F.col("count") / PSEUDO_COUNT + 1)
-        known_rare = (
-            walked.select("row", F.explode("rare").alias("key"))
-            .join(self.vocabulary, "key")
+        joined = (
+            walked.select("row", F.explode("others").alias("key"))
+            .join(self.runs, "key")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(lift).alias("rare_lift"))
+            .agg(F.struct(*[F.sum(term).alias(term) for term in _TERMS]).alias("joined"))
         )
+        n_known, lift, gain, depth = (F.col(term) + or_zero(f"joined.{term}") for term in _TERMS)
         unknown = math.log10(PSEUDO_COUNT / _root_mass(self.train_tokens, self.distinct_tokens))
-        base = F.col("n_tokens") * unknown + F.col("frequent_lift") + or_zero(F.col("rare_lift"))
-        return walked.join(known_rare, "row", "left").select(
+        base = F.col("n_tokens") * unknown + lift
+        return walked.join(joined, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + or_zero(F.col("n_rare"))).cast("long").alias("n_known"),
+            n_known.cast("long").alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("context_gain")).alias("score"),
-            "mean_depth",
+            (base + gain).alias("score"),
+            (depth / F.col("n_tokens")).alias("mean_depth"),
         )
 
 
@@ -242,33 +146,139 @@ def _root_mass(total: int, distinct: int) -> float:
     return total + PSEUDO_COUNT * (distinct + 1)
 
 
-def _words(chunk: pa.RecordBatch) -> Words:
-    return Words.of(pc.ascii_lower(chunk["text"]))
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = _words(chunk)
-        tokens = pa.concat_arrays([words.distinct, pa.array([END])])
-        counts = np.append(np.bincount(words.codes), chunk.num_rows)
-        yield pa.record_batch({"key": tokens, "count": counts})
+def _extended(run: str, token: str) -> Column:
+    """Hash a run with one more token, as `_run_keys` does: rotate by one bit, then exclusive or."""
+    return F.expr(f"({run} << 1 | {run} >>> 63) ^ {token}")
 
 
-def _count_candidates(texts: DataFrame, contexts: _Contexts) -> DataFrame:
-    local = per_worker(lambda: contexts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            _, keys = local().candidates(*local().trace(_words(chunk)))
-            yield pa.record_batch([*np.unique(keys, return_counts=True)], ["key", "count"])
+def _token_keys(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Give the hashes of each text's words between two `END`s, and how many those are."""
+    words = Words.of(pc.ascii_lower(chunk["text"]))
+    spellings = [*words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False), END]
+    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64).view(np.int64)
+    framed = np.insert(words.codes, np.repeat(words.offsets, 2)[1:-1], len(words.distinct))
+    return hashes[framed], words.sizes + 2
 
-    return _summed(texts.mapInArrow(count, "key long, count long"))
 
+def _run_keys(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """Give the hashes of the runs of 0, 1, 2 and more tokens that end at each token."""
+    keys = np.zeros_like(tokens)
+    while True:
+        yield keys
+        before = np.roll(keys, 1)
+        keys = (before << 1 | (before < 0)) ^ tokens
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
+def _count_runs(
+    texts: DataFrame, length: int, shorter: Callable[[], KeyFilter] | None
+) -> DataFrame:
+    """Count runs as `context` and `token`, skipping those with a part that `shorter` rules out."""
 
-def _collected(frequent: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].combine_chunks(), table["count"].to_numpy()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            tokens, sizes = _token_keys(chunk)
+            parts = next(islice(_run_keys(tokens), length - 1, None))
+            wanted = places_of(sizes) >= max(length - 1, 1)
+            if shorter:
+                possible = shorter().may_hold(parts)
+                wanted &= possible & np.roll(possible, 1)
+            runs = pa.table({"context": np.roll(parts, 1)[wanted], "token": tokens[wanted]})
+            grouped = runs.group_by(runs.column_names, use_threads=False)
+            yield from grouped.aggregate([([], "count_all")]).to_batches()
+
+    counts = texts.mapInArrow(count, "context long, token long, count_all long")
+    return counts.groupBy("context", "token").agg(F.sum("count_all").alias("count"))
+
+
+def _next_level(
+    texts: DataFrame, shorter: DataFrame, depth: int, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Test and smooth the contexts of `depth` tokens; give their level and what they change.
+
+    A level lists frequent runs, each with the key of its `suffix`, the `probability` of its last
+    token, and the length of the `state` that predicts it.
+    """
+    # Nearly all tokens of a text are frequent, so only longer parts are worth a filter.
+    frequent = KeyFilter.of(shorter) if depth > 1 else None
+    counted = _count_runs(texts, depth + 1, frequent and per_worker(lambda: frequent))
+    contexts = shorter.selectExpr("key AS context", "count AS total", "suffix AS shortened")
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited", "state")
+    count, total, inherited = F.col("count"), F.col("total"), F.col("inherited")
+    runs = stage(
+        counted.where(count >= settings.min_count)
+        .join(contexts, "context")
+        .withColumn("suffix", _extended("shortened", "token"))
+        .join(suffixes, "suffix")
+    )
+
+    def smoothed_ratio(observed: Column, expected_share: Column) -> Column:
+        return (observed / expected_share + settings.prior_weight) / (total + settings.prior_weight)
+
+    def divergence(observed: Column, expected_share: Column) -> Column:
+        return or_zero(observed * F.log(observed / (total * expected_share)))
+
+    unlisted = total - F.sum(count), F.greatest(1 - F.sum(inherited), F.lit(math.ulp(1)))
+    evidence = F.sum(divergence(count, inherited)) + divergence(*unlisted)
+    states = stage(
+        runs.groupBy("context", total)
+        .agg(
+            (evidence >= settings.min_divergence * F.count("*")).alias("retained"),
+            smoothed_ratio(*unlisted).alias("unlisted_ratio"),
+            (depth - F.max("state")).alias("depth"),
+        )
+        .where("retained")
+    )
+    ratio = F.when(F.col("retained"), smoothed_ratio(count, inherited)).otherwise(1)
+    level = stage(
+        runs.join(states.drop("total"), "context", "left").select(
+            _extended("context", "token").alias("key"),
+            count,
+            "suffix",
+            (inherited * ratio).alias("probability"),
+            F.when(F.col("retained"), depth).otherwise(F.col("state")).alias("state"),
+            F.log10(ratio / F.col("unlisted_ratio")).alias("gain"),
+        )
+    )
+    # Reaching a state charges what an unlisted token would cost, and a listed one corrects that.
+    reached = states.selectExpr(
+        "context AS key", "total AS count", "log10(unlisted_ratio) AS gain", "depth"
+    )
+    return level, stack([reached, level.select("key", count, "gain").dropna()])
+
+
+def _commonest(runs: DataFrame, limit: int) -> pa.Table:
+    """Collect at most `limit` runs, choosing their least count from a histogram."""
+    magnitude = F.floor(4 * F.log2("count"))
+    least, size = math.inf, 0
+    for step, members in sorted(runs.groupBy(magnitude).count().collect(), reverse=True):
+        if (size := size + members) <= limit:
+            least = step
+    return runs.where(magnitude >= least).select("key", *_TERMS).toArrow()
+
+
+class _Scorer:
+    """Sums the terms of each text's common runs, and lists the others that the tree may hold."""
+
+    def __init__(self, common: pa.Table, known: KeyFilter, longest: int):
+        self._keys, self._known, self._longest = pd.Index(common["key"].to_numpy()), known, longest
+        self._terms = {term: common[term].to_numpy() for term in _TERMS}
+
+    def score(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, sizes = _token_keys(chunk)
+        lengths = np.arange(1, self._longest + 1)
+        keys = np.column_stack(list(islice(_run_keys(tokens), 1, self._longest + 1))).ravel()
+        # The two `END`s of a text have one key, which counts once: as a token and as a context.
+        within_text = (places_of(sizes)[:, None] >= (lengths - 1).clip(1)).ravel()
+        wanted = np.flatnonzero(within_text & self._known.may_hold(keys))
+        keys, owners = keys[wanted], owners_of(sizes)[wanted // self._longest]
+
+        rows = self._keys.get_indexer(keys)
+        common, others = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+        sums = {
+            term: np.bincount(owners[common], values[rows[common]], len(sizes)).astype(float)
+            for term, values in self._terms.items()
+        }
+        offsets = offsets_of(np.bincount(owners[others], minlength=len(sizes)))
+        listed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys[others])
+        own = {"doc_id": chunk["doc_id"], "n_tokens": sizes - 1}
+        return pa.record_batch({**own, **sums, "others": listed})
