@@ -19,9 +19,14 @@ def unfinished_listing(spark: SparkSession, folder: str, name: str) -> str:
     return listing.location
 
 
+def store_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """Give the file system and the path of a location as Spark names it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     """Open a file for random access. A local one is mapped, so that reading copies nothing."""
-    store, folder = fs.FileSystem.from_uri(folder_uri)
+    store, folder = store_of(folder_uri)
     path = f"{folder}/{name}"
     local = isinstance(store, fs.LocalFileSystem)
     return pa.memory_map(path) if local else store.open_input_file(path)
@@ -31,7 +36,7 @@ class Draft:
     """A file that gets its name only when it is whole, so a lost task leaves no torn file."""
 
     def __init__(self, folder_uri: str):
-        self._store, self._folder = fs.FileSystem.from_uri(folder_uri)
+        self._store, self._folder = store_of(folder_uri)
         self._store.create_dir(self._folder)
         self._path = f"{self._folder}/.draft-{uuid.uuid4().hex}"
         self._stream = self._store.open_output_stream(self._path, compression=None)
