@@ -11,7 +11,7 @@ from tests.llm.support import id_text_pairs, numbered
 from wattmill.llm.corpus import tokenizer_file
 from wattmill.llm.jobs import WORD_TOKENIZER, arrow_token_files
 from wattmill.llm.token_files import Packing, Sequences, read_token_files, write_token_files
-from wattmill.llm.words import WordEncoder, Words
+from wattmill.llm.words import WordEncoder, Words, pack_ids
 
 
 def library_ids(docs, name, end_id):
@@ -72,7 +72,7 @@ def test_a_full_word_cache_forgets_words_but_changes_no_ids():
 
     def tokenize(words):
         asked.extend(words)
-        return [list(word.encode()) for word in words]
+        return [pack_ids(list(word.encode())) for word in words]
 
     encoder, texts = WordEncoder(tokenize, cache_bytes=500), ["a bb a", "", "ccc dddd e f a"]
     for _ in range(2):

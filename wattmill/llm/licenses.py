@@ -13,7 +13,7 @@ from wattmill.llm.batches import map_chunks, per_worker, struct_of
 from wattmill.llm.corpus import text_or_empty
 from wattmill.llm.license_texts import TEMPLATES
 from wattmill.llm.markup import WORD, Automaton, words_of
-from wattmill.llm.words import Words, raw_bytes
+from wattmill.llm.words import Words, raw_bytes, strings_of
 
 # Names whose mere mention earns a label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -123,5 +123,4 @@ def _score(named: set[str], accepted: set[str]) -> float:
 
 def _plain_words(texts: pa.Array) -> Words:
     data, offsets = raw_bytes(texts)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_PLAIN_BYTES))]
-    return Words.of(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+    return Words.of(strings_of(data.tobytes().translate(_PLAIN_BYTES), offsets))

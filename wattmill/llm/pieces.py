@@ -1,35 +1,35 @@
-"""SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
+"""SentencePiece encoding and decoding for merge-type (BPE) vocabularies with byte fallback.
 
 A word starts as single characters. All adjacent pairs that form a piece wait on an agenda, best
 score first and leftmost among equals; merging one pair puts its two new neighbourhoods on it.
 
-Each distinct word is merged once per worker. The new words of every Arrow batch are also given to
-the sentencepiece library, and any difference stops the job. The library itself normalises the
-texts and decodes.
+A word ends wherever no piece could reach across, and each distinct one is merged once per worker.
+The new words of every Arrow batch are also given to the sentencepiece library, and any difference
+stops the job. The library itself normalises the texts and decodes.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 from operator import add
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wattmill.llm.batches import map_chunks, per_worker, struct_of
 from wattmill.llm.corpus import text_or_empty
-from wattmill.llm.words import WordEncoder, Words
+from wattmill.llm.words import WordEncoder, Words, pack_ids, raw_bytes, strings_of
 
 # The character by which pieces write a space.
 SPACE = "▁"
-# No piece reaches from one match of this pattern into the next, so each is merged by itself.
-_WORD = f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
+# A private-use character. It merges with nothing, so it keeps words apart for the library.
+_FENCE = "\ue000"
+_WORDS_PER_CHECK = 32
 
 
 def merge_symbols(word: str, costs: Mapping[str, float]) -> list[str]:
@@ -62,25 +62,25 @@ class PieceCodec:
     def __init__(self, model: bytes):
         self._library = library = SentencePieceProcessor(model_proto=model)
         reserved = (library.is_control, library.is_unknown, library.is_byte, library.is_unused)
-        self._ids = {
-            library.id_to_piece(number): number
-            for number in range(library.get_piece_size())
-            if not any(test(number) for test in reserved)
-        }
-        if any(SPACE in piece.lstrip(SPACE) for piece in self._ids):
-            raise ValueError("The vocabulary has pieces that reach across words.")
+        numbers = [n for n in range(library.get_piece_size()) if not any(t(n) for t in reserved)]
+        self._ids = {library.id_to_piece(number).replace(SPACE, " "): number for number in numbers}
         self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._has_bytes = library.is_byte(self._byte_ids[0])
+        if not all(map(library.is_byte, self._byte_ids)):
+            raise ValueError("The vocabulary has no byte fallback.")
+        # Which byte may follow which within a piece, or within a character of UTF-8.
+        self._adjoins = np.zeros((256, 256), bool)
+        self._adjoins[:, 0x80:0xC0] = True
+        for piece in map(str.encode, self._ids):
+            self._adjoins[list(piece[:-1]), list(piece[1:])] = True
         self._encoder = WordEncoder(self._checked_ids)
 
     def encode(self, texts: pa.Array, add_end: bool) -> pa.ListArray:
         """Give the ids of each text, and with `add_end` the model's end id after them."""
         if add_end and self._library.eos_id() < 0:
             raise ValueError("The vocabulary has no end id.")
-        split = re.compile(_WORD).findall
-        lists = [split(self._library.normalize(text)) for text in texts.to_pylist()]
-        words = Words.of_lists(pa.array(lists, pa.list_(pa.string())))
+        normal = [self._library.normalize(text).replace(SPACE, " ") for text in texts.to_pylist()]
+        words = self._words(pa.array(normal, pa.large_string()))
         return self._encoder.encode(words, [self._library.eos_id()] if add_end else [])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -89,31 +89,33 @@ class PieceCodec:
         texts = [self._library.decode(ids.tolist()) if len(ids) else "" for ids in arrays]
         return pa.array(texts, pa.string())
 
+    def _words(self, texts: pa.Array) -> Words:
+        data, text_starts = raw_bytes(texts)
+        is_start = np.ones(len(data) + 1, bool)
+        is_start[1:-1] = ~self._adjoins[data[:-1], data[1:]]
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+        coded = strings_of(data, starts).dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy(), starts.searchsorted(text_starts))
+
     def _word_ids(self, word: str) -> list[int]:
-        pieces = merge_symbols(word, self._costs)
-        ids = list(map(self._ids.get, pieces))
-        if None not in ids:
-            return ids
-        ids, unknown = [], self._library.unk_id()
-        for piece in pieces:
+        ids = []
+        for piece in merge_symbols(word, self._costs):
             if piece in self._ids:
                 ids.append(self._ids[piece])
-            elif self._has_bytes:
+            else:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif ids[-1:] != [unknown]:
-                ids.append(unknown)
         return ids
 
-    def _checked_ids(self, words: list[str]) -> list[list[int]]:
-        """Merge words and compare with the library, which sees each as it stands within a text."""
-        merged = [self._word_ids(word) for word in words]
-        leads = {"a": self._library.encode("a"), "": []}
-        lead_of = ["a" if word[0] == SPACE else "" for word in words]
-        probes = [lead + word.replace(SPACE, " ") for lead, word in zip(lead_of, words)]
-        expected = self._library.encode(probes, num_threads=1)
-        for word, lead, ids, wanted in zip(words, lead_of, merged, expected):
-            if leads[lead] + ids != wanted:
-                raise ValueError(f"Merging by score does not give the library's ids for {word!r}.")
+    def _checked_ids(self, words: list[str]) -> list[bytes]:
+        """Merge words, and compare with the library's ids for the same words between fences."""
+        merged = [pack_ids(self._word_ids(word)) for word in words]
+        opening, fence = pack_ids(self._library.encode(_FENCE)), pack_ids(self._word_ids(_FENCE))
+        for start in range(0, len(words), _WORDS_PER_CHECK):
+            some = slice(start, start + _WORDS_PER_CHECK)
+            expected = pack_ids(self._library.encode(_FENCE.join(["", *words[some], ""])))
+            if opening + fence.join([*merged[some], b""]) != expected:
+                raise ValueError(f"Merging does not give the library's ids for {words[some]}.")
         return merged
 
 

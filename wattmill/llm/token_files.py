@@ -31,7 +31,7 @@ from wattmill.llm.batches import offsets_of, per_worker, text_chunks
 from wattmill.llm.corpus import ids_and_texts
 from wattmill.llm.slices import slice_bounds, slice_number
 from wattmill.llm.task_files import Draft, open_file, unfinished_listing
-from wattmill.llm.words import WHITE_SPACE, WordEncoder, Words
+from wattmill.llm.words import WHITE_SPACE, WordEncoder, Words, pack_ids
 from wattmill.session import task_count
 from wattmill.sources.files import Folder
 
@@ -61,7 +61,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = WordEncoder(self._tokenize) if self._drops_white_space() else None
+        self._by_word = WordEncoder(self._tokenize_words) if self._drops_white_space() else None
         self.greatest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
@@ -75,6 +75,9 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+        return list(map(pack_ids, self._tokenize(words)))
+
     def _drops_white_space(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()

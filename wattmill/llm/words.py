@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,13 +72,22 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings_of(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
+    """View bytes as the strings between their offsets, undoing `raw_bytes`."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+
+
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Write ids as 32-bit integers, which takes a fraction of the memory of a list."""
+    return array("i", ids).tobytes()
+
+
 class WordEncoder:
-    """Turns words into token ids, asking a slow tokenizer only about words not met before."""
+    """Turns words into token ids, asking `tokenize` only for the packed ids of new words."""
 
     def __init__(
-        self,
-        tokenize: Callable[[list[str]], Iterable[Sequence[int]]],
-        cache_bytes: int = CACHE_BYTES,
+        self, tokenize: Callable[[list[str]], list[bytes]], cache_bytes: int = CACHE_BYTES
     ):
         self._tokenize, self._cache_bytes = tokenize, cache_bytes
         self._packed_ids: dict[str, bytes] = {}
@@ -88,7 +97,7 @@ class WordEncoder:
         """Give each text the ids of its words, followed by `suffix`."""
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         self._learn([word for word in distinct if word not in self._packed_ids])
-        table = [*map(self._packed_ids.__getitem__, distinct), array("i", suffix).tobytes()]
+        table = [*map(self._packed_ids.__getitem__, distinct), pack_ids(suffix)]
         self._make_room()
 
         with_suffixes = np.insert(words.codes, words.offsets[1:], len(distinct))
@@ -99,7 +108,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            packed = [array("i", ids).tobytes() for ids in self._tokenize(some)]
+            packed = self._tokenize(some)
             self._packed_ids.update(zip(some, packed, strict=True))
             self._used_bytes += _ENTRY_BYTES * len(some) + sum(map(len, [*some, *packed]))
 
