@@ -37,6 +37,7 @@ from wattmill.session import default_settings, stage
 END = b"\n"
 # Added at the root to the count of every known token, and of one class for all unknown ones.
 PSEUDO_COUNT = 0.1
+# At most this many single tokens, and as many longer runs, are broadcast.
 MAX_BROADCAST_RUNS = 1_000_000
 # What a run adds to a text's known tokens, its log10 probability at the root, the gain of the tree
 # over the root, and the summed lengths of its states.
@@ -111,8 +112,8 @@ class SuffixTree:
         (tokens seen in training), `base_score` and `score` (log10 probability at the root and in
         the tree) and `mean_depth` (mean length of the states used).
         """
-        common, longest = _commonest(self.runs, max_broadcast_runs), self.depth + 1
-        known = KeyFilter.of(self.runs, max_filter_words)
+        common = _commonest(self.runs, self.train_tokens, max_broadcast_runs)
+        known, longest = KeyFilter.of(self.runs, max_filter_words), self.depth + 1
         scorer = per_worker(lambda: _Scorer(common, known, longest))
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,14 +247,21 @@ def _next_level(
     return level, stack([reached, level.select("key", count, "gain").dropna()])
 
 
-def _commonest(runs: DataFrame, limit: int) -> pa.Table:
-    """Collect at most `limit` runs, choosing their least count from a histogram."""
-    magnitude = F.floor(4 * F.log2("count"))
+def _commonest(runs: DataFrame, train_tokens: int, limit: int) -> pa.Table:
+    """Collect the tokens with a share above `1 / limit`, and at most `limit` longer runs.
+
+    The long tail of the vocabulary is always joined, since few tasks meet any one word of it. The
+    least count of the longer runs is read from a histogram.
+    """
+    is_token, magnitude = F.col("known") > 0, F.floor(4 * F.log2("count"))
+    histogram = runs.where(~is_token).groupBy(magnitude).count().collect()
     least, size = math.inf, 0
-    for step, members in sorted(runs.groupBy(magnitude).count().collect(), reverse=True):
+    for step, members in sorted(histogram, reverse=True):
         if (size := size + members) <= limit:
             least = step
-    return runs.where(magnitude >= least).select("key", *_TERMS).toArrow()
+    common_token = F.col("count") * float(limit) > train_tokens
+    common = F.when(is_token, common_token).otherwise(magnitude >= least)
+    return runs.where(common).select("key", *_TERMS).toArrow()
 
 
 class _Scorer:
