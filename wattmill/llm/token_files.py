@@ -40,6 +40,7 @@ _SHARD_SCHEMA = """shard int, file_name string, n_documents long, n_tokens long,
     batch_sequences long, batch_offsets array<long>"""
 # The continuation marker and a length of zero, with which an Arrow stream ends.
 _END_OF_STREAM = b"\xff\xff\xff\xff\x00\x00\x00\x00"
+_WORD_BREAK, _WORDS_PER_TEXT = "\n", 100
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,11 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = WordEncoder(self._tokenize_words) if self._drops_white_space() else None
         self.greatest_id = max(self._tokenizer.get_vocab().values())
+        self._by_word = None
+        if self._drops_white_space():
+            self._tokenizer.add_special_tokens([_WORD_BREAK])
+            self._by_word = WordEncoder(self._tokenize_words)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Give the ids of each text, followed by `end_id`."""
@@ -76,7 +80,13 @@ class TextEncoder:
         return [encoding.ids for encoding in encodings]
 
     def _tokenize_words(self, words: list[str]) -> list[bytes]:
-        return list(map(pack_ids, self._tokenize(words)))
+        """Encode many words as one text, which spares the library most of its cost per text."""
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = [_WORD_BREAK.join([*words[at : at + _WORDS_PER_TEXT], ""]) for at in starts]
+        ids = np.fromiter(chain.from_iterable(self._tokenize(texts)), np.int32)
+        # No id is negative, so the bytes of -1 are found only where it stands.
+        ids[ids == self._tokenizer.token_to_id(_WORD_BREAK)] = -1
+        return ids.tobytes().split(pack_ids([-1]))[:-1]
 
     def _drops_white_space(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
