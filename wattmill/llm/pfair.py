@@ -174,9 +174,12 @@ def _timetable(
 def _numbered(rows: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     """Number each source's rows from 0, after cutting it into piles in proportion to its size."""
     piled = rows.withColumn("pile", F.pmod("lot", "piles"))
-    earlier = F.sum("count").over(Window.partitionBy("source_no").orderBy("pile")) - F.col("count")
     # There are no more piles than `_PILES_PER_TASK` for each task and one for each source.
-    piles = piled.groupBy("source_no", "pile").count().withColumn("earlier", earlier).drop("count")
+    sizes = piled.groupBy("source_no", "pile").count().toArrow()
+    sizes = sizes.sort_by([("source_no", "ascending"), ("pile", "ascending")])
+    before, sources = offsets_of(sizes["count"].to_numpy()), sizes["source_no"].to_numpy()
+    earlier = pa.array(before[:-1] - before[sources.searchsorted(sources)])
+    piles = rows.sparkSession.createDataFrame(sizes.drop("count").append_column("earlier", earlier))
     ties = [F.col("row").getField(name) for name in tie_breakers]
     in_pile = F.row_number().over(Window.partitionBy("source_no", "pile").orderBy("lot", *ties))
     return piled.join(F.broadcast(piles), ["source_no", "pile"]).withColumn(
