@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import bag, id_text_pairs, least_reachable_ids, numbered, prose
 from tests.support import physical_plan
+from wattmill.llm import spot_signatures
 from wattmill.llm.spot_signatures import (
+    LOT_SIZE,
     Spots,
+    are_alike,
     length_band,
     likeness,
     signature_set,
@@ -65,11 +68,13 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, odd_documents,
     texts = [None, *(text for _, text in id_text_pairs(odd_documents)), *drifting_texts()]
     pairs = spark.createDataFrame(zip(texts, texts[1:]), "a string, b string")
     first, second = signature_set("a", spots), signature_set("b", spots)
-    compared = pairs.select("a", "b", F.size(first), likeness(first, second))
+    figures = F.size(first), likeness(first, second), are_alike(first, second)
+    compared = pairs.select("a", "b", *figures)
     assert "Python" not in physical_plan(compared).replace("applySchemaToPythonRDD", "")
-    for a, b, size, similarity in compared.collect():
+    for a, b, size, similarity, alike in compared.collect():
         assert size == len(plain_signatures(a, spots))
         assert similarity == jaccard(plain_signatures(a, spots), plain_signatures(b, spots))
+        assert alike == (similarity >= 0.8)
 
 
 def test_sizes_prune_only_what_cannot_reach_the_threshold(spark):
@@ -80,10 +85,28 @@ def test_sizes_prune_only_what_cannot_reach_the_threshold(spark):
     assert spark.range(100_000).agg(F.max(gap)).first()[0] == 1
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_chains_of_near_copies_form_the_classes_of_all_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "lot_size"), [(0.5, LOT_SIZE), (0.8, LOT_SIZE), (0.8, 1)])
+def test_chains_of_near_copies_form_the_classes_of_all_pairs(spark, threshold, lot_size):
     docs = numbered(spark, drifting_texts())
-    assert bag(similar_classes(docs, threshold)) == plain_classes(docs, threshold)
+    classes = similar_classes(docs, threshold, lot_size=lot_size)
+    assert bag(classes) == plain_classes(docs, threshold)
+
+
+def test_a_large_group_of_near_copies_costs_a_few_comparisons_per_text(spark, monkeypatch):
+    def edited(number):
+        """Each text is alike to the original, but hardly ever to another edited one."""
+        changed = random.Random(number).sample(range(40), 4 if number else 0)
+        return " ".join(f"the w{n} v{number if n in changed else 0}" for n in range(40))
+
+    def counted(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    compared, verified = [], spot_signatures._verified
+    monkeypatch.setattr(spot_signatures, "_verified", counted)
+    docs = numbered(spark, map(edited, range(600)))
+    assert bag(similar_classes(docs)) == plain_classes(docs, 0.8) == bag((n, 0) for n in range(600))
+    assert sum(compared) < 3 * 600
 
 
 def test_every_row_gets_the_class_of_all_pairs(corpus):

@@ -29,6 +29,8 @@ COMMON_WORDS = """
 """.split()
 SIGNATURE_BITS = 44
 THRESHOLD = 0.8
+# The sets of a crowded bucket are cut into lots of about this size, each a join key of its own.
+LOT_SIZE = 256
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
@@ -96,14 +98,21 @@ def likeness(first: Column | str, second: Column | str, threshold: float = 0.0)
     )
 
 
+def are_alike(first: Column | str, second: Column | str, threshold: float = THRESHOLD) -> Column:
+    """Tell whether two sets reach `threshold`; only those of neighbouring bands are compared."""
+    bands = length_band(F.size(first), threshold), length_band(F.size(second), threshold)
+    return (F.abs(bands[0] - bands[1]) <= 1) & (likeness(first, second, threshold) >= threshold)
+
+
 def similar_classes(
-    docs: DataFrame, threshold: float = THRESHOLD, spots: Spots = Spots()
+    docs: DataFrame, threshold: float = THRESHOLD, spots: Spots = Spots(), lot_size: int = LOT_SIZE
 ) -> DataFrame:
     """Give `doc_id` and `class_id`, the least id reachable through a likeness of `threshold`.
 
     No link is lost. Sets meet only within neighbouring length bands and only under their rarest
-    signatures. A set is first compared with one leader of each such bucket, which unites large
-    groups of near copies in linear work; then only sets of different classes are compared.
+    signatures. A set is first compared with the leader of each such bucket, its most typical set,
+    which unites large groups of near copies in linear work. After that, only sets of different
+    classes are compared, and only if their sizes leave room for enough shared signatures.
 
     There is one row per input row. Texts without words form one class. Repeated and null ids link
     nothing, other columns are ignored, and no rows give no rows.
@@ -119,10 +128,9 @@ def similar_classes(
     )
     entries = _bucket_entries(sets, threshold)
 
-    led = with_group_minimum(entries, "bucket", "node", "other")
-    roots = component_roots(_verified(led, sets, threshold))
+    roots = component_roots(_verified(_pairs_with_leaders(entries), sets, threshold))
     classed = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    links = _verified(_pairs_across_classes(stage(classed), threshold), sets, threshold)
+    links = _verified(_pairs_across_classes(stage(classed), threshold, lot_size), sets, threshold)
     classes = class_ids(sets, links.union(roots), "class_id")
     return signed.join(classes, "node").select("doc_id", "class_id")
 
@@ -136,7 +144,8 @@ def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """List each set under its rarest signatures, in its length band and as a guest in the next.
 
     With all sets ordered by rarity, two that are alike share a signature that has, counting
-    itself, `threshold` of either set after it. `remaining` is that count.
+    itself, `threshold` of either set after it. `remaining` is that count; with the set's `size` and
+    whether it is a `guest`, it forms the entry's `shape`.
     """
     members = sets.select("node", F.explode("signatures").alias("signature"))
     shared = stage(members.groupBy("signature").count().where("count > 1"))
@@ -155,35 +164,63 @@ def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
         .withColumn("guest", F.explode(F.lit([False, True])))
         .withColumn("bucket", F.xxhash64("col.signature", band))
     )
-    return stage(entries.select("bucket", "node", "size", "remaining", "guest"))
+    shape = F.struct("size", "remaining", "guest").alias("shape")
+    return stage(entries.select("bucket", shape, "node"))
+
+
+def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
+    """Pair each set with that of its bucket which has the least share of rarer signatures.
+
+    An edit brings in rare signatures, so among near copies this is the one closest to the original.
+    """
+    rank = F.struct(-F.col("shape.remaining") / F.col("shape.size"), "node")
+    led = with_group_minimum(entries.withColumn("rank", rank), "bucket", "rank", "leader")
+    return led.select("node", F.col("leader.node").alias("other"))
 
 
-def _pairs_across_classes(entries: DataFrame, threshold: float) -> DataFrame:
-    """Pair the sets of a bucket that are not yet connected and could still overlap enough."""
-    classes = stage(entries.select("bucket", F.col("root").alias("other_root")).distinct())
-    others = entries.select(
-        "bucket", F.col("root").alias("other_root"), F.struct(*entries.columns).alias("partner")
+def _pairs_across_classes(entries: DataFrame, threshold: float, lot_size: int) -> DataFrame:
+    """Pair the sets of a bucket that are not yet connected and could still overlap enough.
+
+    Both tests come before any pair is formed: the first on the bucket's distinct shapes, the second
+    on the distinct classes of each lot. So a passage that many unlike documents share costs no
+    pairs, and no join key has more than a lot on its right side.
+    """
+    shapes = stage(
+        entries.groupBy("bucket", "shape").agg(F.ceil(F.count("*") / lot_size).alias("lots"))
     )
-    total = F.col("size") + F.col("partner.size")
+    total = F.col("shape.size") + F.col("other_shape.size")
     needed = (threshold - _SLACK) / (1 + threshold) * total
+    fitting = (
+        shapes.drop("lots")
+        .join(shapes.withColumnRenamed("shape", "other_shape"), "bucket")
+        .where("NOT (shape.guest AND other_shape.guest)")
+        .where(F.least("shape.remaining", "other_shape.remaining") >= needed)
+    )
+    partners = entries.join(shapes, ["bucket", "shape"]).selectExpr(
+        "bucket",
+        "shape AS other_shape",
+        "pmod(xxhash64(node), lots) AS lot",
+        "root AS other_root",
+        "node AS other",
+    )
+    lot = ["bucket", "other_shape", "lot"]
     return (
-        entries.join(classes, "bucket")
+        entries.join(fitting, ["bucket", "shape"])
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)))
+        .join(partners.drop("other").distinct(), lot)
         .where("root < other_root")
-        .join(others, ["bucket", "other_root"])
-        .where("NOT (guest AND partner.guest)")
-        .where(F.least("remaining", "partner.remaining") >= needed)
-        .select("node", F.col("partner.node").alias("other"))
+        .join(partners, [*lot, "other_root"])
+        .select("node", "other")
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     own = sets.select("node", "signatures")
     return (
-        pairs.select("node", "other")
-        .where("node != other")
+        pairs.where("node != other")
         .distinct()
         .join(own, "node")
         .join(own.toDF("other", "other_signatures"), "other")
-        .where(likeness("signatures", "other_signatures", threshold) >= threshold)
+        .where(are_alike("signatures", "other_signatures", threshold))
         .select("node", "other")
     )
