@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -32,6 +33,21 @@ def test_tables_go_below_the_folder_that_the_session_names(spark):
     assert root != Lakehouse(spark).root.location
 
 
+def test_a_block_removes_what_was_staged_within_it_and_nothing_else(spark):
+    def staged_file():
+        (uri,) = session.stage(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    before = staged_file()
+    with session.temporary_stages():
+        outer = staged_file()
+        with pytest.raises(RuntimeError), session.temporary_stages():
+            inner = [staged_file(), *session.run_together(spark, [staged_file] * 2)]
+            raise RuntimeError("stopped by the test")
+        assert outer.exists() and not any(file.parent.exists() for file in inner)
+    assert before.exists() and not outer.parent.exists()
+
+
 def test_a_cluster_without_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

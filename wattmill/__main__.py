@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 
 from wattmill.catalog import JOBS
 from wattmill.plans.market import load_rules, load_scenarios
-from wattmill.session import build_session
+from wattmill.session import build_session, temporary_stages
 from wattmill.sources.lakehouse import Lakehouse
 from wattmill.streaming.sinks import register_stream_tables
 
@@ -61,10 +61,11 @@ def _run(options: argparse.Namespace) -> None:
         arguments["output_dir"] = options.output
 
     spark = build_session(options.master)
-    result = job(spark, options.input, **arguments)
-    if options.output and not stores_tables:
-        result = Lakehouse(spark, options.output).replace(f"reports.{options.job}", result)
-    result.show(options.show, truncate=False)
+    with temporary_stages():
+        result = job(spark, options.input, **arguments)
+        if options.output and not stores_tables:
+            result = Lakehouse(spark, options.output).replace(f"reports.{options.job}", result)
+        result.show(options.show, truncate=False)
 
 
 def _sql(options: argparse.Namespace) -> None:

@@ -8,11 +8,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmill.sources.files import Folder
+
 T = TypeVar("T")
 
 # Settings that can only be made when a session starts.
@@ -39,6 +42,8 @@ JOB_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 CONCURRENT_ACTIONS = 8
+# The folders that `stage` has made within the innermost `temporary_stages` block.
+_STAGED: ContextVar[list[Folder]] = ContextVar("staged")
 
 
 def build_session(
@@ -126,14 +131,35 @@ def stage(rows: DataFrame) -> DataFrame:
     are small, and otherwise shuffles both sides, which lets Spark split a hot key of the other.
     """
     spark, folder = rows.sparkSession, new_run_folder(rows.sparkSession)
+    if (temporary := _STAGED.get(None)) is not None:
+        temporary.append(Folder(spark, folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove, when a block ends, the folders that `stage` has made within it, and no others.
+
+    The block must store its results, since DataFrames made in it cannot be read afterwards.
+    """
+    folders: list[Folder] = []
+    outer = _STAGED.set(folders)
+    try:
+        yield
+    finally:
+        _STAGED.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]
 
 

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattmill.session import default_settings, task_count
+from wattmill.session import default_settings, task_count, temporary_stages
 from wattmill.sources.lakehouse import Lakehouse
 
 # State lies on the executors' disks instead of their heaps, and a batch stores only its changes.
@@ -54,10 +54,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on `stream`: at an interval such as `30 seconds`, or until it is dry."""
         spark = self.lakehouse.spark
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with temporary_stages():
+                self.store(batch, batch_id)
+
         writer = (
             self.transform(stream.select(*self.inputs))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(store)
             .option("checkpointLocation", self.checkpoint.location)
             .trigger(**trigger(every))
         )
