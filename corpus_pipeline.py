@@ -17,7 +17,7 @@ from wattmill.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from wattmill.llm.jobs import LANGUAGE_FOLDS, PIECE_MODEL
 from wattmill.llm.language import LanguageProfiles
 from wattmill.llm.quality import QualityModel
-from wattmill.session import new_run_folder, prepare_session
+from wattmill.session import new_run_folder, prepare_session, temporary_stages
 from wattmill.sources.files import Folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -93,7 +93,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stored = output.child(name)
         if not stored.is_committed():
             draft = Folder(spark, f"{output.location}/_attempt-{uuid.uuid4().hex}/{name}")
-            apply(spark, docs, sf_dir).write.parquet(draft.location)
+            with temporary_stages():
+                apply(spark, docs, sf_dir).write.parquet(draft.location)
             draft.move_into(output)
         docs = spark.read.parquet(stored.location)
     return docs
