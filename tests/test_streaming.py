@@ -24,7 +24,7 @@ from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.messages import FORMATS
 from wattmill.sources.tables import read_table, table_path, watch_table
 from wattmill.specs import has_spec
-from wattmill.streaming import aggregates, ingest, intake, monitors
+from wattmill.streaming import aggregates, ingest, intake, monitors, sinks
 from wattmill.streaming.intake import replay
 from wattmill.streaming.sinks import (
     GRACE_BATCHES,
@@ -389,3 +389,57 @@ def test_readers_skip_a_batch_that_was_not_committed(spark, lakehouse, tmp_path)
     stored.write(spark.range(2, 4), 1)
     (tmp_path / "bronze/ids/batch_id=1/_SUCCESS").unlink()
     assert_same_rows(AppendTable(lakehouse, "bronze.ids").read(), [(0,), (1,)])
+
+
+def test_full_blocks_are_merged_and_a_writer_removes_only_its_own_batches(
+    spark, lakehouse, tmp_path
+):
+    def row(batch_id):
+        return spark.range(batch_id, batch_id + 1, numPartitions=1)
+
+    AppendTable(lakehouse, "bronze.ids").write(row(0), 0)
+    stored, expected = AppendTable(lakehouse, "bronze.ids"), [(0,)]
+    for batch_id in (1, 99, 100, 150, 200):
+        for _ in range(1 + (batch_id == 100)):
+            stored.write(row(batch_id), batch_id)
+        expected.append((batch_id,))
+        assert_same_rows(stored.read(), expected)
+
+    folders = {folder.name for folder in (tmp_path / "bronze/ids").iterdir()}
+    assert folders == {"block=0", "block=1", *(f"batch_id={n}" for n in (0, 100, 150, 200))}
+    content = read_stream_table(lakehouse, "bronze.ids")
+    assert_same_rows(content, expected)
+    assert len(content.inputFiles()) == 3
+    assert_same_rows(stored.read(before=99), [(0,), (1,)])
+    assert_same_rows(stored.read_batches([1, 150, 200]), [(1, 1), (150, 150), (200, 200)])
+    assert stored.next_batch_id() == 201
+
+
+def test_a_stopped_merge_is_ignored_and_made_again(spark, lakehouse, tmp_path):
+    stored, mark = AppendTable(lakehouse, "bronze.ids"), tmp_path / "bronze/ids/block=0/_SUCCESS"
+    stored.write(spark.range(2), 0)
+    spark.range(7, 9).write.parquet(str(mark.parent))
+    mark.unlink()
+    assert_same_rows(stored.read(), [(0,), (1,)])
+    AppendTable(lakehouse, "bronze.ids").write(spark.range(2, 3), 100)
+    assert mark.exists()
+    assert_same_rows(stored.read(), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("name", [*RECEIPT_ORDER, "stream_turbine_health_latest"])
+def test_boards_and_withdrawals_reach_into_merged_blocks(
+    side_by_side, small_sample, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(sinks, "BLOCK_BATCHES", 2)
+    write_parts(small_sample, str(tmp_path), range(6), out_of=6)
+
+    def check(spark, name):
+        job = JOB_CLASSES[name](Lakehouse(spark, str(tmp_path / name)))
+        inbox = table_path(str(tmp_path), "device_events")
+        job.start(watch_table(spark, inbox, "device_events", 1)).awaitTermination()
+        job.finish()
+        assert_matches_spec(job.result(), small_sample, name)
+        folders = {folder.name for folder in (tmp_path / name).glob("silver/*/*")}
+        assert "block=0" in folders and "batch_id=0" not in folders
+
+    side_by_side(check)

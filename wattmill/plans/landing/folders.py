@@ -73,6 +73,7 @@ class FolderIngest(StreamJob):
         self.root = root
         self.files = AppendTable(lakehouse, "audit.factory_files")
         self.quarantine = AppendTable(lakehouse, "quarantine.factory_lines")
+        self._bronze: dict[str, AppendTable] = {}
 
     def read(self, name: str) -> DataFrame | None:
         """Read the bronze table of the files named `<name>.csv`; None before the first load."""
@@ -139,5 +140,7 @@ class FolderIngest(StreamJob):
 
     def _table(self, name: str) -> AppendTable:
         """Percent-encode what may not stand in a folder's name; `%` stands for the empty name."""
-        folder_name = quote(name, safe="").replace(".", "%2E") or "%"
-        return AppendTable(self.lakehouse, f"factory_bronze.{folder_name}")
+        if name not in self._bronze:
+            folder_name = quote(name, safe="").replace(".", "%2E") or "%"
+            self._bronze[name] = AppendTable(self.lakehouse, f"factory_bronze.{folder_name}")
+        return self._bronze[name]

@@ -8,14 +8,16 @@ subfolders whose write was completed, so they never see half a batch.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmill.operators.ordering import last_per_key
+from wattmill.operators.projection import stack
 from wattmill.operators.repeats import without_keys
 from wattmill.session import materialize, run_together
 from wattmill.sources.files import Folder
@@ -24,6 +26,9 @@ from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, partition_days,
 BATCH_ID = "batch_id"
 # For how many further batches a superseded one stays, so that a slow reader can finish.
 GRACE_BATCHES = 10
+# An append table merges its batches in blocks of this many. Stored tables depend on the number.
+BLOCK_BATCHES = 100
+_BLOCK = "block"
 
 
 class BatchTable(ABC):
@@ -67,17 +72,30 @@ class BatchTable(ABC):
 
 
 class AppendTable(BatchTable):
-    """A table to which every micro-batch adds rows, in the subfolder `batch_id=<n>`."""
+    """A table to which every micro-batch adds rows, in the subfolder `batch_id=<n>`.
+
+    Each full block of batches is merged, once, into a subfolder `block=<n>` that readers take
+    instead. A block later, the writer removes those merged batches that it has written itself.
+    Those of earlier runs stay where they are, but are no longer read.
+    """
 
     def __init__(self, lakehouse: Lakehouse, table: str):
         super().__init__(lakehouse, table)
-        self._withdrawals = partial(AppendTable, lakehouse, f"{table}_withdrawn")
+        self._withdrawals = cache(partial(AppendTable, lakehouse, f"{table}_withdrawn"))
+        self._own_batches: set[int] = set()
+        self._next_merge = BLOCK_BATCHES
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stored = super().write(rows, batch_id)
+        self._note_added(batch_id)
+        return stored
 
     def adopt(self, written: Folder, batch_id: int) -> None:
         """Move a folder of Parquet files here as one micro-batch, unless that is stored."""
         if not self._batch_folder(batch_id).exists():
             written.mark_committed()
             written.move_to(self._batch_folder(batch_id))
+            self._note_added(batch_id)
 
     def withdraw(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """Hide the rows of earlier batches that agree with a row of `keys`; return those keys."""
@@ -85,26 +103,56 @@ class AppendTable(BatchTable):
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """Read the rows of some batches, each with its `batch_id`."""
-        return self._scan(batch_ids).withColumn(BATCH_ID, _batch_of_file())
+        blocks = sorted(filter(self._is_merged, set(map(_block_of, batch_ids))))
+        merged, parts = _batches_in(blocks), []
+        if single := [batch_id for batch_id in batch_ids if batch_id not in merged]:
+            parts.append(self._scan(single).withColumn(BATCH_ID, _batch_of_file()))
+        if blocks:
+            rows = self._spark.read.parquet(*[self._block_folder(n).location for n in blocks])
+            parts.append(rows.where(~F.col(BATCH_ID).isin(merged.difference(batch_ids))))
+        return stack(parts)
 
     def _batch_folder(self, batch_id: int) -> Folder:
         return self._folder.child(f"{BATCH_ID}={batch_id}")
 
+    def _block_folder(self, block: int) -> Folder:
+        return self._folder.child(f"{_BLOCK}={block}")
+
+    def _is_merged(self, block: int) -> bool:
+        return self._block_folder(block).is_committed()
+
     def _completed(self) -> list[int]:
         written = self._folder.partition_numbers(BATCH_ID)
         # Batches run in turn, so all before a completed one are complete too.
         while written and not self._batch_folder(written[-1]).is_committed():
             written.pop()
-        return written
+        blocks = filter(self._is_merged, self._folder.partition_numbers(_BLOCK))
+        return sorted(_batches_in(blocks).union(written))
 
     def _content(self, batch_ids: list[int]) -> DataFrame:
-        withdrawals = self._withdrawals()
-        withdrawing = [known for known in withdrawals._completed() if known <= batch_ids[-1]]
-        if not withdrawing:
-            return self._scan(batch_ids)
-        rows, keys = self.read_batches(batch_ids), withdrawals.read_batches(withdrawing)
-        agree = [rows[key].eqNullSafe(keys[key]) for key in keys.columns if key != BATCH_ID]
-        return rows.join(keys, [*agree, rows[BATCH_ID] < keys[BATCH_ID]], "anti").drop(BATCH_ID)
+        rows, withdrawals = self.read_batches(batch_ids), self._withdrawals()
+        if withdrawing := [known for known in withdrawals._completed() if known <= batch_ids[-1]]:
+            keys = withdrawals.read_batches(withdrawing)
+            agree = [rows[key].eqNullSafe(keys[key]) for key in keys.columns if key != BATCH_ID]
+            rows = rows.join(keys, [*agree, rows[BATCH_ID] < keys[BATCH_ID]], "anti")
+        return rows.drop(BATCH_ID)
+
+    def _note_added(self, batch_id: int) -> None:
+        self._own_batches.add(batch_id)
+        if batch_id >= self._next_merge:
+            self._merge_blocks_before(_block_of(batch_id))
+            self._next_merge = batch_id + BLOCK_BATCHES
+
+    def _merge_blocks_before(self, open_block: int) -> None:
+        """Only the newest batch is ever repeated, so the blocks before its own are final."""
+        for block, members in groupby(self._folder.partition_numbers(BATCH_ID), _block_of):
+            if self._is_merged(block):
+                for batch_id in self._own_batches.intersection(members):
+                    self._batch_folder(batch_id).remove()
+                    self._own_batches.remove(batch_id)
+            elif block < open_block:
+                rows = self.read_batches(list(members)).hint("rebalance")
+                rows.write.parquet(self._block_folder(block).location, "overwrite")
 
 
 class RevisedTable(BatchTable):
@@ -201,6 +249,14 @@ class UpsertTable(RevisedTable):
         return new.unionByName(without_keys(old, new, self._keys))
 
 
+def _block_of(batch_id: int) -> int:
+    return batch_id // BLOCK_BATCHES
+
+
+def _batches_in(blocks: Iterable[int]) -> set[int]:
+    return {block * BLOCK_BATCHES + step for block in blocks for step in range(BLOCK_BATCHES)}
+
+
 def _batch_of_file() -> Column:
     return F.regexp_extract("_metadata.file_path", rf"/{BATCH_ID}=(\d+)/[^/]+\z", 1).cast("bigint")
 
