@@ -67,6 +67,26 @@ def test_a_mix_of_given_length_depends_on_the_seed_but_not_on_partitions(spark):
     assert first == drawn(skewed(spark).repartition(3), seed=0) != drawn(skewed(spark), seed=1)
 
 
+def test_only_a_source_that_repeats_very_often_is_dealt_into_lanes():
+    def lanes(sizes, draws, piles):
+        return pfair.epoch_lanes(*map(np.array, (sizes, draws, piles)), tasks=100).tolist()
+
+    assert lanes([9000, 1000], [9000, 3000], [720, 80]) == [1, 1]
+    assert lanes([9000, 1000], [0, 0], [720, 80]) == [1, 1]
+    assert lanes([9000, 1], [9000, 9000], [800, 1]) == [1, 50]
+    assert lanes([2**33, 2], [2**33, 2**33], [800, 1]) == [1, 2**16]
+
+
+def test_a_tiny_source_of_great_weight_repeats_in_one_order(spark):
+    docs = spark.range(1004).selectExpr("id AS doc_id", "if(id < 3, 'tiny', 'large') AS source")
+    mix = pfair.mix_sources(docs, {"tiny": 2, "large": 1}).collect()
+    assert_fair(mix)
+    tiny = [(row.epoch, row.doc_id) for row in mix if row.source == "tiny"]
+    order = [doc_id for _, doc_id in tiny[:3]]
+    assert sorted(order) == [0, 1, 2] and len(tiny) >= 2000
+    assert tiny == [(draw // 3, order[draw % 3]) for draw in range(len(tiny))]
+
+
 def test_every_row_is_drawn_with_its_other_columns(corpus):
     mix = pfair.mix_sources(corpus)
     rows, kept = mix.collect(), ["doc_id", "text", "lang", "source"]

@@ -5,7 +5,8 @@ Block `k` of a source of weight `w` is released at slot `floor(k / w)` and is du
 of slots, every source is then less than one block away from its weight times that number.
 
 With weights that are fractions of one period, the schedule repeats. One period is worked out and
-broadcast, and each row finds its slot by arithmetic, so no task ever sees the whole mix.
+broadcast, and each row finds its slot by arithmetic, so no task ever sees the whole mix. A large
+source is cut into piles of rows, and one that is repeated very often into lanes of epochs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ MAX_SOURCES = 4096
 SIZE_EXPONENT = 0.7
 MIX_COLUMNS = ("position", "slot", "block", "release", "deadline", "epoch", "target_weight")
 _PILES_PER_TASK = 8
+_MAX_EPOCHS_PER_LANE = 65_536
 
 
 def whole_shares(weights: Sequence[float], max_period: int = MAX_PERIOD) -> np.ndarray:
@@ -64,6 +66,18 @@ def earliest_deadline_first(shares: Sequence[int]) -> np.ndarray:
     return np.array(order)
 
 
+def epoch_lanes(sizes: np.ndarray, draws: np.ndarray, piles: np.ndarray, tasks: int) -> np.ndarray:
+    """Say into how many lanes each source's epochs are dealt, every lane with a copy of its rows.
+
+    One is enough unless a pile would yield more than a task's share of all draws, or a row would
+    list too many epochs at once.
+    """
+    epochs = -(-draws // sizes)
+    for_balance = np.ceil(draws / np.minimum(piles, sizes) * tasks / max(draws.sum(), 1))
+    for_memory = np.ceil(epochs / _MAX_EPOCHS_PER_LANE)
+    return np.maximum(np.minimum(for_balance, epochs), for_memory).clip(1).astype(np.int64)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -109,8 +123,9 @@ def mix_sources(
     period = int(shares.sum())
     drawn = (
         _numbered(rows.join(sources, "source"), sortable_columns(docs))
-        .where("number < quota")
-        .withColumn("epoch", F.expr("explode(sequence(0L, (quota - 1 - number) DIV size))"))
+        .where("lane * size + number < quota")
+        .withColumn("last_epoch", F.expr("(quota - 1 - number) DIV size"))
+        .withColumn("epoch", F.explode(F.sequence("lane", "last_epoch", "lanes")))
         .withColumn("draw", F.expr("epoch * size + number"))
         .withColumn("block", F.expr(f"draw DIV {block_rows}"))
         .withColumn("turn", F.expr("block % share"))
@@ -155,13 +170,15 @@ def _timetable(
         slots = int(last_slots.max()) + 1
     periods, rest = divmod(slots, len(order))
     blocks = periods * shares + np.bincount(order[:rest], minlength=len(shares))
+    piles = np.ceil(counts / counts.sum() * tasks * _PILES_PER_TASK).astype(np.int64)
     sources = {
         "source": pa.StructArray.from_arrays([pa.array(sizes.keys(), pa.string())], ["name"]),
         "source_no": np.arange(len(shares)),
         "size": counts,
         "share": shares,
         "quota": blocks * block_rows,
-        "piles": np.ceil(counts / counts.sum() * tasks * _PILES_PER_TASK).astype(np.int64),
+        "piles": piles,
+        "lanes": epoch_lanes(counts, blocks * block_rows, piles, tasks),
     }
     turns = {
         "source_no": order[slots_by_source],
@@ -172,7 +189,7 @@ def _timetable(
 
 
 def _numbered(rows: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
-    """Number each source's rows from 0, after cutting it into piles in proportion to its size."""
+    """Number each source's rows from 0, pile by pile, and alike in each `lane` of the source."""
     piled = rows.withColumn("pile", F.pmod("lot", "piles"))
     # There are no more piles than `_PILES_PER_TASK` for each task and one for each source.
     sizes = piled.groupBy("source_no", "pile").count().toArrow()
@@ -181,7 +198,9 @@ def _numbered(rows: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
     earlier = pa.array(before[:-1] - before[sources.searchsorted(sources)])
     piles = rows.sparkSession.createDataFrame(sizes.drop("count").append_column("earlier", earlier))
     ties = [F.col("row").getField(name) for name in tie_breakers]
-    in_pile = F.row_number().over(Window.partitionBy("source_no", "pile").orderBy("lot", *ties))
-    return piled.join(F.broadcast(piles), ["source_no", "pile"]).withColumn(
-        "number", F.col("earlier") + in_pile - 1
+    in_pile = Window.partitionBy("source_no", "pile", "lane").orderBy("lot", *ties)
+    return (
+        piled.join(F.broadcast(piles), ["source_no", "pile"])
+        .withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+        .withColumn("number", F.col("earlier") + F.row_number().over(in_pile) - 1)
     )
