@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmill.llm import pfair, pieces, simhash
-from wattmill.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
-from wattmill.llm.jobs import LANGUAGE_FOLDS, PIECE_MODEL
+from wattmill.llm.corpus import read_corpus_table, tokenizer_file
+from wattmill.llm.jobs import PIECE_MODEL
 from wattmill.llm.language import LanguageProfiles
 from wattmill.llm.quality import QualityModel
 from wattmill.session import new_run_folder, prepare_session, temporary_stages
@@ -26,8 +26,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no language of the corpus, such as those without letters."""
     docs = _documents(spark, docs)
-    profiles = LanguageProfiles.learn(docs.where(~is_held_out(LANGUAGE_FOLDS)))
-    return docs.where(profiles.identify("text")["recognised"])
+    return docs.where(LanguageProfiles.learn(docs).identify("text")["recognised"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
