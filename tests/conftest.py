@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.rough_data import write_empty_copy, write_rough_copy
 from wattmill.session import build_session, shared_folder
@@ -67,7 +66,6 @@ def lakehouse(spark, tmp_path):
 def outcomes(spark):
     """Hold the outcomes of cases that ran side by side, and set up what their threads share."""
     shared_folder(spark)
-    ensure_callback_server_started(spark.sparkContext._gateway)
     return {}
 
 

@@ -18,7 +18,7 @@ from wattmill.operators.projection import stack
 from wattmill.session import default_settings, task_count
 from wattmill.sources.files import Folder
 from wattmill.sources.tables import read_table, table_path, watch_table
-from wattmill.streaming.job import StreamJob, trigger
+from wattmill.streaming.job import StreamJob, for_each_batch, trigger
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ def take_files(
 
     _refuse_other_sources(folder, [Folder(spark, table_path(data_dir, name)) for name in tables])
     stream = arrivals(lambda table: watch_table(spark, table_path(data_dir, table), table))
-    writer = stream.writeStream.foreachBatch(hand_over).trigger(**trigger(every))
+    writer = for_each_batch(stream, hand_over).trigger(**trigger(every))
     writer.start(checkpointLocation=folder.child("files").location).awaitTermination()
     if not job.checkpoint.exists():
         # No file has come so far, but the job's tables should exist.

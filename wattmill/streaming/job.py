@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wattmill.session import default_settings, task_count, temporary_stages
 from wattmill.sources.lakehouse import Lakehouse
@@ -18,6 +20,13 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+_REGISTERING = Lock()
+
+
+def for_each_batch(stream: DataFrame, action: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each micro-batch to `action`. PySpark's set-up for this must not run in two threads."""
+    with _REGISTERING:
+        return stream.writeStream.foreachBatch(action)
 
 
 def trigger(every: str | None) -> dict[str, str | bool]:
@@ -60,9 +69,8 @@ class StreamJob(ABC):
                 self.store(batch, batch_id)
 
         writer = (
-            self.transform(stream.select(*self.inputs))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(store)
+            for_each_batch(self.transform(stream.select(*self.inputs)), store)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.location)
             .trigger(**trigger(every))
         )
