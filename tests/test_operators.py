@@ -59,7 +59,28 @@ def test_running_totals_continue_across_slices(frame, rows, keys):
             total += row[2] or 0
             expected.append((*row, position, total))
     amounts = {"position": F.lit(1), "total": F.col("value")}
-    assert_same_rows(ordering.running_totals(frame, [F.desc("id")], amounts, keys), expected)
+    order = [ordering.greatest_first(F.col("id"))]
+    assert_same_rows(ordering.running_totals(frame, order, amounts, keys), expected)
+
+
+@pytest.mark.parametrize(
+    ("direction", "in_spark"),
+    [(ordering.greatest_first, F.desc), (ordering.nulls_last, F.asc_nulls_last), (F.lit, F.asc)],
+)
+def test_special_numbers_are_numbered_in_the_order_of_a_plain_sort(spark, direction, in_spark):
+    values = [None, *map(float, ("nan", "inf", "-inf", "0", "-0", "1.5", "-1.5"))] * 5
+    frame = spark.createDataFrame(enumerate(values), "id int, value double")
+    numbered = ordering.running_totals(frame, [direction(F.col("value")), "id"], {"n": F.lit(1)})
+    in_order = frame.orderBy(in_spark("value"), "id").collect()
+    assert_same_rows(numbered.select("n", "id"), enumerate((row.id for row in in_order), start=1))
+
+
+def test_running_totals_shuffle_their_rows_once_also_for_thousands_of_tasks(spark, frame):
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        plan = physical_plan(ordering.running_totals(frame, ["id"], {"n": F.lit(1)}, ["key"]))
+    of_rows, _, of_subtotals = plan.partition("BroadcastExchange")
+    assert of_rows.count("Exchange") == 1 and "partial_sum" in of_subtotals
+    assert "from_json" not in plan and "JsonToStructs" not in plan
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

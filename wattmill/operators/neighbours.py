@@ -35,7 +35,7 @@ def with_neighbours(
     neighbour beside it.
 
     A stuck clock could crowd any number of rows into one slice. If a slice is more than a task's
-    fair share, all are cut by row count instead, which costs one more shuffle.
+    fair share, all are cut by row count instead, for which the rows are stored once.
     """
     order = [time, tie_breaker]
     sliced = rows.withColumn(SLICE, floor_time(time, slice_length))

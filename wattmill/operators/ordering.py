@@ -11,11 +11,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from wattmill.functions.numeric import or_zero
-from wattmill.session import materialize, task_count
+from wattmill.functions.numeric import as_column, or_zero
+from wattmill.session import stage, task_count
 
 SLICE = "_slice"
+SAMPLES_PER_SLICE = 50
 Order = Sequence[Column | str]
 
 
@@ -24,14 +26,41 @@ def group_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
+def nulls_last(value: Column) -> Column:
+    """Give a value that ascends with `value` and is greatest where that is null."""
+    return F.struct(value.isNull().alias("missing"), value.alias("value"))
+
+
+def greatest_first(number: Column) -> Column:
+    """Give a value that ascends as `number` descends: from NaN, Spark's greatest, down to null."""
+    return F.struct((~F.isnan(number)).alias("ordinary"), nulls_last(-number).alias("negated"))
+
+
 def range_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add a slice number that never falls along `keys` and `order`.
+    """Store `rows`, and add a slice number that never falls as `keys` and `order` ascend.
 
-    Spark picks the boundaries from a sample, so the result is materialized: every reader and
-    every retry must see the same slices.
+    Each row finds its slice by bisection among fixed bounds. That takes no shuffle, and every
+    reader and every retry sees the same slices.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(sliced)
+    parts = map(as_column, (*keys, *order))
+    place = F.struct(*[part.alias(f"part_{number}") for number, part in enumerate(parts)])
+    sliced = stage(rows).withColumns({"_place": place, SLICE: F.lit(0)})
+    slices = task_count(rows.sparkSession)
+    bounds = _even_bounds(sliced, "_place", slices)
+    for power in reversed(range((slices - 1).bit_length())):
+        passed = F.get(bounds, F.col(SLICE) + (2**power - 1)) <= F.col("_place")
+        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
+    return sliced.drop("_place")
+
+
+def _even_bounds(stored: DataFrame, column: str, slices: int) -> Column:
+    """Give a constant array of at most `slices - 1` structs that cut the rows about evenly."""
+    share = min(1.0, SAMPLES_PER_SLICE * slices / max(stored.count(), 1))
+    drawn = stored.select(column).sample(share, seed=0)
+    texts = F.transform(F.sort_array(F.collect_list(column)), lambda value: F.to_json(value))
+    (sample,) = drawn.agg(texts).first()
+    bounds = [sample[len(sample) * cut // slices] for cut in range(1, slices) if sample]
+    return F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(drawn.schema[column].dataType))
 
 
 def running_totals(
@@ -43,12 +72,14 @@ def running_totals(
 ) -> DataFrame:
     """Add named sums over each row's group: `so_far` up to that row, `in_all` over all its rows.
 
-    `order` must tell all rows of a group apart. Summing the constant 1 numbers or counts them.
+    `order` ascends with nulls first; `greatest_first` and `nulls_last` give other directions. It
+    must tell all rows of a group apart. Summing the constant 1 numbers or counts them. The rows
+    are computed once and shuffled once.
     """
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
     amounts = {**so_far, **(in_all or {})}
     frame_end = {name: Window.currentRow if name in so_far else last for name in amounts}
-    sliced = range_slices(rows.withColumn("_group", group_key(keys)), keys, order)
+    sliced = range_slices(rows, keys, order).withColumn("_group", group_key(keys))
 
     slices = Window.partitionBy("_group").orderBy(SLICE)
     in_slice = Window.partitionBy("_group", SLICE).orderBy(*order)
@@ -83,7 +114,7 @@ def with_rank(rows: DataFrame, name: str, score: Column, keys: Sequence[str] = (
     scored = rows.withColumns({"_peers": group_key(keys), "_score": score})
     ties = scored.where(F.col("_score").isNotNull()).groupBy("_peers", "_score").count()
     ranks = running_totals(
-        ties, [F.desc("_score")], {"_reached": F.col("count")}, ["_peers"]
+        ties, [greatest_first(F.col("_score"))], {"_reached": F.col("count")}, ["_peers"]
     ).select("_peers", "_score", (F.col("_reached") - F.col("count") + 1).alias(name))
     return scored.join(ranks, ["_peers", "_score"], "left").select(*rows.columns, name)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmill.functions.numeric import or_zero, percent, settled
 from wattmill.functions.rules import first_match
 from wattmill.functions.times import HOUR, is_weekend, step_number
-from wattmill.operators.ordering import running_totals, top_rows, with_rank
+from wattmill.operators.ordering import greatest_first, running_totals, top_rows, with_rank
 from wattmill.operators.projection import findings, stack, with_costly
 from wattmill.operators.rolling import trailing_sum
 from wattmill.plans.consumption.hourly import SITE_HOUR, with_sites
@@ -159,7 +159,7 @@ def gain_waterfall(curtailable: DataFrame) -> DataFrame:
     )
     return running_totals(
         gains,
-        [settled("gain_eur", 6).desc(), "site_id"],
+        [greatest_first(settled("gain_eur", 6)), "site_id"],
         {"gain_position": F.lit(1), "cumulative_gain_eur": F.col("gain_eur")},
     )
 

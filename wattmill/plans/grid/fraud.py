@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import settled
 from wattmill.functions.rules import first_match, look_up
-from wattmill.operators.ordering import running_totals
+from wattmill.operators.ordering import greatest_first, running_totals
 from wattmill.plans.grid.diagnostics import UNSTABLE_VOLTAGE
 from wattmill.plans.grid.profiles import well_observed
 
@@ -134,7 +134,7 @@ def work_orders(suspect_meters: DataFrame, substations: DataFrame) -> DataFrame:
     )
     return running_totals(
         open_cases,
-        [settled("annual_gain_eur", 6).desc(), "meter_id"],
+        [greatest_first(settled("annual_gain_eur", 6)), "meter_id"],
         so_far={"visit_order": F.lit(1), "cumulative_gain_eur": F.col("annual_gain_eur")},
         keys=["region_name"],
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
 from wattmill.functions.rules import first_match, position_in
-from wattmill.operators.ordering import last_per_key, running_totals
+from wattmill.operators.ordering import last_per_key, nulls_last, running_totals
 
 # Fault severities, most urgent first.
 SEVERITIES = ("Critique", "Majeure", "Mineure")
@@ -31,7 +31,7 @@ def repair_priorities(faults: DataFrame) -> DataFrame:
     urgency, level = position_in("severity", SEVERITIES), _crisis_level()
     numbered = running_totals(
         faults.select("line_id", "folder", *fault),
-        [urgency, F.asc_nulls_last("priority"), "line_id"],
+        [urgency, nulls_last(F.col("priority")), "line_id"],
         so_far={"repair_order": F.lit(1)},
         keys=["folder"],
         in_all={"critical_count": (urgency == 1).cast("int")},
