@@ -50,6 +50,8 @@ def deviation_profiles(curves: DataFrame, meters: DataFrame) -> DataFrame:
     medians = lower_median(
         dated.join(register, "meter_id"), _PEERS, "consumption_kwh", "expected"
     ).select(group_key(_PEERS).alias("peers"), "expected")
+    # In a file per slice, the footers would make these few rows look too large to broadcast.
+    medians = stage(medians.hint("rebalance"))
 
     moments = [_moments(column).alias(name) for name, column in _MEASURES.items()]
     expected = F.col("expected")
@@ -60,7 +62,7 @@ def deviation_profiles(curves: DataFrame, meters: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("days"), F.expr("count_if(consumption_kwh = 0) AS zeros"), *moments)
         .join(register, "meter_id")
         .withColumn("peers", group_key(_PEERS))
-        .join(stage(medians), "peers", "left")
+        .join(medians, "peers", "left")
         .withColumns({f"{name}_origin": F.min(f"{name}.mean").over(meter) for name in _MEASURES})
         .groupBy(*register.columns)
         .agg(
