@@ -109,5 +109,22 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_per_text(spark, mo
     assert sum(compared) < 3 * 600
 
 
+def test_only_sets_that_could_be_alike_are_carried_to_the_comparisons(spark, monkeypatch):
+    def text(number, common):
+        """Make up a text of 50 signatures, of which it has `common` from one passage."""
+        return " ".join(f"the w{n} v{0 if n < common else number + 1}" for n in range(50))
+
+    def counted(pairs, sets, threshold):
+        carried.append((sets.count(), pairs.where("node != other").distinct().count()))
+        return verified(pairs, sets, threshold)
+
+    carried, verified = [], spot_signatures._verified
+    monkeypatch.setattr(spot_signatures, "_verified", counted)
+    shares = [49, 49, *[41] * 10, *[20] * 100]
+    docs = numbered(spark, [text(number, common) for number, common in enumerate(shares)])
+    assert bag(similar_classes(docs)) == plain_classes(docs, 0.8)
+    assert carried == [(12, 1), (12, 0)]
+
+
 def test_every_row_gets_the_class_of_all_pairs(corpus):
     assert bag(similar_classes(corpus)) == plain_classes(corpus, 0.8)

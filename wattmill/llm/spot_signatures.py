@@ -120,19 +120,22 @@ def similar_classes(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     signed = docs.select("doc_id", signature_set("text", spots).alias("signatures"))
-    signed = stage(signed.withColumn("node", F.md5(as_text("signatures"))))
-    sets = stage(
-        signed.groupBy("node").agg(
-            F.min("doc_id").alias("first_id"), F.first("signatures").alias("signatures")
-        )
+    signed = stage(signed.withColumn("digest", F.unhex(F.md5(as_text("signatures")))))
+    distinct = signed.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.first("signatures").alias("signatures")
     )
-    entries = _bucket_entries(sets, threshold)
+    # A set's name travels with each of its signatures, so it is a short number, fixed by storing.
+    named = {"node": F.monotonically_increasing_id(), "size": F.size("signatures")}
+    sets = stage(distinct.withColumns(named))
+    linkable = _linkable_sets(sets, threshold)
+    entries = _bucket_entries(linkable, threshold)
 
-    roots = component_roots(_verified(_pairs_with_leaders(entries), sets, threshold))
+    roots = component_roots(_verified(_pairs_with_leaders(entries, threshold), linkable, threshold))
     classed = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    links = _verified(_pairs_across_classes(stage(classed), threshold, lot_size), sets, threshold)
-    classes = class_ids(sets, links.union(roots), "class_id")
-    return signed.join(classes, "node").select("doc_id", "class_id")
+    pairs = _pairs_across_classes(stage(classed), threshold, lot_size)
+    classes = class_ids(sets, _verified(pairs, linkable, threshold).union(roots), "class_id")
+    by_digest = sets.join(classes, "node").select("digest", "class_id")
+    return signed.join(by_digest, "digest").select("doc_id", "class_id")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -140,6 +143,26 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _linkable_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Give each set's `size` and, rarest first, the signatures that it has `shared` with others.
+
+    The likeness of any two sets follows from these alone. A set that shares less than `threshold`
+    of its signatures is alike to none, and is left out.
+    """
+    members = sets.select("node", F.explode("signatures").alias("signature"))
+    counts = stage(members.groupBy("signature").count().where("count > 1"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))
+    return stage(
+        members.join(counts, "signature")
+        # The join scatters each set, so lists begun before this shuffle would only add to it.
+        .repartition("node")
+        .groupBy("node")
+        .agg(by_rarity["signature"].alias("shared"))
+        .join(sets.select("node", "size"), "node")
+        .where(F.size("shared") >= (threshold - _SLACK) * F.col("size"))
+    )
+
+
 def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """List each set under its rarest signatures, in its length band and as a guest in the next.
 
@@ -147,35 +170,33 @@ def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
     itself, `threshold` of either set after it. `remaining` is that count; with the set's `size` and
     whether it is a `guest`, it forms the entry's `shape`.
     """
-    members = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = stage(members.groupBy("signature").count().where("count > 1"))
-    # Signatures of a single set would come first and can meet nothing, so they are left out.
-    ordered = (
-        members.join(shared, "signature")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ordered"))
-        .join(sets.select("node", F.size("signatures").alias("size")), "node")
-    )
     band = length_band(F.col("size"), threshold) + F.col("guest").cast("int")
     entries = (
-        ordered.select("node", "size", F.size("ordered").alias("listed"), F.posexplode("ordered"))
+        sets.select("node", "size", F.size("shared").alias("listed"), F.posexplode("shared"))
         .withColumn("remaining", F.col("listed") - F.col("pos"))
         .where(F.col("remaining") >= (threshold - _SLACK) * F.col("size"))
         .withColumn("guest", F.explode(F.lit([False, True])))
-        .withColumn("bucket", F.xxhash64("col.signature", band))
+        .withColumn("bucket", F.xxhash64("col", band))
     )
     shape = F.struct("size", "remaining", "guest").alias("shape")
     return stage(entries.select("bucket", shape, "node"))
 
 
-def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
+def _leave_room(shape: Column, other: Column, threshold: float) -> Column:
+    """Tell whether two entries have enough signatures remaining for their sets to be alike."""
+    needed = (threshold - _SLACK) / (1 + threshold) * (shape["size"] + other["size"])
+    return F.least(shape["remaining"], other["remaining"]) >= needed
+
+
+def _pairs_with_leaders(entries: DataFrame, threshold: float) -> DataFrame:
     """Pair each set with that of its bucket which has the least share of rarer signatures.
 
     An edit brings in rare signatures, so among near copies this is the one closest to the original.
     """
-    rank = F.struct(-F.col("shape.remaining") / F.col("shape.size"), "node")
+    rank = F.struct(-F.col("shape.remaining") / F.col("shape.size"), "node", "shape")
     led = with_group_minimum(entries.withColumn("rank", rank), "bucket", "rank", "leader")
-    return led.select("node", F.col("leader.node").alias("other"))
+    fitting = led.where(_leave_room(F.col("shape"), F.col("leader.shape"), threshold))
+    return fitting.select("node", F.col("leader.node").alias("other"))
 
 
 def _pairs_across_classes(entries: DataFrame, threshold: float, lot_size: int) -> DataFrame:
@@ -188,13 +209,11 @@ def _pairs_across_classes(entries: DataFrame, threshold: float, lot_size: int) -
     shapes = stage(
         entries.groupBy("bucket", "shape").agg(F.ceil(F.count("*") / lot_size).alias("lots"))
     )
-    total = F.col("shape.size") + F.col("other_shape.size")
-    needed = (threshold - _SLACK) / (1 + threshold) * total
     fitting = (
         shapes.drop("lots")
         .join(shapes.withColumnRenamed("shape", "other_shape"), "bucket")
         .where("NOT (shape.guest AND other_shape.guest)")
-        .where(F.least("shape.remaining", "other_shape.remaining") >= needed)
+        .where(_leave_room(F.col("shape"), F.col("other_shape"), threshold))
     )
     partners = entries.join(shapes, ["bucket", "shape"]).selectExpr(
         "bucket",
@@ -215,12 +234,14 @@ def _pairs_across_classes(entries: DataFrame, threshold: float, lot_size: int) -
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    own = sets.select("node", "signatures")
+    own = sets.select("node", "size", "shared")
+    overlap = F.size(F.array_intersect("shared", "other_shared"))
+    total = F.col("size") + F.col("other_size")
     return (
         pairs.where("node != other")
         .distinct()
         .join(own, "node")
-        .join(own.toDF("other", "other_signatures"), "other")
-        .where(are_alike("signatures", "other_signatures", threshold))
+        .join(own.toDF("other", "other_size", "other_shared"), "other")
+        .where(_let(overlap, lambda overlap: overlap / (total - overlap)) >= threshold)
         .select("node", "other")
     )
