@@ -1,11 +1,15 @@
 """Late readings revise what they bear on, and nothing else."""
 
 from datetime import date, datetime
+from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, physical_plan, table
 from wattmill.catalog import JOBS
+from wattmill.plans.consumption import history
+from wattmill.sources.lakehouse import Lakehouse
 from wattmill.sources.tables import table_path
 from wattmill.streaming import intake
 
@@ -68,3 +72,33 @@ def test_a_late_reading_rewrites_only_the_dates_that_it_can_change(spark, tmp_pa
     add("site_readings", reading("06/01/2025 00:30:00", 0.0))
     assert_same_rows(week(date(2025, 1, 12)), [("S", MONDAY.date(), 1, 0, 0.4, 0.8, 0.4, 0.0)])
     assert days_of(before ^ set(tmp_path.glob("out/history/*/*/*.parquet"))) == {6, 13}
+
+
+def test_large_days_are_rewritten_without_a_shuffle(spark, tmp_path, add, monkeypatch):
+    def recorded(writer, path, mode=None):
+        with explaining:
+            if "REBALANCE" in physical_plan(writer._df):
+                reshuffled.add(path.rpartition("/")[2])
+        write(writer, path, mode)
+
+    def readings(day, load):
+        sites = ["S", *map(str, range(spark.sparkContext.defaultParallelism))]
+        hours = [reading(f"2025-01-{day:02} {hour:02}:00:00", load) for hour in range(4)]
+        return [{**hour, "site_id": site} for site in sites for hour in hours]
+
+    reshuffled, explaining, write = set(), Lock(), DataFrameWriter.parquet
+    data_dir, output = str(tmp_path), str(tmp_path / "out")
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    monkeypatch.setattr("wattmill.sources.lakehouse.SMALL_FILE_ROWS", 1, raising=False)
+    for delivery in (readings(6, 1.0) + readings(7, 2.0), readings(6, 1.0) + readings(6, 4.0)):
+        add("site_readings", *delivery)
+        JOBS["site_history_refresh"](spark, data_dir, output)
+    assert reshuffled == {"received_readings", "daily_by_type"}
+
+    for stored, job in {
+        history.CLEAN: "site_readings_clean",
+        history.ENRICHED: "site_hourly_enriched",
+        history.DAILY_BY_TYPE: "gold_daily_by_type",
+        history.CURTAILMENT: "gold_curtailment",
+    }.items():
+        assert_same_rows(Lakehouse(spark, output).read(stored), JOBS[job](spark, data_dir))

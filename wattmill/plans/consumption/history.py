@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmill.functions.numeric import or_zero
+from wattmill.functions.times import HOUR, floor_time
 from wattmill.operators.projection import stack
 from wattmill.operators.repeats import mark_new, only_new
 from wattmill.plans.consumption import cleaning, gold, hourly
-from wattmill.session import materialize, run_together
+from wattmill.session import run_together
 from wattmill.sources.lakehouse import PARTITION_DAY, Lakehouse, partition_days, with_partition_day
 from wattmill.sources.tables import read_tables
 from wattmill.streaming.job import StreamJob
@@ -32,7 +33,8 @@ class SiteHistory(StreamJob):
     """Clean readings, enriched hours and two gold tables over all readings so far.
 
     A delivery opens and rewrites only the dates that it can change. All tables follow from the
-    stored readings and the delivery itself, so repeating a stopped delivery repairs them.
+    stored readings and the delivery itself, so repeating a stopped delivery repairs them. Each
+    layer is made from the files of the one before, so nothing is kept twice.
     """
 
     name = "site_history"
@@ -47,13 +49,16 @@ class SiteHistory(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lakehouse, spark, days = self.lakehouse, batch.sparkSession, partition_days(batch)
-        readings = materialize(mark_new(batch, lakehouse.read_days(RECEIVED, days, like=batch)))
-        clean, rewrite = readings.select(*cleaning.CLEAN_COLUMNS), lakehouse.rewrite_days
-        hours = hourly.site_hours(clean)
+        marked = mark_new(batch, lakehouse.read_days(RECEIVED, days, like=batch))
+        lakehouse.append(RECEIVED, only_new(marked))
+
+        clean = lakehouse.read_days(RECEIVED, days, like=batch).select(*cleaning.CLEAN_COLUMNS)
+        hours, rewrite = hourly.site_hours(clean), lakehouse.rewrite_days
+        day_readings, day_hours = _rows_per_day(clean, len(days))
+        rewrite_hours = partial(rewrite, by_day="hour_start", day_rows=day_hours)
         silver = [
-            partial(lakehouse.append, RECEIVED, only_new(readings)),
-            partial(rewrite, CLEAN, clean, "reading_time"),
-            partial(rewrite, HOURS, hours, "hour_start"),
+            partial(rewrite, CLEAN, clean, "reading_time", day_rows=day_readings),
+            partial(rewrite_hours, HOURS, hours),
         ]
         run_together(spark, silver)
 
@@ -64,13 +69,13 @@ class SiteHistory(StreamJob):
         known = lakehouse.read_days(HOURS, consulted, like=hours).drop(PARTITION_DAY)
         enriched = hourly.enrich(hourly.with_prices(known, quotes), *context)
         day = F.to_date("hour_start").cast("string")
-        enriched = materialize(enriched.where(day.isin(changed)))
-        by_type = gold.daily_by_type(enriched.where(day.isin(days)))
+        rewrite_hours(ENRICHED, enriched.where(day.isin(changed)))
+
+        stored = partial(lakehouse.read_days, ENRICHED, like=enriched)
         derived = [
-            partial(rewrite, ENRICHED, enriched, "hour_start"),
-            partial(rewrite, DAILY_BY_TYPE, by_type, "report_date"),
+            partial(rewrite, DAILY_BY_TYPE, gold.daily_by_type(stored(days)), "report_date"),
             # A late reading can take a day's last curtailable hour away.
-            partial(rewrite, CURTAILMENT, gold.curtailment(enriched), "hour_start", also=days),
+            partial(rewrite_hours, CURTAILMENT, gold.curtailment(stored(changed)), also=days),
         ]
         run_together(spark, derived)
 
@@ -100,6 +105,13 @@ def weekly_report(enriched: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+def _rows_per_day(readings: DataFrame, day_count: int) -> list[int]:
+    """Estimate the readings and the site hours of an average day, by which files are laid out."""
+    site_hour = F.xxhash64("site_id", floor_time("reading_time", HOUR))
+    totals = readings.agg(F.count("*"), F.approx_count_distinct(site_hour)).first()
+    return [total // max(day_count, 1) for total in totals]
+
+
 def _shifted(days: Iterable[str], steps: range) -> list[str]:
     dates = map(date.fromisoformat, days)
     return sorted({str(day + timedelta(step)) for day in dates for step in steps})

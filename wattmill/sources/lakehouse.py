@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 PARTITION_DAY, PARTITION_HOUR = "partition_day", "partition_hour"
 # What Spark calls the partition of the rows without a day.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+# Files of fewer rows are worth a shuffle that merges them.
+SMALL_FILE_ROWS = 10_000
 
 
 class Lakehouse:
@@ -88,11 +90,15 @@ class Lakehouse:
         return self.read(table)
 
     def rewrite_days(
-        self, table: str, rows: DataFrame, by_day: str, also: Sequence[str] = ()
+        self, table: str, rows: DataFrame, by_day: str, also: Sequence[str] = (), day_rows: int = 0
     ) -> None:
-        """Add or replace the days that occur in `rows`, and empty those of `also` that do not."""
+        """Add or replace the days that occur in `rows`, and empty those of `also` that do not.
+
+        `day_rows` says about how many rows a day has. If that is enough for every core to fill a
+        file of its own, the rows are written where they lie, without a shuffle.
+        """
         rows, folder = with_partition_day(rows, by_day), self.folder(table)
-        self._write(table, rows, "overwrite", overwrite="dynamic")
+        self._write(table, rows, "overwrite", overwrite="dynamic", day_rows=day_rows)
         for day in set(also) - set(partition_days(rows)) if also else ():
             if (emptied := folder.child(f"{PARTITION_DAY}={day}")).exists():
                 rows.drop(PARTITION_DAY).limit(0).write.parquet(emptied.location, "overwrite")
@@ -188,7 +194,9 @@ class Lakehouse:
             reader = reader.schema(self._schemas[table])
         return reader.parquet(self.folder(table).location)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, overwrite: str = "static", day_rows: int = 0
+    ) -> None:
         """Write `rows`, in subfolders by `partition_day` and `partition_hour` if they have them."""
         folder = self.folder(table)
         self._schemas[table] = rows.schema
@@ -196,8 +204,13 @@ class Lakehouse:
         if not levels:
             rows.write.parquet(folder.location, mode)
             return
-        # Rebalancing merges small days into few files and splits a crowded day over many tasks.
-        writer = rows.hint("rebalance", *levels).write.partitionBy(*levels)
+        day_files = day_rows // SMALL_FILE_ROWS
+        if day_files >= self.spark.sparkContext.defaultParallelism:
+            placed = rows.coalesce(day_files)
+        else:
+            # This merges small days into few files and splits a crowded day over many tasks.
+            placed = rows.hint("rebalance", *levels)
+        writer = placed.write.partitionBy(*levels)
         writer.option("partitionOverwriteMode", overwrite).parquet(folder.location, mode)
         if not folder.names(PARTITION_DAY):
             # A partitioned write of no rows leaves no file, and with it no schema for readers.
