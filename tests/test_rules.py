@@ -1,11 +1,13 @@
 """Business rules at their exact limits, which sample data seldom hits."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, physical_plan, table
 from wattmill.functions.times import HOUR, MINUTE
+from wattmill.operators import neighbours
 from wattmill.plans.carbon import emissions
 from wattmill.plans.consumption import cleaning, forecast, hourly
 from wattmill.plans.flexibility import response
@@ -118,6 +120,35 @@ def test_only_single_holes_within_an_hour_are_filled_also_over_midnight(spark):
     assert values == [expected for *_, expected in series]
 
 
+def readings_with_holes(sites):
+    """Give each site ten readings around midnight, of which the one at midnight has no value."""
+    return [
+        {"site_id": f"S{site}", "time_text": str(MONDAY + n * 15 * MINUTE), "consumption_mw": load}
+        for site in range(sites)
+        for n, load in enumerate([1.0] * 5 + [None] + [3.0] * 4, start=-5)
+    ]
+
+
+@pytest.mark.parametrize("sites", [100, 500])
+def test_more_readings_take_more_tasks_to_fill_and_not_larger_ones(spark, monkeypatch, sites):
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 200, raising=False)
+    filled = cleaning.interpolate_gaps(table(spark, "site_readings", readings_with_holes(sites)))
+    assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(filled), re.MULTILINE)) == 1
+    task_rows = filled.rdd.glom().map(len).collect()
+    assert sum(task_rows) == 10 * sites and max(task_rows) <= 2 * 200
+
+
+def test_a_stuck_clock_is_merged_by_all_tasks_and_still_fills_its_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 200)
+    stuck = {"site_id": "S0", "time_text": str(MONDAY - 15 * MINUTE)}
+    raw = readings_with_holes(2) + [{**stuck, "consumption_mw": load} for load in [5.0, 9.0] * 150]
+    filled = cleaning.interpolate_gaps(table(spark, "site_readings", raw))
+    assert re.search(r"hashpartitioning\(.*usable_mw", physical_plan(filled))
+    assert filled.count() == 20
+    bridged = [("S0", MONDAY, 4.0, True), ("S1", MONDAY, 2.0, True)]
+    assert_same_rows(filled.where("interpolated"), bridged)
+
+
 def test_baseline_and_lags_go_by_the_clock_and_skip_weekends_and_maintenance(spark):
     loads = {0: 1.0, 24: 9.0, 144: 9.0, 168: 3.0, 169: 5.0}
     hours = spark.createDataFrame(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from wattmill.functions.numeric import or_zero
 from wattmill.functions.times import floor_time, step_number
 from wattmill.operators.ordering import SLICE, range_slices
+from wattmill.operators.projection import stack
 from wattmill.session import task_count
 
 # A slice of up to this many rows is too quickly done to hold up a job.
 HARMLESS_SLICE_ROWS = 100_000
+# A task merges and sorts this many rows within a few hundred megabytes.
+TASK_ROWS = 500_000
 
 
 def with_neighbours(
@@ -67,15 +70,16 @@ def fill_from_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    measures: Sequence[str],
+    measures: Mapping[str, Column],
     max_span: timedelta,
     slice_length: timedelta,
 ) -> DataFrame:
-    """Replace a null measure by the mean of its two neighbours and mark the row `interpolated`.
+    """Merge the rows of each instant by the aggregates `measures`, and bridge single holes.
 
+    A null measure becomes the mean of its two neighbours, and the row is marked `interpolated`.
     Both neighbours must have been observed and lie at most `max_span` apart, so a longer outage
     stays visible. A series is cut into slices of `slice_length`, and each slice borrows the rows
-    within `max_span` of its ends. The times of a series must be distinct, which bounds a slice.
+    within `max_span` of its ends.
     """
     at = F.col(time)
     reached_slices = F.sequence(
@@ -91,12 +95,34 @@ def fill_from_neighbours(
         for measure in measures
     }
     filled = {measure: F.coalesce(measure, estimate) for measure, estimate in estimates.items()}
-    return (
-        rows.withColumn(SLICE, F.explode(reached_slices))
-        .withColumns({**filled, "interpolated": F.coalesce(*estimates.values()).isNotNull()})
-        .where(F.col(SLICE) == step_number(at, slice_length))
-        .drop(SLICE)
-    )
+
+    def fill(sliced: DataFrame) -> DataFrame:
+        return (
+            sliced.groupBy(*keys, SLICE, time)
+            .agg(*[merged.alias(measure) for measure, merged in measures.items()])
+            .withColumns({**filled, "interpolated": F.coalesce(*estimates.values()).isNotNull()})
+            .where(F.col(SLICE) == step_number(at, slice_length))
+            .drop(SLICE)
+        )
+
+    parts = _deal_slices(rows.withColumn(SLICE, F.explode(reached_slices)), keys)
+    return stack([fill(part) for part in parts])
+
+
+def _deal_slices(sliced: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Deal whole slices over as many tasks as it takes to give each about `TASK_ROWS`.
+
+    Spark would size the tasks by compressed bytes, which lets one take millions of readings. The
+    slices that are too large for a task form a second part. It stays where it is, so that all tasks
+    help to merge it and only its distinct instants come together.
+    """
+    label = F.xxhash64(*keys, SLICE)
+    sizes = sliced.groupBy(label.alias("label")).count()
+    too_large = F.when(F.col("count") > TASK_ROWS, F.col("label"))
+    total, crowded = sizes.agg(or_zero(F.sum("count")), F.collect_list(too_large)).first()
+    tasks = max(total // TASK_ROWS + 1, sliced.sparkSession.sparkContext.defaultParallelism)
+    dealt = sliced.where(~label.isin(crowded)).repartition(tasks, *keys, SLICE)
+    return [dealt, sliced.where(label.isin(crowded))] if crowded else [dealt]
 
 
 def _is_crowded(sliced: DataFrame, keys: Sequence[str], harmless_rows: int) -> bool:

@@ -102,13 +102,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def interpolate_gaps(raw: DataFrame) -> DataFrame:
     """Give each reported instant of a site one value, bridging single holes of up to an hour."""
-    instants = (
-        _with_time(raw)
-        .where(_has_key())
-        .withColumn("usable_mw", F.when(_is_plausible(), F.col("consumption_mw")))
-        .groupBy("site_id", "reading_time")
-        .agg(F.expr("avg(DISTINCT usable_mw)").alias("consumption_mw"))
-    )
+    usable = F.when(_is_plausible(), F.col("consumption_mw"))
+    readings = _with_time(raw).where(_has_key()).withColumn("usable_mw", usable)
+    observed = {"consumption_mw": F.expr("avg(DISTINCT usable_mw)")}
     return fill_from_neighbours(
-        instants, ["site_id"], "reading_time", ["consumption_mw"], max_span=HOUR, slice_length=DAY
+        readings, ["site_id"], "reading_time", observed, max_span=HOUR, slice_length=DAY
     )

@@ -201,14 +201,9 @@ def battery_hours(readings: DataFrame) -> DataFrame:
 
 def interpolate_battery_gaps(readings: DataFrame) -> DataFrame:
     """Give each reported instant of a battery one charge and power, bridging single holes."""
-    measures = ["soc_pct", "power_mw"]
-    instants = (
-        identified(readings)
-        .groupBy(*BATTERY, "read_at")
-        .agg(*[F.avg(measure).alias(measure) for measure in measures])
-    )
+    measures = {measure: F.avg(measure) for measure in ("soc_pct", "power_mw")}
     return fill_from_neighbours(
-        instants, BATTERY, "read_at", measures, max_span=HOUR, slice_length=DAY
+        identified(readings), BATTERY, "read_at", measures, max_span=HOUR, slice_length=DAY
     )
 
 
